@@ -1,0 +1,212 @@
+"""The JSON arguments of the sync and compaction jobs. The README lists their members."""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Mapping
+from dataclasses import dataclass
+from typing import Any
+
+from pyspark.sql import SparkSession
+
+from lakemirror.functions.times import epoch_ms
+from lakemirror.lake.compaction import DEFAULT_FILES_PER_PARTITION, FileTarget, compact
+from lakemirror.lake.store import Lake
+from lakemirror.settings import (
+    DEFAULT_KEY_RANGE_SIZE,
+    DEFAULT_TRIGGER_SECONDS,
+    SyncOptions,
+    TableSettings,
+)
+from lakemirror.sources.archive import ArchiveTopic
+from lakemirror.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic, Position, Topic
+from lakemirror.streaming.sync import Sync
+
+DEFAULT_PARTITION_VALUE = "1970-01-01"
+
+# How a compaction request can end.
+DONE, BAD_ARGS, NO_TABLE, NOT_PARTITIONED = "done", "bad_args", "no_table", "not_partitioned"
+
+
+class BadArguments(ValueError):
+    """A job's argument is not a JSON object with the members that the job needs."""
+
+
+@dataclass(frozen=True)
+class Arguments:
+    """A JSON object whose scalars read as the text they were written as; null means not set."""
+
+    members: Mapping[str, Any]
+
+    @classmethod
+    def parse(cls, text: str | None) -> Arguments:
+        def refuse(constant: str) -> None:
+            raise ValueError(f"{constant} is not JSON")
+
+        try:
+            members = json.loads(text or "", parse_int=str, parse_float=str, parse_constant=refuse)
+        except (ValueError, RecursionError) as error:
+            raise BadArguments(f"the argument is not JSON: {error}") from error
+        if not isinstance(members, dict):
+            raise BadArguments("the argument is not a JSON object")
+        return cls(members)
+
+    def text(self, name: str, default: str | None = None) -> str | None:
+        value = self.members.get(name)
+        if value is None:
+            return default
+        return value if isinstance(value, str) else json.dumps(value)
+
+    def required(self, *names: str) -> str:
+        """The first of the named members that is set."""
+        for name in names:
+            if (value := self.text(name)) is not None:
+                return value
+        raise BadArguments(f"{names[0]} is required")
+
+    def flag(self, name: str) -> bool:
+        value = self.text(name, "false").lower()
+        if value not in ("true", "false"):
+            raise BadArguments(f"{name} must be true or false")
+        return value == "true"
+
+    def count(self, name: str, default: int | None = None) -> int | None:
+        value = self.text(name)
+        if value is None:
+            return default
+        if not (value.isascii() and value.isdigit() and int(value) > 0):
+            raise BadArguments(f"{name} must be a positive integer")
+        return int(value)
+
+    def text_map(self, name: str) -> dict[str, str]:
+        members = self.members.get(name) or {}
+        if not isinstance(members, dict):
+            raise BadArguments(f"{name} must be an object")
+        nested = Arguments(members)
+        return {key: nested.text(key) for key, value in members.items() if value is not None}
+
+    def position(self, name: str, default: str) -> Position:
+        """``earliest``, ``latest``, an ISO time, or offsets by partition, perhaps under a topic."""
+        value = self.members.get(name) or default
+        try:
+            if isinstance(value, str) and not value.lstrip().startswith("{"):
+                return value.lower() if value.lower() in (EARLIEST, LATEST) else epoch_ms(value)
+            offsets = json.loads(value) if isinstance(value, str) else value
+            if len(offsets) == 1 and isinstance(inner := next(iter(offsets.values())), dict):
+                offsets = inner
+            return {int(partition): int(offset) for partition, offset in offsets.items()}
+        except (ValueError, TypeError, AttributeError) as error:
+            raise BadArguments(f"{name} is not a position in the topic: {error}") from error
+
+
+@dataclass(frozen=True)
+class SyncRequest:
+    """A sync or backfill as its JSON argument describes it."""
+
+    arguments: Arguments
+
+    @classmethod
+    def parse(cls, text: str | None) -> SyncRequest:
+        arguments = Arguments.parse(text)
+        # Job-wide settings may also stand in the per-table map.
+        return cls(Arguments({**arguments.members, **arguments.text_map("tablePrimerKeys")}))
+
+    def sync(self, spark: SparkSession) -> Sync:
+        lake = Lake(spark, self.arguments.required("lakePath", "deltaPath"))
+        return Sync(self.topic(), lake, self.options(), self.arguments.text("checkPointPath"))
+
+    def topic(self) -> Topic:
+        given, options = self.arguments, self.arguments.text_map("sourceOptions")
+        if (path := given.text("topicPath")) is not None:
+            return FileTopic(path, options)
+        if (path := given.text("archivePath")) is not None:
+            return ArchiveTopic(path, options)
+        if (group := given.text("consumerGroupId")) is not None:
+            options.setdefault("groupIdPrefix", group)
+        servers = given.required("kafkaBootstrapServers")
+        return KafkaTopic(servers, given.required("subscribeTopic"), options)
+
+    def options(self) -> SyncOptions:
+        given = self.arguments
+        range_size = given.count("keyRangeSize", DEFAULT_KEY_RANGE_SIZE)
+        return SyncOptions(
+            tables=TableSettings.parse(given.text_map("tablePrimerKeys")),
+            only_tables=self._only_tables(),
+            soft_deletes=given.flag("softDeletes"),
+            key_range_size=range_size if given.flag("keyRanges") else None,
+            merge_database_shards=given.flag("mergeDatabaseShards"),
+            keep_change_log=given.flag("keepChangeLog"),
+        )
+
+    def stream(self, spark: SparkSession) -> Lake:
+        """Run the streaming sync until it is stopped or, with ``stopWhenCaughtUp``, has caught up."""
+        given, sync = self.arguments, self.sync(spark)
+        trigger_seconds = given.count("triggerSeconds", DEFAULT_TRIGGER_SECONDS)
+        sync.start(
+            given.position("startingOffsets", LATEST),
+            None if given.flag("stopWhenCaughtUp") else trigger_seconds,
+            given.flag("logProgress"),
+        ).awaitTermination()
+        return sync.lake
+
+    def backfill(self, spark: SparkSession) -> Lake:
+        given, sync = self.arguments, self.sync(spark)
+        start = given.position("startingOffsets", EARLIEST)
+        sync.backfill(start, given.position("endingOffsets", LATEST))
+        return sync.lake
+
+    def _only_tables(self) -> frozenset[tuple[str, str]] | None:
+        names = self.arguments.members.get("onlyTables")
+        if names is None:
+            return None
+        if not (isinstance(names, list) and all(isinstance(n, str) and "." in n for n in names)):
+            raise BadArguments('onlyTables must be a list of "<db>.<table>" names')
+        return frozenset(tuple(name.split(".", 1)) for name in names)
+
+
+@dataclass(frozen=True)
+class CompactionRequest:
+    """Compact the table at ``path``: its partition ``partition_value``, or all of it if None."""
+
+    path: str
+    partition_value: str | None
+    target: FileTarget
+
+    @classmethod
+    def parse(cls, text: str | None) -> CompactionRequest:
+        given = Arguments.parse(text)
+        value = given.text("partitionValue", DEFAULT_PARTITION_VALUE)
+        target = FileTarget(
+            given.count("numFilesPerPartition", DEFAULT_FILES_PER_PARTITION),
+            given.count("minFileBytes"),
+            given.count("maxFileBytes"),
+        )
+        return cls(given.required("path"), value if given.flag("ifPartition") else None, target)
+
+    def run(self, lake: Lake) -> tuple[str, int | None]:
+        """The outcome and the number of rows rewritten.
+
+        Path and partition value are only compared with what the lake has. They never become part of
+        a file name or of SQL.
+        """
+        snapshot = lake.snapshot()
+        if self.path not in snapshot.states:
+            return NO_TABLE, None
+        table, partitions = snapshot.table(self.path), None
+        if self.partition_value is not None:
+            if not table.layout.partition_by:
+                return NOT_PARTITIONED, None
+            stored = (file.partition for file in table.files())
+            partitions = {partition for partition in stored if partition[-1] == self.partition_value}
+        compaction = compact(table, partitions, self.target)
+        lake.commit(compaction.edits)
+        return DONE, compaction.rows_rewritten
+
+
+def run_compaction(lake: Lake, text: str | None) -> tuple[str, int | None]:
+    """Run one compaction request. A refused request changes nothing and raises nothing."""
+    try:
+        request = CompactionRequest.parse(text)
+    except BadArguments:
+        return BAD_ARGS, None
+    return request.run(lake)

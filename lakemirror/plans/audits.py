@@ -1,0 +1,56 @@
+"""Checks that the topic is complete and that the copies agree."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemirror.operators import audits, reconcile
+from lakemirror.operators.changes import read_changes_with_old
+from lakemirror.operators.envelopes import parse_envelopes
+from lakemirror.plans.common import STOCK_KEY, all_changes, stock_changes
+from lakemirror.sources.capture import Capture
+
+
+def change_sequence_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible sequences of operations on a row, which point to lost or resent messages."""
+    return audits.impossible_sequences(all_changes(spark, data_dir))
+
+
+def before_image_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Updates whose former values differ from the row's previous image: a change was missed."""
+    capture = Capture(spark, data_dir)
+    changes = read_changes_with_old(capture.messages(), capture.table_settings())
+    return audits.before_image_mismatches(changes)
+
+
+def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ranges of topic offsets that were never received."""
+    return audits.offset_gaps(Capture(spark, data_dir).topic.read(spark))
+
+
+def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the changes that arrived out of order and would do harm if applied as they come."""
+    return audits.late_changes(all_changes(spark, data_dir, "msg_time"))
+
+
+def ddl_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The DDL statements that the sync skips, and when the next row change followed each."""
+    return audits.ddl_events(parse_envelopes(Capture(spark, data_dir).messages()))
+
+
+def cross_shard_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys that are live in several database or table shards, as after an unfinished move."""
+    return reconcile.keys_in_several_shards(all_changes(spark, data_dir))
+
+
+def shadow_table_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a cutover, how each table compares with the twin that is to replace it."""
+    return reconcile.compare_with_shadow(all_changes(spark, data_dir, "source_table"))
+
+
+def source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The synced stock rows against a dump of the source, each at the time it was read."""
+    capture = Capture(spark, data_dir)
+    return reconcile.compare_with_dump(
+        stock_changes(capture), capture.stock_dump(), STOCK_KEY, "dumped_at"
+    )

@@ -1,0 +1,80 @@
+"""Profiles, traffic figures and forecasts for sizing a sync and laying out its tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.functions.times import DAY_MS, epoch_ms
+from lakemirror.operators import forecasts, sizing, traffic
+from lakemirror.operators.changes import CHANGE_PLACE
+from lakemirror.operators.envelopes import LOGICAL_TABLE, data_messages
+from lakemirror.plans.common import all_changes, order_changes
+from lakemirror.scratch import materialize
+from lakemirror.sources.capture import Capture
+
+
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, distinct values and the longest value of every column of every synced table."""
+    return sizing.profile_columns(all_changes(spark, data_dir))
+
+
+def daily_table_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each table's daily inserts, updates and deletes, and its size at the end of the day."""
+    return traffic.daily_growth(all_changes(spark, data_dir))
+
+
+def update_strategy_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many stored orders delete-then-insert would rewrite, to choose an update strategy."""
+    capture = Capture(spark, data_dir)
+    return sizing.rewrite_cost(capture.stored_orders(), order_changes(capture, "msg_time"))
+
+
+def hot_keys_top(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The most often changed rows of each table."""
+    return traffic.hottest_keys(all_changes(spark, data_dir), top)
+
+
+def approx_distinct_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """About how many different rows change per table and day, and over all days, to size merges."""
+    return traffic.distinct_key_estimates(all_changes(spark, data_dir))
+
+
+def approx_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median and tail of the delay from source commit to arrival, per table and day."""
+    return traffic.lag_quantiles(data_messages(Capture(spark, data_dir).messages()))
+
+
+def auto_partition_bounds(
+    spark: SparkSession, data_dir: str, keys_per_range: int = 100, max_ranges: int = 64
+) -> DataFrame:
+    """Key ranges of equal size for each table, from its primary keys and its number of rows."""
+    return sizing.even_key_ranges(all_changes(spark, data_dir), keys_per_range, max_ranges)
+
+
+def change_rate_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly changes per table and op, with the hours far above the usual flagged."""
+    return traffic.hourly_bursts(all_changes(spark, data_dir))
+
+
+def change_volume_forecast(
+    spark: SparkSession, data_dir: str, day: str = "2024-04-03", history_days: int = 6
+) -> DataFrame:
+    """Each table's messages per hour of ``day``, forecast from the days before and as they came."""
+    messages = data_messages(Capture(spark, data_dir).messages())
+    return forecasts.forecast_hourly_volume(messages, epoch_ms(day), history_days)
+
+
+def row_rewrite_prediction(
+    spark: SparkSession, data_dir: str, day: str = "2024-04-02"
+) -> DataFrame:
+    """For each row written on ``day``, how likely it is to change again within a day.
+
+    The model learns from changes that were at least a day old when ``day`` began, because only
+    their outcome was known by then.
+    """
+    day_ms = epoch_ms(day)
+    examples = materialize(forecasts.rewrite_examples(all_changes(spark, data_dir)))
+    model = forecasts.RewriteModel.fit(examples.where(F.col("ts") < day_ms - DAY_MS))
+    scored = model.predict(examples.where(F.col("ts").between(day_ms, day_ms + DAY_MS - 1)))
+    return scored.select(*CHANGE_PLACE, *LOGICAL_TABLE, "rewritten", "probability")

@@ -1,0 +1,99 @@
+"""Rows over time, and the changes that the messages only imply."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.frames import join_null_safe
+from lakemirror.functions.images import row_text
+from lakemirror.functions.times import epoch_ms
+from lakemirror.lake.apply import merge_changes
+from lakemirror.lake.mirror import all_entries
+from lakemirror.operators import history, implied
+from lakemirror.operators.changes import (
+    IDENTITY,
+    SHARD,
+    is_delete,
+    live_rows,
+    read_changes,
+    read_changes_with_old,
+    read_table_changes,
+)
+from lakemirror.operators.envelopes import LOGICAL_TABLE, MESSAGE_ORDER
+from lakemirror.plans.common import all_changes, new_lake
+from lakemirror.scratch import materialize
+from lakemirror.settings import SyncOptions
+from lakemirror.sources.capture import Capture
+
+ROW_HISTORY = "_history/row_versions"
+POSTS = ("cms", "post")
+
+
+def table_as_of(spark: SparkSession, data_dir: str, instant: str = "2024-04-01") -> DataFrame:
+    """All tables as they stood at a past instant, to look back or to undo a bad write."""
+    rows = history.rows_as_of(all_changes(spark, data_dir), epoch_ms(instant))
+    return rows.select(*IDENTITY, "ts", row_text())
+
+
+def row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every row with the span in which it was valid, and read it back."""
+    lake, versions = new_lake(spark), history.row_versions(all_changes(spark, data_dir))
+    stored = lake.commit([lake.table(ROW_HISTORY, LOGICAL_TABLE).write(versions)])
+    versions = stored.table(ROW_HISTORY).read()
+    return versions.select(*IDENTITY, "version_no", "valid_from", "valid_to", row_text())
+
+
+def net_change_feed(
+    spark: SparkSession, data_dir: str, since: str = "2024-04-01", until: str = "2024-04-03"
+) -> DataFrame:
+    """The net inserts, updates and deletes between two instants, for downstream readers."""
+    net = history.net_changes(all_changes(spark, data_dir), epoch_ms(since), epoch_ms(until))
+    texts = [row_text(state).alias(f"{state}_text") for state in ("before", "after")]
+    return net.select(*IDENTITY, "net_op", *texts)
+
+
+def column_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which columns each update changed, with the value before and after."""
+    return history.changed_columns(all_changes(spark, data_dir))
+
+
+def partial_image_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole rows for sources whose updates carry only the changed columns."""
+    return history.merge_partial_images(all_changes(spark, data_dir)).select(*IDENTITY, row_text())
+
+
+def key_change_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live rows when an update of the primary key also removes the row's former key."""
+    capture = Capture(spark, data_dir)
+    changes = read_changes_with_old(capture.messages(), capture.table_settings())
+    return live_rows(implied.with_former_keys_deleted(changes)).select(*IDENTITY, row_text())
+
+
+def key_lineage_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each change of a primary key, followed through later ones to the row's final key."""
+    capture = Capture(spark, data_dir)
+    return implied.key_lineage(read_changes_with_old(capture.messages(), capture.table_settings()))
+
+
+def cascade_delete_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that the source removed, without a message, when a post above them was deleted."""
+    posts = read_table_changes(Capture(spark, data_dir).messages(), *POSTS).where("dt IS NULL")
+    return implied.cascaded_deletes(posts, "parent_id").select("pk", "deleted_ancestor", "depth")
+
+
+def truncate_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a lake that honours TRUNCATE statements, and count per shard what they removed."""
+    capture = Capture(spark, data_dir)
+    messages, options = capture.messages(), SyncOptions(capture.table_settings())
+    truncations = materialize(implied.last_truncations(messages))
+    changes = implied.with_truncated_rows_deleted(read_changes(messages, options.tables), truncations)
+    stored = new_lake(spark).write(lambda snapshot: merge_changes(snapshot, changes, options))
+    return (
+        join_null_safe(all_entries(stored), truncations, SHARD, "left")
+        .groupBy(*SHARD, F.col("truncation.ts").alias("truncated_ts"))
+        .agg(
+            F.count_if(F.struct(*MESSAGE_ORDER) == F.col("truncation")).alias("rows_removed"),
+            F.count_if(~is_delete()).alias("rows_left"),
+        )
+    )

@@ -1,0 +1,134 @@
+"""From raw messages to routed, keyed row changes."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.functions.images import row_text
+from lakemirror.lake import journals
+from lakemirror.operators.changes import (
+    CHANGE_PLACE,
+    IDENTITY,
+    SHARD,
+    distinct_changes,
+    last_image_per_message,
+    latest_changes,
+    row_images,
+)
+from lakemirror.operators.envelopes import (
+    LOGICAL_TABLE,
+    MESSAGE_PLACE,
+    PHYSICAL_TABLE,
+    data_messages,
+    distinct_messages,
+    parse_envelopes,
+)
+from lakemirror.plans.common import all_changes, new_lake
+from lakemirror.scratch import new_path
+from lakemirror.sources.archive import ArchiveTopic, write_archive
+from lakemirror.sources.capture import Capture
+from lakemirror.streaming.sync import ChangeLog
+
+
+def envelope_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header of every message, good or bad, by its place in the topic."""
+    headers = parse_envelopes(Capture(spark, data_dir).messages(), dictionaries=True).selectExpr(
+        *MESSAGE_PLACE,
+        "parsed",
+        *PHYSICAL_TABLE,
+        "msg_type",
+        "ts",
+        "array_size(images) AS image_count",
+        "array_size(json_object_keys(mysql_types)) AS column_count",
+    )
+    return distinct_messages(headers)
+
+
+def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the messages that a sync cannot use, and list them with the reason."""
+    lake, envelopes = new_lake(spark), parse_envelopes(Capture(spark, data_dir).messages())
+    stored = lake.commit([journals.quarantine_messages(lake.snapshot(), envelopes)])
+    rejected = stored.table(journals.REJECTED_MESSAGES).read()
+    return rejected.selectExpr(
+        *MESSAGE_PLACE, "reason", "member_name", "octet_length(payload) AS payload_bytes"
+    )
+
+
+def dml_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inserts, updates and deletes among the messages, without DDL, queries and noise."""
+    dml = parse_envelopes(Capture(spark, data_dir).messages()).where("is_dml")
+    return distinct_messages(dml.select(*MESSAGE_PLACE, "op", *PHYSICAL_TABLE, "ts"))
+
+
+def row_explode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per row image, with or without a key, under its message's header."""
+    images = row_images(parse_envelopes(Capture(spark, data_dir).messages(), images=True))
+    return distinct_changes(images.select(*CHANGE_PLACE, *PHYSICAL_TABLE, "op", "ts", row_text()))
+
+
+def shard_route(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logical table and shard of each physical table, and how much it sent."""
+    routed = data_messages(Capture(spark, data_dir).messages()).selectExpr(
+        *MESSAGE_PLACE, *PHYSICAL_TABLE, "tb", "dt", "size(images) AS images"
+    )
+    return (
+        distinct_messages(routed)
+        .groupBy(*PHYSICAL_TABLE, "tb", "dt")
+        .agg(F.count(F.lit(1)).alias("messages"), F.sum("images").alias("images"))
+    )
+
+
+def table_settings_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key column, update strategy and key-range switch that each table in the topic gets."""
+    capture = Capture(spark, data_dir)
+    settings = capture.table_settings()
+    tables = data_messages(capture.messages()).select(*LOGICAL_TABLE).distinct()
+    return tables.select(
+        *LOGICAL_TABLE,
+        settings.key_column().alias("key_column"),
+        settings.strategy().alias("strategy"),
+        settings.has_key_ranges().alias("key_ranges"),
+    )
+
+
+def change_log_write(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every change in a log that is partitioned by table and day, and read it back."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    change_log = ChangeLog(capture.table_settings())
+    stored = lake.commit(change_log.update(lake.snapshot(), capture.topic.read(spark)))
+    return change_log.read(stored).select(*CHANGE_PLACE, *IDENTITY, "op", "ts", row_text())
+
+
+def keyless_row_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set aside the images that lack their table's key, so that none is lost or merged."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    envelopes = parse_envelopes(capture.messages(), images=True)
+    edit = journals.quarantine_keyless(lake.snapshot(), envelopes, capture.table_settings())
+    images = lake.commit([edit]).table(journals.KEYLESS_IMAGES).read()
+    return images.select(*CHANGE_PLACE, *LOGICAL_TABLE, "key_column", "reason", row_text())
+
+
+def envelope_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within each message, the last image of every key."""
+    return last_image_per_message(all_changes(spark, data_dir)).select(
+        *MESSAGE_PLACE, "pk", *SHARD, "op", "pos", "images", row_text()
+    )
+
+
+def latest_change_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deciding change of every row, deletes included, ready to merge into any target."""
+    latest = latest_changes(all_changes(spark, data_dir))
+    return latest.select(*IDENTITY, "op", "ts", *CHANGE_PLACE, row_text())
+
+
+def message_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the topic as JSON lines, stream the archive into a change log, and sum that up."""
+    capture, archive = Capture(spark, data_dir), new_path(spark, "archive")
+    write_archive(capture.topic.read(spark), archive)
+    replayed = ChangeLog(capture.table_settings()).catch_up(ArchiveTopic(archive), new_lake(spark))
+    return replayed.groupBy(journals.ARRIVAL_DATE, *LOGICAL_TABLE, "op").agg(
+        F.count(F.lit(1)).alias("changes"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )

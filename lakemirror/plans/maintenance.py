@@ -1,0 +1,120 @@
+"""Looking after stored tables: counting, compacting, folding, starting and repairing them."""
+
+from __future__ import annotations
+
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.arguments import run_compaction
+from lakemirror.frames import conform, local_frame, run_concurrently, union_all
+from lakemirror.functions.images import row_text
+from lakemirror.functions.times import epoch_ms
+from lakemirror.lake import repairs
+from lakemirror.lake.apply import store_in_helpers
+from lakemirror.lake.journals import quarantine_keyless
+from lakemirror.lake.mirror import Mirror, all_live_rows, no_entries, split_helper, was_loaded
+from lakemirror.lake.naming import table_name
+from lakemirror.operators.changes import (
+    CHANGE_PLACE,
+    IDENTITY,
+    SHARD,
+    distinct_changes,
+    is_delete,
+    read_changes,
+)
+from lakemirror.operators.envelopes import parse_envelopes
+from lakemirror.operators.sizing import row_counts
+from lakemirror.plans.common import (
+    MEMBERS,
+    ORDER_KEY,
+    ORDERS,
+    STOCK,
+    STOCK_KEY,
+    load_members,
+    load_orders,
+    new_lake,
+    stock_changes,
+)
+from lakemirror.settings import SyncOptions
+from lakemirror.sources.capture import ORDER_COLUMNS, Capture, text_columns
+
+KEYLESS_ORDERS = "_repairs/keyless_orders"
+
+
+def table_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored rows of each lake table, in total (``dt`` null) and per partition."""
+    capture = Capture(spark, data_dir)
+    counts = {
+        "lake_trade_order": row_counts(capture.stored_orders(), "dt"),
+        "lake_member": row_counts(capture.stored_members()),
+    }
+    return union_all([c.select(F.lit(name).alias("lake_table"), "*") for name, c in counts.items()])
+
+
+def compact_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run each recorded call of the compaction job on a lake of orders and members."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    loads = [partial(load, lake, capture) for load in (load_orders, load_members)]
+    lake.commit(run_concurrently(spark, loads))
+    requests = sorted(capture.compaction_requests().collect(), key=lambda row: row.request_id)
+    outcomes = [(request_id, *run_compaction(lake, args)) for request_id, args in requests]
+    return local_frame(spark, outcomes, "request_id bigint, outcome string, rows_rewritten bigint")
+
+
+def merge_log_fold(
+    spark: SparkSession,
+    data_dir: str,
+    fold_before: str = "2024-04-03",
+    keep_deletes_from: str = "2024-04-01",
+) -> DataFrame:
+    """Fold the helper tables of merge-strategy tables, and list what is stored where afterwards."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    settings = capture.table_settings()
+    changes = read_changes(capture.messages_about(settings.merge_tables), settings)
+    changes = distinct_changes(changes.where(settings.merges_on_read()))
+    logged = lake.commit(store_in_helpers(lake.snapshot(), changes, SyncOptions(settings)))
+
+    instants = epoch_ms(fold_before), epoch_ms(keep_deletes_from)
+    folds = [partial(mirror.fold, *instants) for mirror in Mirror.all_in(logged)]
+    folded = lake.commit(run_concurrently(spark, folds))
+
+    kinds = F.when(is_delete(), "tombstone").otherwise("base"), F.lit("helper")
+    entries = [
+        mirror.as_changes(mirror.table.read(files)).withColumn("entry_kind", kind)
+        for mirror in Mirror.all_in(folded)
+        for files, kind in zip(split_helper(mirror.table.files()), kinds)
+    ]
+    entries = entries or [no_entries(folded).withColumn("entry_kind", kinds[0])]
+    return union_all(entries).select(*CHANGE_PLACE, *IDENTITY, "op", "ts", "entry_kind")
+
+
+def lake_dedup_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the newest stored order per shard and id; set orders without an id aside."""
+    lake = new_lake(spark)
+    target = lake.table(table_name(*ORDERS), ["dt"])
+    stored, quarantine = Capture(spark, data_dir).stored_orders(), lake.table(KEYLESS_ORDERS)
+    edits = repairs.repair_duplicates(stored, target, quarantine, ORDER_KEY, ["updated_at"])
+    return lake.commit(edits).table(target.name).read().select(*ORDER_COLUMNS, "dt", "copies")
+
+
+def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the keyless images, then recover those that have the key their message names."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    envelopes = parse_envelopes(capture.messages(), images=True)
+    lake.commit([quarantine_keyless(lake.snapshot(), envelopes, capture.table_settings())])
+    recovered = all_live_rows(lake.write(repairs.replay_keyless_images))
+    return recovered.select(*SHARD, repairs.key_values(), "ts", row_text())
+
+
+def snapshot_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Start the stock table from a dump taken during writes, and catch up from the topic."""
+    capture = Capture(spark, data_dir)
+    dump = capture.stock_dump()
+    mirror = repairs.bootstrap_from_dump(
+        new_lake(spark), *STOCK, dump, stock_changes(capture), STOCK_KEY, "dumped_at"
+    )
+    origin = F.when(was_loaded(), "dump").otherwise("log").alias("_origin")
+    rows = conform(mirror.read(origin), text_columns(*dump.drop("dumped_at").columns, "_origin"))
+    return rows.withColumnRenamed("_origin", "origin")

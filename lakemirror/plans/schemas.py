@@ -1,0 +1,98 @@
+"""Schemas and types: deriving them, watching them drift, and giving readers typed tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemirror.frames import conform
+from lakemirror.functions.casts import typed_view
+from lakemirror.lake.publish import publish_typed
+from lakemirror.operators import schemas
+from lakemirror.operators.envelopes import LOGICAL_TABLE, data_messages
+from lakemirror.plans.common import new_lake
+from lakemirror.sources.capture import Capture
+from lakemirror.sources.catalog import catalog_types
+
+ORDER_TYPES = {
+    "id": "bigint",
+    "amount": "decimal(12,2)",
+    "item_count": "int",
+    "is_gift": "int",
+    "created_at": "timestamp_ntz",
+    "paid_at": "timestamp_ntz",
+    "updated_at": "timestamp_ntz",
+}
+
+PROBES = ("ops", "device_probe")
+# The columns that readers of the published probe table select, even before a message names them.
+PROBE_READER_SCHEMA = """
+    pk string, id decimal(20,0), online boolean, armed boolean, muted int, slot int, beats bigint,
+    serial bigint, ticks decimal(20,0), heat double, drift float, gain double, plain decimal(38,18),
+    whole decimal(10,0), rate decimal(10,2), mass decimal(8,3), huge decimal(38,30), built date,
+    wake string, seen_at timestamp_ntz, made string, modes string, spec string, note string,
+    mac binary, dump binary, spot string"""
+
+
+def _declarations(spark: SparkSession, data_dir: str, images: bool = False) -> DataFrame:
+    return data_messages(Capture(spark, data_dir).messages(), dictionaries=True, images=images)
+
+
+def schema_derive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Spark type of every column of every logical table, from the messages' dictionaries."""
+    columns = schemas.column_types(_declarations(spark, data_dir))
+    return columns.select(*LOGICAL_TABLE, "col_name", "mysql_type", "jdbc_type", "spark_type")
+
+
+def source_schema_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Spark type of every column of every physical table, from the source's catalog."""
+    return catalog_types(Capture(spark, data_dir).catalog())
+
+
+def schema_union_per_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that a write of each table, shard and op needs."""
+    return schemas.columns_per_group(_declarations(spark, data_dir))
+
+
+def type_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name, precision, scale and signedness of every MySQL type text in use."""
+    catalog = Capture(spark, data_dir).catalog()
+    return schemas.parsed_type_texts(_declarations(spark, data_dir), catalog)
+
+
+def string_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every image laid out on its table's all-string schema, with the shard value last."""
+    return schemas.project_to_strings(_declarations(spark, data_dir, images=True))
+
+
+def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many values would be lost if the string columns were given their source types."""
+    return schemas.cast_failures(_declarations(spark, data_dir, images=True))
+
+
+def schema_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When columns were added, dropped or retyped, as the data messages show it."""
+    return schemas.schema_changes(_declarations(spark, data_dir))
+
+
+def schema_drift_vs_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the schema in the latest messages differs from the source's catalog."""
+    catalog = Capture(spark, data_dir).catalog()
+    return schemas.drift_from_catalog(_declarations(spark, data_dir), catalog)
+
+
+def shard_schema_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns on which the physical shards of one logical table disagree."""
+    return schemas.shard_mismatches(_declarations(spark, data_dir))
+
+
+def typed_order_view(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The all-string order table with numbers and times converted; unreadable values are null."""
+    return typed_view(Capture(spark, data_dir).stored_orders(), ORDER_TYPES)
+
+
+def typed_lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the device probes, the table with the most types, typed as their messages say."""
+    lake = new_lake(spark)
+    edit = publish_typed(lake.snapshot(), Capture(spark, data_dir).messages(), *PROBES)
+    published = lake.commit([edit]).table(edit.table).read()
+    return conform(published.drop("pk").withColumnRenamed("_pk", "pk"), PROBE_READER_SCHEMA)

@@ -1,0 +1,27 @@
+"""Plain DuckDB SQL for what each job returns, written independently of the Spark code.
+
+Each file is named for its job and reads the capture's tables as views. ``_terms.sql`` defines the
+terms they share, such as ``data_message``, ``change`` and ``live_row``. The tests compare every
+job with its statement.
+"""
+
+from __future__ import annotations
+
+from importlib.resources import files
+
+_TERMS = "_terms.sql"
+
+
+def with_terms(query: str) -> str:
+    """``query`` as a statement that can use the shared terms."""
+    terms = files(__name__).joinpath(_TERMS).read_text(encoding="utf-8")
+    return f"{terms}SELECT * FROM (\n{query}\n)"
+
+
+def statements(package: str = __name__) -> dict[str, str]:
+    """The statements in a package, by the name of their job."""
+    return {
+        file.name.removesuffix(".sql"): with_terms(file.read_text(encoding="utf-8"))
+        for file in sorted(files(package).iterdir(), key=lambda file: file.name)
+        if file.name.endswith(".sql") and file.name != _TERMS
+    }

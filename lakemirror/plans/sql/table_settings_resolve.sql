@@ -1,0 +1,3 @@
+SELECT DISTINCT db, tb, key_column, if(merges_on_read, 'merge', 'delete_insert') AS strategy,
+    key_ranges
+FROM data_message

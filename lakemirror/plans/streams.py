@@ -1,0 +1,100 @@
+"""Streams beside the sync: monitors of the topic, reporting tables, and followers of lake tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.frames import conform
+from lakemirror.functions.images import row_text
+from lakemirror.functions.times import arrival_ms, epoch_ms
+from lakemirror.lake.apply import merge_changes
+from lakemirror.lake.compaction import NO_SMALL_FILES, compact
+from lakemirror.lake.naming import table_name
+from lakemirror.lake.store import Lake
+from lakemirror.operators.changes import (
+    CHANGE_PLACE,
+    distinct_changes,
+    is_delete,
+    latest_changes,
+    read_table_changes,
+)
+from lakemirror.operators.envelopes import INSERT
+from lakemirror.plans.common import load_orders, new_lake, order_changes
+from lakemirror.plans.writes import ORDER_SCHEMA
+from lakemirror.scratch import materialize, new_path
+from lakemirror.sources.capture import Capture
+from lakemirror.streaming.follow import DELIVERY, Follower
+from lakemirror.streaming.monitors import IntakeMetrics, ResendFilter, SilenceMonitor
+from lakemirror.streaming.orders import ORDER_LINES, ORDERS, OrderTotals, WideOrders
+
+
+def stream_batch_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sync's intake per 20 seconds: rows read, messages, changes and tables touched."""
+    capture = Capture(spark, data_dir)
+    return IntakeMetrics(capture.table_settings()).catch_up(capture.topic, new_lake(spark))
+
+
+def stream_resend_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each envelope once, although the producer sends some again under new offsets."""
+    return ResendFilter().catch_up(Capture(spark, data_dir).topic, new_lake(spark))
+
+
+def stream_table_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells of more than 30 minutes in which a table sent nothing: a stalled producer."""
+    return SilenceMonitor().catch_up(Capture(spark, data_dir).topic, new_lake(spark))
+
+
+def stream_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep order counts and amounts per shard and status while orders change and disappear."""
+    return OrderTotals().catch_up(Capture(spark, data_dir).topic, new_lake(spark))
+
+
+def stream_order_payment_join(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep a wide order table from three changing, differently sharded source tables."""
+    return WideOrders().catch_up(Capture(spark, data_dir).topic, new_lake(spark))
+
+
+def _follower(lake: Lake, table: str, **tolerance: bool) -> Follower:
+    checkpoint = new_path(lake.spark, "follower")
+    return Follower(lake, table, new_lake(lake.spark), table, checkpoint, **tolerance)
+
+
+def lake_follow_appends(
+    spark: SparkSession, data_dir: str, compact_at: str = "2024-04-01"
+) -> DataFrame:
+    """What a follower receives from a table of inserted order lines that is compacted midway."""
+    messages = Capture(spark, data_dir).messages()
+    inserts = read_table_changes(messages, *ORDER_LINES, "msg_time").where(F.col("op") == INSERT)
+    inserts = materialize(
+        distinct_changes(inserts.select(*CHANGE_PLACE, "msg_time", "dt", "pk", "image"))
+    )
+    is_early = arrival_ms() < epoch_ms(compact_at)
+    lake, name = new_lake(spark), table_name(*ORDER_LINES)
+    follower = _follower(lake, name)
+    for stage in (
+        lambda table: [table.write(inserts.where(is_early))],
+        lambda table: compact(table, target=NO_SMALL_FILES).edits,
+        lambda table: [table.write(inserts.where(~is_early))],
+    ):
+        lake.commit(stage(lake.table(name, ["dt"])))
+        follower.catch_up()
+    return follower.received().select(*CHANGE_PLACE, "dt", "pk", row_text())
+
+
+def lake_follow_rewrites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a follower receives from the order table while its rows are updated and deleted.
+
+    Delivery 0 is the stored table. The deletes then bring nothing. Delivery 1 holds the rows of the
+    files that the inserts and updates rewrote, whether they changed or not.
+    """
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    follower = _follower(lake, table_name(*ORDERS), ignore_deletes=True, ignore_changes=True)
+    lake.commit([load_orders(lake, capture)])
+    follower.catch_up()
+    changes = materialize(latest_changes(order_changes(capture)))
+    for part in (is_delete(), ~is_delete()):
+        lake.commit(merge_changes(lake.snapshot(), changes.where(part)))
+    follower.catch_up()
+    received = conform(follower.received(), f"{DELIVERY} bigint, {ORDER_SCHEMA}")
+    return received.withColumnRenamed(DELIVERY, "delivery")

@@ -1,0 +1,81 @@
+"""Each way of changing a stored table on its own: append, rewrite, merge on read, delete."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lakemirror.frames import conform
+from lakemirror.functions.times import epoch_ms
+from lakemirror.lake.apply import append_changes, merge_changes, store_in_helpers
+from lakemirror.lake.mirror import Mirror, was_loaded
+from lakemirror.operators.changes import is_delete, last_image_per_message, latest_changes
+from lakemirror.operators.envelopes import INSERT, UPDATE
+from lakemirror.plans.common import (
+    MEMBERS,
+    ORDERS,
+    load_members,
+    load_orders,
+    member_changes,
+    new_lake,
+    order_changes,
+)
+from lakemirror.scratch import materialize
+from lakemirror.sources.capture import MEMBER_COLUMNS, ORDER_COLUMNS, Capture, text_columns
+
+# The stored tables, with the columns that the source has added since.
+ORDER_SCHEMA = text_columns(*ORDER_COLUMNS, "channel", "dt")
+MEMBER_SCHEMA = text_columns(*MEMBER_COLUMNS, "tier")
+
+
+def _inserts(changes: DataFrame) -> DataFrame:
+    return last_image_per_message(changes.where(F.col("op") == INSERT)).drop("images")
+
+
+def insert_append_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the inserted orders of all shards to the stored table, leaving its files alone."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    loaded = lake.commit([load_orders(lake, capture)])
+    appended = lake.commit(append_changes(loaded, _inserts(order_changes(capture))))
+    return conform(Mirror.open(appended, *ORDERS).read(), ORDER_SCHEMA)
+
+
+def insert_append_new_columns(
+    spark: SparkSession, data_dir: str, second_write_from: str = "2024-03-30"
+) -> DataFrame:
+    """Append inserted members in two writes, between which the source adds and drops a column."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    snapshot = lake.commit([load_members(lake, capture)])
+    inserts = materialize(_inserts(member_changes(capture)))
+    is_early = F.col("ts") < epoch_ms(second_write_from)
+    for part in (is_early, ~is_early):
+        snapshot = lake.commit(append_changes(snapshot, inserts.where(part)))
+    return conform(Mirror.open(snapshot, *MEMBERS).read(), MEMBER_SCHEMA)
+
+
+def update_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply order updates by rewriting the files they touch, so that readers get a finished table."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    loaded = lake.commit([load_orders(lake, capture)])
+    updates = order_changes(capture).where(F.col("op") == UPDATE)
+    updated = lake.commit(merge_changes(loaded, updates))
+    return conform(Mirror.open(updated, *ORDERS).read(), ORDER_SCHEMA)
+
+
+def update_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep member changes in a helper table and merge them with the untouched base when reading."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    loaded = lake.commit([load_members(lake, capture)])
+    stored = lake.commit(store_in_helpers(loaded, member_changes(capture)))
+    origin = F.when(was_loaded(), "base").otherwise("helper").alias("_origin")
+    rows = conform(Mirror.open(stored, *MEMBERS).read(origin), f"{MEMBER_SCHEMA}, _origin string")
+    return rows.withColumnRenamed("_origin", "origin")
+
+
+def delete_apply(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove from the stored orders those whose last change at the source is a delete."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    loaded = lake.commit([load_orders(lake, capture)])
+    keys_only = order_changes(capture).withColumn("image", F.lit(None).cast("map<string,string>"))
+    deleted = lake.commit(merge_changes(loaded, latest_changes(keys_only).where(is_delete())))
+    return conform(Mirror.open(deleted, *ORDERS).read(), text_columns(*ORDER_COLUMNS, "dt"))
