@@ -9,17 +9,17 @@ from pyspark.sql import functions as F
 SHADOW_SUFFIX = "_new"
 
 _SHARD = "_([0-9]+)"
-_SHADOW = f"(?:{SHADOW_SUFFIX})?"
+_SHARD_OF_ANY_SIDE = f"{_SHARD}(?:{SHADOW_SUFFIX})?"
 
 
 def logical_table(source_table: Column | str) -> Column:
     """``orders_07``, ``orders_new`` and ``orders_07_new`` all belong to ``orders``."""
-    return F.regexp_replace(source_table, rf"(?:{_SHARD})?{_SHADOW}\z", "")
+    return F.regexp_replace(source_table, rf"(?:{_SHARD_OF_ANY_SIDE}|{SHADOW_SUFFIX})\z", "")
 
 
 def table_shard(source_table: Column | str) -> Column:
     """The shard digits as text, leading zeros kept; null for an unsharded table."""
-    return F.get(F.regexp_extract_all(source_table, F.lit(rf"{_SHARD}{_SHADOW}\z")), 0)
+    return F.get(F.regexp_extract_all(source_table, F.lit(rf"{_SHARD_OF_ANY_SIDE}\z")), 0)
 
 
 def logical_database(db: Column | str) -> Column:

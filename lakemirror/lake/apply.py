@@ -7,18 +7,19 @@ partition, and these jobs run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakemirror.frames import run_concurrently
 from lakemirror.functions.routing import database_shard, logical_database
-from lakemirror.lake.manifest import CHANGE, DELETE_ONLY, Edit, Partition
+from lakemirror.lake.manifest import CHANGE, DELETE_ONLY, Edit, Partition, bytes_of
 from lakemirror.lake.mirror import (
     DB_SHARD,
+    IMAGE,
     IS_TOMBSTONE,
     KEY_RANGE,
     OP,
@@ -34,12 +35,10 @@ from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import Table
 from lakemirror.operators.changes import event_order, is_delete
 from lakemirror.operators.envelopes import LOGICAL_TABLE
+from lakemirror.operators.schemas import declared_types
 from lakemirror.scratch import temporary_folder
 from lakemirror.settings import SyncOptions
 
-# For each (db, tb), its columns as (name, type, ts of the declaring message).
-DeclaredTypes = Mapping[tuple[str, str], Sequence[tuple[str, str, int]]]
-
 DEFAULT_OPTIONS = SyncOptions()
 
 _ENTRY_KEY = (*LOGICAL_TABLE, DB_SHARD, TABLE_SHARD, PK)
@@ -51,6 +50,7 @@ class _Delivery:
 
     mirror: Mirror
     entries: DataFrame
+    size: int
     summary: Row
 
     @property
@@ -69,7 +69,7 @@ class _Delivery:
         return {tuple(s[name] for name in table.layout.partition_by) for s in self.summary.shards}
 
     def append(self) -> Edit:
-        return self.mirror.table.write(self.entries, arranged=self.follows_shards)
+        return self.mirror.append(self.entries, self.follows_shards)
 
     def store_in_helper(self) -> Edit:
         return self.mirror.table.write(
@@ -80,7 +80,7 @@ class _Delivery:
         if self.summary.merges_on_read:
             return self.store_in_helper()
         return self.mirror.delete_insert(
-            self.entries, self.partitions(), self.operation, self.follows_shards
+            self.entries, self.size, self.partitions(), self.operation, self.follows_shards
         )
 
 
@@ -88,23 +88,24 @@ def merge_changes(
     snapshot: Snapshot,
     changes: DataFrame,
     options: SyncOptions = DEFAULT_OPTIONS,
-    declared: DeclaredTypes | None = None,
+    declarations: DataFrame | None = None,
 ) -> list[Edit]:
     """Upsert and delete by each table's update strategy.
 
     Event order decides, so changes may be late, repeated or applied twice. An update of an unknown
-    key inserts it.
+    key inserts it. ``declarations`` are data messages with dictionaries, from which the mirrors
+    learn their column types.
     """
     collapse = keep_latest_values if options.soft_deletes else keep_latest
     entries = collapse(_as_entries(changes, options), _ENTRY_KEY)
-    return _deliver(snapshot, entries, options, _Delivery.merge, declared or {})
+    return _deliver(snapshot, entries, options, _Delivery.merge, declarations)
 
 
 def append_changes(
     snapshot: Snapshot, changes: DataFrame, options: SyncOptions = DEFAULT_OPTIONS
 ) -> list[Edit]:
     """Add every image as a row, without looking at or rewriting what is stored."""
-    return _deliver(snapshot, _as_entries(changes, options), options, _Delivery.append, {})
+    return _deliver(snapshot, _as_entries(changes, options), options, _Delivery.append)
 
 
 def store_in_helpers(
@@ -112,22 +113,25 @@ def store_in_helpers(
 ) -> list[Edit]:
     """Add every change to its mirror's helper table, to be merged by readers or by a fold."""
     entries = _as_entries(changes, options)
-    return _deliver(snapshot, entries, options, _Delivery.store_in_helper, {})
+    return _deliver(snapshot, entries, options, _Delivery.store_in_helper)
+
+
+def _target_database(options: SyncOptions) -> Column:
+    return logical_database("db") if options.merge_database_shards else F.col("db")
 
 
 def _as_entries(changes: DataFrame, options: SyncOptions) -> DataFrame:
-    gather = options.merge_database_shards
+    db_shard = database_shard("db") if options.merge_database_shards else F.expr("string(NULL)")
+    image = F.col("image") if options.soft_deletes else F.when(~is_delete(), F.col("image"))
     entries = changes.select(
-        (logical_database("db") if gather else F.col("db")).alias("db"),
+        _target_database(options).alias("db"),
         "tb",
-        (database_shard("db") if gather else F.expr("string(NULL)")).alias(DB_SHARD),
+        db_shard.alias(DB_SHARD),
         TABLE_SHARD,
         F.col("pk").alias(PK),
         F.col("op").alias(OP),
         event_order().alias(ORDER),
-        (F.col("image") if options.soft_deletes else F.when(~is_delete(), F.col("image"))).alias(
-            "image"
-        ),
+        image.alias(IMAGE),
         options.tables.merges_on_read().alias("merges_on_read"),
         options.tables.has_key_ranges().alias("has_key_ranges"),
     )
@@ -139,22 +143,33 @@ def _deliver(
     entries: DataFrame,
     options: SyncOptions,
     write: Callable[[_Delivery], Edit],
-    declared: DeclaredTypes,
+    declarations: DataFrame | None = None,
 ) -> list[Edit]:
     spark = snapshot.spark
+    with temporary_folder(spark, "staging") as folder:
 
-    def deliver_to_mirror(staged: Table, summary: Row) -> Edit:
-        name = (summary.db, summary.tb)
-        mirror = _open_mirror(snapshot, summary, options).with_types(declared.get(name, ()))
-        mirror = mirror.with_columns(summary.names, any(s.dt is not None for s in summary.shards))
-        own = mirror.spread_images(staged.read(staged.files({name})))
-        return write(_Delivery(mirror, own, summary))
+        def stage() -> Table:
+            table = Snapshot(spark, folder.path).table("changes", LOGICAL_TABLE)
+            by_shard = entries.hint("rebalance", *LOGICAL_TABLE, DB_SHARD, TABLE_SHARD)
+            return table.after(table.write(by_shard, arranged=True))
 
-    with temporary_folder(spark, "staging") as folder:
-        staged = Snapshot(spark, folder.path).table("changes", LOGICAL_TABLE)
-        by_shard = entries.hint("rebalance", *LOGICAL_TABLE, DB_SHARD, TABLE_SHARD)
-        staged = staged.after(staged.write(by_shard, arranged=True))
-        jobs = [partial(deliver_to_mirror, staged, row) for row in _summaries(staged.read())]
+        def read_types() -> dict:
+            if declarations is None:
+                return {}
+            return declared_types(declarations.withColumn("db", _target_database(options)))
+
+        staged, types = run_concurrently(spark, [stage, read_types])
+
+        def deliver_to_mirror(summary: Row) -> Edit:
+            name = (summary.db, summary.tb)
+            is_sharded = any(shard.dt is not None for shard in summary.shards)
+            mirror = _open_mirror(snapshot, summary, options).with_types(types.get(name, ()))
+            mirror = mirror.with_columns(summary.names, is_sharded)
+            files = staged.files({name})
+            own = mirror.spread_images(staged.read(files))
+            return write(_Delivery(mirror, own, bytes_of(files), summary))
+
+        jobs = [partial(deliver_to_mirror, summary) for summary in _summaries(staged.read())]
         return run_concurrently(spark, jobs)
 
 
@@ -166,7 +181,7 @@ def _summaries(entries: DataFrame) -> list[Row]:
         "merges_on_read",
         "has_key_ranges",
         F.expr(f"{IS_TOMBSTONE} AS is_tombstone"),
-        F.map_keys("image").alias("names"),
+        F.map_keys(IMAGE).alias("names"),
     ).count()
     summaries = (
         shapes.selectExpr("*", "posexplode_outer(names) AS (place, name)")

@@ -15,7 +15,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import last_per, local_frame, quoted, run_concurrently, union_all
+from lakemirror.frames import (
+    join_null_safe,
+    last_per,
+    local_frame,
+    quoted,
+    run_concurrently,
+    union_all,
+)
 from lakemirror.functions.casts import parse_text, typed_view
 from lakemirror.functions.routing import key_range
 from lakemirror.lake.manifest import (
@@ -25,15 +32,16 @@ from lakemirror.lake.manifest import (
     DataFile,
     Edit,
     Partition,
+    bytes_of,
     partitions_of,
 )
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.store import Snapshot
-from lakemirror.lake.table import FILE, Table, merged
+from lakemirror.lake.table import FILE, Table
 from lakemirror.operators.changes import EVENT_ORDER
 from lakemirror.operators.envelopes import DELETE
 
-PK, OP, ORDER = "_pk", "_op", "_order"
+PK, OP, ORDER, IMAGE = "_pk", "_op", "_order", "_image"
 FIRST_TS, IMAGE_RANK = "_first_ts", "_image_rank"
 DB_SHARD, TABLE_SHARD, KEY_RANGE = "db_shard", "dt", "range_dt"
 
@@ -122,6 +130,7 @@ class Mirror:
                 columns={},
                 types={},
                 sharded=False,
+                may_repeat_keys=False,
                 soft_deletes=soft_deletes,
                 key_range_size=key_range_size,
             )
@@ -209,12 +218,22 @@ class Mirror:
     def current(self, located: bool = False) -> DataFrame:
         """The stored entries, with those of the helper table merged in."""
         base, helper = split_helper(self.table.files())
-        stored = self.table.read(base, located)
-        return self.merge(stored, self.table.read(helper, located)) if helper else stored
+        if not helper:
+            return self.table.read(base, located)
+        if not base:
+            return self.combine(self.table.read(helper, located), self.key)
+        return self.merge(self.table.read(base, located), self.table.read(helper, located))
+
+    def merge(self, base: DataFrame, newer: DataFrame) -> DataFrame:
+        """``base``, with the entries of each key in ``newer`` replaced by the combination of both.
 
-    def merge(self, base: DataFrame, helper: DataFrame) -> DataFrame:
-        """Base entries as they are after the helper entries, which may repeat a key."""
-        return merged(base, self.combine(helper, self.key), self.key, self.combine)
+        Entries of other keys stay as they are, repeats included. They are not even shuffled if the
+        keys of ``newer`` are few enough for Spark to broadcast.
+        """
+        keys = newer.select(*self.key).distinct()
+        touched = join_null_safe(base, keys, self.key, "left_semi")
+        untouched = join_null_safe(base, keys, self.key, "left_anti")
+        return untouched.unionByName(self.combine(touched.unionByName(newer), self.key))
 
     def combine(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
         rule = keep_latest_values if self.properties["soft_deletes"] else keep_latest
@@ -239,36 +258,45 @@ class Mirror:
         )
         if self.properties["soft_deletes"]:
             entries = with_soft_delete_state(entries)
-        return mirror.table.write(self._with_key_range(entries))
+        return mirror.append(self._with_key_range(entries))
+
+    def append(self, entries: DataFrame, arranged: bool = False) -> Edit:
+        """Add ``entries`` to the base without looking at it, so keys may repeat from now on."""
+        return self.table.with_properties(may_repeat_keys=True).write(entries, arranged=arranged)
 
     def spread_images(self, entries: DataFrame) -> DataFrame:
-        """Entries that have an ``image``, in the shape in which this mirror stores them."""
+        """Entries that have an ``IMAGE``, in the shape in which this mirror stores them."""
         state = [FIRST_TS, IMAGE_RANK] if self.properties["soft_deletes"] else []
-        values = [f"_image[{_text(name)}] AS {quoted(at)}" for name, at in self.columns.items()]
-        entries = entries.withColumnRenamed("image", "_image")
+        values = [f"{IMAGE}[{_text(name)}] AS {quoted(at)}" for name, at in self.columns.items()]
         return self._with_key_range(entries.selectExpr(*values, *self.key, OP, ORDER, *state))
 
     def delete_insert(
         self,
         incoming: DataFrame,
+        size: int,
         partitions: Collection[Partition] | None,
         operation: str = CHANGE,
         arranged: bool = False,
     ) -> Edit:
         """Rewrite the files that hold an incoming key, so that readers have nothing to merge.
 
-        ``incoming`` has one entry per key, all within ``partitions``. Helper files that a former
-        strategy left there are merged in on the way.
+        ``incoming`` has one entry per key, about ``size`` bytes in all, within ``partitions``.
+        Helper files that a former strategy left there are merged in on the way.
         """
         table = self.table.widened(incoming.schema)
         base, helper = split_helper(table.files(partitions))
         if helper:
-            incoming = self.combine(table.read(helper).unionByName(incoming), self.key)
-        base = table.files_holding(incoming.select(*self.key), base)
+            incoming = table.read(helper).unionByName(incoming)
+        if base:
+            base = table.files_holding(incoming.select(*self.key).distinct(), base)
         if not base and not helper:
-            return table.write(incoming, APPEND, [], arranged=arranged)
-        rows = merged(table.read(base), incoming, self.key, self.combine)
-        return table.write(rows, operation, [*base, *helper])
+            return table.write(incoming, APPEND, replacing=[], arranged=arranged)
+        if self.properties["may_repeat_keys"]:
+            return table.write(self.merge(table.read(base), incoming), operation, base + helper)
+        key = list(dict.fromkeys([*table.layout.partition_by, *self.key]))
+        both = table.read(base).unionByName(incoming)
+        both = table.in_key_ranges(both, key, size + bytes_of(base + helper))
+        return table.write(self.combine(both, key), operation, base + helper, arranged=True)
 
     def fold(self, before_ts: int, keep_deletes_from_ts: int) -> Edit:
         """Move the helper's changes from before ``before_ts`` into the base.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
@@ -9,9 +10,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakemirror.frames import conform, join_null_safe, quoted
+from lakemirror.frames import join_null_safe, local_frame, quoted
 from lakemirror.lake.manifest import (
     APPEND,
     CHANGE,
@@ -34,21 +35,12 @@ FILE, ROW_IN_FILE = "_file", "_row_in_file"
 REWRITE_WHOLE_BYTES = "spark.lakemirror.rewriteWholeBytes"
 DEFAULT_REWRITE_WHOLE_BYTES = 32 << 20
 
-Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
-
-
-def merged(
-    stored: DataFrame, incoming: DataFrame, key: Sequence[str], combine: Combine
-) -> DataFrame:
-    """``stored``, with the rows of each incoming key replaced by what ``combine`` makes of both.
+# A rewrite aims at files of this size, but uses all cores once each has a fair share to do.
+TARGET_FILE_BYTES = 128 << 20
+LEAST_TASK_BYTES = 2 << 20
 
-    ``incoming`` has at most one row per key. Stored rows of other keys stay as they are, repeats
-    included, and are not shuffled if ``incoming`` is small enough for Spark to broadcast.
-    """
-    keys = incoming.select(*key)
-    touched = join_null_safe(stored, keys, key, "left_semi")
-    untouched = join_null_safe(stored, keys, key, "left_anti")
-    return untouched.unionByName(combine(touched.unionByName(incoming), key))
+# Reduces rows to one per key.
+Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -95,23 +87,24 @@ class Table:
         files = self.files() if files is None else files
         schema, partition_by = self.layout.schema, self.layout.partition_by
         if not files:
-            nothing = conform(self.spark.range(0).select().limit(0), schema)
-            place = {FILE: F.lit(""), ROW_IN_FILE: F.lit(0).cast("bigint")}
-            return nothing.withColumns(place) if located else nothing
+            place = [StructField(FILE, StringType()), StructField(ROW_IN_FILE, LongType())]
+            return local_frame(self.spark, [], StructType([*schema, *(place if located else [])]))
         on_disk = [StructField(f.name, StringType()) if f.name in partition_by else f for f in schema]
-        rows = (
+        columns = [
+            f"CAST({folder_value_sql(f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
+            if f.name in partition_by
+            else quoted(f.name)
+            for f in schema
+        ]
+        if located:
+            path = f"substring_index(_metadata.file_path, '/', {-2 - len(partition_by)})"
+            columns += [f"{path} AS {FILE}", f"_metadata.row_index AS {ROW_IN_FILE}"]
+        return (
             self.spark.read.schema(StructType([*on_disk, StructField(WRITE_FOLDER, StringType())]))
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{file.path}" for file in files))
+            .selectExpr(*columns)
         )
-        derived = {
-            name: f"CAST({folder_value_sql(name)} AS {schema[name].dataType.simpleString()})"
-            for name in partition_by
-        }
-        if located:
-            derived[FILE] = f"substring_index(_metadata.file_path, '/', {-2 - len(partition_by)})"
-            derived[ROW_IN_FILE] = "_metadata.row_index"
-        return rows.withColumns({n: F.expr(sql) for n, sql in derived.items()}).drop(WRITE_FOLDER)
 
     def write(
         self,
@@ -143,10 +136,20 @@ class Table:
         return self.write(rows, CHANGE, self.files())
 
     def upsert(self, rows: DataFrame, key: Sequence[str], combine: Combine) -> Edit:
-        """Merge ``rows``, at most one per key, into the files that hold their keys."""
+        """Merge ``rows`` into the files that hold their keys, in a table with one row per key."""
         files = self.files_holding(rows.select(*key))
         stored = self.widened(rows.schema).read(files)
-        return self.write(merged(stored, rows, key, combine), CHANGE, files)
+        return self.write(combine(stored.unionByName(rows), key), CHANGE, files)
+
+    def in_key_ranges(self, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
+        """Arrange about ``size`` bytes of ``rows`` so that each file gets one range of keys.
+
+        An aggregation by ``key`` then needs no shuffle of its own, and later changes to recent keys
+        find them in few files. Too little data for two tasks is not shuffled at all.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(size / TARGET_FILE_BYTES), min(cores, size // LEAST_TASK_BYTES))
+        return rows.repartitionByRange(tasks, *key) if tasks > 1 else rows.coalesce(1)
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> Edit:
         """Remove the stored rows that match a row of ``keys``, and add ``rows``."""

@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import drop_copies
@@ -121,15 +121,20 @@ def distinct_messages(rows: DataFrame) -> DataFrame:
     return drop_copies(rows, MESSAGE_PLACE)
 
 
+def is_rejected() -> Column:
+    """The message may hold row changes but cannot be used. DDL and the like are merely skipped."""
+    return F.expr("msg_type IS NULL OR (is_dml AND NOT is_data)")
+
+
 def rejected_messages(envelopes: DataFrame) -> DataFrame:
-    """Messages that may hold row changes but cannot be used, with their bytes and the reason."""
+    """The rejected messages, with their bytes and the reason."""
     reason = """
         CASE WHEN coalesce(octet_length(payload), 0) = 0 THEN 'empty'
              WHEN NOT parsed THEN 'not_object'
              WHEN msg_type IS NULL THEN 'no_type'
              ELSE 'missing_member' END"""
     return distinct_messages(
-        envelopes.where("msg_type IS NULL OR (is_dml AND NOT is_data)").selectExpr(
+        envelopes.where(is_rejected()).selectExpr(
             *MESSAGE_PLACE,
             "msg_time",
             f"{reason} AS reason",

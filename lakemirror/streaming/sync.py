@@ -6,12 +6,12 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lakemirror.frames import cached, run_concurrently
-from lakemirror.functions.routing import is_table, logical_database
+from lakemirror.functions.routing import is_table
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.journals import (
     CHANGE_LOG,
@@ -22,7 +22,7 @@ from lakemirror.lake.journals import (
 from lakemirror.lake.manifest import Edit
 from lakemirror.lake.store import Lake, Snapshot
 from lakemirror.operators.changes import changes_in
-from lakemirror.operators.envelopes import parse_envelopes, spread
+from lakemirror.operators.envelopes import is_rejected, parse_envelopes, spread
 from lakemirror.operators.schemas import declared_types
 from lakemirror.settings import DEFAULT_TRIGGER_SECONDS, SyncOptions, TableSettings
 from lakemirror.sources.topic import EARLIEST, LATEST, Position, Topic, arrived_between
@@ -40,24 +40,25 @@ def apply_messages(snapshot: Snapshot, messages: DataFrame, options: SyncOptions
     envelopes = envelopes.withColumn("payload", F.expr("IF(is_data, NULL, payload)"))
 
     with cached(envelopes.drop("msg_key", "statement", "old_images")) as envelopes:
-
-        def update_mirrors() -> list[Edit]:
-            data = envelopes.where("is_data")
-            if options.merge_database_shards:
-                data = data.withColumn("db", logical_database("db"))
-            changes = changes_in(envelopes, options.tables)
-            return merge_changes(snapshot, changes, options, declared_types(data))
-
-        jobs = [
-            update_mirrors,
-            lambda: [quarantine_messages(snapshot, envelopes)],
-            lambda: [quarantine_keyless(snapshot, envelopes, options.tables)],
-        ]
+        # This first look also fills the cache, before several jobs read it at once.
+        has_rejects, has_keyless = _needs_quarantine(envelopes, options.tables)
+        changes, declarations = changes_in(envelopes, options.tables), envelopes.where("is_data")
+        jobs = [lambda: merge_changes(snapshot, changes, options, declarations)]
+        if has_rejects:
+            jobs.append(lambda: [quarantine_messages(snapshot, envelopes)])
+        if has_keyless:
+            jobs.append(lambda: [quarantine_keyless(snapshot, envelopes, options.tables)])
         if options.keep_change_log:
             jobs.append(lambda: [log_changes(snapshot, envelopes, options.tables)])
         return [edit for edits in run_concurrently(snapshot.spark, jobs) for edit in edits]
 
 
+def _needs_quarantine(envelopes: DataFrame, tables: TableSettings) -> Row:
+    lacks_key = F.expr("is_data AND exists(images, image -> image[key_column] IS NULL)")
+    with_keys = envelopes.withColumn("key_column", tables.key_column())
+    return with_keys.agg(F.bool_or(is_rejected()), F.bool_or(lacks_key)).collect()[0]
+
+
 @dataclass(frozen=True)
 class Sync:
     """A topic, the lake it is copied to, and how. The checkpoint defaults to a folder in the lake."""
