@@ -1,3 +1,26 @@
 """Keep Parquet lake tables in step with sharded MySQL tables, from a topic of change messages."""
 
+from lakemirror.lake.mirror import Mirror, read_table
+from lakemirror.lake.store import Lake
+from lakemirror.settings import SyncOptions, TableSettings
+from lakemirror.sources.archive import ArchiveTopic
+from lakemirror.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic
+from lakemirror.streaming.follow import Follower
+from lakemirror.streaming.sync import Sync
+
 __version__ = "0.1.0"
+
+__all__ = [
+    "EARLIEST",
+    "LATEST",
+    "ArchiveTopic",
+    "FileTopic",
+    "Follower",
+    "KafkaTopic",
+    "Lake",
+    "Mirror",
+    "Sync",
+    "SyncOptions",
+    "TableSettings",
+    "read_table",
+]

@@ -9,7 +9,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -41,7 +41,7 @@ def conform(rows: DataFrame, schema: str | StructType) -> DataFrame:
     return rows.select(
         *(
             (F.col(quoted(field.name)) if field.name in present else F.lit(None))
-            .cast(field.dataType)
+            .try_cast(field.dataType)
             .alias(field.name)
             for field in schema
         )
@@ -77,10 +77,18 @@ def last_per(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
     """The whole row with the greatest ``order`` for each key.
 
     Each task reduces its own rows first, so a hot key sends one row per task into the shuffle.
+    ``key`` runs from coarse to fine; Spark sorts by it, which is fastest the other way round.
     """
     others = ", ".join(quoted(name) for name in rows.columns if name not in key)
     last = F.max_by(F.expr(f"struct({others})"), order).alias("_last")
-    return rows.groupBy(*key).agg(last).select(*key, "_last.*")
+    return rows.groupBy(*reversed(key)).agg(last).select(*key, "_last.*")
+
+
+def counting(rows: DataFrame, count: str = "count(1)") -> tuple[DataFrame, Callable[[], int]]:
+    """``rows``, and a way to get the aggregate ``count`` once they are written, without a job."""
+    observation = Observation()
+    observed = rows.observe(observation, F.expr(count).alias("count"))
+    return observed, lambda: observation.get.get("count") or 0
 
 
 @contextmanager

@@ -116,7 +116,8 @@ def store_in_helpers(
     return _deliver(snapshot, entries, options, _Delivery.store_in_helper)
 
 
-def _target_database(options: SyncOptions) -> Column:
+def target_database(options: SyncOptions) -> Column:
+    """The database under which the lake keeps a row's mirror."""
     return logical_database("db") if options.merge_database_shards else F.col("db")
 
 
@@ -124,7 +125,7 @@ def _as_entries(changes: DataFrame, options: SyncOptions) -> DataFrame:
     db_shard = database_shard("db") if options.merge_database_shards else F.expr("string(NULL)")
     image = F.col("image") if options.soft_deletes else F.when(~is_delete(), F.col("image"))
     entries = changes.select(
-        _target_database(options).alias("db"),
+        target_database(options).alias("db"),
         "tb",
         db_shard.alias(DB_SHARD),
         TABLE_SHARD,
@@ -156,7 +157,7 @@ def _deliver(
         def read_types() -> dict:
             if declarations is None:
                 return {}
-            return declared_types(declarations.withColumn("db", _target_database(options)))
+            return declared_types(declarations.withColumn("db", target_database(options)))
 
         staged, types = run_concurrently(spark, [stage, read_types])
 

@@ -7,14 +7,14 @@ partition in which the sync has replaced one of them meanwhile.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import local_frame, run_concurrently
+from lakemirror.frames import counting, local_frame, run_concurrently
 from lakemirror.lake.manifest import REORGANIZE, DataFile, Edit, Partition, bytes_of
 from lakemirror.lake.mirror import Mirror, split_helper
 from lakemirror.lake.store import Snapshot
@@ -44,12 +44,12 @@ class FileTarget:
 
 
 FIXED_COUNT = FileTarget()
-NO_SMALL_FILES = FileTarget(min_bytes=32 << 20)
+HANDY_FILES = FileTarget(min_bytes=32 << 20)
 
 
 @dataclass(frozen=True)
 class Compaction:
-    """The edits to commit, none if there was nothing to rewrite, and how many rows were read."""
+    """The edits to commit, none if there was nothing to rewrite, and how many rows they hold."""
 
     edits: Sequence[Edit]
     rows_rewritten: int
@@ -58,19 +58,31 @@ class Compaction:
 def compact(
     table: Table, partitions: Collection[Partition] | None = None, target: FileTarget = FIXED_COUNT
 ) -> Compaction:
-    """Rewrite some or all partitions in one job. A mirror's helper files are merged in.
+    """Rewrite some or all partitions in one job. A mirror's helper files are merged in."""
+    files = table.files(partitions)
+    if not files:
+        return Compaction([], 0)
+    groups = [(group, target.files_for(bytes_of(group))) for group in _by_partition(files).values()]
+    if all(count == 1 for _, count in groups):
+        rows = _merged(table, files, table.read)
+        rows = rows.repartition(len(groups), F.struct(F.lit(0), *table.layout.partition_by))
+    else:
+        rows = _dealt_out(table, groups)
+    rows, rows_written = counting(rows)
+    return Compaction([table.write(rows, REORGANIZE, files, arranged=True)], rows_written())
+
+
+def _dealt_out(table: Table, groups: Sequence[tuple[Sequence[DataFile], int]]) -> DataFrame:
+    """The rows of each group of files, spread evenly over that group's number of tasks.
 
     Rows are dealt out by their position in the stored files. That balances the new files even if
     all rows are equal, and a task that is run again deals its rows in the same way.
     """
-    files = table.files(partitions)
-    if not files:
-        return Compaction([], 0)
+    files = [file for group, _ in groups for file in group]
     row_counts = dict(table.read(files, located=True).groupBy(FILE).count().collect())
-
     deals, tasks = [], 0
-    for group in _by_partition(files).values():
-        hands, dealt = target.files_for(bytes_of(group)), 0
+    for group, hands in groups:
+        dealt = 0
         for file in group:
             deals.append((file.path, (tasks, hands, dealt)))
             dealt += row_counts.get(file.path, 0)
@@ -83,11 +95,14 @@ def compact(
         located = table.read(some, located=True).join(deal_of_file, FILE)
         return located.withColumn(_TASK, task).drop(FILE, ROW_IN_FILE, "_deal")
 
+    return _merged(table, files, with_task).repartitionById(tasks, F.col(_TASK)).drop(_TASK)
+
+
+def _merged(
+    table: Table, files: Sequence[DataFile], read: Callable[[Sequence[DataFile]], DataFrame]
+) -> DataFrame:
     base, helper = split_helper(files)
-    rows = Mirror(table).merge(with_task(base), with_task(helper)) if helper else with_task(base)
-    rows = rows.repartitionById(tasks, F.col(_TASK)).drop(_TASK)
-    edit = table.write(rows, REORGANIZE, files, arranged=True)
-    return Compaction([edit], sum(row_counts.values()))
+    return Mirror(table).merge(read(base), read(helper)) if helper else read(base)
 
 
 def untidy_partitions(table: Table, target: FileTarget) -> set[Partition]:
@@ -100,7 +115,7 @@ def untidy_partitions(table: Table, target: FileTarget) -> set[Partition]:
 
 
 def compact_lake(
-    snapshot: Snapshot, target: FileTarget = NO_SMALL_FILES, skip_tidy: bool = True
+    snapshot: Snapshot, target: FileTarget = HANDY_FILES, skip_tidy: bool = True
 ) -> list[Edit]:
     """Compact every table. By default, partitions that are in good shape are left alone."""
     jobs = [

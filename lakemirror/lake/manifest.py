@@ -7,7 +7,7 @@ and describe the outcome as an ``Edit``; nothing is visible until the edit is co
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property
 from typing import Any
 
@@ -30,10 +30,14 @@ class WriteConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class DataFile:
-    """A Parquet file, by its path below the table. Helper files hold changes not yet merged."""
+    """A Parquet file, by its path below the table. Helper files hold changes not yet merged.
+
+    The path starts with the folder of the write that made it and ``files_in_write`` in all.
+    """
 
     path: str
     size: int
+    files_in_write: int
     helper: bool = False
 
     @cached_property
@@ -99,8 +103,8 @@ class Edit:
             "schema": self.layout.schema.jsonValue(),
             "partition_by": self.layout.partition_by,
             "properties": self.layout.properties,
-            "added": [(f.path, f.size, f.helper) for f in self.added],
-            "removed": [(f.path, f.size, f.helper) for f in self.removed],
+            "added": [asdict(file) for file in self.added],
+            "removed": [asdict(file) for file in self.removed],
         }
 
     @classmethod
@@ -110,8 +114,8 @@ class Edit:
             record["table"],
             record["operation"],
             Layout(schema, tuple(record["partition_by"]), record["properties"]),
-            tuple(DataFile(*file) for file in record["added"]),
-            tuple(DataFile(*file) for file in record["removed"]),
+            tuple(DataFile(**file) for file in record["added"]),
+            tuple(DataFile(**file) for file in record["removed"]),
         )
 
 

@@ -12,7 +12,7 @@ from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.frames import (
@@ -36,8 +36,8 @@ from lakemirror.lake.manifest import (
     partitions_of,
 )
 from lakemirror.lake.naming import table_name
-from lakemirror.lake.store import Snapshot
-from lakemirror.lake.table import FILE, Table
+from lakemirror.lake.store import Lake, Snapshot
+from lakemirror.lake.table import FILE, ROW_IN_FILE, Table
 from lakemirror.operators.changes import EVENT_ORDER
 from lakemirror.operators.envelopes import DELETE
 
@@ -58,6 +58,10 @@ _ENTRY_SCHEMA = (
 )
 
 
+class NoSuchTable(LookupError):
+    """The lake holds no mirror of the named table."""
+
+
 def keep_latest(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Combine a key's entries by keeping the last in event order."""
     return last_per(entries, key, F.col(ORDER))
@@ -67,7 +71,7 @@ def keep_latest_values(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     """Combine a key's entries so that a delete sets the op but leaves the last values in place."""
     values = [quoted(name) for name in entries.columns if name not in (*key, OP, ORDER, FIRST_TS)]
     return (
-        entries.groupBy(*key)
+        entries.groupBy(*reversed(key))
         .agg(
             F.max_by(OP, ORDER).alias(OP),
             F.max(ORDER).alias(ORDER),
@@ -136,6 +140,12 @@ class Mirror:
             )
         )
 
+    @classmethod
+    def existing(cls, snapshot: Snapshot, db: str, tb: str) -> Mirror:
+        if table_name(db, tb) not in snapshot.states:
+            raise NoSuchTable(f"the lake has no table {db}.{tb}")
+        return cls.open(snapshot, db, tb)
+
     @staticmethod
     def describes(table: Table) -> bool:
         return "columns" in table.layout.properties
@@ -159,6 +169,15 @@ class Mirror:
         spans_databases = DB_SHARD in self.table.layout.partition_by
         return [DB_SHARD, TABLE_SHARD, PK] if spans_databases else [TABLE_SHARD, PK]
 
+    @property
+    def shard_columns(self) -> list[str]:
+        """The shard values that readers see; a table that has had no shard yet shows no ``dt``."""
+        return self.key[:-1] if self.properties["sharded"] else self.key[:-2]
+
+    @property
+    def file_order(self) -> list[str]:
+        return list(dict.fromkeys([*self.table.layout.partition_by, *self.key]))
+
     def with_columns(self, names: Iterable[str], sharded: bool = False) -> Mirror:
         """Make room for more source columns, and for shard values if there now are some."""
         columns = stored_names([*self.columns, *names])
@@ -186,11 +205,12 @@ class Mirror:
         """The live rows and tombstones in the shape of changes, which is alike for all mirrors."""
         return self.as_changes(self.current(located), *([FILE] if located else []))
 
+    def live_entries(self) -> DataFrame:
+        return self.as_changes(self.current().where(f"NOT {IS_TOMBSTONE}"))
+
     def as_rows(self, stored: DataFrame, *extra: Column) -> DataFrame:
-        hidden = [PK] if self.properties["sharded"] else [PK, TABLE_SHARD]
-        shards = [name for name in self.key if name not in hidden]
         live = stored.where(f"NOT {IS_TOMBSTONE}")
-        return live.select(*map(quoted, self.columns.values()), *shards, *extra)
+        return live.select(*map(quoted, self.columns.values()), *self.shard_columns, *extra)
 
     def as_changes(self, stored: DataFrame, *extra: str) -> DataFrame:
         present = self.table.layout.schema.names
@@ -251,7 +271,7 @@ class Mirror:
         stamp = f"struct(unix_millis({read_at or 'NULL'}) AS ts, {_LAST_PLACE})"
         entries = rows.selectExpr(
             *(f"string({quoted(name)}) AS {quoted(mirror.columns[name])}" for name in names),
-            *(shards or [f"string(NULL) AS {TABLE_SHARD}"]),
+            *(f"string({name if shards else 'NULL'}) AS {name}" for name in self.key[:-1]),
             f"string({quoted(key_column)}) AS {PK}",
             f"string(NULL) AS {OP}",
             f"IF({read_at is None}, NULL, {stamp}) AS {ORDER}",
@@ -293,11 +313,21 @@ class Mirror:
             return table.write(incoming, APPEND, replacing=[], arranged=arranged)
         if self.properties["may_repeat_keys"]:
             return table.write(self.merge(table.read(base), incoming), operation, base + helper)
-        key = list(dict.fromkeys([*table.layout.partition_by, *self.key]))
-        both = table.read(base).unionByName(incoming)
+        both, key = table.read(base).unionByName(incoming), self.file_order
         both = table.in_key_ranges(both, key, size + bytes_of(base + helper))
         return table.write(self.combine(both, key), operation, base + helper, arranged=True)
 
+    def cluster_by_key(self) -> Edit:
+        """Rewrite the base into files that each hold one range of keys.
+
+        A load, a backfill or a compaction spreads keys over all files of a partition, so that even
+        a few updates rewrite most of it. Repeats of one key may fill several files.
+        """
+        base = split_helper(self.table.files())[0]
+        order = [*self.file_order, ROW_IN_FILE, FILE]
+        rows = self.table.in_key_ranges(self.table.read(base, located=True), order, bytes_of(base))
+        return self.table.write(rows.drop(ROW_IN_FILE, FILE), REORGANIZE, base, arranged=True)
+
     def fold(self, before_ts: int, keep_deletes_from_ts: int) -> Edit:
         """Move the helper's changes from before ``before_ts`` into the base.
 
@@ -322,6 +352,13 @@ class Mirror:
         return entries.withColumn(KEY_RANGE, key_range(F.col(TABLE_SHARD), number, size))
 
 
+def read_table(
+    spark: SparkSession, lake_path: str, db: str, tb: str, typed: bool = False
+) -> DataFrame:
+    """The live rows of a logical table, as they are now; later commits don't change the frame."""
+    return Mirror.existing(Lake(spark, lake_path).snapshot(), db, tb).read(typed=typed)
+
+
 def split_helper(files: Sequence[DataFile]) -> tuple[list[DataFile], list[DataFile]]:
     """The base files and the helper files."""
     return [f for f in files if not f.helper], [f for f in files if f.helper]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -89,7 +89,8 @@ class Table:
         if not files:
             place = [StructField(FILE, StringType()), StructField(ROW_IN_FILE, LongType())]
             return local_frame(self.spark, [], StructType([*schema, *(place if located else [])]))
-        on_disk = [StructField(f.name, StringType()) if f.name in partition_by else f for f in schema]
+        folders = [StructField(name, StringType()) for name in (WRITE_FOLDER, *partition_by)]
+        on_disk = StructType([*(f for f in schema if f.name not in partition_by), *folders])
         columns = [
             f"CAST({folder_value_sql(f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
             if f.name in partition_by
@@ -100,9 +101,9 @@ class Table:
             path = f"substring_index(_metadata.file_path, '/', {-2 - len(partition_by)})"
             columns += [f"{path} AS {FILE}", f"_metadata.row_index AS {ROW_IN_FILE}"]
         return (
-            self.spark.read.schema(StructType([*on_disk, StructField(WRITE_FOLDER, StringType())]))
+            self.spark.read.schema(on_disk)
             .option("basePath", self.path)
-            .parquet(*(f"{self.path}/{file.path}" for file in files))
+            .parquet(*(f"{self.path}/{path}" for path in _fewest_paths(files)))
             .selectExpr(*columns)
         )
 
@@ -128,7 +129,7 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
         sizes = Folder(self.spark, self.path).file_sizes(folder, len(partition_by))
-        added = tuple(DataFile(path, size, helper) for path, size in sorted(sizes.items()))
+        added = tuple(DataFile(path, sizes[path], len(sizes), helper) for path in sorted(sizes))
         removed, read_rows = tuple(replacing or ()), replacing is not None
         return Edit(self.name, operation, layout, added, removed, self.basis, read_rows)
 
@@ -178,3 +179,13 @@ class Table:
         hits = join_null_safe(stored, keys, keys.columns, "left_semi").select(FILE).distinct()
         paths = {row[FILE] for row in hits.collect()}
         return [file for file in files if file.path in paths]
+
+
+def _fewest_paths(files: Sequence[DataFile]) -> Iterator[str]:
+    """The files' paths; a write that is wanted whole is one folder, which Spark lists at once."""
+    writes: dict[str, list[DataFile]] = {}
+    for file in files:
+        writes.setdefault(file.path.partition("/")[0], []).append(file)
+    for folder, wanted in writes.items():
+        is_whole = len(wanted) == wanted[0].files_in_write
+        yield from [folder] if is_whole else (file.path for file in wanted)

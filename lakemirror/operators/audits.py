@@ -25,6 +25,7 @@ from lakemirror.operators.envelopes import (
 )
 from lakemirror.operators.history import UPDATES_A_LIVE_ROW, with_previous_change
 from lakemirror.operators.timeline import Timeline, following, greatest_before, previous
+from lakemirror.settings import TableSettings
 
 
 def impossible_sequences(changes: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def impossible_sequences(changes: DataFrame) -> DataFrame:
 
 
 def before_image_mismatches(changes: DataFrame) -> DataFrame:
-    """Updates, of ``read_changes_with_old``, whose former values are not those last seen."""
+    """Updates, of ``changes_with_old``, whose former values are not those last seen."""
     differing = """sort_array(filter(
         map_keys(old_image),
         name -> map_contains_key(previous.image, name)
@@ -120,3 +121,51 @@ def ddl_events(envelopes: DataFrame) -> DataFrame:
             *MESSAGE_PLACE, *PHYSICAL_TABLE, "tb", "dt", "ts", "ddl_kind", "ddl_text", "next_data_ts"
         )
     )
+
+
+def key_mismatches(data_messages: DataFrame, tables: TableSettings) -> DataFrame:
+    """Each table's configured key beside every key that its messages name, with a verdict.
+
+    A wrong setting either sends all rows to quarantine or, worse, merges different rows.
+    """
+    verdict = """
+        CASE WHEN size(source_key) = 0 THEN 'none_declared'
+             WHEN size(source_key) > 1 THEN 'several_columns'
+             WHEN source_key = array(key_column) THEN 'agrees'
+             ELSE 'differs' END"""
+    messages = data_messages.withColumn("key_column", tables.key_column()).selectExpr(
+        *MESSAGE_PLACE,
+        *LOGICAL_TABLE,
+        "key_column",
+        "coalesce(key_names, array()) AS source_key",
+        "size(images) AS images",
+        "size(filter(images, image -> image[key_column] IS NULL)) AS keyless_images",
+    )
+    return (
+        distinct_messages(messages)
+        .groupBy(*LOGICAL_TABLE, "key_column", "source_key")
+        .agg(*(F.sum(name).alias(name) for name in ("images", "keyless_images")))
+        .withColumn("verdict", F.expr(verdict))
+    )
+
+
+def keys_across_partitions(changes: DataFrame) -> DataFrame:
+    """Per table, the rows whose changes came through more than one partition of the topic.
+
+    Offsets tell the order only within a partition. A row is ``undecided`` if its latest event time
+    occurs in several, because the source may then hold another image than the lake.
+    """
+    return (
+        changes.groupBy(*IDENTITY, "msg_partition")
+        .agg(F.max("ts").alias("ts"))
+        .groupBy(*IDENTITY, "ts")
+        .count()
+        .groupBy(*IDENTITY)
+        .agg(F.sum("count").alias("partitions"), F.max_by("count", "ts").alias("at_latest"))
+        .groupBy(*LOGICAL_TABLE)
+        .agg(
+            F.expr("count(1) AS row_keys"),
+            F.expr("count_if(partitions > 1) AS spread_keys"),
+            F.expr("count_if(at_latest > 1) AS undecided_keys"),
+        )
+    )

@@ -24,7 +24,7 @@ def follow_chains(links: DataFrame) -> DataFrame:
     is_settled = F.col("outcome").isNotNull()
     settled: list[DataFrame] = []
     while True:
-        links, newly_settled = materialize_counting(links, F.count("outcome"))
+        links, newly_settled = materialize_counting(links, "count(outcome)")
         settled.append(links.where(is_settled))
         unsettled = links.where(~is_settled)
         # An open chain that has an end also has a node near enough to have just reached it.

@@ -93,8 +93,11 @@ def read_table_changes(
 
 
 def read_changes_with_old(messages: DataFrame, tables: TableSettings) -> DataFrame:
+    return changes_with_old(parse_envelopes(messages, images=True, old_images=True), tables)
+
+
+def changes_with_old(envelopes: DataFrame, tables: TableSettings) -> DataFrame:
     """Changes with ``old_image``, an update's former values, and ``old_pk`` if its key changed."""
-    envelopes = parse_envelopes(messages, images=True, old_images=True)
     # Zipping before the explode keeps a long array from being copied to each of its images.
     pairs = F.expr("slice(arrays_zip(images, coalesce(old_images, array())), 1, size(images))")
     pair_type = "array<struct<image: map<string,string>, old: map<string,string>>>"

@@ -104,9 +104,9 @@ def merge_partial_images(changes: DataFrame) -> DataFrame:
         )""",
     )
     rows = (
-        cells.groupBy(*IDENTITY, "key")
+        cells.groupBy(*reversed(IDENTITY), "key")
         .agg(F.expr("max(struct(place, value)) AS last"))
-        .groupBy(*IDENTITY)
+        .groupBy(*reversed(IDENTITY))
         .agg(
             F.expr("max(IF(key IS NULL, last.place, NULL)) AS started_over"),
             F.expr("collect_list(struct(key, last.value, last.place)) AS cells"),

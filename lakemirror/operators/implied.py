@@ -16,27 +16,19 @@ from lakemirror.operators.changes import (
     is_delete,
     latest_changes,
 )
-from lakemirror.operators.envelopes import (
-    DELETE,
-    MESSAGE_ORDER,
-    TRUNCATE,
-    mentioning,
-    parse_envelopes,
-)
+from lakemirror.operators.envelopes import DELETE, MESSAGE_ORDER, TRUNCATE
 from lakemirror.operators.timeline import Timeline, following
 
 
 def with_former_keys_deleted(changes: DataFrame) -> DataFrame:
-    """``read_changes_with_old``, plus a delete of ``old_pk`` at the place of each key change."""
-    effects = (
-        f"inline(array(struct(pk, op), struct(old_pk AS pk, '{DELETE}' AS op))) AS (pk, op)"
-    )
+    """``changes_with_old``, plus a delete of ``old_pk`` at the place of each key change."""
+    effects = f"inline(array(struct(pk, op), struct(old_pk AS pk, '{DELETE}' AS op)))"
     both = changes.selectExpr(*SHARD, *EVENT_ORDER, "image", effects)
     return both.where("pk IS NOT NULL").select(*CHANGE_COLUMNS)
 
 
 def key_lineage(changes: DataFrame) -> DataFrame:
-    """For each key change of ``read_changes_with_old``, the ``final_pk`` and the ``hops`` to it.
+    """For each key change of ``changes_with_old``, the ``final_pk`` and the ``hops`` to it.
 
     A key change leaves one key and arrives at another. On the timeline of a key, the next departure
     after an arrival continues the chain.
@@ -86,11 +78,10 @@ def cascaded_deletes(changes: DataFrame, parent_column: str) -> DataFrame:
     )
 
 
-def last_truncations(messages: DataFrame) -> DataFrame:
+def last_truncations(envelopes: DataFrame) -> DataFrame:
     """For each truncated shard, the place in event order of its last ``truncation``."""
     return (
-        parse_envelopes(mentioning(messages, [TRUNCATE], ignore_case=True))
-        .where(F.col("op") == TRUNCATE)
+        envelopes.where(F.col("op") == TRUNCATE)
         .dropna(subset=["db", "tb", "ts"])
         .groupBy(*SHARD)
         .agg(F.max(F.struct(*MESSAGE_ORDER)).alias("truncation"))
@@ -98,10 +89,10 @@ def last_truncations(messages: DataFrame) -> DataFrame:
 
 
 def with_truncated_rows_deleted(changes: DataFrame, truncations: DataFrame) -> DataFrame:
-    """Each identity's last change; for a row that a truncation removed, a delete at that place."""
-    rows = join_null_safe(latest_changes(changes), truncations, SHARD, "left")
-    is_removed = ~is_delete() & (F.struct(*MESSAGE_ORDER) < F.col("truncation"))
-    delete = {"op": F.lit(DELETE), **{name: F.col("truncation")[name] for name in MESSAGE_ORDER}}
-    return rows.withColumns(
-        {name: F.when(is_removed, value).otherwise(F.col(name)) for name, value in delete.items()}
-    ).drop("truncation")
+    """``changes``, plus a delete at its shard's truncation for each row written before that."""
+    place = ", ".join(MESSAGE_ORDER)
+    own, delete = f"struct(op, {place})", f"struct('{DELETE}' AS op, truncation.*)"
+    is_removed = f"NOT op <=> '{DELETE}' AND struct({place}) < truncation"
+    effects = f"inline(IF({is_removed}, array({own}, {delete}), array({own})))"
+    rows = join_null_safe(changes, truncations, SHARD, "left")
+    return rows.selectExpr(*IDENTITY, effects, "pos", "image")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import join_null_safe, last_per, quoted
-from lakemirror.functions.images import row_values
+from lakemirror.functions.images import row_text, row_values
 from lakemirror.functions.routing import SHADOW_SUFFIX, logical_database
 from lakemirror.operators.changes import (
     EVENT_ORDER,
@@ -36,6 +36,20 @@ def keys_in_several_shards(changes: DataFrame) -> DataFrame:
     )
 
 
+def checksums(rows: DataFrame, bucket_digits: int) -> DataFrame:
+    """The number of ``rows`` and a checksum of their values, per shard and bucket of keys.
+
+    The source can work out the same with MD5, CONV and BIT_XOR, so copies are compared without
+    moving rows, and a difference is narrowed down to one of ``16 ** bucket_digits`` buckets.
+    """
+    bucket = F.substring(F.md5("pk"), 1, bucket_digits).alias("bucket")
+    # Fifteen hex digits fit a signed 64-bit integer.
+    digest = F.conv(F.substring(F.md5(row_text()), 1, 15), 16, 10).cast("bigint")
+    return rows.groupBy(*SHARD, bucket).agg(
+        F.count(F.lit(1)).alias("live_rows"), F.bit_xor(digest).alias("checksum")
+    )
+
+
 def compare_with_shadow(changes: DataFrame) -> DataFrame:
     """Compare each shard with its rebuilt twin, row by row; ``changes`` need ``source_table``."""
     in_shadow = F.col("source_table").endswith(SHADOW_SUFFIX)

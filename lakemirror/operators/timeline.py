@@ -84,7 +84,7 @@ class Timeline:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
         spark = rows.sparkSession
-        rows, total = materialize_counting(rows, F.count(F.lit(1)))
+        rows, total = materialize_counting(rows)
         slices = SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
         least = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
         slice_rows = max(least, total // min(slices, MAX_CUTS))

@@ -123,3 +123,21 @@ def hourly_bursts(changes: DataFrame, least_changes: int = 20, factor: float = 5
         .withColumn("usual", F.median(count).over(Window.partitionBy(*LOGICAL_TABLE, "op")))
         .withColumn("is_burst", (count >= least_changes) & (count > factor * F.col("usual")))
     )
+
+
+def replay_ranges(data_messages: DataFrame, since_ms: int) -> DataFrame:
+    """Per topic partition, the shortest range of offsets with every change from ``since_ms`` on.
+
+    Arrival times cannot tell it, since the broker's clock need not follow event time. The ends are
+    a backfill's starting and ending offsets; the ending one is excluded.
+    """
+    needed = data_messages.where(F.col("ts") >= since_ms).select(*MESSAGE_PLACE)
+    return (
+        distinct_messages(needed)
+        .groupBy("msg_partition")
+        .agg(
+            F.min("msg_offset").alias("starting_offset"),
+            (F.max("msg_offset") + 1).alias("ending_offset"),
+            F.count(F.lit(1)).alias("data_messages"),
+        )
+    )

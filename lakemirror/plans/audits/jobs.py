@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.operators import audits, reconcile
-from lakemirror.operators.changes import read_changes_with_old
-from lakemirror.operators.envelopes import parse_envelopes
+from lakemirror.operators.changes import live_rows, read_changes_with_old
+from lakemirror.operators.envelopes import data_messages, parse_envelopes
 from lakemirror.plans.common import STOCK_KEY, all_changes, stock_changes
 from lakemirror.sources.capture import Capture
 
@@ -54,3 +54,20 @@ def source_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile.compare_with_dump(
         stock_changes(capture), capture.stock_dump(), STOCK_KEY, "dumped_at"
     )
+
+
+def shard_checksums(spark: SparkSession, data_dir: str, bucket_digits: int = 1) -> DataFrame:
+    """Checksums of every shard's live rows, to compare with the source without a dump."""
+    return reconcile.checksums(live_rows(all_changes(spark, data_dir)), bucket_digits)
+
+
+def key_setting_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each table's configured key column is the key that the source declares."""
+    capture = Capture(spark, data_dir)
+    envelopes = data_messages(capture.messages(), images=True)
+    return audits.key_mismatches(envelopes, capture.table_settings())
+
+
+def key_partition_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table, the rows whose order of changes the topic's partitioning does not guarantee."""
+    return audits.keys_across_partitions(all_changes(spark, data_dir))

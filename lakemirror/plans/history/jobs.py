@@ -10,19 +10,26 @@ from lakemirror.functions.images import row_text
 from lakemirror.functions.times import epoch_ms
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.mirror import all_entries
+from lakemirror.lake.truncations import TRUNCATIONS, honour_truncations
 from lakemirror.operators import history, implied
 from lakemirror.operators.changes import (
     IDENTITY,
     SHARD,
     is_delete,
+    latest_changes,
     live_rows,
     read_changes,
     read_changes_with_old,
     read_table_changes,
 )
-from lakemirror.operators.envelopes import LOGICAL_TABLE, MESSAGE_ORDER
+from lakemirror.operators.envelopes import (
+    LOGICAL_TABLE,
+    MESSAGE_ORDER,
+    TRUNCATE,
+    mentioning,
+    parse_envelopes,
+)
 from lakemirror.plans.common import all_changes, new_lake
-from lakemirror.scratch import materialize
 from lakemirror.settings import SyncOptions
 from lakemirror.sources.capture import Capture
 
@@ -84,13 +91,15 @@ def cascade_delete_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def truncate_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a lake that honours TRUNCATE statements, and count per shard what they removed."""
-    capture = Capture(spark, data_dir)
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
     messages, options = capture.messages(), SyncOptions(capture.table_settings())
-    truncations = materialize(implied.last_truncations(messages))
-    changes = implied.with_truncated_rows_deleted(read_changes(messages, options.tables), truncations)
-    stored = new_lake(spark).write(lambda snapshot: merge_changes(snapshot, changes, options))
+    statements = parse_envelopes(mentioning(messages, [TRUNCATE], ignore_case=True))
+    # With only its last change, a row gets a delete at the truncation exactly if it was live then.
+    latest, empty = latest_changes(read_changes(messages, options.tables)), lake.snapshot()
+    changes, noted = honour_truncations(empty, latest, implied.last_truncations(statements), options)
+    stored = lake.commit([noted, *merge_changes(empty, changes, options)])
     return (
-        join_null_safe(all_entries(stored), truncations, SHARD, "left")
+        join_null_safe(all_entries(stored), stored.table(TRUNCATIONS).read(), SHARD, "left")
         .groupBy(*SHARD, F.col("truncation.ts").alias("truncated_ts"))
         .agg(
             F.count_if(F.struct(*MESSAGE_ORDER) == F.col("truncation")).alias("rows_removed"),

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.functions.images import row_text
+from lakemirror.functions.times import epoch_ms
 from lakemirror.lake import journals
 from lakemirror.operators.changes import (
     CHANGE_PLACE,
@@ -24,6 +25,7 @@ from lakemirror.operators.envelopes import (
     distinct_messages,
     parse_envelopes,
 )
+from lakemirror.operators.traffic import replay_ranges
 from lakemirror.plans.common import all_changes, new_lake
 from lakemirror.scratch import new_path
 from lakemirror.sources.archive import ArchiveTopic, write_archive
@@ -132,3 +134,10 @@ def message_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
     )
+
+
+def replay_start_offsets(
+    spark: SparkSession, data_dir: str, since: str = "2024-04-01"
+) -> DataFrame:
+    """The offsets that a backfill has to read to get every change made from ``since`` on."""
+    return replay_ranges(data_messages(Capture(spark, data_dir).messages()), epoch_ms(since))

@@ -7,12 +7,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.arguments import run_compaction
+from lakemirror.commands.compact import run_request
 from lakemirror.frames import conform, local_frame, run_concurrently, union_all
 from lakemirror.functions.images import row_text
 from lakemirror.functions.times import epoch_ms
-from lakemirror.lake import repairs
-from lakemirror.lake.apply import store_in_helpers
+from lakemirror.lake import repairs, reports
+from lakemirror.lake.apply import merge_changes, store_in_helpers
 from lakemirror.lake.journals import quarantine_keyless
 from lakemirror.lake.mirror import Mirror, all_live_rows, no_entries, split_helper, was_loaded
 from lakemirror.lake.naming import table_name
@@ -35,6 +35,7 @@ from lakemirror.plans.common import (
     load_members,
     load_orders,
     new_lake,
+    order_changes,
     stock_changes,
 )
 from lakemirror.settings import SyncOptions
@@ -59,10 +60,18 @@ def compact_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
     loads = [partial(load, lake, capture) for load in (load_orders, load_members)]
     lake.commit(run_concurrently(spark, loads))
     requests = sorted(capture.compaction_requests().collect(), key=lambda row: row.request_id)
-    outcomes = [(request_id, *run_compaction(lake, args)) for request_id, args in requests]
+    outcomes = [(request_id, *run_request(lake, args)) for request_id, args in requests]
     return local_frame(spark, outcomes, "request_id bigint, outcome string, rows_rewritten bigint")
 
 
+def lake_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in use and those left over, per partition, after the orders have caught up."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    loaded = lake.commit([load_orders(lake, capture)])
+    lake.commit(merge_changes(loaded, order_changes(capture)))
+    return reports.storage_use(lake)
+
+
 def merge_log_fold(
     spark: SparkSession,
     data_dir: str,

@@ -9,7 +9,7 @@ from lakemirror.frames import conform
 from lakemirror.functions.images import row_text
 from lakemirror.functions.times import arrival_ms, epoch_ms
 from lakemirror.lake.apply import merge_changes
-from lakemirror.lake.compaction import NO_SMALL_FILES, compact
+from lakemirror.lake.compaction import HANDY_FILES, compact
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.store import Lake
 from lakemirror.operators.changes import (
@@ -20,8 +20,7 @@ from lakemirror.operators.changes import (
     read_table_changes,
 )
 from lakemirror.operators.envelopes import INSERT
-from lakemirror.plans.common import load_orders, new_lake, order_changes
-from lakemirror.plans.writes import ORDER_SCHEMA
+from lakemirror.plans.common import ORDER_SCHEMA, load_orders, new_lake, order_changes
 from lakemirror.scratch import materialize, new_path
 from lakemirror.sources.capture import Capture
 from lakemirror.streaming.follow import DELIVERY, Follower
@@ -74,7 +73,7 @@ def lake_follow_appends(
     follower = _follower(lake, name)
     for stage in (
         lambda table: [table.write(inserts.where(is_early))],
-        lambda table: compact(table, target=NO_SMALL_FILES).edits,
+        lambda table: compact(table, target=HANDY_FILES).edits,
         lambda table: [table.write(inserts.where(~is_early))],
     ):
         lake.commit(stage(lake.table(name, ["dt"])))

@@ -12,7 +12,9 @@ from lakemirror.lake.mirror import Mirror, was_loaded
 from lakemirror.operators.changes import is_delete, last_image_per_message, latest_changes
 from lakemirror.operators.envelopes import INSERT, UPDATE
 from lakemirror.plans.common import (
+    MEMBER_SCHEMA,
     MEMBERS,
+    ORDER_SCHEMA,
     ORDERS,
     load_members,
     load_orders,
@@ -21,11 +23,7 @@ from lakemirror.plans.common import (
     order_changes,
 )
 from lakemirror.scratch import materialize
-from lakemirror.sources.capture import MEMBER_COLUMNS, ORDER_COLUMNS, Capture, text_columns
-
-# The stored tables, with the columns that the source has added since.
-ORDER_SCHEMA = text_columns(*ORDER_COLUMNS, "channel", "dt")
-MEMBER_SCHEMA = text_columns(*MEMBER_COLUMNS, "tier")
+from lakemirror.sources.capture import ORDER_COLUMNS, Capture, text_columns
 
 
 def _inserts(changes: DataFrame) -> DataFrame:

@@ -5,8 +5,9 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from lakemirror.frames import counting
 from lakemirror.storage import TemporaryFolder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -48,8 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_counting(rows: DataFrame, count: Column) -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame, count: str = "count(1)") -> tuple[DataFrame, int]:
     """Materialize ``rows`` and evaluate the aggregate ``count`` in the same pass."""
-    observation = Observation()
-    stored = materialize(rows.observe(observation, count.alias("rows")))
-    return stored, observation.get.get("rows") or 0
+    rows, result = counting(rows, count)
+    return materialize(rows), result()

@@ -6,14 +6,16 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Adaptive execution sizes output files and splits skewed joins. Call-site capture adds several
-# JVM calls to every column expression, which a sync that plans each batch anew cannot afford.
 SESSION_DEFAULTS = {
+    # Adaptive execution sizes output files and splits skewed joins.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Shard values of a table that is being loaded keep their leading zeros.
+    "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.metricsEnabled": "true",
+    # Call-site capture adds JVM calls to every column expression, and each batch is planned anew.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

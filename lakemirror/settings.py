@@ -86,6 +86,8 @@ class SyncOptions:
             key ranges off for all tables.
         merge_database_shards: gather ``db_0``, ``db_1``, ... in one table under ``db``.
         keep_change_log: also store every change, not only each row's last.
+        apply_key_changes: let an update that changes a key also delete the former key.
+        apply_truncates: let a TRUNCATE statement delete the rows of its shard.
     """
 
     tables: TableSettings = field(default_factory=TableSettings)
@@ -94,3 +96,5 @@ class SyncOptions:
     key_range_size: int | None = None
     merge_database_shards: bool = False
     keep_change_log: bool = False
+    apply_key_changes: bool = False
+    apply_truncates: bool = False

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakemirror.frames import quoted
 from lakemirror.functions.mysql_types import spark_type
 from lakemirror.operators.schemas import struct_of
 
@@ -54,6 +55,14 @@ class Connection:
         return {"url": url, "user": self.user, "password": self.password, "dbtable": table}
 
 
+def jdbc_table_schema(
+    spark: SparkSession, connection: Connection, db: str, source_table: str
+) -> StructType:
+    """The schema that Spark's own JDBC reader gives a source table. No rows are fetched."""
+    options = connection.read_options(f"{quoted(db)}.{quoted(source_table)}")
+    return spark.read.format("jdbc").options(**options).load().schema
+
+
 def read_catalog(spark: SparkSession, connection: Connection) -> DataFrame:
     """One row per column of every table on a server, as ``CATALOG_SCHEMA``."""
     options = connection.read_options("information_schema.COLUMNS")

@@ -23,6 +23,10 @@ EARLIEST, LATEST = "earliest", "latest"
 # As a start, a position includes its offsets; as an end, it excludes them.
 Position = str | Mapping[int, int] | int
 
+# A backlog is taken in batches of at most this much per core, unless the options say otherwise.
+BATCH_MESSAGES_PER_CORE = 500_000
+BATCH_BYTES_PER_CORE = 64 << 20
+
 _START_FILE = "starting_offsets.json"
 
 
@@ -45,7 +49,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, start: Position, checkpoint: str) -> DataFrame:
-        options = self.source_options(start)
+        limit = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
+        options = {"maxOffsetsPerTrigger": limit, **self.source_options(start)}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def read(
@@ -81,7 +86,8 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class FileTopic:
     """A topic recorded as Parquet: one file, or a folder in which new files keep arriving.
 
-    ``options`` go to the file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bound a batch.
+    ``options`` go to the file source; ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` bounds a
+    batch.
     """
 
     path: str
@@ -93,7 +99,11 @@ class FileTopic:
         if not folder.exists(_START_FILE):
             folder.publish_text(_START_FILE, json.dumps(dict(self.offsets_at(spark, start))))
         offsets = {int(p): first for p, first in json.loads(folder.read_text(_START_FILE)).items()}
-        return self.load(spark.readStream).where(~_is_below(offsets))
+        reader = spark.readStream
+        if "maxfilespertrigger" not in map(str.lower, self.options):
+            limit = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+            reader = reader.option("maxBytesPerTrigger", limit)
+        return self.load(reader).where(~_is_below(offsets))
 
     def read(
         self, spark: SparkSession, start: Position = EARLIEST, end: Position = LATEST

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, join_null_safe, last_per
+from lakemirror.frames import cached, last_per
 from lakemirror.functions.casts import parse_money
 from lakemirror.functions.routing import database_shard, is_table, logical_database
-from lakemirror.lake.manifest import Edit
+from lakemirror.lake.manifest import CHANGE, Edit
 from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import Table
 from lakemirror.operators.changes import (
@@ -36,10 +36,25 @@ ORDER_LINES = ("mall", "order_line")
 # Payments lie in numbered databases: pay_0, pay_1 and so on.
 PAYMENTS = ("pay", "payment")
 SETTLED = "settled"
+SUM_TYPE = "decimal(38,2)"
 
 
-def _remember(state: Table, latest: DataFrame) -> Edit:
-    return state.upsert(latest, IDENTITY, lambda rows, key: last_per(rows, key, event_order()))
+def _status_and_amount() -> list[Column]:
+    image = F.col("image")
+    return [image["status"].alias("status"), parse_money(image["amount"]).alias("amount")]
+
+
+def _remember(state: Table, changes: DataFrame) -> tuple[Edit, DataFrame]:
+    """Store each row's last change. Also returns the live rows gained and lost, with a ``sign``.
+
+    Rows that were only copied from a replaced file to a new one come with both signs.
+    """
+    with cached(latest_changes(changes.drop("image"))) as latest:
+        edit = state.upsert(latest, IDENTITY, lambda rows, key: last_per(rows, key, event_order()))
+    state = state.after(edit)
+    gained = state.read(edit.added).withColumn("sign", F.lit(1))
+    lost = state.read(edit.removed).withColumn("sign", F.lit(-1))
+    return edit, gained.union(lost).where(~is_delete())
 
 
 @dataclass(frozen=True)
@@ -51,20 +66,16 @@ class OrderTotals(StreamView):
     GROUP = ("dt", "status")
 
     def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
-        status, amount = F.col("image")["status"], parse_money(F.col("image")["amount"])
-        changes = read_table_changes(
-            spread(batch), *ORDERS, status.alias("status"), amount.alias("amount")
+        changes = read_table_changes(spread(batch), *ORDERS, *_status_and_amount())
+        remembered, moves = _remember(snapshot.table(self.STATE, ["dt"]), changes)
+        contributions = moves.selectExpr(
+            *self.GROUP,
+            "sign AS order_count",
+            "IF(amount IS NULL, 0, sign) AS amounts_counted",
+            "sign * coalesce(amount, 0) AS amount",
         )
-        state = snapshot.table(self.STATE, ["dt"])
-        with cached(latest_changes(changes.drop("image"))) as latest:
-            remembered = _remember(state, latest)
-
-        # Rows that were only copied from a replaced file to a new one cancel out.
-        state = state.after(remembered)
-        gained = self._contributions(state.read(remembered.added), sign=1)
-        lost = self._contributions(state.read(remembered.removed), sign=-1)
         totals = snapshot.table(self.TABLE).upsert(
-            self._add_up(gained.union(lost)),
+            self._add_up(contributions),
             self.GROUP,
             lambda rows, key: self._add_up(rows).where("order_count > 0"),
         )
@@ -74,19 +85,11 @@ class OrderTotals(StreamView):
         total = "IF(amounts_counted > 0, amount, NULL) AS total_amount"
         return snapshot.table(self.TABLE).read().selectExpr(*self.GROUP, "order_count", total)
 
-    def _contributions(self, orders: DataFrame, sign: int) -> DataFrame:
-        return orders.where(~is_delete()).selectExpr(
-            *self.GROUP,
-            f"{sign} AS order_count",
-            f"IF(amount IS NULL, 0, {sign}) AS amounts_counted",
-            f"{sign} * coalesce(amount, 0) AS amount",
-        )
-
     def _add_up(self, contributions: DataFrame) -> DataFrame:
         return contributions.groupBy(*self.GROUP).agg(
             F.sum("order_count").alias("order_count"),
             F.sum("amounts_counted").alias("amounts_counted"),
-            F.sum("amount").cast("decimal(38,2)").alias("amount"),
+            F.sum("amount").cast(SUM_TYPE).alias("amount"),
         )
 
 
@@ -94,28 +97,28 @@ class OrderTotals(StreamView):
 class WideOrders(StreamView):
     """One row per live order, with the number of its lines and its settled payments.
 
-    A batch rebuilds the rows of every order that one of its changes belongs or belonged to, so
-    lines and payments may come before their order or move to another.
+    The stored table has a row for each order id that anything refers to: its sums, and the shards
+    in which an order has that id. Lines and payments may therefore come before their order or move
+    to another. A batch only adds its differences, however many lines an order already has.
     """
 
     STATE = "_views/wide_orders_state"
     TABLE = "_views/wide_orders"
+    COUNTS = ("line_count", "payment_count", "amounts_counted")
 
     def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
-        with cached(latest_changes(self._facts(batch))) as latest:
-            state = snapshot.table(self.STATE, SHARD)
-            remembered = _remember(state, latest)
-            state = state.after(remembered)
-            former = join_null_safe(state.read(remembered.removed), latest, IDENTITY, "left_semi")
-            affected = latest.select("order_id").union(former.select("order_id")).dropna().distinct()
-            rows = self._wide_rows(state.read().where(~is_delete()), affected)
-            return [remembered, snapshot.table(self.TABLE, ["dt"]).replace_keys(affected, rows)]
+        remembered, moves = _remember(snapshot.table(self.STATE, SHARD), self._changes(batch))
+        differences = self._differences(moves)
+        wide = snapshot.table(self.TABLE).widened(differences.drop("former_orders").schema)
+        files = wide.files_holding(differences.select("order_id"))
+        return [remembered, wide.write(self._plus(wide.read(files), differences), CHANGE, files)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
-        wide = snapshot.table(self.TABLE).read()
-        return wide.select("dt", "order_id", "status", "line_count", "payment_count", "paid_amount")
+        wide = snapshot.table(self.TABLE).read().selectExpr("*", "inline(orders)")
+        paid = "IF(amounts_counted > 0, amount, NULL) AS paid_amount"
+        return wide.selectExpr("dt", "order_id", "status", "line_count", "payment_count", paid)
 
-    def _facts(self, batch: DataFrame) -> DataFrame:
+    def _changes(self, batch: DataFrame) -> DataFrame:
         is_payment = (
             (logical_database("db") == PAYMENTS[0])
             & database_shard("db").isNotNull()
@@ -123,32 +126,46 @@ class WideOrders(StreamView):
         )
         messages = mentioning(spread(batch), [tb for _, tb in (ORDERS, ORDER_LINES, PAYMENTS)])
         envelopes = parse_envelopes(messages, images=True)
-        image = F.col("image")
+        order_id = F.when(is_table(*ORDERS), F.col("pk")).otherwise(F.col("image")["order_id"])
         return changes_in(
             envelopes.where(is_table(*ORDERS) | is_table(*ORDER_LINES) | is_payment),
             TableSettings(),
-            F.when(is_table(*ORDERS), F.col("pk")).otherwise(image["order_id"]).alias("order_id"),
-            image["status"].alias("status"),
-            parse_money(image["amount"]).alias("amount"),
-        ).drop("image")
-
-    def _wide_rows(self, live: DataFrame, order_ids: DataFrame) -> DataFrame:
-        is_settled = (F.col("tb") == PAYMENTS[1]) & (F.col("status") == SETTLED)
-        # Aggregating before any join keeps an order with very many lines out of a single task.
-        parts = (
-            live.where(~is_table(*ORDERS))
+            order_id.alias("order_id"),
+            *_status_and_amount(),
+        )
+
+    def _differences(self, moves: DataFrame) -> DataFrame:
+        """What a batch adds to each order id. The lists have at most one order per shard."""
+        is_order, is_line = f"tb = '{ORDERS[1]}'", f"tb = '{ORDER_LINES[1]}'"
+        is_paid = f"tb = '{PAYMENTS[1]}' AND status = '{SETTLED}'"
+        orders = f"sort_array(collect_list((dt, status)) FILTER (WHERE {is_order} AND sign = {{}}))"
+        return (
+            moves.where("order_id IS NOT NULL")
             .groupBy("order_id")
             .agg(
-                F.count_if(is_table(*ORDER_LINES)).alias("line_count"),
-                F.count_if(is_settled).alias("payment_count"),
-                F.sum(F.when(is_settled, F.col("amount"))).cast("decimal(38,2)").alias("paid_amount"),
+                F.expr(f"sum(IF({is_line}, sign, 0)) AS line_count"),
+                F.expr(f"sum(IF({is_paid}, sign, 0)) AS payment_count"),
+                F.expr(f"sum(IF({is_paid} AND amount IS NOT NULL, sign, 0)) AS amounts_counted"),
+                F.expr(f"sum(IF({is_paid}, sign * amount, NULL))").cast(SUM_TYPE).alias("amount"),
+                F.expr(orders.format(1)).alias("orders"),
+                F.expr(orders.format(-1)).alias("former_orders"),
             )
-            .join(order_ids, "order_id", "left_semi")
+            .where(f"{self._has_counts()} OR amount != 0 OR orders != former_orders")
         )
+
+    def _plus(self, stored: DataFrame, differences: DataFrame) -> DataFrame:
+        total = "coalesce(s.{0} + d.{0}, s.{0}, d.{0}) AS {0}"
+        kept = "array_except(coalesce(s.orders, array()), coalesce(former_orders, array()))"
         return (
-            live.where(is_table(*ORDERS))
-            .select("order_id", "dt", "status")
-            .join(order_ids, "order_id", "left_semi")
-            .join(parts, "order_id", "left")
-            .fillna(0, ["line_count", "payment_count"])
+            stored.alias("s")
+            .join(differences.alias("d"), "order_id", "full")
+            .selectExpr(
+                "order_id",
+                *map(total.format, (*self.COUNTS, "amount")),
+                f"{kept} || coalesce(d.orders, array()) AS orders",
+            )
+            .where(f"{self._has_counts()} OR size(orders) > 0")
         )
+
+    def _has_counts(self) -> str:
+        return " OR ".join(f"{name} != 0" for name in self.COUNTS)

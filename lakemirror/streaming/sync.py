@@ -21,9 +21,10 @@ from lakemirror.lake.journals import (
 )
 from lakemirror.lake.manifest import Edit
 from lakemirror.lake.store import Lake, Snapshot
-from lakemirror.operators.changes import changes_in
+from lakemirror.lake.truncations import honour_truncations
+from lakemirror.operators.changes import changes_in, changes_with_old
 from lakemirror.operators.envelopes import is_rejected, parse_envelopes, spread
-from lakemirror.operators.schemas import declared_types
+from lakemirror.operators.implied import last_truncations, with_former_keys_deleted
 from lakemirror.settings import DEFAULT_TRIGGER_SECONDS, SyncOptions, TableSettings
 from lakemirror.sources.topic import EARLIEST, LATEST, Position, Topic, arrived_between
 from lakemirror.streaming.progress import with_progress_log
@@ -32,18 +33,10 @@ from lakemirror.streaming.sink import CHECKPOINTS, StreamView, write_stream
 
 def apply_messages(snapshot: Snapshot, messages: DataFrame, options: SyncOptions) -> list[Edit]:
     """Everything that a batch of raw messages does to a lake. Each payload is parsed once."""
-    envelopes = parse_envelopes(spread(messages), images=True, dictionaries=True)
-    if options.only_tables is not None:
-        is_wanted = reduce(or_, [is_table(*name) for name in options.only_tables], F.lit(False))
-        envelopes = envelopes.where(is_wanted | ~F.col("is_data"))
-    # Only the quarantine needs raw bytes.
-    envelopes = envelopes.withColumn("payload", F.expr("IF(is_data, NULL, payload)"))
-
-    with cached(envelopes.drop("msg_key", "statement", "old_images")) as envelopes:
+    with cached(_wanted_envelopes(messages, options)) as envelopes:
         # This first look also fills the cache, before several jobs read it at once.
         has_rejects, has_keyless = _needs_quarantine(envelopes, options.tables)
-        changes, declarations = changes_in(envelopes, options.tables), envelopes.where("is_data")
-        jobs = [lambda: merge_changes(snapshot, changes, options, declarations)]
+        jobs = [lambda: _update_mirrors(snapshot, envelopes, options)]
         if has_rejects:
             jobs.append(lambda: [quarantine_messages(snapshot, envelopes)])
         if has_keyless:
@@ -53,6 +46,30 @@ def apply_messages(snapshot: Snapshot, messages: DataFrame, options: SyncOptions
         return [edit for edits in run_concurrently(snapshot.spark, jobs) for edit in edits]
 
 
+def _wanted_envelopes(messages: DataFrame, options: SyncOptions) -> DataFrame:
+    envelopes = parse_envelopes(
+        spread(messages), images=True, old_images=options.apply_key_changes, dictionaries=True
+    )
+    if options.only_tables is not None:
+        is_wanted = reduce(or_, [is_table(*name) for name in options.only_tables], is_rejected())
+        envelopes = envelopes.where(is_wanted)
+    # Only the quarantine needs raw bytes.
+    payload = F.when(is_rejected(), F.col("payload"))
+    return envelopes.withColumn("payload", payload).drop("msg_key", "statement")
+
+
+def _update_mirrors(snapshot: Snapshot, envelopes: DataFrame, options: SyncOptions) -> list[Edit]:
+    if options.apply_key_changes:
+        changes = with_former_keys_deleted(changes_with_old(envelopes, options.tables))
+    else:
+        changes = changes_in(envelopes, options.tables)
+    edits = []
+    if options.apply_truncates:
+        changes, noted = honour_truncations(snapshot, changes, last_truncations(envelopes), options)
+        edits.append(noted)
+    return edits + merge_changes(snapshot, changes, options, envelopes.where("is_data"))
+
+
 def _needs_quarantine(envelopes: DataFrame, tables: TableSettings) -> Row:
     lacks_key = F.expr("is_data AND exists(images, image -> image[key_column] IS NULL)")
     with_keys = envelopes.withColumn("key_column", tables.key_column())
