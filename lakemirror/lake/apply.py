@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import run_concurrently
 from lakemirror.functions.routing import database_shard, logical_database
-from lakemirror.lake.manifest import CHANGE, DELETE_ONLY, Edit, Partition, bytes_of
+from lakemirror.lake.manifest import APPEND, CHANGE, DELETE_ONLY, Edit, Partition, bytes_of
 from lakemirror.lake.mirror import (
     DB_SHARD,
     IMAGE,
-    IS_TOMBSTONE,
     KEY_RANGE,
     OP,
     ORDER,
@@ -34,7 +33,7 @@ from lakemirror.lake.mirror import (
 from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import Table
 from lakemirror.operators.changes import event_order, is_delete
-from lakemirror.operators.envelopes import LOGICAL_TABLE
+from lakemirror.operators.envelopes import DELETE, INSERT, LOGICAL_TABLE
 from lakemirror.operators.schemas import declared_types
 from lakemirror.scratch import temporary_folder
 from lakemirror.settings import SyncOptions
@@ -60,7 +59,7 @@ class _Delivery:
 
     @property
     def operation(self) -> str:
-        return DELETE_ONLY if self.summary.only_deletes else CHANGE
+        return DELETE_ONLY if self.summary.ops == [DELETE] else CHANGE
 
     def partitions(self) -> set[Partition] | None:
         table = self.mirror.table
@@ -79,8 +78,9 @@ class _Delivery:
     def merge(self) -> Edit:
         if self.summary.merges_on_read:
             return self.store_in_helper()
+        operation = APPEND if self.summary.ops == [INSERT] else self.operation
         return self.mirror.delete_insert(
-            self.entries, self.size, self.partitions(), self.operation, self.follows_shards
+            self.entries, self.size, self.partitions(), operation, self.follows_shards
         )
 
 
@@ -181,7 +181,7 @@ def _summaries(entries: DataFrame) -> list[Row]:
         F.struct(DB_SHARD, TABLE_SHARD).alias("shard"),
         "merges_on_read",
         "has_key_ranges",
-        F.expr(f"{IS_TOMBSTONE} AS is_tombstone"),
+        OP,
         F.map_keys(IMAGE).alias("names"),
     ).count()
     summaries = (
@@ -192,7 +192,7 @@ def _summaries(entries: DataFrame) -> list[Row]:
             F.expr("array_compact(sort_array(collect_set(struct(place, name))).name) AS names"),
             F.expr("bool_or(merges_on_read) AS merges_on_read"),
             F.expr("bool_or(has_key_ranges) AS has_key_ranges"),
-            F.expr("bool_and(is_tombstone) AS only_deletes"),
+            F.expr(f"collect_set({OP}) AS ops"),
             F.expr("sum(count) AS cells"),
         )
     )

@@ -44,7 +44,7 @@ class FileTarget:
 
 
 FIXED_COUNT = FileTarget()
-HANDY_FILES = FileTarget(min_bytes=32 << 20)
+HANDY_FILES = FileTarget(min_bytes=32 << 20, max_bytes=1 << 30)
 
 
 @dataclass(frozen=True)

@@ -201,6 +201,18 @@ class Mirror:
         types = {self.columns[name]: t["type"] for name, t in self.properties["types"].items()}
         return typed_view(rows, types)
 
+    def read_with_deleted(self) -> DataFrame:
+        """All rows of a mirror with soft deletes, with their flag and the time of the delete."""
+        if not self.properties["soft_deletes"]:
+            raise ValueError(f"{self.table.name} does not keep the values of deleted rows")
+        return self.current().selectExpr(
+            *map(quoted, self.columns.values()),
+            *self.shard_columns,
+            f"{IS_TOMBSTONE} AS _is_deleted",
+            f"IF({IS_TOMBSTONE}, {ORDER}.ts, NULL) AS _deleted_ts",
+            FIRST_TS,
+        )
+
     def entries(self, located: bool = False) -> DataFrame:
         """The live rows and tombstones in the shape of changes, which is alike for all mirrors."""
         return self.as_changes(self.current(located), *([FILE] if located else []))
@@ -301,16 +313,20 @@ class Mirror:
         """Rewrite the files that hold an incoming key, so that readers have nothing to merge.
 
         ``incoming`` has one entry per key, about ``size`` bytes in all, within ``partitions``.
-        Helper files that a former strategy left there are merged in on the way.
+        Helper files that a former strategy left there are merged in on the way. ``operation`` says
+        what the entries are meant as: inserts stay an append unless one of their keys is stored.
         """
         table = self.table.widened(incoming.schema)
         base, helper = split_helper(table.files(partitions))
         if helper:
             incoming = table.read(helper).unionByName(incoming)
         if base:
-            base = table.files_holding(incoming.select(*self.key).distinct(), base)
+            search = table.files_holding if operation == APPEND else table.files_to_rewrite
+            base = search(incoming.select(*self.key).distinct(), base)
         if not base and not helper:
             return table.write(incoming, APPEND, replacing=[], arranged=arranged)
+        if operation == APPEND:
+            operation = CHANGE
         if self.properties["may_repeat_keys"]:
             return table.write(self.merge(table.read(base), incoming), operation, base + helper)
         both, key = table.read(base).unionByName(incoming), self.file_order

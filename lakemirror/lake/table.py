@@ -24,7 +24,7 @@ from lakemirror.lake.manifest import (
     bytes_of,
 )
 from lakemirror.lake.naming import folder_name_sql, folder_value_sql
-from lakemirror.storage import Folder
+from lakemirror.storage import Folder, write_parquet
 
 # Each write gets a folder of its own, named like a partition so that Spark reads many at once.
 WRITE_FOLDER = "_write"
@@ -127,7 +127,7 @@ class Table:
         rows = rows.withColumns({name: F.expr(folder_name_sql(name)) for name in partition_by})
         if not arranged:
             rows = rows.hint("rebalance", *partition_by)
-        rows.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        write_parquet(rows, f"{self.path}/{folder}", partition_by)
         sizes = Folder(self.spark, self.path).file_sizes(folder, len(partition_by))
         added = tuple(DataFile(path, sizes[path], len(sizes), helper) for path in sorted(sizes))
         removed, read_rows = tuple(replacing or ()), replacing is not None
@@ -138,7 +138,7 @@ class Table:
 
     def upsert(self, rows: DataFrame, key: Sequence[str], combine: Combine) -> Edit:
         """Merge ``rows`` into the files that hold their keys, in a table with one row per key."""
-        files = self.files_holding(rows.select(*key))
+        files = self.files_to_rewrite(rows.select(*key))
         stored = self.widened(rows.schema).read(files)
         return self.write(combine(stored.unionByName(rows), key), CHANGE, files)
 
@@ -154,7 +154,7 @@ class Table:
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> Edit:
         """Remove the stored rows that match a row of ``keys``, and add ``rows``."""
-        files = self.files_holding(keys)
+        files = self.files_to_rewrite(keys)
         stored = self.widened(rows.schema).read(files)
         kept = join_null_safe(stored, keys, keys.columns, "left_anti")
         return self.write(kept.unionByName(rows), CHANGE, files)
@@ -167,14 +167,16 @@ class Table:
         values = rows.selectExpr(*(f"string({name})" for name in partition_by))
         return {tuple(row) for row in values.distinct().collect()}
 
-    def files_holding(
+    def files_to_rewrite(
         self, keys: DataFrame, among: Sequence[DataFile] | None = None
     ) -> list[DataFile]:
-        """The files to rewrite for ``keys``, found by partition and then by their key columns."""
+        """The files of the partitions of ``keys``; if those are large, only the ones with a key."""
         files = self.files(self.partitions_in(keys)) if among is None else list(among)
         whole = int(self.spark.conf.get(REWRITE_WHOLE_BYTES, str(DEFAULT_REWRITE_WHOLE_BYTES)))
-        if bytes_of(files) <= whole:
-            return files
+        return files if bytes_of(files) <= whole else self.files_holding(keys, files)
+
+    def files_holding(self, keys: DataFrame, files: Sequence[DataFile]) -> list[DataFile]:
+        """Those of ``files`` that have a row for one of ``keys``. Only key columns are read."""
         stored = self.read(files, located=True).select(FILE, *map(quoted, keys.columns))
         hits = join_null_safe(stored, keys, keys.columns, "left_semi").select(FILE).distinct()
         paths = {row[FILE] for row in hits.collect()}

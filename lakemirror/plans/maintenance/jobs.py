@@ -27,7 +27,6 @@ from lakemirror.operators.changes import (
 from lakemirror.operators.envelopes import parse_envelopes
 from lakemirror.operators.sizing import row_counts
 from lakemirror.plans.common import (
-    MEMBERS,
     ORDER_KEY,
     ORDERS,
     STOCK,

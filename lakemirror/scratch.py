@@ -8,21 +8,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import counting
-from lakemirror.storage import TemporaryFolder
+from lakemirror.storage import TemporaryFolder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_directory(spark: SparkSession) -> str:
     """The folder all executors can reach. Only a local session may fall back to its own disk."""
-    configured = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if not context.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that every executor can reach")
-    fallback = tempfile.mkdtemp(prefix="lakemirror-")
-    spark.conf.set(CHECKPOINT_DIR, fallback)
-    return fallback
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakemirror-"))
+    return context.getCheckpointDir()
 
 
 def new_path(spark: SparkSession, purpose: str) -> str:
@@ -45,7 +45,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = temporary_folder(spark, "step")
     folder.remove_when_application_ends()
     path = f"{folder.path}/rows"
-    rows.write.parquet(path)
+    write_parquet(rows, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

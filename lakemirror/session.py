@@ -15,7 +15,10 @@ SESSION_DEFAULTS = {
     "spark.sql.sources.partitionColumnTypeInference.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.metricsEnabled": "true",
-    # Call-site capture adds JVM calls to every column expression, and each batch is planned anew.
+    # Every batch plans the same jobs for every table anew. Keep their generated code, share it
+    # between streams, and don't record a call site for each column expression.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -4,13 +4,20 @@ from __future__ import annotations
 
 import threading
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # A local rename replaces its target, so threads of one process take turns at publishing.
 _PUBLISH_LOCK = threading.Lock()
 
 
+def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write a new folder. It gets no success marker, as nobody looks before the write returns."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy(*partition_by).parquet(path)
+
+
 class Folder:
     """A folder on the cluster's file system; names are relative to it."""
 

@@ -110,7 +110,7 @@ class WideOrders(StreamView):
         remembered, moves = _remember(snapshot.table(self.STATE, SHARD), self._changes(batch))
         differences = self._differences(moves)
         wide = snapshot.table(self.TABLE).widened(differences.drop("former_orders").schema)
-        files = wide.files_holding(differences.select("order_id"))
+        files = wide.files_to_rewrite(differences.select("order_id"))
         return [remembered, wide.write(self._plus(wide.read(files), differences), CHANGE, files)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
