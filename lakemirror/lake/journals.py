@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakemirror.frames import cached
 from lakemirror.functions.times import arrival_ms, utc_date
 from lakemirror.lake.manifest import APPEND, Edit
 from lakemirror.lake.store import Snapshot
@@ -41,13 +42,18 @@ def stored_alongside(table: Table, rows: DataFrame, clock: str) -> DataFrame:
     return stored.where(F.col(clock).between(min(ends, default=0), max(ends, default=0)))
 
 
-def append_once(table: Table, rows: DataFrame, key: Sequence[str], clock: str) -> Edit:
+def append_once(
+    table: Table, rows: DataFrame, key: Sequence[str], clock: str, arranged: bool = False
+) -> Edit:
     """Append those of ``rows`` whose ``key`` is not stored yet; ``rows`` has each key once.
 
     Rows with equal keys must agree in partition and ``clock``, which keeps the search short.
     """
-    new = rows.join(stored_alongside(table, rows, clock), list(key), "left_anti")
-    return table.write(new, APPEND, replacing=[])
+    if not table.files():
+        return table.write(rows, APPEND, replacing=[], arranged=arranged)
+    with cached(rows):
+        new = rows.join(stored_alongside(table, rows, clock), list(key), "left_anti")
+        return table.write(new, APPEND, replacing=[], arranged=arranged)
 
 
 def log_changes(snapshot: Snapshot, envelopes: DataFrame, tables: TableSettings) -> Edit:

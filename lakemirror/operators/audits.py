@@ -24,7 +24,7 @@ from lakemirror.operators.envelopes import (
     distinct_messages,
 )
 from lakemirror.operators.history import UPDATES_A_LIVE_ROW, with_previous_change
-from lakemirror.operators.timeline import Timeline, following, greatest_before, previous
+from lakemirror.operators.timeline import Timeline, following, greatest_before, with_previous
 from lakemirror.settings import TableSettings
 
 
@@ -38,7 +38,7 @@ def impossible_sequences(changes: DataFrame) -> DataFrame:
     )
     return (
         with_previous_change(changes.drop("image"), "op", "ts")
-        .rows.withColumn("finding", finding)
+        .withColumn("finding", finding)
         .where("finding IS NOT NULL")
         .selectExpr(*CHANGE_PLACE, *IDENTITY, "finding", "ts", "previous.ts AS previous_ts")
     )
@@ -53,7 +53,7 @@ def before_image_mismatches(changes: DataFrame) -> DataFrame:
     )) AS col_names"""
     return (
         with_previous_change(changes.drop("old_pk"), "op", "image")
-        .rows.where(UPDATES_A_LIVE_ROW)
+        .where(UPDATES_A_LIVE_ROW)
         .selectExpr(*CHANGE_PLACE, *IDENTITY, "ts", differing)
         .where("size(col_names) > 0")
     )
@@ -62,18 +62,16 @@ def before_image_mismatches(changes: DataFrame) -> DataFrame:
 def offset_gaps(messages: DataFrame) -> DataFrame:
     """The ranges of offsets missing between two received messages of a topic partition."""
     received = distinct_messages(messages.select(*MESSAGE_PLACE, "msg_time"))
-    return (
-        Timeline.of(received, ["msg_partition"], ["msg_offset"])
-        .scan(lower=previous(F.struct("msg_offset", "msg_time")))
-        .rows.where("msg_offset - 1 > lower.msg_offset")
-        .selectExpr(
-            "msg_partition",
-            "lower.msg_offset + 1 AS first_missing",
-            "msg_offset - 1 AS last_missing",
-            "msg_offset - 1 - lower.msg_offset AS missing",
-            "lower.msg_time AS time_before",
-            "msg_time AS time_after",
-        )
+    neighbours = with_previous(
+        received, ["msg_partition"], ["msg_offset"], ["msg_offset", "msg_time"], MESSAGE_PLACE
+    )
+    return neighbours.where("msg_offset - 1 > previous.msg_offset").selectExpr(
+        "msg_partition",
+        "previous.msg_offset + 1 AS first_missing",
+        "msg_offset - 1 AS last_missing",
+        "msg_offset - 1 - previous.msg_offset AS missing",
+        "previous.msg_time AS time_before",
+        "msg_time AS time_after",
     )
 
 
@@ -93,7 +91,7 @@ def late_changes(changes: DataFrame) -> DataFrame:
     return (
         Timeline.of(arrivals, IDENTITY, ["arrived", *EVENT_ORDER])
         .scan(ahead=ahead)
-        .rows.groupBy(*LOGICAL_TABLE)
+        .groupBy(*LOGICAL_TABLE)
         .agg(
             F.count(F.lit(1)).alias("changes"),
             F.count_if(is_overtaken).alias("overtaken"),
@@ -116,7 +114,7 @@ def ddl_events(envelopes: DataFrame) -> DataFrame:
     return (
         Timeline.of(events, PHYSICAL_TABLE, ["ts", *MESSAGE_PLACE])
         .scan(next_data_ts=following(F.expr("IF(msg_offset IS NULL, ts, NULL)")))
-        .rows.where("msg_offset IS NOT NULL")
+        .where("msg_offset IS NOT NULL")
         .select(
             *MESSAGE_PLACE, *PHYSICAL_TABLE, "tb", "dt", "ts", "ddl_kind", "ddl_text", "next_data_ts"
         )

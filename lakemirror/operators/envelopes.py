@@ -35,9 +35,10 @@ _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'corrupt')"
 )
+# Formatting decodes the bytes and replaces broken ones. It is far quicker than is_valid_utf8.
+_IS_UTF8 = "format_string('%s', string(payload)) = string(payload)"
 _IS_WHOLE_OBJECT = (
-    f"corrupt IS NULL AND size(items) = 2 AND get(items, 1).type = '{_END_MARKER}'"
-    " AND is_valid_utf8(string(payload))"
+    f"corrupt IS NULL AND size(items) = 2 AND get(items, 1).type = '{_END_MARKER}' AND {_IS_UTF8}"
 )
 
 _IMAGE = "map<string,string>"

@@ -98,7 +98,7 @@ def rewrite_examples(
     return (
         Timeline.of(distinct_changes(narrow), IDENTITY, EVENT_ORDER)
         .scan(previous_ts=previous(F.col("ts")), next_ts=following(F.col("ts")))
-        .rows.where(~is_delete())
+        .where(~is_delete())
         .selectExpr(
             *CHANGE_PLACE,
             *LOGICAL_TABLE,

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakemirror.frames import last_per
 from lakemirror.functions.images import differing_names, row_values
 from lakemirror.operators.changes import (
     CHANGE_PLACE,
@@ -15,16 +16,15 @@ from lakemirror.operators.changes import (
     is_delete,
     live_rows,
 )
-from lakemirror.operators.envelopes import DELETE, INSERT, UPDATE
-from lakemirror.operators.timeline import Timeline, following, previous, sum_before
+from lakemirror.operators.envelopes import DELETE, INSERT, MESSAGE_PLACE, UPDATE
+from lakemirror.operators.timeline import Timeline, following, sum_before, with_previous
 
 UPDATES_A_LIVE_ROW = f"op = '{UPDATE}' AND previous.op != '{DELETE}'"
 
 
-def with_previous_change(changes: DataFrame, *columns: str) -> Timeline:
+def with_previous_change(changes: DataFrame, *columns: str) -> DataFrame:
     """Each change once, with ``columns`` of its identity's change before it as ``previous``."""
-    timeline = Timeline.of(distinct_changes(changes), IDENTITY, EVENT_ORDER)
-    return timeline.scan(previous=previous(F.struct(*columns)))
+    return with_previous(distinct_changes(changes), IDENTITY, EVENT_ORDER, columns, MESSAGE_PLACE)
 
 
 def rows_as_of(changes: DataFrame, instant_ms: int) -> DataFrame:
@@ -40,11 +40,13 @@ def row_versions(changes: DataFrame) -> DataFrame:
     changes_nothing = (F.col("previous.op") != DELETE) & (
         row_values("previous.image") == row_values("image")
     )
+    turns = with_previous_change(changes, "op", "image").where(
+        is_delete() | F.isnull("previous") | ~changes_nothing
+    )
     return (
-        with_previous_change(changes, "op", "image")
-        .where(is_delete() | F.isnull("previous") | ~changes_nothing)
+        Timeline.of(turns.drop("previous"), IDENTITY, EVENT_ORDER)
         .scan(earlier_versions=sum_before(~is_delete()), valid_to=following(F.col("ts")))
-        .rows.where(~is_delete())
+        .where(~is_delete())
         .selectExpr(
             *IDENTITY,
             "coalesce(earlier_versions, 0) + 1 AS version_no",
@@ -75,7 +77,7 @@ def changed_columns(changes: DataFrame) -> DataFrame:
     """For each update of a live row, the columns that differ from the row's previous image."""
     return (
         with_previous_change(changes, "op", "image")
-        .rows.where(UPDATES_A_LIVE_ROW)
+        .where(UPDATES_A_LIVE_ROW)
         .withColumn("col_name", F.explode(differing_names("previous.image", "image")))
         .selectExpr(
             *CHANGE_PLACE,
@@ -91,27 +93,31 @@ def changed_columns(changes: DataFrame) -> DataFrame:
 def merge_partial_images(changes: DataFrame) -> DataFrame:
     """The live rows of a source whose updates carry only the columns that they change.
 
-    Each column keeps its last value, unless an insert or delete came after that. This is found cell
-    by cell rather than by replaying a row's changes in turn, so a hot row is reduced in every task.
-    The cell without a name stands for the row as a whole.
+    Of a row's inserts and deletes only the last matters, and of its updates only the last for each
+    list of columns. That leaves even a hot row one change per kind of statement run on it. The last
+    image is then filled up with the latest values of the columns that it lacks.
     """
-    cells = changes.selectExpr(
-        *IDENTITY,
-        f"struct({', '.join(EVENT_ORDER)}) AS place",
-        f"""inline(
-            IF(op = '{DELETE}', array(), map_entries(image))
-            || IF(op = '{UPDATE}', array(), array(struct(string(NULL) AS key, op AS value)))
-        )""",
-    )
-    rows = (
-        cells.groupBy(*reversed(IDENTITY), "key")
-        .agg(F.expr("max(struct(place, value)) AS last"))
-        .groupBy(*reversed(IDENTITY))
-        .agg(
-            F.expr("max(IF(key IS NULL, last.place, NULL)) AS started_over"),
-            F.expr("collect_list(struct(key, last.value, last.place)) AS cells"),
+    names = F.expr(f"IF(op = '{UPDATE}', map_keys(image), NULL)").alias("names")
+    placed = changes.select(names, *IDENTITY, "op", event_order().alias("place"), "image")
+    row = Window.partitionBy(*reversed(IDENTITY))
+    # The last image is handed on whole, as the cell without a name.
+    cells = """inline(IF(
+        place = last_place,
+        array(struct(string(NULL) AS name, map_entries(image) AS entries)),
+        transform(
+            filter(map_entries(image), e -> NOT array_contains(last_names, e.key)),
+            e -> struct(e.key AS name, array(e) AS entries))))"""
+    return (
+        last_per(placed, ["names", *IDENTITY], F.col("place"))
+        .select(
+            "*",
+            F.max("place").over(row).alias("last_place"),
+            F.max_by(F.map_keys("image"), "place").over(row).alias("last_names"),
+            F.max(F.when(F.isnull("names"), F.col("place"))).over(row).alias("started_over"),
         )
+        .where(f"op != '{DELETE}' AND (place < started_over) IS NOT TRUE")
+        .selectExpr(*IDENTITY, "place", cells)
+        .transform(last_per, ["name", *IDENTITY], F.col("place"))
+        .groupBy(*reversed(IDENTITY))
+        .agg(F.map_from_entries(F.flatten(F.collect_list("entries"))).alias("image"))
     )
-    kept = "filter(cells, c -> c.key IS NOT NULL AND (c.place < started_over) IS NOT TRUE)"
-    image = f"map_from_entries(transform({kept}, c -> struct(c.key, c.value))) AS image"
-    return rows.selectExpr(*IDENTITY, image).where("size(image) > 0")

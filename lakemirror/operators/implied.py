@@ -44,7 +44,7 @@ def key_lineage(changes: DataFrame) -> DataFrame:
     links = (
         Timeline.of(visits, IDENTITY, EVENT_ORDER)
         .scan(next=following(F.expr("IF(is_arrival, NULL, node)")))
-        .rows.where("is_arrival")
+        .where("is_arrival")
         .selectExpr(
             "node",
             *SHARD,

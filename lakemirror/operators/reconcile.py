@@ -124,7 +124,7 @@ def compare_with_dump(
     return (
         Timeline.of(events, ["pk"], ["ts", "is_dump"])
         .scan(known=previous(F.col("change")))
-        .rows.groupBy("pk")
+        .groupBy("pk")
         .agg(F.expr(f"max(IF(is_dump, {judged}, NULL)) AS in_dump"), F.max("change").alias("last"))
         .withColumn("result", F.expr(f"coalesce(in_dump, {missing})"))
         .where("result IS NOT NULL")

@@ -25,7 +25,7 @@ from lakemirror.operators.envelopes import (
     PHYSICAL_TABLE,
     distinct_messages,
 )
-from lakemirror.operators.timeline import Timeline, previous
+from lakemirror.operators.timeline import with_previous
 from lakemirror.scratch import materialize
 
 
@@ -165,16 +165,17 @@ def cast_failures(envelopes: DataFrame) -> DataFrame:
 def schema_changes(envelopes: DataFrame) -> DataFrame:
     """The columns in which a message differs from the one before it in its physical table."""
     messages = distinct_messages(envelopes.select(*PHYSICAL_TABLE, *MESSAGE_ORDER, "mysql_types"))
-    timeline = Timeline.of(messages, PHYSICAL_TABLE, MESSAGE_ORDER)
     change_kind = (
         "CASE WHEN before[col_name] IS NULL THEN 'added'"
         " WHEN after[col_name] IS NULL THEN 'dropped' ELSE 'retyped' END"
     )
+    # An inner explode would be turned into a filter that parses the dictionaries once per name.
     return (
-        timeline.scan(former_types=previous(F.col("mysql_types")))
-        .rows.where("former_types != mysql_types")
-        .withColumns({"before": type_texts("former_types"), "after": type_texts()})
-        .withColumn("col_name", F.explode(differing_names("before", "after")))
+        with_previous(messages, PHYSICAL_TABLE, MESSAGE_ORDER, ["mysql_types"], MESSAGE_PLACE)
+        .where("previous.mysql_types != mysql_types")
+        .withColumns({"before": type_texts("previous.mysql_types"), "after": type_texts()})
+        .withColumn("col_name", F.explode_outer(differing_names("before", "after")))
+        .where("col_name IS NOT NULL")
         .selectExpr(
             *MESSAGE_PLACE,
             "col_name",

@@ -72,7 +72,7 @@ def even_key_ranges(changes: DataFrame, keys_per_range: int, max_ranges: int) ->
     ranges = f"least(ceil(total / {keys_per_range:d}), {max_ranges:d})"
     return (
         timeline.scan(smaller=sum_before(F.lit(1)))
-        .rows.join(totals, list(LOGICAL_TABLE))
+        .join(totals, list(LOGICAL_TABLE))
         .withColumn("range_no", F.expr(f"int(coalesce(smaller, 0) * {ranges} DIV total) + 1"))
         .groupBy(*LOGICAL_TABLE, "range_no")
         .agg(

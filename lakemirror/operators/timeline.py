@@ -1,32 +1,43 @@
-"""Ordered window functions that survive hot keys.
-
-``lag`` or a running count over ``Window.partitionBy(key)`` sends every row of a key to one task,
-and one flash-sale stock row can own a third of a topic. A ``Timeline`` cuts oversized groups into
-slices of about equal size, at cut points sampled from the rows themselves, and runs the window per
-slice. What a slice needs to know about the rest of its group is one aggregated value per side. That
-value enters the slice as an extra row at its edge, so the results are exact.
-"""
+"""Exact ordered window functions that run slice by slice, so that they survive hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lakemirror.frames import join_null_safe
+from lakemirror.operators.slices import ENDS_SLICE, SLICE, Cuts
 from lakemirror.scratch import materialize_counting
 
-MIN_SLICE_ROWS = "spark.lakemirror.minSliceRows"
-DEFAULT_MIN_SLICE_ROWS = 25_000
+_EDGE = "_edge"
 
-# The cut points are broadcast. Results are exact with any number of them, so they can be limited.
-MAX_CUTS = 1 << 17
-SLICES_PER_SHUFFLE_PARTITION = 8
-SAMPLED_ROWS_PER_SLICE = 16
 
-_SLICE, _EDGE = "_slice", "_edge"
+def with_previous(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    sample_by: Sequence[str],
+) -> DataFrame:
+    """Add ``previous``: ``columns`` of the row before, in an ``order`` that is unique per key.
+
+    The last row of a slice is also lent to the next one, so a single pass is enough. For
+    ``sample_by``, see ``Cuts.from_sample``.
+    """
+    previous, groups = F.lag(F.struct(*columns)), list(reversed(key))
+    cuts = Cuts.from_sample(rows, key, order, sample_by)
+    if cuts is None:
+        return rows.withColumn("previous", previous.over(Window.partitionBy(groups).orderBy(*order)))
+    within = Window.partitionBy(*groups, F.col(SLICE) + F.col(_EDGE)).orderBy(*order)
+    return (
+        cuts.slice(rows)
+        .withColumn(_EDGE, F.expr(f"explode(IF({ENDS_SLICE}, array(0, 1), array(0)))"))
+        .withColumn("previous", previous.over(within))
+        .where(F.col(_EDGE) == 0)
+        .drop(SLICE, ENDS_SLICE, _EDGE)
+    )
 
 
 @dataclass(frozen=True)
@@ -71,49 +82,33 @@ def sum_before(value: Column) -> Scan:
 
 @dataclass(frozen=True)
 class Timeline:
-    """Rows grouped by ``key`` and sorted by ``order``, which must be unique within a group.
+    """Stored rows, grouped by ``key`` and sorted by an ``order`` that is unique within a group.
 
-    Successive scans and filters share one shuffle.
+    What a slice needs to know about the rest of its group is one aggregated value per side. That
+    value enters the slice as an extra row at its edge.
     """
 
-    sliced: DataFrame
-    key: tuple[str, ...]
-    order: tuple[str, ...]
-    has_cuts: bool
+    rows: DataFrame
+    key: Sequence[str]
+    order: Sequence[str]
+    cuts: Cuts | None
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Timeline:
-        spark = rows.sparkSession
-        rows, total = materialize_counting(rows)
-        slices = SLICES_PER_SHUFFLE_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        least = int(spark.conf.get(MIN_SLICE_ROWS, str(DEFAULT_MIN_SLICE_ROWS)))
-        slice_rows = max(least, total // min(slices, MAX_CUTS))
-        if total > slice_rows:
-            # Fetched once, so that every branch and every retried task slices alike.
-            cuts = _cut_points(rows, key, order, slice_rows).toArrow()
-            if cuts.num_rows:
-                most = max(len(points) for points in cuts["_cuts"])
-                sliced = _assign_slices(rows, spark.createDataFrame(cuts), key, order, most)
-                return cls(sliced, tuple(key), tuple(order), has_cuts=True)
-        whole = rows.withColumn(_SLICE, F.lit(None).cast("int"))
-        return cls(whole, tuple(key), tuple(order), has_cuts=False)
-
-    @property
-    def rows(self) -> DataFrame:
-        return self.sliced.drop(_SLICE)
-
-    def where(self, condition: Column | str) -> Timeline:
-        return replace(self, sliced=self.sliced.where(condition))
-
-    def scan(self, **scans: Scan) -> Timeline:
-        """Add one column per scan, computed over the row's whole group."""
-        inputs = {name: scan.value for name, scan in scans.items()}
-        rows = self.sliced.withColumns({**inputs, _EDGE: F.lit(0)})
-        if self.has_cuts:
-            rows = rows.unionByName(self._edge_rows(rows, scans), allowMissingColumns=True)
-        within = Window.partitionBy(*self.key, _SLICE).orderBy(_EDGE, *self.order)
+        rows, count = materialize_counting(rows)
+        return cls(rows, key, order, Cuts.of(rows, key, order, count))
+
+    def scan(self, **scans: Scan) -> DataFrame:
+        """The rows with one more column per scan, computed over the row's whole group."""
+        inputs = {_EDGE: F.lit(0), **{name: scan.value for name, scan in scans.items()}}
+        rows, groups = self.rows.withColumns(inputs), list(reversed(self.key))
+        if self.cuts is not None:
+            edges = self._edge_rows(self.cuts.slice(rows, keep_uncut=False), scans)
+            rows = self.cuts.slice(rows).unionByName(edges, allowMissingColumns=True)
+            groups.append(SLICE)
+        within = Window.partitionBy(groups).orderBy(_EDGE, *self.order)
         rows = rows.withColumns({name: scan.over(name, within) for name, scan in scans.items()})
-        return replace(self, sliced=rows.where(F.col(_EDGE) == 0).drop(_EDGE))
+        return rows.where(F.col(_EDGE) == 0).drop(SLICE, ENDS_SLICE, _EDGE)
 
     def _edge_rows(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         """A row before and a row after each slice, holding the scans over the other slices."""
@@ -122,40 +117,10 @@ class Timeline:
             F.expr(scan.summary.format(value=name, order=order)).alias(name)
             for name, scan in scans.items()
         ]
-        across = Window.partitionBy(*self.key).orderBy(_SLICE)
+        across = Window.partitionBy(*self.key).orderBy(SLICE)
         return (
-            rows.where(F.col(_SLICE).isNotNull())
-            .groupBy(*self.key, _SLICE)
+            rows.groupBy(SLICE, *self.key)
             .agg(*summaries)
             .withColumns({name: scan.over(name, across) for name, scan in scans.items()})
             .withColumn(_EDGE, F.expr("explode(array(-1, 1))"))
         )
-
-
-def _cut_points(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], slice_rows: int
-) -> DataFrame:
-    """Sorted ``_cuts``, about ``slice_rows`` rows apart, for each group that is large enough."""
-    sample_step = max(1, slice_rows // SAMPLED_ROWS_PER_SLICE)
-    rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-    return (
-        rows.where(F.pmod(F.xxhash64(*key, *order), F.lit(sample_step)) == 0)
-        .select(*key, F.struct(*order).alias("_cut"), rank.alias("_rank"))
-        .where(F.col("_rank") % (slice_rows // sample_step) == 0)
-        .limit(MAX_CUTS)
-        .groupBy(*key)
-        .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
-    )
-
-
-def _assign_slices(
-    rows: DataFrame, cuts: DataFrame, key: Sequence[str], order: Sequence[str], most_cuts: int
-) -> DataFrame:
-    """Number each row's slice by binary search in its group's cuts; null in uncut groups."""
-    rows = join_null_safe(rows, F.broadcast(cuts), key, "left")
-    rows = rows.withColumn(_SLICE, F.expr("IF(_cuts IS NULL, NULL, 0)"))
-    for bit in reversed(range(most_cuts.bit_length())):
-        further = f"{_SLICE} + {1 << bit}"
-        is_past = f"get(_cuts, {further} - 1) < struct({', '.join(order)})"
-        rows = rows.withColumn(_SLICE, F.expr(f"IF({is_past}, {further}, {_SLICE})"))
-    return rows.drop("_cuts")

@@ -16,7 +16,6 @@ from lakemirror.operators.envelopes import (
     LOGICAL_TABLE,
     MESSAGE_PLACE,
     data_messages,
-    distinct_messages,
     parse_envelopes,
     spread,
 )
@@ -108,9 +107,9 @@ class ResendFilter(StreamView):
         envelopes = snapshot.table(self.ENVELOPES, ["event_date"])
         sightings = snapshot.table(self.TABLE, ["event_date"])
         with cached(copies):
-            seen = distinct_messages(copies.drop("payload"))
+            unique, seen = copies.dropDuplicates(["digest"]), copies.drop("payload").distinct()
             writes = [
-                lambda: append_once(envelopes, copies.dropDuplicates(["digest"]), ["digest"], "ts"),
+                lambda: append_once(envelopes, unique, ["digest"], "ts", arranged=True),
                 lambda: append_once(sightings, seen, MESSAGE_PLACE, "ts"),
             ]
             return run_concurrently(snapshot.spark, writes)

@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -30,17 +30,22 @@ from lakemirror.sources.topic import EARLIEST, LATEST, Position, Topic, arrived_
 from lakemirror.streaming.progress import with_progress_log
 from lakemirror.streaming.sink import CHECKPOINTS, StreamView, write_stream
 
+# What a batch need not keep of its envelopes. Raw bytes are kept only for the quarantine.
+_UNUSED = ("msg_key", "source_table", "commit_ts", "is_ddl", "statement", "key_column")
+
 
 def apply_messages(snapshot: Snapshot, messages: DataFrame, options: SyncOptions) -> list[Edit]:
     """Everything that a batch of raw messages does to a lake. Each payload is parsed once."""
     with cached(_wanted_envelopes(messages, options)) as envelopes:
         # This first look also fills the cache, before several jobs read it at once.
-        has_rejects, has_keyless = _needs_quarantine(envelopes, options.tables)
+        found = envelopes.agg(F.bool_or(is_rejected()), F.bool_or("lacks_key"))
+        has_rejects, has_keyless = found.collect()[0]
         jobs = [lambda: _update_mirrors(snapshot, envelopes, options)]
         if has_rejects:
             jobs.append(lambda: [quarantine_messages(snapshot, envelopes)])
         if has_keyless:
-            jobs.append(lambda: [quarantine_keyless(snapshot, envelopes, options.tables)])
+            keyless = envelopes.where("lacks_key")
+            jobs.append(lambda: [quarantine_keyless(snapshot, keyless, options.tables)])
         if options.keep_change_log:
             jobs.append(lambda: [log_changes(snapshot, envelopes, options.tables)])
         return [edit for edits in run_concurrently(snapshot.spark, jobs) for edit in edits]
@@ -53,9 +58,12 @@ def _wanted_envelopes(messages: DataFrame, options: SyncOptions) -> DataFrame:
     if options.only_tables is not None:
         is_wanted = reduce(or_, [is_table(*name) for name in options.only_tables], is_rejected())
         envelopes = envelopes.where(is_wanted)
-    # Only the quarantine needs raw bytes.
-    payload = F.when(is_rejected(), F.col("payload"))
-    return envelopes.withColumn("payload", payload).drop("msg_key", "statement")
+    lacks_key = F.expr("is_data AND exists(images, image -> image[key_column] IS NULL)")
+    return (
+        envelopes.withColumn("key_column", options.tables.key_column())
+        .withColumns({"lacks_key": lacks_key, "payload": F.when(is_rejected(), F.col("payload"))})
+        .drop(*_UNUSED, *([] if options.apply_key_changes else ["old_images"]))
+    )
 
 
 def _update_mirrors(snapshot: Snapshot, envelopes: DataFrame, options: SyncOptions) -> list[Edit]:
@@ -70,12 +78,6 @@ def _update_mirrors(snapshot: Snapshot, envelopes: DataFrame, options: SyncOptio
     return edits + merge_changes(snapshot, changes, options, envelopes.where("is_data"))
 
 
-def _needs_quarantine(envelopes: DataFrame, tables: TableSettings) -> Row:
-    lacks_key = F.expr("is_data AND exists(images, image -> image[key_column] IS NULL)")
-    with_keys = envelopes.withColumn("key_column", tables.key_column())
-    return with_keys.agg(F.bool_or(is_rejected()), F.bool_or(lacks_key)).collect()[0]
-
-
 @dataclass(frozen=True)
 class Sync:
     """A topic, the lake it is copied to, and how. The checkpoint defaults to a folder in the lake."""

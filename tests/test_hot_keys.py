@@ -8,15 +8,18 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame
 from lakemirror.operators.chains import follow_chains
+from lakemirror.operators.history import with_previous_change
+from lakemirror.operators.slices import MIN_SLICE_ROWS, SLICE, Cuts
 from lakemirror.operators.timeline import (
-    MIN_SLICE_ROWS,
     Timeline,
     following,
     greatest_before,
     previous,
     sum_before,
+    with_previous,
 )
-from tests.support.compare import rows_of
+from lakemirror.plans.common import all_changes
+from tests.support.compare import plan_of, rows_of
 
 ROWS, SLICE_ROWS = 6000, 100
 
@@ -48,23 +51,29 @@ def test_scans_equal_plain_windows(skewed):
         F.max(value).over(before),
         F.sum(value).over(before),
     )
-    assert rows_of(scanned.rows) == rows_of(plain)
+    assert rows_of(scanned) == rows_of(plain)
 
 
-def test_a_filter_between_scans_may_empty_slices(skewed):
-    timeline = Timeline.of(skewed, ["key"], ["ts", "id"]).where("value IS NOT NULL")
-    earlier = F.lag("id").over(Window.partitionBy("key").orderBy("id"))
-    plain = skewed.where("value IS NOT NULL").select("*", earlier)
-    assert rows_of(timeline.scan(earlier=previous(F.col("id"))).rows) == rows_of(plain)
+def test_previous_rows_equal_a_plain_lag(skewed):
+    paired = with_previous(skewed, ["key"], ["ts", "id"], ["id", "value"], sample_by=["id"])
+    lag = F.lag(F.struct("id", "value")).over(Window.partitionBy("key").orderBy("id"))
+    assert SLICE in plan_of(paired)
+    assert rows_of(paired) == rows_of(skewed.select("*", lag))
 
 
 def test_hot_keys_are_cut_even_within_one_instant(skewed):
-    timeline = Timeline.of(skewed, ["key"], ["ts", "id"])
-    (slice_column,) = set(timeline.sliced.columns) - set(skewed.columns)
-    sizes = timeline.sliced.groupBy("key", slice_column).count()
+    cuts = Cuts.from_sample(skewed, ["key"], ["ts", "id"], sample_by=["id"])
+    sizes = cuts.slice(skewed).groupBy("key", SLICE).count()
     assert sizes.agg(F.max("count")).first()[0] < 3 * SLICE_ROWS
 
 
+def test_finding_cuts_parses_only_the_sampled_messages(spark, sample, monkeypatch):
+    plans = []
+    monkeypatch.setattr(Cuts, "of", lambda rows, *others: plans.append(plan_of(rows)))
+    with_previous_change(all_changes(spark, sample), "op")
+    assert plans[0].rindex("from_json") < plans[0].rindex("xxhash64")
+
+
 def test_chains_equal_a_step_by_step_walk(spark):
     random = Random(3)
     successors = {node: node - 1 for node in range(1, 40)}
