@@ -25,6 +25,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_columns(*names: str) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
 def local_frame(
     spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
 ) -> DataFrame:

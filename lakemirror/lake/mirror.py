@@ -380,14 +380,14 @@ def split_helper(files: Sequence[DataFile]) -> tuple[list[DataFile], list[DataFi
     return [f for f in files if not f.helper], [f for f in files if f.helper]
 
 
-def no_entries(snapshot: Snapshot) -> DataFrame:
-    return local_frame(snapshot.spark, [], _ENTRY_SCHEMA)
+def no_entries(snapshot: Snapshot, located: bool = False) -> DataFrame:
+    return local_frame(snapshot.spark, [], _ENTRY_SCHEMA + (f", {FILE} string" if located else ""))
 
 
 def all_entries(snapshot: Snapshot, located: bool = False) -> DataFrame:
     """The live rows and tombstones of every mirror in a lake; ``located`` adds each one's file."""
     reads = [partial(mirror.entries, located) for mirror in Mirror.all_in(snapshot)]
-    return union_all(run_concurrently(snapshot.spark, reads) or [no_entries(snapshot)])
+    return union_all(run_concurrently(snapshot.spark, reads) or [no_entries(snapshot, located)])
 
 
 def all_live_rows(snapshot: Snapshot, located: bool = False) -> DataFrame:

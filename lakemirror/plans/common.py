@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemirror.frames import text_columns
 from lakemirror.lake.manifest import Edit
 from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.store import Lake
 from lakemirror.operators.changes import read_changes, read_table_changes
 from lakemirror.scratch import new_path
-from lakemirror.sources.capture import MEMBER_COLUMNS, ORDER_COLUMNS, Capture, text_columns
+from lakemirror.sources.capture import MEMBER_COLUMNS, ORDER_COLUMNS, Capture
 from lakemirror.streaming.orders import ORDERS
 
 ORDER_KEY = "id"

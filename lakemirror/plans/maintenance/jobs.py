@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.commands.compact import run_request
-from lakemirror.frames import conform, local_frame, run_concurrently, union_all
+from lakemirror.frames import conform, local_frame, run_concurrently, text_columns, union_all
 from lakemirror.functions.images import row_text
 from lakemirror.functions.times import epoch_ms
 from lakemirror.lake import repairs, reports
@@ -38,7 +38,7 @@ from lakemirror.plans.common import (
     stock_changes,
 )
 from lakemirror.settings import SyncOptions
-from lakemirror.sources.capture import ORDER_COLUMNS, Capture, text_columns
+from lakemirror.sources.capture import ORDER_COLUMNS, Capture
 
 KEYLESS_ORDERS = "_repairs/keyless_orders"
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import conform
+from lakemirror.frames import conform, text_columns
 from lakemirror.functions.times import epoch_ms
 from lakemirror.lake.apply import append_changes, merge_changes, store_in_helpers
 from lakemirror.lake.mirror import Mirror, was_loaded
@@ -23,7 +23,7 @@ from lakemirror.plans.common import (
     order_changes,
 )
 from lakemirror.scratch import materialize
-from lakemirror.sources.capture import ORDER_COLUMNS, Capture, text_columns
+from lakemirror.sources.capture import ORDER_COLUMNS, Capture
 
 
 def _inserts(changes: DataFrame) -> DataFrame:

@@ -7,16 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakemirror.frames import text_columns
 from lakemirror.operators.envelopes import mentioning, spread
 from lakemirror.settings import TableSettings
 from lakemirror.sources.catalog import CATALOG_SCHEMA
 from lakemirror.sources.topic import FileTopic
 
-
-def text_columns(*names: str) -> str:
-    return ", ".join(f"{name} string" for name in names)
-
-
 ORDER_COLUMNS = (
     "id",
     "member_no",

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import json
 import logging
+import math
 import time
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import local_frame
+from lakemirror.frames import conform, local_frame
+from lakemirror.functions.times import SECOND_MS
 from lakemirror.lake.manifest import Edit, bytes_of
 from lakemirror.lake.store import Snapshot
 from lakemirror.streaming.sink import BatchJob
@@ -40,12 +42,12 @@ def with_progress_log(job: BatchJob, trigger_seconds: float) -> BatchJob:
             .agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1)))
             .collect()
         )
-        seconds = time.monotonic() - started
+        duration_ms = math.ceil((time.monotonic() - started) * SECOND_MS)
         rows_read = sum(rows for *_, rows in partitions)
         files = [file for edit in edits for file in edit.added]
-        is_slow = seconds > trigger_seconds
+        is_slow = duration_ms > trigger_seconds * SECOND_MS
         level = logging.WARNING if is_slow else logging.INFO
-        log.log(level, "batch %d: %d rows in %.1f s", batch_id, rows_read, seconds)
+        log.log(level, "batch %d: %d rows in %d ms", batch_id, rows_read, duration_ms)
         entry = (
             batch_id,
             started_at,
@@ -54,11 +56,15 @@ def with_progress_log(job: BatchJob, trigger_seconds: float) -> BatchJob:
             rows_read,
             len(files),
             bytes_of(files),
-            int(seconds * 1000),
-            rows_read / seconds,
+            duration_ms,
+            rows_read * SECOND_MS / duration_ms,
             is_slow,
         )
         row = local_frame(snapshot.spark, [entry], PROGRESS_SCHEMA)
         return [*edits, snapshot.table(PROGRESS_LOG).write(row, arranged=True)]
 
     return logged
+
+
+def read_progress_log(snapshot: Snapshot) -> DataFrame:
+    return conform(snapshot.table(PROGRESS_LOG).read(), PROGRESS_SCHEMA)

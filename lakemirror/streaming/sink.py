@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from typing import ClassVar
@@ -15,6 +16,8 @@ from lakemirror.lake.store import Lake, Snapshot
 from lakemirror.settings import DEFAULT_TRIGGER_SECONDS
 from lakemirror.sources.topic import EARLIEST, MESSAGE_SCHEMA, Position, Topic
 
+log = logging.getLogger(__name__)
+
 CHECKPOINTS = "_checkpoints"
 
 # Turns the current tables, a micro-batch and its number into edits.
@@ -44,7 +47,8 @@ def write_stream(
             # Stateful operators upstream only move on once the batch has been read.
             batch.write.format("noop").mode("append").save()
         else:
-            lake.write(lambda snapshot: job(snapshot, batch, batch_id), {query_id: batch_id})
+            after = lake.write(lambda before: job(before, batch, batch_id), {query_id: batch_id})
+            log.info("batch %d done; %s is at version %d", batch_id, lake.root, after.version)
 
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
     if trigger_seconds is None:

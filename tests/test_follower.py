@@ -8,8 +8,9 @@ from pyspark.errors import StreamingQueryException
 from lakemirror import Follower, Lake
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.compaction import compact_lake
+from lakemirror.plans.streams.jobs import lake_follow_rewrites
 from lakemirror.streaming.follow import DELIVERY
-from tests.support.compare import rows_of
+from tests.support.compare import ask, assert_matches, rows_of
 from tests.support.messages import change_frame, delete, insert, update
 
 
@@ -58,3 +59,14 @@ def test_updates_bring_the_live_rows_of_the_rewritten_files(lake, follower):
         replace(follower, ignore_deletes=True).catch_up()
     replace(follower, ignore_changes=True).catch_up()
     assert later_rows(follower) == [("1", "new"), ("2", "b")]
+
+
+def test_the_last_delivery_of_each_order_is_its_final_row(spark, odd):
+    received = lake_follow_rewrites(spark, odd)
+    stored = received.where("delivery = 0").drop("delivery", "channel")
+    assert_matches(stored, odd, "SELECT * FROM lake_trade_order")
+    later = set(rows_of(received.where("delivery = 1"), "dt", "id", "status"))
+    final = "SELECT op, dt, pk, image['status'] FROM last_change_by_id WHERE tb = 'trade_order'"
+    for op, *row in ask(odd, final):
+        expected = set() if op == "DELETE" else {tuple(row)}
+        assert {other for other in later if list(other[:2]) == row[:2]} == expected

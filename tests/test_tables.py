@@ -12,7 +12,8 @@ from lakemirror.lake import store
 from lakemirror.lake.manifest import WriteConflict
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.reports import file_history, storage_use
-from tests.support.compare import rows_of
+from lakemirror.plans.maintenance.jobs import lake_storage_report
+from tests.support.compare import ask, rows_of
 
 
 @pytest.fixture
@@ -117,3 +118,11 @@ def test_replaced_files_are_reported_for_cleanup(lake, frame):
     assert {Path(lake.root, f.lake_table, f.path): f.size for f in history.collect()} == on_disk
     use = rows_of(storage_use(lake), "partition_folder", "live_files", "replaced_files")
     assert use == [("dt=1", 0, 1), ("dt=2", 1, 1)]
+
+
+def test_the_storage_report_covers_every_order_partition(spark, odd):
+    shards = "SELECT dt FROM lake_trade_order UNION SELECT dt FROM order_change"
+    rewritten = "SELECT dt FROM lake_trade_order INTERSECT SELECT dt FROM order_change"
+    report, shard = lake_storage_report(spark, odd), "substr(partition_folder, 4)"
+    assert rows_of(report.where("live_bytes > 0"), shard) == sorted(ask(odd, shards))
+    assert rows_of(report.where("replaced_bytes > 0"), shard) == sorted(ask(odd, rewritten))
