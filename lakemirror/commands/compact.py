@@ -63,7 +63,7 @@ def run_request(lake: Lake, argument: str | None) -> tuple[str, int | None]:
 def compact(spark: SparkSession, argument: str | None) -> dict:
     """Rewrite one partition or a whole table into a few files of equal size."""
     given = Arguments.parse(argument)
-    request, root = CompactionRequest.of(given), given.text("lakePath")
+    request, root = CompactionRequest.of(given), given.text("lakePath", given.text("deltaPath"))
     if root is None:
         root, *names = request.path.rstrip("/").rsplit("/", 2)
         request = replace(request, path="/".join(names))

@@ -8,8 +8,9 @@ from pyspark.sql import SparkSession
 
 from lakemirror.commands.arguments import Arguments, BadArguments
 from lakemirror.commands.sync import sync_arguments, sync_options
+from lakemirror.lake.entries import TABLE_SHARD
 from lakemirror.lake.manifest import Edit
-from lakemirror.lake.mirror import TABLE_SHARD, Mirror
+from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.repairs import replay_keyless_images
 from lakemirror.settings import DEFAULT_KEY_COLUMN
 
@@ -49,7 +50,7 @@ def count(spark: SparkSession, argument: str | None) -> dict:
 
 
 def fold(spark: SparkSession, argument: str | None) -> dict:
-    """Fold a merge-strategy table's helper into its base and drop old delete markers."""
+    """Fold a table's helper into its base and drop old delete markers."""
     given = Arguments.parse(argument)
     instants = given.instant("foldBefore"), given.instant("keepDeletesFrom")
     return _rewrite(spark, given, lambda mirror: mirror.fold(*instants))

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 T = TypeVar("T")
 
 CONCURRENT_JOBS = "spark.lakemirror.concurrentJobs"
-DEFAULT_CONCURRENT_JOBS = 8
+MOST_CONCURRENT_JOBS_BY_DEFAULT = 64
 
 
 def quoted(name: str) -> str:
@@ -107,7 +107,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def run_concurrently(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
     """Submit independent Spark jobs side by side, so that small ones leave no cores idle."""
-    workers = int(spark.conf.get(CONCURRENT_JOBS, str(DEFAULT_CONCURRENT_JOBS)))
+    default = min(2 * spark.sparkContext.defaultParallelism, MOST_CONCURRENT_JOBS_BY_DEFAULT)
+    workers = int(spark.conf.get(CONCURRENT_JOBS, str(default)))
     with ThreadPoolExecutor(workers) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [future.result() for future in futures]

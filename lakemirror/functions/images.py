@@ -11,9 +11,8 @@ def row_text(image: str = "image") -> Column:
 
     Nothing is escaped, so this is for reading. Compare images with ``row_values``.
     """
-    return F.expr(
-        f"array_join(transform(sort_array(map_entries({image})), e -> e.key || '=' || e.value), '|')"
-    ).alias("row_text")
+    pairs = f"transform(sort_array(map_entries({image})), e -> e.key || '=' || e.value)"
+    return F.expr(f"array_join({pairs}, '|')").alias("row_text")
 
 
 def row_values(image: str = "image") -> Column:

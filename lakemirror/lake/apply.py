@@ -1,8 +1,8 @@
 """Bring changes of many tables into their mirrors.
 
 The work that grows with the changes is done once for all tables: they are collapsed per key and
-staged in a temporary table with one partition per mirror. Then one job per mirror reads only its own
-partition, and these jobs run side by side.
+staged in a temporary table with one partition per mirror. Then one job per mirror reads only its
+own partition, and these jobs run side by side.
 """
 
 from __future__ import annotations
@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import run_concurrently
 from lakemirror.functions.routing import database_shard, logical_database
-from lakemirror.lake.manifest import APPEND, CHANGE, DELETE_ONLY, Edit, Partition, bytes_of
-from lakemirror.lake.mirror import (
+from lakemirror.lake.entries import (
     DB_SHARD,
     IMAGE,
     KEY_RANGE,
@@ -25,11 +24,12 @@ from lakemirror.lake.mirror import (
     ORDER,
     PK,
     TABLE_SHARD,
-    Mirror,
     keep_latest,
     keep_latest_values,
     with_soft_delete_state,
 )
+from lakemirror.lake.manifest import APPEND, CHANGE, DELETE_ONLY, Edit, Partition, bytes_of
+from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import Table
 from lakemirror.operators.changes import event_order, is_delete

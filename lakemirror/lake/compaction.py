@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import counting, local_frame, run_concurrently
+from lakemirror.lake.entries import ORDER, PK
 from lakemirror.lake.manifest import REORGANIZE, DataFile, Edit, Partition, bytes_of
 from lakemirror.lake.mirror import Mirror, split_helper
 from lakemirror.lake.store import Snapshot
@@ -89,7 +90,11 @@ def _dealt_out(table: Table, groups: Sequence[tuple[Sequence[DataFile], int]]) -
         tasks += hands
     deal_type = "struct<first_task: int, hands: int, dealt: bigint>"
     deal_of_file = local_frame(table.spark, deals, f"{FILE} string, _deal {deal_type}")
-    task = F.expr(f"int(_deal.first_task + (_deal.dealt + {ROW_IN_FILE}) % _deal.hands)")
+    turn = f"_deal.dealt + {ROW_IN_FILE}"
+    if any(file.helper for file in files):
+        # The merge keeps any one copy of a change that is stored twice, so copies go the same way.
+        turn = f"IF({ORDER} IS NULL, {turn}, xxhash64({PK}, {ORDER}))"
+    task = F.expr(f"int(_deal.first_task + pmod({turn}, _deal.hands))")
 
     def with_task(some: Sequence[DataFile]) -> DataFrame:
         located = table.read(some, located=True).join(deal_of_file, FILE)

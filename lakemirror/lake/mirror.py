@@ -1,9 +1,7 @@
 """A mirror: the lake copy of one logical source table.
 
-Source columns are stored as strings under their own names. Beside them each *entry* has its key and
-the op and event order of the change that wrote it. A delete stays as an entry without values, a
-tombstone, so that an older change that arrives late cannot bring the row back. Rows loaded from
-elsewhere have no op and count as older than every change.
+Its entries lie in a *base*, which readers take as it is, and in a *helper* of changes that are
+merged with the base when the table is read. Delete-then-insert keeps the helper empty.
 """
 
 from __future__ import annotations
@@ -15,16 +13,25 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import (
-    join_null_safe,
-    last_per,
-    local_frame,
-    quoted,
-    run_concurrently,
-    union_all,
-)
+from lakemirror.frames import join_null_safe, local_frame, quoted, run_concurrently, union_all
 from lakemirror.functions.casts import parse_text, typed_view
 from lakemirror.functions.routing import key_range
+from lakemirror.lake.entries import (
+    DB_SHARD,
+    FIRST_TS,
+    IMAGE,
+    IMAGE_RANK,
+    IS_TOMBSTONE,
+    KEY_RANGE,
+    OP,
+    ORDER,
+    PK,
+    TABLE_SHARD,
+    keep_latest,
+    keep_latest_values,
+    stored_names,
+    with_soft_delete_state,
+)
 from lakemirror.lake.manifest import (
     APPEND,
     CHANGE,
@@ -41,15 +48,6 @@ from lakemirror.lake.table import FILE, ROW_IN_FILE, Table
 from lakemirror.operators.changes import EVENT_ORDER
 from lakemirror.operators.envelopes import DELETE
 
-PK, OP, ORDER, IMAGE = "_pk", "_op", "_order", "_image"
-FIRST_TS, IMAGE_RANK = "_first_ts", "_image_rank"
-DB_SHARD, TABLE_SHARD, KEY_RANGE = "db_shard", "dt", "range_dt"
-
-# A source column whose name is taken, or starts like a system column, is stored with this prefix.
-SOURCE_PREFIX = "src_"
-
-IS_TOMBSTONE = f"{OP} <=> '{DELETE}'"
-
 _LAST_PLACE = f"{2**63 - 1}L AS msg_offset, {2**63 - 1}L AS msg_partition, {2**31 - 1} AS pos"
 _ENTRY_SCHEMA = (
     "db string, tb string, db_shard string, dt string, range_dt string, first_ts bigint, pk string,"
@@ -62,52 +60,10 @@ class NoSuchTable(LookupError):
     """The lake holds no mirror of the named table."""
 
 
-def keep_latest(entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Combine a key's entries by keeping the last in event order."""
-    return last_per(entries, key, F.col(ORDER))
-
-
-def keep_latest_values(entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Combine a key's entries so that a delete sets the op but leaves the last values in place."""
-    values = [quoted(name) for name in entries.columns if name not in (*key, OP, ORDER, FIRST_TS)]
-    return (
-        entries.groupBy(*reversed(key))
-        .agg(
-            F.max_by(OP, ORDER).alias(OP),
-            F.max(ORDER).alias(ORDER),
-            F.min(FIRST_TS).alias(FIRST_TS),
-            F.max_by(F.struct(*values), IMAGE_RANK).alias("_values"),
-        )
-        .select(*key, OP, ORDER, FIRST_TS, "_values.*")
-    )
-
-
-def with_soft_delete_state(entries: DataFrame) -> DataFrame:
-    """Add what ``keep_latest_values`` needs: any image ranks above that of a delete."""
-    rank = f"struct(NOT {IS_TOMBSTONE} AS is_live, {ORDER} AS place) AS {IMAGE_RANK}"
-    return entries.selectExpr("*", f"{ORDER}.ts AS {FIRST_TS}", rank)
-
-
-def stored_names(names: Iterable[str]) -> dict[str, str]:
-    """The name under which each source column is stored. Spark ignores case: ``A`` takes ``a``."""
-    columns: dict[str, str] = {}
-    taken = {DB_SHARD, TABLE_SHARD, KEY_RANGE, ""}
-    for name in dict.fromkeys(names):
-        stored = name
-        while stored.lower() in taken or stored.startswith("_"):
-            stored = SOURCE_PREFIX + stored
-        columns[name] = stored
-        taken.add(stored.lower())
-    return columns
-
-
-def was_loaded() -> Column:
-    """For ``Mirror.read``: the row came from a load, not from a change."""
-    return F.col(OP).isNull()
-
-
 @dataclass(frozen=True)
 class Mirror:
+    """A mirror at one version. Like a table's, its writing methods return an edit to commit."""
+
     table: Table
 
     @classmethod
@@ -185,7 +141,7 @@ class Mirror:
         return Mirror(self.table.with_properties(columns=columns, sharded=sharded))
 
     def with_types(self, declared: Iterable[tuple[str, str, int]]) -> Mirror:
-        """Note ``(column, type, ts)`` for typed reads. Only a later declaration retypes a column."""
+        """Note ``(column, type, ts)`` for typed reads. Only a later declaration retypes."""
         types = dict(self.properties["types"])
         for name, type_name, ts in declared:
             known = types.get(name)
@@ -347,17 +303,30 @@ class Mirror:
     def fold(self, before_ts: int, keep_deletes_from_ts: int) -> Edit:
         """Move the helper's changes from before ``before_ts`` into the base.
 
-        Tombstones from before ``keep_deletes_from_ts`` are dropped from the partitions that are
-        rewritten. Choose that instant so far back that no older change can still arrive.
+        Tombstones from before ``keep_deletes_from_ts`` are dropped, whatever the update strategy.
+        Choose that instant so far back that no older change can still arrive. Soft-deleted rows
+        always stay.
         """
-        helper = split_helper(self.table.files())[1]
-        base = split_helper(self.table.files(partitions_of(helper)))[0]
-        changes = self.table.read(helper)
-        is_due = F.col(f"{ORDER}.ts") < before_ts
-        is_expired = f"{IS_TOMBSTONE} AND {ORDER}.ts < {min(before_ts, keep_deletes_from_ts)}"
-        folded = self.merge(self.table.read(base), changes.where(is_due))
-        new_base = self.table.write(folded.where(f"NOT ({is_expired})"), REORGANIZE, base + helper)
-        new_helper = self.table.write(changes.where(~is_due), helper=True)
+        is_expired = F.expr(
+            "false"
+            if self.properties["soft_deletes"]
+            else f"{IS_TOMBSTONE} AND {ORDER}.ts < {min(before_ts, keep_deletes_from_ts):d}"
+        )
+        base, helper = split_helper(self.table.files())
+        changed = partitions_of(helper)
+        quiet = [file for file in base if file.partition not in changed]
+        base = [file for file in base if file.partition in changed]
+        base += self.table.files_with(quiet, lambda rows: rows.where(is_expired))
+
+        changes, is_due = self.table.read(helper), F.col(f"{ORDER}.ts") < before_ts
+        folded = self.merge(self.table.read(base), changes.where(is_due)).where(~is_expired)
+        new_base, new_helper = run_concurrently(
+            self.table.spark,
+            [
+                lambda: self.table.write(folded, REORGANIZE, base + helper),
+                lambda: self.table.write(changes.where(~is_due), helper=True),
+            ],
+        )
         return replace(new_base, added=new_base.added + new_helper.added)
 
     def _with_key_range(self, entries: DataFrame) -> DataFrame:

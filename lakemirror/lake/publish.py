@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from lakemirror.frames import cached
 from lakemirror.functions.casts import parse_text
 from lakemirror.functions.routing import is_table
+from lakemirror.lake.entries import PK, TABLE_SHARD, stored_names
 from lakemirror.lake.manifest import Edit, Layout
-from lakemirror.lake.mirror import PK, TABLE_SHARD, stored_names
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.store import Snapshot
 from lakemirror.operators.changes import changes_in, live_rows

@@ -23,8 +23,8 @@ def bootstrap_from_dump(
 ) -> Mirror:
     """Start an unsharded mirror from a dump taken during writes, and catch up with ``changes``.
 
-    Each dumped row already reflects the changes up to its ``read_at``. A key that the dump lacks did
-    not exist when its turn came, so changes from before the dump began are dropped altogether.
+    Each dumped row already reflects the changes up to its ``read_at``. A key that the dump lacks
+    did not exist when its turn came, so changes from before the dump began are dropped altogether.
     """
     mirror = Mirror.open(lake.snapshot(), db, tb, partition_by=())
     if mirror.table.files():
@@ -65,7 +65,7 @@ def replay_keyless_images(snapshot: Snapshot, options: SyncOptions = DEFAULT_OPT
     quarantine = snapshot.table(KEYLESS_IMAGES)
     if not quarantine.files():
         return []
-    images = quarantine.read().withColumn("key_values", F.expr("transform(key_names, n -> image[n])"))
+    images = quarantine.read().selectExpr("*", "transform(key_names, n -> image[n]) AS key_values")
     has_key = F.expr("(size(key_values) > 0 AND forall(key_values, v -> v IS NOT NULL)) IS TRUE")
     recovered = images.where(has_key).withColumn("pk", F.to_json("key_values"))
     return [

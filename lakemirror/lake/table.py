@@ -177,9 +177,16 @@ class Table:
 
     def files_holding(self, keys: DataFrame, files: Sequence[DataFile]) -> list[DataFile]:
         """Those of ``files`` that have a row for one of ``keys``. Only key columns are read."""
-        stored = self.read(files, located=True).select(FILE, *map(quoted, keys.columns))
-        hits = join_null_safe(stored, keys, keys.columns, "left_semi").select(FILE).distinct()
-        paths = {row[FILE] for row in hits.collect()}
+        return self.files_with(files, lambda rows: join_null_safe(rows, keys, keys.columns, "semi"))
+
+    def files_with(
+        self, files: Sequence[DataFile], keep: Callable[[DataFrame], DataFrame]
+    ) -> list[DataFile]:
+        """Those of ``files`` from which the filter ``keep`` lets a row through."""
+        if not files:
+            return []
+        hits = keep(self.read(files, located=True)).select(FILE).distinct()
+        paths = {path for (path,) in hits.collect()}
         return [file for file in files if file.path in paths]
 
 

@@ -33,12 +33,13 @@ def honour_truncations(
     noted = table.write(truncations.withColumn("mirror_db", target_database(options)))
     last = table.after(noted).read().groupBy(*SHARD).agg(F.max("truncation").alias("truncation"))
     stored_deletes = [
-        with_truncated_rows_deleted(_live_rows(Mirror.open(snapshot, *name)), last).where(is_delete())
+        _deletes_of_stored_rows(Mirror.open(snapshot, *name), last)
         for name in partitions_of(noted.added)
         if table_name(*name) in snapshot.states
     ]
     return union_all([with_truncated_rows_deleted(changes, last), *stored_deletes]), noted
 
 
-def _live_rows(mirror: Mirror) -> DataFrame:
-    return mirror.live_entries().withColumn("db", F.concat_ws("_", "db", "db_shard"))
+def _deletes_of_stored_rows(mirror: Mirror, truncations: DataFrame) -> DataFrame:
+    rows = mirror.live_entries().withColumn("db", F.concat_ws("_", "db", "db_shard"))
+    return with_truncated_rows_deleted(rows, truncations).where(is_delete())

@@ -116,7 +116,14 @@ def ddl_events(envelopes: DataFrame) -> DataFrame:
         .scan(next_data_ts=following(F.expr("IF(msg_offset IS NULL, ts, NULL)")))
         .where("msg_offset IS NOT NULL")
         .select(
-            *MESSAGE_PLACE, *PHYSICAL_TABLE, "tb", "dt", "ts", "ddl_kind", "ddl_text", "next_data_ts"
+            *MESSAGE_PLACE,
+            *PHYSICAL_TABLE,
+            "tb",
+            "dt",
+            "ts",
+            "ddl_kind",
+            "ddl_text",
+            "next_data_ts",
         )
     )
 

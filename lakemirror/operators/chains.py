@@ -17,14 +17,14 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Chains that break off or run in a circle have no outcome and are left out.
 
     Every pass replaces each open link by its successor's link, which doubles the distance covered,
-    and rewrites only the open rows. Many nodes can share one successor; the join's output goes
-    straight to a table, which leaves adaptive execution free to split such partitions.
+    and rewrites only the open rows. Many nodes can share one successor; nothing relies on how the
+    join's output is partitioned, which leaves adaptive execution free to split such a group.
     """
     carried = [name for name in links.columns if name not in ("next", "outcome", "steps")]
     is_settled = F.col("outcome").isNotNull()
     settled: list[DataFrame] = []
     while True:
-        links, newly_settled = materialize_counting(links, "count(outcome)")
+        links, newly_settled = materialize_counting(links.hint("rebalance"), "count(outcome)")
         settled.append(links.where(is_settled))
         unsettled = links.where(~is_settled)
         # An open chain that has an end also has a node near enough to have just reached it.

@@ -33,7 +33,7 @@ _END_MARKER = "end of payload"
 _WRAPPED_PAYLOAD = f"""'{{"items":[' || string(payload) || ',{{"type":"{_END_MARKER}"}}]}}'"""
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
-    " 'columnNameOfCorruptRecord', 'corrupt')"
+    f" 'maxStringLen', '{2**31 - 1}', 'columnNameOfCorruptRecord', 'corrupt')"
 )
 # Formatting decodes the bytes and replaces broken ones. It is far quicker than is_valid_utf8.
 _IS_UTF8 = "format_string('%s', string(payload)) = string(payload)"

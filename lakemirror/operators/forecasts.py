@@ -37,7 +37,7 @@ PRIOR_WEIGHT = 10
 
 
 def forecast_hourly_volume(data_messages: DataFrame, day_ms: int, history_days: int) -> DataFrame:
-    """Each table's ``predicted`` and ``actual`` messages per hour of the day starting at ``day_ms``.
+    """Each table's ``predicted`` and ``actual`` messages per hour of the day from ``day_ms`` on.
 
     An hour's typical count is its mean over the days before, without the busiest and the quietest,
     so that one mass update is not forecast again. Quiet tables have too few messages for a curve of

@@ -71,7 +71,7 @@ def declared_types(
     envelopes: DataFrame, type_column: str = "value_type"
 ) -> dict[tuple[str, str], list[tuple[str, str, int]]]:
     """``(name, type, ts)`` of each logical table's columns, in the source's order."""
-    columns = column_types(envelopes).select("col_no", *LOGICAL_TABLE, "col_name", type_column, "ts")
+    columns = column_types(envelopes).select("col_no", "db", "tb", "col_name", type_column, "ts")
     tables: dict[tuple[str, str], list[tuple[str, str, int]]] = {}
     for _, db, tb, name, type_name, ts in sorted(columns.collect()):
         tables.setdefault((db, tb), []).append((name, type_name, ts))
@@ -169,13 +169,13 @@ def schema_changes(envelopes: DataFrame) -> DataFrame:
         "CASE WHEN before[col_name] IS NULL THEN 'added'"
         " WHEN after[col_name] IS NULL THEN 'dropped' ELSE 'retyped' END"
     )
-    # An inner explode would be turned into a filter that parses the dictionaries once per name.
+    before, after = type_texts("previous.mysql_types"), type_texts()
     return (
         with_previous(messages, PHYSICAL_TABLE, MESSAGE_ORDER, ["mysql_types"], MESSAGE_PLACE)
         .where("previous.mysql_types != mysql_types")
-        .withColumns({"before": type_texts("previous.mysql_types"), "after": type_texts()})
-        .withColumn("col_name", F.explode_outer(differing_names("before", "after")))
-        .where("col_name IS NOT NULL")
+        .where(F.sort_array(F.map_entries(before)) != F.sort_array(F.map_entries(after)))
+        .withColumns({"before": before, "after": after})
+        .withColumn("col_name", F.explode(differing_names("before", "after")))
         .selectExpr(
             *MESSAGE_PLACE,
             "col_name",
@@ -203,7 +203,11 @@ def drift_from_catalog(envelopes: DataFrame, catalog: DataFrame) -> DataFrame:
         *PHYSICAL_TABLE, "true AS in_stream", "explode_outer(types) AS (col_name, stream_type)"
     )
     in_catalog = catalog.selectExpr(
-        "db_name AS db", "source_table", "true AS in_catalog", "col_name", "mysql_type AS catalog_type"
+        "db_name AS db",
+        "source_table",
+        "true AS in_catalog",
+        "col_name",
+        "mysql_type AS catalog_type",
     )
     table_columns = Window.partitionBy(*PHYSICAL_TABLE)
     finding = (
@@ -215,7 +219,8 @@ def drift_from_catalog(envelopes: DataFrame, catalog: DataFrame) -> DataFrame:
     )
     return (
         in_stream.join(in_catalog, [*PHYSICAL_TABLE, "col_name"], "full")
-        .select(*PHYSICAL_TABLE, "col_name", finding.alias("finding"), "stream_type", "catalog_type")
+        .withColumn("finding", finding)
+        .select(*PHYSICAL_TABLE, "col_name", "finding", "stream_type", "catalog_type")
         .dropna(subset=["col_name", "finding"])
     )
 

@@ -23,13 +23,14 @@ def with_previous(
 ) -> DataFrame:
     """Add ``previous``: ``columns`` of the row before, in an ``order`` that is unique per key.
 
-    The last row of a slice is also lent to the next one, so a single pass is enough. For
-    ``sample_by``, see ``Cuts.from_sample``.
+    The last row of a slice is also lent to the next one, so a single pass is enough. Those rows
+    are picked now, by ``Cuts.from_sample``, and must still be in the input when the result is read.
     """
     previous, groups = F.lag(F.struct(*columns)), list(reversed(key))
     cuts = Cuts.from_sample(rows, key, order, sample_by)
     if cuts is None:
-        return rows.withColumn("previous", previous.over(Window.partitionBy(groups).orderBy(*order)))
+        whole_group = Window.partitionBy(*groups).orderBy(*order)
+        return rows.withColumn("previous", previous.over(whole_group))
     within = Window.partitionBy(*groups, F.col(SLICE) + F.col(_EDGE)).orderBy(*order)
     return (
         cuts.slice(rows)

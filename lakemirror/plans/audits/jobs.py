@@ -29,7 +29,7 @@ def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table, the changes that arrived out of order and would do harm if applied as they come."""
+    """Per table, the changes that arrive out of order and do harm if applied as they come."""
     return audits.late_changes(all_changes(spark, data_dir, "msg_time"))
 
 

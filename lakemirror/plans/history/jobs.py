@@ -84,7 +84,7 @@ def key_lineage_resolve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cascade_delete_propagate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The replies that the source removed, without a message, when a post above them was deleted."""
+    """The replies that the source removed, without a message, along with a post above them."""
     posts = read_table_changes(Capture(spark, data_dir).messages(), *POSTS).where("dt IS NULL")
     return implied.cascaded_deletes(posts, "parent_id").select("pk", "deleted_ancestor", "depth")
 
@@ -93,10 +93,11 @@ def truncate_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write a lake that honours TRUNCATE statements, and count per shard what they removed."""
     capture, lake = Capture(spark, data_dir), new_lake(spark)
     messages, options = capture.messages(), SyncOptions(capture.table_settings())
-    statements = parse_envelopes(mentioning(messages, [TRUNCATE], ignore_case=True))
+    candidates = mentioning(messages, [TRUNCATE], ignore_case=True)
+    truncations = implied.last_truncations(parse_envelopes(candidates))
     # With only its last change, a row gets a delete at the truncation exactly if it was live then.
     latest, empty = latest_changes(read_changes(messages, options.tables)), lake.snapshot()
-    changes, noted = honour_truncations(empty, latest, implied.last_truncations(statements), options)
+    changes, noted = honour_truncations(empty, latest, truncations, options)
     stored = lake.commit([noted, *merge_changes(empty, changes, options)])
     return (
         join_null_safe(all_entries(stored), stored.table(TRUNCATIONS).read(), SHARD, "left")

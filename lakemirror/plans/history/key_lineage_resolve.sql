@@ -14,6 +14,7 @@ link AS (
 chain AS (
     SELECT event_order, new_pk AS final_pk, 1::BIGINT AS hops FROM link WHERE successor IS NULL
     UNION ALL
-    SELECT link.event_order, final_pk, hops + 1 FROM link JOIN chain ON successor = chain.event_order
+    SELECT link.event_order, final_pk, hops + 1
+    FROM link JOIN chain ON successor = chain.event_order
 )
 SELECT * EXCLUDE (event_order) FROM key_change JOIN chain USING (event_order)

@@ -7,7 +7,10 @@ WITH since_restart AS (
 ),
 cell AS (
     SELECT db, tb, dt, pk, name, last(text ORDER BY event_order) AS text
-    FROM (SELECT *, unnest(map_keys(image)) AS name, unnest(map_values(image)) AS text FROM since_restart)
+    FROM (
+        SELECT *, unnest(map_keys(image)) AS name, unnest(map_values(image)) AS text
+        FROM since_restart
+    )
     GROUP BY db, tb, dt, pk, name
 )
 SELECT db, tb, dt, pk, string_agg(name || '=' || text, '|' ORDER BY name) AS row_text

@@ -13,8 +13,9 @@ from lakemirror.functions.images import row_text
 from lakemirror.functions.times import epoch_ms
 from lakemirror.lake import repairs, reports
 from lakemirror.lake.apply import merge_changes, store_in_helpers
+from lakemirror.lake.entries import was_loaded
 from lakemirror.lake.journals import quarantine_keyless
-from lakemirror.lake.mirror import Mirror, all_live_rows, no_entries, split_helper, was_loaded
+from lakemirror.lake.mirror import Mirror, all_live_rows, no_entries, split_helper
 from lakemirror.lake.naming import table_name
 from lakemirror.operators.changes import (
     CHANGE_PLACE,

@@ -1,4 +1,4 @@
-"""Streams beside the sync: monitors of the topic, reporting tables, and followers of lake tables."""
+"""Streams beside the sync: monitors of the topic, reporting tables, and table followers."""
 
 from __future__ import annotations
 

@@ -10,6 +10,7 @@ WITH deciding AS (
 )
 SELECT c.db, c.tb, c.dt, pk, row_text
 FROM deciding c
-ANTI JOIN (SELECT db, tb, dt, message_order FROM envelope WHERE op = 'TRUNCATE' AND ts IS NOT NULL) t
-    ON c.db = t.db AND c.tb = t.tb AND c.dt IS NOT DISTINCT FROM t.dt AND event_order < message_order
-WHERE op <> 'DELETE'
+ANTI JOIN (SELECT * FROM envelope WHERE op = 'TRUNCATE' AND ts IS NOT NULL) t
+    ON c.db = t.db AND c.tb = t.tb AND c.dt IS NOT DISTINCT FROM t.dt
+    AND event_order < message_order
+WHERE c.op <> 'DELETE'

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lakemirror.frames import conform, text_columns
 from lakemirror.functions.times import epoch_ms
 from lakemirror.lake.apply import append_changes, merge_changes, store_in_helpers
-from lakemirror.lake.mirror import Mirror, was_loaded
+from lakemirror.lake.entries import was_loaded
+from lakemirror.lake.mirror import Mirror
 from lakemirror.operators.changes import is_delete, last_image_per_message, latest_changes
 from lakemirror.operators.envelopes import INSERT, UPDATE
 from lakemirror.plans.common import (
@@ -52,7 +53,7 @@ def insert_append_new_columns(
 
 
 def update_delete_insert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply order updates by rewriting the files they touch, so that readers get a finished table."""
+    """Apply order updates by rewriting the files they touch, so that readers need no merge."""
     capture, lake = Capture(spark, data_dir), new_lake(spark)
     loaded = lake.commit([load_orders(lake, capture)])
     updates = order_changes(capture).where(F.col("op") == UPDATE)
@@ -64,7 +65,7 @@ def update_merge_on_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep member changes in a helper table and merge them with the untouched base when reading."""
     capture, lake = Capture(spark, data_dir), new_lake(spark)
     loaded = lake.commit([load_members(lake, capture)])
-    stored = lake.commit(store_in_helpers(loaded, member_changes(capture)))
+    stored = lake.commit(store_in_helpers(loaded, member_changes(capture).where("dt IS NULL")))
     origin = F.when(was_loaded(), "base").otherwise("helper").alias("_origin")
     rows = conform(Mirror.open(stored, *MEMBERS).read(origin), f"{MEMBER_SCHEMA}, _origin string")
     return rows.withColumnRenamed("_origin", "origin")

@@ -36,7 +36,7 @@ class TableSettings:
 
     @classmethod
     def parse(cls, entries: Mapping[str, str | None]) -> TableSettings:
-        """Read a flat settings map. Keys match exactly; null values and unknown keys are skipped."""
+        """Read a flat settings map. Keys match exactly; nulls and unknown keys are skipped."""
 
         def by_table(ending: str) -> dict[str, str]:
             return {

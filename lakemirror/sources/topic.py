@@ -1,4 +1,4 @@
-"""The topic of change messages, on Kafka or recorded in files. All kinds give ``MESSAGE_SCHEMA``."""
+"""The topic of change messages, on Kafka or in files. All kinds give ``MESSAGE_SCHEMA``."""
 
 from __future__ import annotations
 

@@ -31,8 +31,9 @@ class Follower:
 
     Attributes:
         ignore_deletes: skip commits that only delete rows.
-        ignore_changes: also accept updates, by passing on all rows of the rewritten files. Unchanged
-            rows of those files come again, so downstream must keep the last delivery per key.
+        ignore_changes: also accept updates, by passing on all rows of the rewritten files.
+            Unchanged rows of those files come again, so downstream must keep the last delivery per
+            key.
     """
 
     source: Lake

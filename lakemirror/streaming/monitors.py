@@ -86,9 +86,9 @@ class IntakeMetrics(StreamView):
 class ResendFilter(StreamView):
     """Stores each envelope once, however often and however much later it is sent again.
 
-    Envelopes are told apart by the SHA-256 of their bytes. Copies share their event time, so a batch
-    is compared only with what is stored for its own stretch of event time. Downstream jobs follow
-    the append-only table ``ENVELOPES``.
+    Envelopes are told apart by the SHA-256 of their bytes. Copies share their event time, so a
+    batch is compared only with what is stored for its own stretch of event time. Downstream jobs
+    follow the append-only table ``ENVELOPES``.
     """
 
     ENVELOPES = "_monitors/unique_envelopes"

@@ -36,9 +36,9 @@ def write_stream(
 ) -> StreamingQuery:
     """Run ``job`` on every micro-batch and commit its edits exactly once.
 
-    The batch number is committed together with the edits. After a crash, Spark offers the last batch
-    again: it is skipped if that commit went through, and nothing of it was visible if not. With
-    ``trigger_seconds=None`` the query catches up with its source and stops.
+    The batch number is committed together with the edits. After a crash, Spark offers the last
+    batch again: it is skipped if that commit went through, and nothing of it was visible if not.
+    With ``trigger_seconds=None`` the query catches up with its source and stops.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:

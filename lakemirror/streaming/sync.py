@@ -80,7 +80,7 @@ def _update_mirrors(snapshot: Snapshot, envelopes: DataFrame, options: SyncOptio
 
 @dataclass(frozen=True)
 class Sync:
-    """A topic, the lake it is copied to, and how. The checkpoint defaults to a folder in the lake."""
+    """A topic, the lake it is copied to, and how. By default the checkpoint lies in the lake."""
 
     topic: Topic
     lake: Lake

@@ -91,7 +91,10 @@ SOURCES = [
         ["mall.trade_order_20240326", "mall.trade_order_20240326_new", "mall.trade_order_007"],
         {"id": KEYS, "status": STATUSES, "amount": MONEY, "channel": ["web", None]},
     ),
-    (["mall.order_line_01", "mall.order_line_1", "mall.order_line"], {"id": KEYS, "order_id": KEYS}),
+    (
+        ["mall.order_line_01", "mall.order_line_1", "mall.order_line"],
+        {"id": KEYS, "order_id": KEYS},
+    ),
     (
         ["pay_0.payment_00", "pay_00.payment_00", "pay_0.payment", "pay.payment_00"],
         {"id": KEYS, "order_id": KEYS, "status": STATUSES, "amount": MONEY},
@@ -147,7 +150,7 @@ def _data_message(random: Random) -> dict:
     db, _, table = random.choice(tables).rpartition(".")
 
     def image(share: float) -> dict:
-        return {n: random.choice(values) for n, values in columns.items() if random.random() < share}
+        return {name: random.choice(columns[name]) for name in columns if random.random() < share}
 
     images, ts = [image(0.9) for _ in range(random.choice([0, 1, 1, 1, 2, 5]))], _instant(random)
     retyped = {"amount": random.choice([("decimal(12,2)", 3), ("DECIMAL(12,2)", 3), ("int", 4)])}
@@ -166,7 +169,8 @@ def _data_message(random: Random) -> dict:
 
 
 def _unusual_payloads() -> Iterator[Payload]:
-    good = envelope("UPDATE", START_MS, {"id": "5", "status": "é"}, db="mall", table="trade_order_9")
+    image = {"id": "5", "status": "é"}
+    good = envelope("UPDATE", START_MS, image, db="mall", table="trade_order_9")
     text = json.dumps(good, ensure_ascii=False).encode()
     yield from (None, b"", b" ", b"null", b"17", b"[]", b"{}", b"[" + text + b"]")
     yield from (text[:-1], text + b"x", text + text, text[: text.index("é".encode()) + 1])

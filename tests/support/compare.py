@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections import Counter
 from datetime import datetime
-from functools import cache
 from pathlib import Path
 
 import duckdb
@@ -25,7 +24,6 @@ def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
-@cache
 def _connect(capture: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect(config={"threads": 2})
     for table in SCHEMAS:
@@ -35,12 +33,14 @@ def _connect(capture: str) -> duckdb.DuckDBPyConnection:
 
 def ask(capture: str, query: str) -> list[tuple]:
     """Run a query that may use the shared terms."""
-    return _connect(capture).sql(with_terms(query)).fetchall()
+    with _connect(capture) as connection:
+        return connection.sql(with_terms(query)).fetchall()
 
 
 def assert_matches(frame: DataFrame, capture: str, statement: str) -> int:
     """Check columns and rows, repeats included, and return the number of rows."""
-    actual, expected = frame.toArrow(), _connect(capture).sql(statement).arrow().read_all()
+    with _connect(capture) as connection:
+        actual, expected = frame.toArrow(), connection.sql(statement).arrow().read_all()
     assert sorted(actual.column_names) == sorted(expected.column_names)
     got, wanted = _bag(actual), _bag(expected.select(actual.column_names))
     surplus, missing = list(got - wanted), list(wanted - got)

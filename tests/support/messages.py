@@ -31,7 +31,9 @@ MESSAGES = pa.schema(
 Payload = dict | bytes | None
 
 
-def envelope(op: str, ts: int, *images: dict, table="item", db="shop", types=None, **members) -> dict:
+def envelope(
+    op: str, ts: int, *images: dict, table="item", db="shop", types=None, **members
+) -> dict:
     """A data message. ``types`` gives type text and code of the columns that are not text."""
     declared = {name: ("varchar(32)", 12) for image in images for name in image} | (types or {})
     return {

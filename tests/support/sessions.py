@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 from lakemirror.session import build_session
 
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 def start_session(folder: Path) -> SparkSession:
     """A local session that retries a failed task once and is tuned for many tiny jobs."""
@@ -22,7 +24,7 @@ def start_session(folder: Path) -> SparkSession:
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         },
     )

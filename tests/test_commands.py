@@ -123,6 +123,6 @@ def test_positions(value, position):
 
 
 def test_refused_compaction_requests_raise_nothing(lake):
-    refused = [None, "", "[]", '{"path": "a', '{"path": NaN}', '{"path": "a", "ifPartition": "yes"}']
+    refused = [None, "", "[]", '{"path": "a', '{"path": NaN}', '{"path": "a", "ifPartition": "y"}']
     assert {run_request(lake, argument) for argument in refused} == {(BAD_ARGS, None)}
     assert run_request(lake, '{"path": "../.."}') == (NO_TABLE, None)

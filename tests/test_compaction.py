@@ -4,7 +4,7 @@ import pytest
 
 from lakemirror import Mirror, SyncOptions, TableSettings
 from lakemirror.lake import table as table_module
-from lakemirror.lake.apply import merge_changes
+from lakemirror.lake.apply import merge_changes, store_in_helpers
 from lakemirror.lake.compaction import HANDY_FILES, FileTarget, compact, compact_lake
 from lakemirror.lake.table import FILE
 from tests.support.compare import rows_of
@@ -85,3 +85,12 @@ def test_overlapping_compaction_and_sync_lose_no_change(
     lake.write(sync_batch)
     mirror = Mirror.open(lake.commit(under_way), "shop", "item")
     assert rows_of(mirror.read(), "id", "v") == [("1", "b"), ("3", None)]
+
+
+def test_a_helper_with_changes_stored_twice_is_merged_into_several_files(spark, lake):
+    changes = change_frame(spark, *(insert(1, str(key)) for key in range(100)), delete(2, "0"))
+    stored = lake.commit(store_in_helpers(lake.snapshot(), changes.union(changes)))
+    compacted = lake.commit(compact(stored.table("shop/item"), target=FileTarget(count=4)).edits)
+    mirror = Mirror.open(compacted, "shop", "item")
+    assert [file.helper for file in mirror.table.files()] == [False] * 4
+    assert rows_of(mirror.read(), "int(id)") == list(zip(range(1, 100)))

@@ -77,6 +77,11 @@ def test_bare_values_read_as_their_text(spark):
     assert change.image == {"id": "7", "big": str(2**70), "flag": "false", "none": None}
 
 
+def test_a_very_long_value_is_read_whole(spark):
+    changes = change_frame(spark, insert(1, "1", "x" * 25_000_000))
+    assert rows_of(changes, "length(image.v)") == [(25_000_000,)]
+
+
 def test_keyless_images_stay_apart_and_say_why(spark):
     message = envelope("INSERT", 1, {"id": "1"}, {"id": "1"}, {"code": None}, {"code": ""})
     envelopes = parse_envelopes(message_frame(spark, message), images=True)
@@ -98,9 +103,9 @@ def test_last_image_of_a_key_wins_within_a_message_only(spark):
 
 def test_event_time_decides_before_offset_and_no_op_has_priority(spark):
     changes = change_frame(
-        spark, update(9, "1", "new"), update(5, "1", "late"), delete(5, "2"), insert(5, "2", "again")
+        spark, update(9, "1", "new"), update(5, "1", "late"), delete(5, "2"), insert(5, "2", "back")
     )
-    assert rows_of(latest_changes(changes), "pk", "image.v") == [("1", "new"), ("2", "again")]
+    assert rows_of(latest_changes(changes), "pk", "image.v") == [("1", "new"), ("2", "back")]
 
 
 def test_search_before_parsing_keeps_escaped_spellings(spark):

@@ -110,7 +110,8 @@ def test_rewrite_labels_are_true_and_probabilities_repeatable(spark, odd):
 def test_rewrite_features_do_not_look_ahead(spark, odd):
     changes, is_past = all_changes(spark, odd), f"ts < {epoch_ms('2024-04-01')}"
     with_future = rewrite_examples(changes).where(is_past).drop("rewritten")
-    assert rows_of(with_future) == rows_of(rewrite_examples(changes.where(is_past)).drop("rewritten"))
+    without = rewrite_examples(changes.where(is_past)).drop("rewritten")
+    assert rows_of(with_future) == rows_of(without)
 
 
 def test_rewrites_are_ranked_well_on_a_held_out_day(spark):

@@ -33,7 +33,8 @@ from tests.support.compare import plan_of
 def test_a_payload_is_parsed_once_and_stays_in_the_jvm(spark, sample, job):
     plan = plan_of(job(spark, sample))
     assert plan.count("from_json(StructField(items") == 1
-    assert not any(step in plan for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition"))
+    for step in ("Python", "Cartesian", "NestedLoop", "SinglePartition"):
+        assert step not in plan
 
 
 def test_changes_are_collapsed_before_their_only_shuffle(spark, sample):

@@ -12,8 +12,8 @@ from lakemirror.sources.archive import write_archive
 from lakemirror.sources.capture import Capture
 from lakemirror.sources.catalog import (
     Connection,
-    from_information_schema,
     jdbc_table_schema,
+    read_catalog,
     source_table_schema,
 )
 from lakemirror.sources.topic import MESSAGE_SCHEMA, from_kafka_records
@@ -21,6 +21,8 @@ from lakemirror.streaming.sync import ChangeLog
 from tests.support.compare import rows_of
 from tests.support.messages import START_MS, insert, message_frame, record
 
+SERVER = Connection("db.example", 3306, "reader", "made-up password")
+
 
 def test_an_archive_gives_back_every_byte(spark, odd, tmp_path):
     messages = Capture(spark, odd).topic.read(spark)
@@ -70,8 +72,8 @@ def test_kafka_positions_become_connector_options():
 
 
 def test_kafka_records_take_the_shape_of_messages(spark):
-    schema = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
-    messages = from_kafka_records(local_frame(spark, [(b"k", b"\xff", "t", 3, 9, None)], schema))
+    schema = "key binary, value binary, partition int, offset long, timestamp timestamp"
+    messages = from_kafka_records(local_frame(spark, [(b"k", b"\xff", 3, 9, None)], schema))
     assert messages.dtypes == local_frame(spark, [], MESSAGE_SCHEMA).dtypes
     assert rows_of(messages) == [(9, 3, None, "k", b"\xff")]
 
@@ -87,7 +89,9 @@ def test_a_catalog_gives_a_schema_in_column_order(spark):
         "TABLE_SCHEMA string, TABLE_NAME string, COLUMN_NAME string, ORDINAL_POSITION long,"
         " DATA_TYPE string, COLUMN_TYPE string, IS_NULLABLE string, COLUMN_KEY string"
     )
-    catalog = from_information_schema(local_frame(spark, columns, schema))
+    session = Mock()
+    session.read.format("jdbc").options().load.return_value = local_frame(spark, columns, schema)
+    catalog = read_catalog(session, SERVER)
     found = source_table_schema(catalog, "shop", "item").simpleString()
     assert found == "struct<id:decimal(20,0),price:decimal(8,2),area:string>"
     with pytest.raises(LookupError):
@@ -95,12 +99,12 @@ def test_a_catalog_gives_a_schema_in_column_order(spark):
 
 
 def test_a_jdbc_lookup_quotes_names_and_hides_the_password():
-    session, connection = Mock(), Connection("db.example", 3306, "reader", "made-up password")
-    jdbc_table_schema(session, connection, "shop", "a`b")
+    session = Mock()
+    jdbc_table_schema(session, SERVER, "shop", "a`b")
     session.read.format("jdbc").options.assert_called_once_with(
         url="jdbc:mysql://db.example:3306",
         user="reader",
         password="made-up password",
         dbtable="`shop`.`a``b`",
     )
-    assert "password" not in repr(connection)
+    assert "password" not in repr(SERVER)

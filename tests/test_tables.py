@@ -36,7 +36,8 @@ def test_a_reader_keeps_its_version_during_a_rewrite(lake, frame):
 
 
 def test_any_partition_value_comes_back_unchanged(lake, frame):
-    values = ["007", "7", "", " ", None, "..", "a/b", "%41", "~41", "ü", "__HIVE_DEFAULT_PARTITION__"]
+    values = ["007", "7", "", " ", None, "..", "a/b", "%41", "~41", "ü"]
+    values.append("__HIVE_DEFAULT_PARTITION__")
     rows = frame(*((str(number), value) for number, value in enumerate(values)))
     table = lake.commit([lake.table("t", ["dt"]).write(rows)]).table("t")
     assert rows_of(table.read()) == rows_of(rows)
