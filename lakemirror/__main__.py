@@ -10,12 +10,13 @@ from collections.abc import Sequence
 import lakemirror
 from lakemirror.commands.arguments import BadArguments
 from lakemirror.commands.compact import compact, tidy
-from lakemirror.commands.sync import backfill, sync
+from lakemirror.commands.job import job, job_list
+from lakemirror.commands.sync import archive, backfill, sync
 from lakemirror.commands.tables import cluster, count, export, fold, load, replay
 from lakemirror.lake.mirror import NoSuchTable
 from lakemirror.session import build_session
 
-COMMANDS = (sync, backfill, load, export, count, compact, tidy, fold, cluster, replay)
+COMMANDS = (sync, backfill, archive, load, export, count, compact, tidy, fold, cluster, replay, job)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -23,7 +24,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="lakemirror", description=lakemirror.__doc__)
     choices = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        choice = choices.add_parser(command.__name__, help=command.__doc__)
+        choice = choices.add_parser(
+            command.__name__,
+            help=command.__doc__,
+            description=command.__doc__,
+            epilog=job_list() if command is job else None,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         choice.add_argument("argument", help="a JSON object with the command's settings")
         choice.set_defaults(command=command)
     call = parser.parse_args(argv)

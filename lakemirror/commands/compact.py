@@ -74,10 +74,10 @@ def compact(spark: SparkSession, argument: str | None) -> dict:
 
 
 def tidy(spark: SparkSession, argument: str | None) -> dict:
-    """Compact every partition of a lake that has too many files or unmerged changes."""
+    """Gather the small files of every table in a lake and merge its helpers in."""
     given = Arguments.parse(argument)
     target = _file_target(given, HANDY_FILES)
-    tidied = given.lake(spark).write(lambda snapshot: compaction.compact_lake(snapshot, target))
+    tidied = given.lake(spark).write(lambda snapshot: compaction.tidy_lake(snapshot, target))
     return {"version": tidied.version}
 
 

@@ -1,18 +1,19 @@
-"""The ``sync`` and ``backfill`` commands."""
+"""The commands that read a topic: ``sync``, ``backfill`` and ``archive``."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from lakemirror.commands.arguments import Arguments
+from lakemirror.frames import counting
 from lakemirror.settings import (
     DEFAULT_KEY_RANGE_SIZE,
     DEFAULT_TRIGGER_SECONDS,
     SyncOptions,
     TableSettings,
 )
-from lakemirror.sources.archive import ArchiveTopic
-from lakemirror.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic, Topic
+from lakemirror.sources.archive import ArchiveTopic, write_archive
+from lakemirror.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic, Position, Topic
 from lakemirror.streaming.sync import Sync
 
 TABLE_SETTINGS = "tablePrimerKeys"
@@ -34,9 +35,15 @@ def sync(spark: SparkSession, argument: str | None) -> dict:
 def backfill(spark: SparkSession, argument: str | None) -> dict:
     """Apply a bounded range of a topic to a lake in one batch run."""
     given = sync_arguments(argument)
-    start = given.position("startingOffsets", EARLIEST)
-    end = given.position("endingOffsets", LATEST)
-    return {"version": build_sync(spark, given).backfill(start, end).version}
+    return {"version": build_sync(spark, given).backfill(*_range(given)).version}
+
+
+def archive(spark: SparkSession, argument: str | None) -> dict:
+    """Add a bounded range of a topic to a JSON-lines archive that a sync can read later."""
+    given = Arguments.parse(argument)
+    messages, rows_written = counting(_topic(given).read(spark, *_range(given)))
+    write_archive(messages, given.required("targetPath"))
+    return {"rows": rows_written()}
 
 
 def sync_arguments(argument: str | None) -> Arguments:
@@ -63,6 +70,10 @@ def sync_options(given: Arguments) -> SyncOptions:
     )
 
 
+def _range(given: Arguments) -> tuple[Position, Position]:
+    return given.position("startingOffsets", EARLIEST), given.position("endingOffsets", LATEST)
+
+
 def _topic(given: Arguments) -> Topic:
     options = given.text_map("sourceOptions")
     if (path := given.text("topicPath")) is not None:

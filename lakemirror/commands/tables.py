@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from lakemirror.commands.arguments import Arguments, BadArguments
 from lakemirror.commands.sync import sync_arguments, sync_options
-from lakemirror.lake.entries import TABLE_SHARD
+from lakemirror.lake.entries import KEY_RANGE, TABLE_SHARD
 from lakemirror.lake.manifest import Edit
 from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.repairs import replay_keyless_images
@@ -19,10 +19,13 @@ def load(spark: SparkSession, argument: str | None) -> dict:
     """Start a table from an earlier copy in any format that Spark reads."""
     given = Arguments.parse(argument)
     lake, key_column = given.lake(spark), given.text("keyColumn", DEFAULT_KEY_COLUMN)
+    is_sharded = given.flag("ifPartition")
+    range_size = given.count("keyRangeSize") if is_sharded else None
     mirror = Mirror.open(
         lake.snapshot(),
         *given.table(),
-        partition_by=[TABLE_SHARD] if given.flag("ifPartition") else [],
+        partition_by=[KEY_RANGE if range_size else TABLE_SHARD] if is_sharded else [],
+        key_range_size=range_size,
         soft_deletes=given.flag("softDeletes"),
     )
     if mirror.table.files():

@@ -89,7 +89,10 @@ def last_per(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
 
 
 def counting(rows: DataFrame, count: str = "count(1)") -> tuple[DataFrame, Callable[[], int]]:
-    """``rows``, and a way to get the aggregate ``count`` once they are written, without a job."""
+    """``rows``, and a way to get the aggregate ``count`` once they are written, without a job.
+
+    No shuffle may follow: if one turned out empty, Spark would drop the count along with it.
+    """
     observation = Observation()
     observed = rows.observe(observation, F.expr(count).alias("count"))
     return observed, lambda: observation.get.get("count") or 0

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import counting, local_frame, run_concurrently
 from lakemirror.lake.entries import ORDER, PK
-from lakemirror.lake.manifest import REORGANIZE, DataFile, Edit, Partition, bytes_of
+from lakemirror.lake.manifest import REORGANIZE, DataFile, Edit, Partition, bytes_of, partitions_of
 from lakemirror.lake.mirror import Mirror, split_helper
 from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import FILE, ROW_IN_FILE, Table
@@ -45,6 +45,7 @@ class FileTarget:
 
 
 FIXED_COUNT = FileTarget()
+NO_SMALL_FILES = FileTarget(min_bytes=32 << 20)
 HANDY_FILES = FileTarget(min_bytes=32 << 20, max_bytes=1 << 30)
 
 
@@ -60,7 +61,52 @@ def compact(
     table: Table, partitions: Collection[Partition] | None = None, target: FileTarget = FIXED_COUNT
 ) -> Compaction:
     """Rewrite some or all partitions in one job. A mirror's helper files are merged in."""
-    files = table.files(partitions)
+    return _rewrite(table, table.files(partitions), target)
+
+
+def compact_lake(
+    snapshot: Snapshot, target: FileTarget = NO_SMALL_FILES, skip_tidy: bool = True
+) -> list[Edit]:
+    """Compact every table. By default, partitions with few files and no helper are left alone."""
+
+    def compact_table(table: Table) -> Compaction:
+        untidy = {
+            partition
+            for partition, files in _by_partition(table.files()).items()
+            if len(files) > target.files_for(bytes_of(files)) or any(f.helper for f in files)
+        }
+        return compact(table, untidy if skip_tidy else None, target)
+
+    return _for_each_table(snapshot, compact_table)
+
+
+def tidy_lake(snapshot: Snapshot, target: FileTarget = HANDY_FILES) -> list[Edit]:
+    """Routine upkeep: gather each partition's small files and merge its helper in.
+
+    A large file stays as it is unless the helper changes one of its rows, so the work follows the
+    traffic since the last run rather than the size of the lake.
+    """
+
+    def tidy_table(table: Table) -> Compaction:
+        base, helper = split_helper(table.files())
+        loose = {file for file in base if file.size < (target.min_bytes or 0)}.union(helper)
+        if helper:
+            large = [file for file in table.files(partitions_of(helper)) if file not in loose]
+            keys = table.read(helper).select(*Mirror(table).key).distinct()
+            loose.update(table.files_holding(keys, large))
+        groups = _by_partition([file for file in table.files() if file in loose]).values()
+        worthwhile = [files for files in groups if len(files) > 1 or files[0].helper]
+        return _rewrite(table, [file for files in worthwhile for file in files], target)
+
+    return _for_each_table(snapshot, tidy_table)
+
+
+def _for_each_table(snapshot: Snapshot, job: Callable[[Table], Compaction]) -> list[Edit]:
+    jobs = [partial(job, snapshot.table(name)) for name in snapshot.states]
+    return [edit for done in run_concurrently(snapshot.spark, jobs) for edit in done.edits]
+
+
+def _rewrite(table: Table, files: Sequence[DataFile], target: FileTarget) -> Compaction:
     if not files:
         return Compaction([], 0)
     groups = [(group, target.files_for(bytes_of(group))) for group in _by_partition(files).values()]
@@ -110,26 +156,6 @@ def _merged(
     return Mirror(table).merge(read(base), read(helper)) if helper else read(base)
 
 
-def untidy_partitions(table: Table, target: FileTarget) -> set[Partition]:
-    """The partitions that have more files than they should, or changes still to merge."""
-    return {
-        partition
-        for partition, files in _by_partition(table.files()).items()
-        if len(files) > target.files_for(bytes_of(files)) or any(file.helper for file in files)
-    }
-
-
-def compact_lake(
-    snapshot: Snapshot, target: FileTarget = HANDY_FILES, skip_tidy: bool = True
-) -> list[Edit]:
-    """Compact every table. By default, partitions that are in good shape are left alone."""
-    jobs = [
-        partial(compact, table, untidy_partitions(table, target) if skip_tidy else None, target)
-        for table in map(snapshot.table, snapshot.states)
-    ]
-    return [edit for done in run_concurrently(snapshot.spark, jobs) for edit in done.edits]
-
-
 def _by_partition(files: Sequence[DataFile]) -> dict[Partition, list[DataFile]]:
     groups: dict[Partition, list[DataFile]] = {}
     for file in files:

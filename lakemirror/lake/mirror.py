@@ -13,7 +13,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import join_null_safe, local_frame, quoted, run_concurrently, union_all
+from lakemirror.frames import (
+    counting,
+    join_null_safe,
+    local_frame,
+    quoted,
+    run_concurrently,
+    union_all,
+)
 from lakemirror.functions.casts import parse_text, typed_view
 from lakemirror.functions.routing import key_range
 from lakemirror.lake.entries import (
@@ -320,14 +327,17 @@ class Mirror:
 
         changes, is_due = self.table.read(helper), F.col(f"{ORDER}.ts") < before_ts
         folded = self.merge(self.table.read(base), changes.where(is_due)).where(~is_expired)
+        pending, rows_pending = counting(changes.where(~is_due))
         new_base, new_helper = run_concurrently(
             self.table.spark,
             [
                 lambda: self.table.write(folded, REORGANIZE, base + helper),
-                lambda: self.table.write(changes.where(~is_due), helper=True),
+                lambda: self.table.write(pending, helper=True, arranged=True),
             ],
         )
-        return replace(new_base, added=new_base.added + new_helper.added)
+        # Even an empty helper file would make every reader merge.
+        helper_left = new_helper.added if rows_pending() else ()
+        return replace(new_base, added=new_base.added + helper_left)
 
     def _with_key_range(self, entries: DataFrame) -> DataFrame:
         size = self.properties["key_range_size"]

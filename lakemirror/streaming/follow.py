@@ -5,8 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakemirror.lake.entries import ORDER
 from lakemirror.lake.manifest import APPEND, CHANGE, DELETE_ONLY, REORGANIZE, Edit
 from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.store import COMMITS, Lake, Snapshot
@@ -31,9 +33,8 @@ class Follower:
 
     Attributes:
         ignore_deletes: skip commits that only delete rows.
-        ignore_changes: also accept updates, by passing on all rows of the rewritten files.
-            Unchanged rows of those files come again, so downstream must keep the last delivery per
-            key.
+        ignore_changes: also accept updates, by passing on all rows of the rewritten files. Rows can
+            then come again or be outdated, so downstream keeps a key's row of greatest ``ORDER``.
     """
 
     source: Lake
@@ -68,7 +69,7 @@ class Follower:
         table = self.source.table(self.table)
         rows = table.read([file for edit in edits for file in edit.added])
         if Mirror.describes(table):
-            rows = Mirror(table).as_rows(rows)
+            rows = Mirror(table).as_rows(rows, F.col(ORDER))
         rows = rows.selectExpr("*", f"{batch_id}L AS {DELIVERY}")
         return [target.table(self.target_table).write(rows, arranged=True)]
 

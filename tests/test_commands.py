@@ -14,6 +14,8 @@ from lakemirror.functions.times import epoch_ms
 from tests.support.compare import rows_of
 from tests.support.messages import delete, envelope, insert, update
 
+JOB = {"name": "hot_keys_top", "capturePath": "unread", "targetPath": "unwritten"}
+
 
 @pytest.fixture
 def run(lake, capsys):
@@ -58,6 +60,20 @@ def test_a_table_is_loaded_synced_maintained_and_exported(spark, run, lake, inbo
         run("export", targetPath=copy)
 
 
+def test_a_table_loaded_by_key_range_is_synced_by_key_range(spark, run, lake, inbox, tmp_path):
+    earlier = str(tmp_path / "earlier")
+    spark.range(9, 12).selectExpr("id", "'old' AS v", "'07' AS dt").write.parquet(earlier)
+    run("load", sourcePath=earlier, ifPartition=True, keyRangeSize=10)
+    inbox.send(update(1, "10", "new", table="item_07"))
+    run("backfill", topicPath=inbox.topic.path)
+    assert sorted(file.partition for file in lake.table("shop/item").files()) == [
+        ("07-0",),
+        ("07-1",),
+    ]
+    rows = read_table(spark, lake.root, "shop", "item")
+    assert rows_of(rows) == [("10", "new", "07"), ("11", "old", "07"), ("9", "old", "07")]
+
+
 def test_a_bounded_backfill_and_a_replay(spark, run, lake, inbox):
     tag = envelope("INSERT", 1, {"name": "x"}, table="tag", pkNames=["name"])
     inbox.send(insert(1, "1"), tag, insert(1, "beyond the end"))
@@ -67,6 +83,20 @@ def test_a_bounded_backfill_and_a_replay(spark, run, lake, inbox):
     assert rows_of(read_table(spark, lake.root, "shop", "tag")) == [("x",)]
 
 
+def test_an_archived_range_feeds_a_backfill(run, inbox, tmp_path):
+    inbox.send(insert(1, "skipped"), insert(1, "1"), insert(1, "2"))
+    archive = str(tmp_path / "archive")
+    done = run("archive", topicPath=inbox.topic.path, startingOffsets={"0": 1}, targetPath=archive)
+    run("backfill", archivePath=archive)
+    assert done == run("count") == {"rows": 2}
+
+
+def test_a_job_runs_by_name_with_parameters(spark, run, odd, tmp_path):
+    target = str(tmp_path / "result")
+    run("job", name="hot_keys_top", capturePath=odd, targetPath=target, parameters={"top": 2})
+    assert rows_of(spark.read.parquet(target), "max(place)") == [(2,)]
+
+
 @pytest.mark.parametrize(
     ("command", "members", "complaint"),
     [
@@ -77,6 +107,8 @@ def test_a_bounded_backfill_and_a_replay(spark, run, lake, inbox):
         ("compact", {"path": "shop/item"}, "no_table"),
         ("count", {}, "no table shop.item"),
         ("fold", {"foldBefore": "yesterday"}, "ISO date"),
+        ("job", {**JOB, "name": "unknown"}, "no job unknown"),
+        ("job", {**JOB, "parameters": {"spark": 1}}, "no parameter spark"),
     ],
 )
 def test_bad_arguments_end_with_a_message(run, capsys, command, members, complaint):

@@ -5,7 +5,7 @@ import pytest
 from lakemirror import Mirror, SyncOptions, TableSettings
 from lakemirror.lake import table as table_module
 from lakemirror.lake.apply import merge_changes, store_in_helpers
-from lakemirror.lake.compaction import HANDY_FILES, FileTarget, compact, compact_lake
+from lakemirror.lake.compaction import HANDY_FILES, FileTarget, compact, compact_lake, tidy_lake
 from lakemirror.lake.table import FILE
 from tests.support.compare import rows_of
 from tests.support.messages import change_frame, delete, insert, update
@@ -37,11 +37,29 @@ def test_the_file_count_is_a_setting_and_holds_per_partition(lake, scattered):
     assert (rows_per_file(table, "1"), rows_per_file(table, "2")) == ([80] * 4, [1] * 3)
 
 
-def test_tidying_makes_no_tiny_files_and_then_finds_nothing_to_do(lake, scattered):
-    tidied = lake.write(compact_lake)
+@pytest.mark.parametrize("job", [compact_lake, tidy_lake])
+def test_whole_lake_jobs_make_no_tiny_files_and_then_find_nothing_to_do(lake, scattered, job):
+    tidied = lake.write(job)
     assert len(tidied.table("t").files()) == 2
     assert rows_of(tidied.table("t").read()) == rows_of(scattered.read())
-    assert compact_lake(tidied) == []
+    assert job(tidied) == []
+
+
+def test_tidying_rewrites_a_large_file_only_for_a_change_to_one_of_its_rows(spark, lake):
+    def load(first, end):
+        rows = spark.range(first, end).selectExpr("id", "md5(string(id)) AS v", "'1' AS dt")
+        edit = Mirror.open(lake.snapshot(), "shop", "item").load(rows, "id")
+        lake.commit([edit])
+        return edit.added[0]
+
+    untouched, changed, small = load(0, 1000), load(1000, 2000), load(2000, 2001)
+    changes = change_frame(spark, delete(1, "1500", table="item_1"))
+    stored = lake.commit(store_in_helpers(lake.snapshot(), changes))
+    (edit,) = tidy_lake(stored, FileTarget(min_bytes=untouched.size // 2))
+    assert {file for file in edit.removed if not file.helper} == {changed, small}
+    mirror = Mirror.open(lake.commit([edit]), "shop", "item")
+    assert not any(file.helper for file in mirror.table.files())
+    assert rows_of(mirror.read(), "count(DISTINCT id)", "count(1)") == [(2000, 2000)]
 
 
 def test_size_limits_override_the_count():

@@ -5,9 +5,10 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakemirror import Follower, Lake
+from lakemirror import Follower, Lake, SyncOptions, TableSettings
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.compaction import compact_lake
+from lakemirror.lake.entries import ORDER
 from lakemirror.plans.streams.jobs import lake_follow_rewrites
 from lakemirror.streaming.follow import DELIVERY
 from tests.support.compare import ask, assert_matches, rows_of
@@ -61,6 +62,16 @@ def test_updates_bring_the_live_rows_of_the_rewritten_files(lake, follower):
     assert later_rows(follower) == [("1", "new"), ("2", "b")]
 
 
+def test_event_order_tells_downstream_which_version_is_current(lake, follower):
+    apply(lake, update(3, "1", "newest"))
+    merging = SyncOptions(TableSettings(merge_tables=frozenset({"shop.item"})))
+    late = change_frame(lake.spark, update(2, "1", "late"))
+    lake.commit(merge_changes(lake.snapshot(), late, merging))
+    replace(follower, ignore_changes=True).catch_up()
+    versions = follower.received().where("id = '1'")
+    assert rows_of(versions, "count(1)", f"max_by(v, {ORDER})") == [(3, "newest")]
+
+
 def test_the_last_delivery_of_each_order_is_its_final_row(spark, odd):
     received = lake_follow_rewrites(spark, odd)
     stored = received.where("delivery = 0").drop("delivery", "channel")
