@@ -12,6 +12,7 @@ from lakemirror.lake.entries import KEY_RANGE, TABLE_SHARD
 from lakemirror.lake.manifest import Edit
 from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.repairs import replay_keyless_images
+from lakemirror.lake.rewrites import cluster_by_key, fold_helper
 from lakemirror.settings import DEFAULT_KEY_COLUMN
 
 
@@ -56,12 +57,12 @@ def fold(spark: SparkSession, argument: str | None) -> dict:
     """Fold a table's helper into its base and drop old delete markers."""
     given = Arguments.parse(argument)
     instants = given.instant("foldBefore"), given.instant("keepDeletesFrom")
-    return _rewrite(spark, given, lambda mirror: mirror.fold(*instants))
+    return _rewrite(spark, given, lambda mirror: fold_helper(mirror, *instants))
 
 
 def cluster(spark: SparkSession, argument: str | None) -> dict:
     """Sort a table into files by key range, so that later updates rewrite few of them."""
-    return _rewrite(spark, Arguments.parse(argument), Mirror.cluster_by_key)
+    return _rewrite(spark, Arguments.parse(argument), cluster_by_key)
 
 
 def replay(spark: SparkSession, argument: str | None) -> dict:

@@ -7,8 +7,7 @@ own partition, and these jobs run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
@@ -28,12 +27,13 @@ from lakemirror.lake.entries import (
     keep_latest_values,
     with_soft_delete_state,
 )
-from lakemirror.lake.manifest import APPEND, CHANGE, DELETE_ONLY, Edit, Partition, bytes_of
+from lakemirror.lake.manifest import Edit, Partition, bytes_of
 from lakemirror.lake.mirror import Mirror
+from lakemirror.lake.rewrites import Incoming, delete_insert
 from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import Table
 from lakemirror.operators.changes import event_order, is_delete
-from lakemirror.operators.envelopes import DELETE, INSERT, LOGICAL_TABLE
+from lakemirror.operators.envelopes import LOGICAL_TABLE
 from lakemirror.operators.schemas import declared_types
 from lakemirror.scratch import temporary_folder
 from lakemirror.settings import SyncOptions
@@ -42,46 +42,8 @@ DEFAULT_OPTIONS = SyncOptions()
 
 _ENTRY_KEY = (*LOGICAL_TABLE, DB_SHARD, TABLE_SHARD, PK)
 
-
-@dataclass(frozen=True)
-class _Delivery:
-    """One mirror's share of the changes, already in its stored shape."""
-
-    mirror: Mirror
-    entries: DataFrame
-    size: int
-    summary: Row
-
-    @property
-    def follows_shards(self) -> bool:
-        """The mirror is partitioned by shard, as the staged files are arranged."""
-        return KEY_RANGE not in self.mirror.table.layout.partition_by
-
-    @property
-    def operation(self) -> str:
-        return DELETE_ONLY if self.summary.ops == [DELETE] else CHANGE
-
-    def partitions(self) -> set[Partition] | None:
-        table = self.mirror.table
-        if not self.follows_shards:
-            return table.partitions_in(self.entries)
-        return {tuple(s[name] for name in table.layout.partition_by) for s in self.summary.shards}
-
-    def append(self) -> Edit:
-        return self.mirror.append(self.entries, self.follows_shards)
-
-    def store_in_helper(self) -> Edit:
-        return self.mirror.table.write(
-            self.entries, self.operation, helper=True, arranged=self.follows_shards
-        )
-
-    def merge(self) -> Edit:
-        if self.summary.merges_on_read:
-            return self.store_in_helper()
-        operation = APPEND if self.summary.ops == [INSERT] else self.operation
-        return self.mirror.delete_insert(
-            self.entries, self.size, self.partitions(), operation, self.follows_shards
-        )
+# Stores one mirror's share of the changes.
+_Write = Callable[[Mirror, Incoming], Edit]
 
 
 def merge_changes(
@@ -98,22 +60,21 @@ def merge_changes(
     """
     collapse = keep_latest_values if options.soft_deletes else keep_latest
     entries = collapse(_as_entries(changes, options), _ENTRY_KEY)
-    return _deliver(snapshot, entries, options, _Delivery.merge, declarations)
+    return _deliver(snapshot, entries, options, declarations=declarations)
 
 
 def append_changes(
     snapshot: Snapshot, changes: DataFrame, options: SyncOptions = DEFAULT_OPTIONS
 ) -> list[Edit]:
     """Add every image as a row, without looking at or rewriting what is stored."""
-    return _deliver(snapshot, _as_entries(changes, options), options, _Delivery.append)
+    return _deliver(snapshot, _as_entries(changes, options), options, _append)
 
 
 def store_in_helpers(
     snapshot: Snapshot, changes: DataFrame, options: SyncOptions = DEFAULT_OPTIONS
 ) -> list[Edit]:
     """Add every change to its mirror's helper table, to be merged by readers or by a fold."""
-    entries = _as_entries(changes, options)
-    return _deliver(snapshot, entries, options, _Delivery.store_in_helper)
+    return _deliver(snapshot, _as_entries(changes, options), options, _store_in_helper)
 
 
 def target_database(options: SyncOptions) -> Column:
@@ -121,6 +82,16 @@ def target_database(options: SyncOptions) -> Column:
     return logical_database("db") if options.merge_database_shards else F.col("db")
 
 
+def _append(mirror: Mirror, incoming: Incoming) -> Edit:
+    return mirror.append(incoming.entries, incoming.arranged)
+
+
+def _store_in_helper(mirror: Mirror, incoming: Incoming) -> Edit:
+    return mirror.table.write(
+        incoming.entries, incoming.operation, helper=True, arranged=incoming.arranged
+    )
+
+
 def _as_entries(changes: DataFrame, options: SyncOptions) -> DataFrame:
     db_shard = database_shard("db") if options.merge_database_shards else F.expr("string(NULL)")
     image = F.col("image") if options.soft_deletes else F.when(~is_delete(), F.col("image"))
@@ -143,9 +114,10 @@ def _deliver(
     snapshot: Snapshot,
     entries: DataFrame,
     options: SyncOptions,
-    write: Callable[[_Delivery], Edit],
+    write: _Write | None = None,
     declarations: DataFrame | None = None,
 ) -> list[Edit]:
+    """Stage ``entries`` and store each mirror's share with ``write``, or else by its strategy."""
     spark = snapshot.spark
     with temporary_folder(spark, "staging") as folder:
 
@@ -167,8 +139,14 @@ def _deliver(
             mirror = _open_mirror(snapshot, summary, options).with_types(types.get(name, ()))
             mirror = mirror.with_columns(summary.names, is_sharded)
             files = staged.files({name})
-            own = mirror.spread_images(staged.read(files))
-            return write(_Delivery(mirror, own, bytes_of(files), summary))
+            incoming = Incoming(
+                mirror.spread_images(staged.read(files)),
+                bytes_of(files),
+                frozenset(summary.ops),
+                _partitions_of_shards(mirror, summary.shards),
+            )
+            by_strategy = _store_in_helper if summary.merges_on_read else delete_insert
+            return (write or by_strategy)(mirror, incoming)
 
         jobs = [partial(deliver_to_mirror, summary) for summary in _summaries(staged.read())]
         return run_concurrently(spark, jobs)
@@ -199,6 +177,14 @@ def _summaries(entries: DataFrame) -> list[Row]:
     return sorted(summaries.collect(), key=lambda row: -row.cells)
 
 
+def _partitions_of_shards(mirror: Mirror, shards: Sequence[Row]) -> set[Partition] | None:
+    """Staged files are arranged by shard, which suits every mirror that has no key ranges."""
+    partition_by = mirror.table.layout.partition_by
+    if KEY_RANGE in partition_by:
+        return None
+    return {tuple(shard[name] for name in partition_by) for shard in shards}
+
+
 def _open_mirror(snapshot: Snapshot, summary: Row, options: SyncOptions) -> Mirror:
     range_size = options.key_range_size if summary.has_key_ranges else None
     partition_by = [TABLE_SHARD if range_size is None else KEY_RANGE]
@@ -212,7 +198,7 @@ def _open_mirror(snapshot: Snapshot, summary: Row, options: SyncOptions) -> Mirr
         soft_deletes=options.soft_deletes,
         key_range_size=range_size,
     )
-    if mirror.properties["soft_deletes"] != options.soft_deletes:
+    if mirror.spec.soft_deletes != options.soft_deletes:
         raise ValueError(f"{mirror.table.name} was created with another setting for deletes")
     if DB_SHARD in partition_by and DB_SHARD not in mirror.key:
         raise ValueError(f"{mirror.table.name} was not created to hold several database shards")

@@ -6,21 +6,14 @@ merged with the base when the table is read. Delete-then-insert keeps the helper
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
-from functools import partial
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakemirror.frames import (
-    counting,
-    join_null_safe,
-    local_frame,
-    quoted,
-    run_concurrently,
-    union_all,
-)
+from lakemirror.frames import join_null_safe, local_frame, quoted, run_concurrently, union_all
 from lakemirror.functions.casts import parse_text, typed_view
 from lakemirror.functions.routing import key_range
 from lakemirror.lake.entries import (
@@ -39,19 +32,10 @@ from lakemirror.lake.entries import (
     stored_names,
     with_soft_delete_state,
 )
-from lakemirror.lake.manifest import (
-    APPEND,
-    CHANGE,
-    REORGANIZE,
-    DataFile,
-    Edit,
-    Partition,
-    bytes_of,
-    partitions_of,
-)
+from lakemirror.lake.manifest import DataFile, Edit
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.store import Lake, Snapshot
-from lakemirror.lake.table import FILE, ROW_IN_FILE, Table
+from lakemirror.lake.table import FILE, Table
 from lakemirror.operators.changes import EVENT_ORDER
 from lakemirror.operators.envelopes import DELETE
 
@@ -67,6 +51,27 @@ class NoSuchTable(LookupError):
     """The lake holds no mirror of the named table."""
 
 
+@dataclass(frozen=True)
+class Spec:
+    """What the lake notes about a mirror.
+
+    Attributes:
+        columns: the stored name of each source column.
+        types: each source column's ``type`` and the event time ``since`` which it has had it.
+        sharded: some row has had a shard value.
+        may_repeat_keys: rows were loaded or appended unseen, and their repeats must be kept.
+    """
+
+    db: str
+    tb: str
+    soft_deletes: bool
+    key_range_size: int | None
+    columns: Mapping[str, str] = field(default_factory=dict)
+    types: Mapping[str, Mapping] = field(default_factory=dict)
+    sharded: bool = False
+    may_repeat_keys: bool = False
+
+
 @dataclass(frozen=True)
 class Mirror:
     """A mirror at one version. Like a table's, its writing methods return an edit to commit."""
@@ -90,18 +95,7 @@ class Mirror:
             if not cls.describes(table):
                 raise ValueError(f"{table.name} is not a copy of a source table")
             return cls(table)
-        return cls(
-            table.with_properties(
-                db=db,
-                tb=tb,
-                columns={},
-                types={},
-                sharded=False,
-                may_repeat_keys=False,
-                soft_deletes=soft_deletes,
-                key_range_size=key_range_size,
-            )
-        )
+        return cls(table.with_properties(**asdict(Spec(db, tb, soft_deletes, key_range_size))))
 
     @classmethod
     def existing(cls, snapshot: Snapshot, db: str, tb: str) -> Mirror:
@@ -111,6 +105,7 @@ class Mirror:
 
     @staticmethod
     def describes(table: Table) -> bool:
+        """Whether ``table`` is a mirror rather than a log, a view or another plain table."""
         return "columns" in table.layout.properties
 
     @classmethod
@@ -118,14 +113,9 @@ class Mirror:
         tables = map(snapshot.table, sorted(snapshot.states))
         return [cls(table) for table in tables if cls.describes(table)]
 
-    @property
-    def properties(self) -> Mapping:
-        return self.table.layout.properties
-
-    @property
-    def columns(self) -> Mapping[str, str]:
-        """The stored name of each source column."""
-        return self.properties["columns"]
+    @cached_property
+    def spec(self) -> Spec:
+        return Spec(**self.table.layout.properties)
 
     @property
     def key(self) -> list[str]:
@@ -135,21 +125,22 @@ class Mirror:
     @property
     def shard_columns(self) -> list[str]:
         """The shard values that readers see; a table that has had no shard yet shows no ``dt``."""
-        return self.key[:-1] if self.properties["sharded"] else self.key[:-2]
+        return self.key[:-1] if self.spec.sharded else self.key[:-2]
 
     @property
     def file_order(self) -> list[str]:
+        """The key, led by the partition columns, which follow from it."""
         return list(dict.fromkeys([*self.table.layout.partition_by, *self.key]))
 
     def with_columns(self, names: Iterable[str], sharded: bool = False) -> Mirror:
         """Make room for more source columns, and for shard values if there now are some."""
-        columns = stored_names([*self.columns, *names])
-        sharded = sharded or self.properties["sharded"]
+        columns = stored_names([*self.spec.columns, *names])
+        sharded = sharded or self.spec.sharded
         return Mirror(self.table.with_properties(columns=columns, sharded=sharded))
 
     def with_types(self, declared: Iterable[tuple[str, str, int]]) -> Mirror:
         """Note ``(column, type, ts)`` for typed reads. Only a later declaration retypes."""
-        types = dict(self.properties["types"])
+        types = dict(self.spec.types)
         for name, type_name, ts in declared:
             known = types.get(name)
             if known is None or (known["type"] != type_name and known["since"] <= ts):
@@ -161,15 +152,15 @@ class Mirror:
         rows = self.as_rows(self.current(), *extra)
         if not typed:
             return rows
-        types = {self.columns[name]: t["type"] for name, t in self.properties["types"].items()}
+        types = {self.spec.columns[name]: noted["type"] for name, noted in self.spec.types.items()}
         return typed_view(rows, types)
 
     def read_with_deleted(self) -> DataFrame:
         """All rows of a mirror with soft deletes, with their flag and the time of the delete."""
-        if not self.properties["soft_deletes"]:
+        if not self.spec.soft_deletes:
             raise ValueError(f"{self.table.name} does not keep the values of deleted rows")
         return self.current().selectExpr(
-            *map(quoted, self.columns.values()),
+            *map(quoted, self.spec.columns.values()),
             *self.shard_columns,
             f"{IS_TOMBSTONE} AS _is_deleted",
             f"IF({IS_TOMBSTONE}, {ORDER}.ts, NULL) AS _deleted_ts",
@@ -184,10 +175,12 @@ class Mirror:
         return self.as_changes(self.current().where(f"NOT {IS_TOMBSTONE}"))
 
     def as_rows(self, stored: DataFrame, *extra: Column) -> DataFrame:
+        """Some of the stored entries, shaped like ``read``."""
         live = stored.where(f"NOT {IS_TOMBSTONE}")
-        return live.select(*map(quoted, self.columns.values()), *self.shard_columns, *extra)
+        return live.select(*map(quoted, self.spec.columns.values()), *self.shard_columns, *extra)
 
     def as_changes(self, stored: DataFrame, *extra: str) -> DataFrame:
+        """Some of the stored entries, shaped like ``entries``."""
         present = self.table.layout.schema.names
         optional = [
             f"CAST({name if name in present else 'NULL'} AS {kind}) AS {name.lstrip('_')}"
@@ -198,10 +191,10 @@ class Mirror:
                 (FIRST_TS, "bigint"),
             )
         ]
-        pairs = ", ".join(f"{_text(name)}, {quoted(at)}" for name, at in self.columns.items())
+        pairs = ", ".join(f"{name}, {column}" for name, column in self._names_in_sql())
         return stored.selectExpr(
-            f"{_text(self.properties['db'])} AS db",
-            f"{_text(self.properties['tb'])} AS tb",
+            f"{_text(self.spec.db)} AS db",
+            f"{_text(self.spec.tb)} AS tb",
             *optional,
             f"{PK} AS pk",
             f"{OP} AS op",
@@ -216,7 +209,7 @@ class Mirror:
         if not helper:
             return self.table.read(base, located)
         if not base:
-            return self.combine(self.table.read(helper, located), self.key)
+            return self.combine(self.table.read(helper, located))
         return self.merge(self.table.read(base, located), self.table.read(helper, located))
 
     def merge(self, base: DataFrame, newer: DataFrame) -> DataFrame:
@@ -228,11 +221,12 @@ class Mirror:
         keys = newer.select(*self.key).distinct()
         touched = join_null_safe(base, keys, self.key, "left_semi")
         untouched = join_null_safe(base, keys, self.key, "left_anti")
-        return untouched.unionByName(self.combine(touched.unionByName(newer), self.key))
+        return untouched.unionByName(self.combine(touched.unionByName(newer)))
 
-    def combine(self, entries: DataFrame, key: Sequence[str]) -> DataFrame:
-        rule = keep_latest_values if self.properties["soft_deletes"] else keep_latest
-        return rule(entries, key)
+    def combine(self, entries: DataFrame) -> DataFrame:
+        """One entry per key."""
+        rule = keep_latest_values if self.spec.soft_deletes else keep_latest
+        return rule(entries, self.file_order)
 
     def load(self, rows: DataFrame, key_column: str, read_at: str | None = None) -> Edit:
         """Add the rows of an earlier copy or a dump, as text, repeats and null keys included.
@@ -243,15 +237,16 @@ class Mirror:
         shards = self.key[:-1] if self.table.layout.partition_by else []
         names = [name for name in rows.columns if name not in (*shards, read_at)]
         mirror = self.with_columns(names, sharded=bool(shards))
-        stamp = f"struct(unix_millis({read_at or 'NULL'}) AS ts, {_LAST_PLACE})"
+        read_ms = f"unix_millis(timestamp({quoted(read_at)}))" if read_at else "bigint(NULL)"
+        stamp = f"struct({read_ms} AS ts, {_LAST_PLACE})"
         entries = rows.selectExpr(
-            *(f"string({quoted(name)}) AS {quoted(mirror.columns[name])}" for name in names),
+            *(f"string({quoted(name)}) AS {quoted(mirror.spec.columns[name])}" for name in names),
             *(f"string({name if shards else 'NULL'}) AS {name}" for name in self.key[:-1]),
             f"string({quoted(key_column)}) AS {PK}",
             f"string(NULL) AS {OP}",
-            f"IF({read_at is None}, NULL, {stamp}) AS {ORDER}",
+            f"IF({read_ms} IS NULL, NULL, {stamp}) AS {ORDER}",
         )
-        if self.properties["soft_deletes"]:
+        if self.spec.soft_deletes:
             entries = with_soft_delete_state(entries)
         return mirror.append(self._with_key_range(entries))
 
@@ -261,86 +256,16 @@ class Mirror:
 
     def spread_images(self, entries: DataFrame) -> DataFrame:
         """Entries that have an ``IMAGE``, in the shape in which this mirror stores them."""
-        state = [FIRST_TS, IMAGE_RANK] if self.properties["soft_deletes"] else []
-        values = [f"{IMAGE}[{_text(name)}] AS {quoted(at)}" for name, at in self.columns.items()]
+        state = [FIRST_TS, IMAGE_RANK] if self.spec.soft_deletes else []
+        values = [f"{IMAGE}[{name}] AS {column}" for name, column in self._names_in_sql()]
         return self._with_key_range(entries.selectExpr(*values, *self.key, OP, ORDER, *state))
 
-    def delete_insert(
-        self,
-        incoming: DataFrame,
-        size: int,
-        partitions: Collection[Partition] | None,
-        operation: str = CHANGE,
-        arranged: bool = False,
-    ) -> Edit:
-        """Rewrite the files that hold an incoming key, so that readers have nothing to merge.
-
-        ``incoming`` has one entry per key, about ``size`` bytes in all, within ``partitions``.
-        Helper files that a former strategy left there are merged in on the way. ``operation`` says
-        what the entries are meant as: inserts stay an append unless one of their keys is stored.
-        """
-        table = self.table.widened(incoming.schema)
-        base, helper = split_helper(table.files(partitions))
-        if helper:
-            incoming = table.read(helper).unionByName(incoming)
-        if base:
-            search = table.files_holding if operation == APPEND else table.files_to_rewrite
-            base = search(incoming.select(*self.key).distinct(), base)
-        if not base and not helper:
-            return table.write(incoming, APPEND, replacing=[], arranged=arranged)
-        if operation == APPEND:
-            operation = CHANGE
-        if self.properties["may_repeat_keys"]:
-            return table.write(self.merge(table.read(base), incoming), operation, base + helper)
-        both, key = table.read(base).unionByName(incoming), self.file_order
-        both = table.in_key_ranges(both, key, size + bytes_of(base + helper))
-        return table.write(self.combine(both, key), operation, base + helper, arranged=True)
-
-    def cluster_by_key(self) -> Edit:
-        """Rewrite the base into files that each hold one range of keys.
-
-        A load, a backfill or a compaction spreads keys over all files of a partition, so that even
-        a few updates rewrite most of it. Repeats of one key may fill several files.
-        """
-        base = split_helper(self.table.files())[0]
-        order = [*self.file_order, ROW_IN_FILE, FILE]
-        rows = self.table.in_key_ranges(self.table.read(base, located=True), order, bytes_of(base))
-        return self.table.write(rows.drop(ROW_IN_FILE, FILE), REORGANIZE, base, arranged=True)
-
-    def fold(self, before_ts: int, keep_deletes_from_ts: int) -> Edit:
-        """Move the helper's changes from before ``before_ts`` into the base.
-
-        Tombstones from before ``keep_deletes_from_ts`` are dropped, whatever the update strategy.
-        Choose that instant so far back that no older change can still arrive. Soft-deleted rows
-        always stay.
-        """
-        is_expired = F.expr(
-            "false"
-            if self.properties["soft_deletes"]
-            else f"{IS_TOMBSTONE} AND {ORDER}.ts < {min(before_ts, keep_deletes_from_ts):d}"
-        )
-        base, helper = split_helper(self.table.files())
-        changed = partitions_of(helper)
-        quiet = [file for file in base if file.partition not in changed]
-        base = [file for file in base if file.partition in changed]
-        base += self.table.files_with(quiet, lambda rows: rows.where(is_expired))
-
-        changes, is_due = self.table.read(helper), F.col(f"{ORDER}.ts") < before_ts
-        folded = self.merge(self.table.read(base), changes.where(is_due)).where(~is_expired)
-        pending, rows_pending = counting(changes.where(~is_due))
-        new_base, new_helper = run_concurrently(
-            self.table.spark,
-            [
-                lambda: self.table.write(folded, REORGANIZE, base + helper),
-                lambda: self.table.write(pending, helper=True, arranged=True),
-            ],
-        )
-        # Even an empty helper file would make every reader merge.
-        helper_left = new_helper.added if rows_pending() else ()
-        return replace(new_base, added=new_base.added + helper_left)
+    def _names_in_sql(self) -> list[tuple[str, str]]:
+        """Each source column's name as a literal, and its stored column as an identifier."""
+        return [(_text(name), quoted(stored)) for name, stored in self.spec.columns.items()]
 
     def _with_key_range(self, entries: DataFrame) -> DataFrame:
-        size = self.properties["key_range_size"]
+        size = self.spec.key_range_size
         if size is None:
             return entries
         number = parse_text(F.col(PK), "bigint")

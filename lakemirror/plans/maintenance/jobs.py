@@ -17,6 +17,7 @@ from lakemirror.lake.entries import was_loaded
 from lakemirror.lake.journals import quarantine_keyless
 from lakemirror.lake.mirror import Mirror, all_live_rows, no_entries, split_helper
 from lakemirror.lake.naming import table_name
+from lakemirror.lake.rewrites import fold_helper
 from lakemirror.operators.changes import (
     CHANGE_PLACE,
     IDENTITY,
@@ -86,7 +87,7 @@ def merge_log_fold(
     logged = lake.commit(store_in_helpers(lake.snapshot(), changes, SyncOptions(settings)))
 
     instants = epoch_ms(fold_before), epoch_ms(keep_deletes_from)
-    folds = [partial(mirror.fold, *instants) for mirror in Mirror.all_in(logged)]
+    folds = [partial(fold_helper, mirror, *instants) for mirror in Mirror.all_in(logged)]
     folded = lake.commit(run_concurrently(spark, folds))
 
     kinds = F.when(is_delete(), "tombstone").otherwise("base"), F.lit("helper")

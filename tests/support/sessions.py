@@ -19,6 +19,7 @@ def start_session(folder: Path) -> SparkSession:
         {
             "spark.master": "local[*,2]",
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "4",
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             "spark.ui.enabled": "false",
