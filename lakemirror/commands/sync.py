@@ -47,9 +47,10 @@ def archive(spark: SparkSession, argument: str | None) -> dict:
 
 
 def sync_arguments(argument: str | None) -> Arguments:
-    """The members of the argument. Job-wide settings may also stand in the per-table map."""
+    """The members of the argument. Those that it lacks may also stand in the per-table map."""
     given = Arguments.parse(argument)
-    return Arguments({**given.members, **given.text_map(TABLE_SETTINGS)})
+    own = {name: value for name, value in given.members.items() if value is not None}
+    return Arguments(given.text_map(TABLE_SETTINGS) | own)
 
 
 def build_sync(spark: SparkSession, given: Arguments) -> Sync:

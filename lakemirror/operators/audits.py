@@ -123,7 +123,7 @@ def ddl_events(envelopes: DataFrame) -> DataFrame:
             "ts",
             "ddl_kind",
             "ddl_text",
-            "next_data_ts",
+            F.when(F.col("ts").isNotNull(), F.col("next_data_ts")).alias("next_data_ts"),
         )
     )
 

@@ -18,6 +18,7 @@ DEFAULT_KEY_RANGE_SIZE = 2_000_000
 KEY_SETTING = ".primerKey.name"
 STRATEGY_SETTING = ".update.strategy"
 KEY_RANGE_SETTING = ".if_rowPartition"
+SETTING_ENDINGS = (KEY_SETTING, STRATEGY_SETTING, KEY_RANGE_SETTING)
 
 DELETE_INSERT = "delete_insert"
 MERGE = "merge"

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import text_columns
 from lakemirror.operators.envelopes import mentioning, spread
-from lakemirror.settings import TableSettings
+from lakemirror.settings import SETTING_ENDINGS, TableSettings
 from lakemirror.sources.catalog import CATALOG_SCHEMA
 from lakemirror.sources.topic import FileTopic
 
@@ -62,7 +62,7 @@ class Capture:
     def setting_entries(self) -> dict[str, str | None]:
         """The sync's per-table settings. They are configuration: a few entries per table."""
         entries = self._read("sync_settings", text_columns("setting_key", "setting_value"))
-        return dict(entries.collect())
+        return {key: value for key, value in entries.collect() if key.endswith(SETTING_ENDINGS)}
 
     def table_settings(self) -> TableSettings:
         return TableSettings.parse(self.setting_entries())

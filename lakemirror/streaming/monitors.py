@@ -53,7 +53,8 @@ class IntakeMetrics(StreamView):
             )
         )
         ledger = snapshot.table(self.LEDGER, [ARRIVAL_DATE])
-        noted = ledger.write(facts)
+        # A batch spans few days, so its rows are written where they are, without a shuffle.
+        noted = ledger.write(facts, arranged=True)
         new = ledger.after(noted).read(noted.added)
 
         window = [ARRIVAL_DATE, "window_ms"]
@@ -110,7 +111,7 @@ class ResendFilter(StreamView):
             unique, seen = copies.dropDuplicates(["digest"]), copies.drop("payload").distinct()
             writes = [
                 lambda: append_once(envelopes, unique, ["digest"], "ts", arranged=True),
-                lambda: append_once(sightings, seen, MESSAGE_PLACE, "ts"),
+                lambda: append_once(sightings, seen, MESSAGE_PLACE, "ts", arranged=True),
             ]
             return run_concurrently(snapshot.spark, writes)
 

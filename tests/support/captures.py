@@ -124,6 +124,8 @@ SETTINGS = {
     "pay_0.payment.if_rowPartition": "true",
     "cms.post.primerKey.name": None,
     "cms.post.update.strategy": "Delete_Insert",
+    "startingOffsets": "latest",
+    "applyTruncates": "true",
 }
 
 REQUESTS = [
@@ -181,7 +183,9 @@ def _unusual_payloads() -> Iterator[Payload]:
     yield from ({**good, "type": kind} for kind in ("QUERY", "UPDATE ", ""))
     yield {**good, "data": [{}], "mysqlType": {}, "sqlType": {}, "table": "bare"}
     yield {**good, "items": [1], "corrupt": {"a": 1}, "TYPE": "DELETE"}
-    yield {"type": "alter", "isDdl": True, "sql": "ALTER TABLE t ADD c int"}
+    ddl = truncate(START_MS, "post", "cms") | {"type": "alter", "sql": "ALTER TABLE t ADD c int"}
+    yield from ({**ddl, name: None} for name in ddl)
+    yield truncate(None, "post", "cms")
     yield truncate(START_MS + 5 * DAY_MS, "trade_order_20240326_new", "mall")
     yield truncate(START_MS + 2 * DAY_MS, "member", "crm")
     yield truncate(START_MS + 6 * DAY_MS, "member", "crm") | {"type": "Truncate"}

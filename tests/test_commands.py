@@ -131,6 +131,7 @@ def test_a_kafka_sync_is_described_by_one_argument(spark, tmp_path):
             "crm.note.if_rowPartition": True,
             "crm.tag.if_rowPartition": "yes",
             "checkPointPath": "/progress",
+            "subscribeTopic": "overruled",
         },
     }
     sync = build_sync(spark, sync_arguments(json.dumps(argument)))

@@ -1,4 +1,4 @@
-"""The ordered operators give exact results while no task gets the whole of a hot key."""
+"""Results stay exact while no task gets the whole of a hot key or partition."""
 
 from random import Random
 
@@ -74,6 +74,13 @@ def test_finding_cuts_parses_only_the_sampled_messages(spark, sample, monkeypatc
     assert plans[0].rindex("from_json") < plans[0].rindex("xxhash64")
 
 
+def test_a_hot_partition_is_written_by_several_tasks(spark, lake, configure):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "IF(id % 999 = 0, 1, 2) AS dt")
+    table = lake.commit([lake.table("t", ["dt"]).write(rows)]).table("t")
+    assert len(table.files({("1",)})) == 1 and len(table.files({("2",)})) >= 4
+
+
 def test_chains_equal_a_step_by_step_walk(spark):
     random = Random(3)
     successors = {node: node - 1 for node in range(1, 40)}
