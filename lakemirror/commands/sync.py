@@ -68,6 +68,7 @@ def sync_options(given: Arguments) -> SyncOptions:
         keep_change_log=given.flag("keepChangeLog"),
         apply_key_changes=given.flag("applyKeyChanges"),
         apply_truncates=given.flag("applyTruncates"),
+        tidy_every_batches=given.count("tidyEveryBatches"),
     )
 
 

@@ -81,7 +81,7 @@ def last_per(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
     """The whole row with the greatest ``order`` for each key.
 
     Each task reduces its own rows first, so a hot key sends one row per task into the shuffle.
-    ``key`` runs from coarse to fine; Spark sorts by it, which is fastest the other way round.
+    ``key`` runs from coarse to fine; Spark sorts by it, which is fastest in reverse.
     """
     others = ", ".join(quoted(name) for name in rows.columns if name not in key)
     last = F.max_by(F.expr(f"struct({others})"), order).alias("_last")

@@ -31,7 +31,8 @@ def span_number(value: Column, span: int) -> Column:
 
 
 def utc_date(ms: Column) -> Column:
-    return F.date_from_unix_date(span_number(ms, DAY_MS).cast("int"))
+    """Null for a time beyond the calendar, as from a producer that sends nanoseconds."""
+    return F.date_from_unix_date(span_number(ms, DAY_MS).try_cast("int"))
 
 
 def arrival_ms() -> Column:

@@ -89,6 +89,7 @@ class SyncOptions:
         keep_change_log: also store every change, not only each row's last.
         apply_key_changes: let an update that changes a key also delete the former key.
         apply_truncates: let a TRUNCATE statement delete the rows of its shard.
+        tidy_every_batches: let the stream tidy the lake itself after this many batches.
     """
 
     tables: TableSettings = field(default_factory=TableSettings)
@@ -99,3 +100,4 @@ class SyncOptions:
     keep_change_log: bool = False
     apply_key_changes: bool = False
     apply_truncates: bool = False
+    tidy_every_batches: int | None = None

@@ -35,6 +35,7 @@ class Follower:
         ignore_deletes: skip commits that only delete rows.
         ignore_changes: also accept updates, by passing on all rows of the rewritten files. Rows can
             then come again or be outdated, so downstream keeps a key's row of greatest ``ORDER``.
+        after_version: skip the commits up to this version of the source, such as that of an export.
     """
 
     source: Lake
@@ -44,6 +45,7 @@ class Follower:
     checkpoint: str
     ignore_deletes: bool = False
     ignore_changes: bool = False
+    after_version: int = 0
 
     def start(self, trigger_seconds: float | None = DEFAULT_TRIGGER_SECONDS) -> StreamingQuery:
         folder = Folder(self.source.spark, f"{self.source.root}/{COMMITS}")
@@ -52,6 +54,7 @@ class Follower:
             self.source.spark.readStream.schema("version bigint")
             .option("maxFilesPerTrigger", MAX_COMMITS_PER_BATCH)
             .json(folder.path)
+            .where(F.col("version") > self.after_version)
         )
         return write_stream(commits, self.target, self._deliver, self.checkpoint, trigger_seconds)
 

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from lakemirror.frames import cached, run_concurrently
 from lakemirror.functions.routing import is_table
 from lakemirror.lake.apply import merge_changes
+from lakemirror.lake.compaction import tidy_lake
 from lakemirror.lake.journals import (
     CHANGE_LOG,
     log_changes,
@@ -96,6 +97,9 @@ class Sync:
         """Start streaming. ``position`` counts only until there is a checkpoint."""
 
         def job(snapshot: Snapshot, messages: DataFrame, batch_id: int) -> list[Edit]:
+            every = self.options.tidy_every_batches
+            if every and batch_id % every == 0:
+                snapshot = self.lake.write(tidy_lake)
             return apply_messages(snapshot, messages, self.options)
 
         if log_progress:

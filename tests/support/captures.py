@@ -50,6 +50,8 @@ SCHEMAS = {
     "compaction_requests": pa.schema({"request_id": pa.int64(), "args": pa.string()}),
 }
 
+SEED = 7
+
 KEYS = ["1", 1, "2", "3", "007", "7", "", "null", "-4000001", "4000001", "9" * 19, "x y", None]
 WORDS = ["a", "a", "A", "", " ", "null", "p|q=r", "it's", "line\nbreak", "ü😀", "￮", True, None]
 MONEY = ["1.50", "20", "-3.1", 7, "0.005", "1e3", " 1", "1\n", "1" * 13, "", None]
@@ -170,6 +172,19 @@ def _data_message(random: Random) -> dict:
     )
 
 
+def _perhaps_spoiled(random: Random, message: dict) -> dict:
+    """Mostly the message itself; sometimes with a member lost, thinned out or far out of range."""
+    lost = random.choice(list(message))
+    variants = [
+        {name: value for name, value in message.items() if name != lost},
+        message | {"sqlType": dict(list(message["sqlType"].items())[1:])},
+        message | {"mysqlType": {"unsent": "Char( 3 )"} | message["mysqlType"]},
+        message | {"ts": random.choice([0, -1, START_MS - 1, START_MS + 9000 * DAY_MS])},
+        message | {"type": random.choice(["ALTER", "truncate"]), "isDdl": True},
+    ]
+    return random.choice(variants) if random.random() < 0.1 else message
+
+
 def _unusual_payloads() -> Iterator[Payload]:
     image = {"id": "5", "status": "é"}
     good = envelope("UPDATE", START_MS, image, db="mall", table="trade_order_9")
@@ -192,24 +207,26 @@ def _unusual_payloads() -> Iterator[Payload]:
     yield truncate(START_MS, "never_seen", "crm")
 
 
-def odd_records() -> list[tuple]:
+def odd_records(seed: int = SEED) -> list[tuple]:
     """A topic with late, resent, repeated and lost messages, in no particular order."""
-    random = Random(7)
-    payloads = [*(_data_message(random) for _ in range(450)), *_unusual_payloads()]
+    random = Random(seed)
+    payloads = [_perhaps_spoiled(random, _data_message(random)) for _ in range(480)]
+    payloads += _unusual_payloads()
     payloads += random.sample(payloads, 30)
     records, offsets = [], [5, 5, 1 << 40]
     for payload in payloads:
         partition = random.randrange(len(offsets))
         offsets[partition] += random.choice([1] * 20 + [2, 9])
         arrived = _instant(random) + random.choice([0, 19_999, 20_000, 30 * MINUTE_MS])
-        records.append(record(payload, offsets[partition], partition, arrived))
+        microseconds = random.choice([0, 0, 1, -1])
+        records.append(record(payload, offsets[partition], partition, arrived, microseconds))
     records += random.sample(records, 40)
     random.shuffle(records)
     return records
 
 
-def write_odd_capture(folder: Path) -> str:
-    random = Random(11)
+def write_odd_capture(folder: Path, seed: int = SEED) -> str:
+    random = Random(seed)
 
     def rows(count: int, *choices: list) -> list[tuple]:
         texts = [[value for value in c if value is None or isinstance(value, str)] for c in choices]
@@ -225,7 +242,7 @@ def write_odd_capture(folder: Path) -> str:
     ]
     return _write(
         folder,
-        binlog_messages=odd_records(),
+        binlog_messages=odd_records(seed),
         lake_trade_order=rows(
             90, keys, WORDS, STATUSES, MONEY, NUMBERS, NUMBERS, WORDS, TIMES, TIMES, TIMES, shards
         ),

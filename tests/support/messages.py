@@ -64,10 +64,10 @@ def truncate(ts: int, table="item", db="shop") -> dict:
     return {"type": "TRUNCATE", "database": db, "table": table, "ts": ts, "isDdl": True}
 
 
-def record(payload: Payload, offset: int, partition: int = 0, arrived_ms: int = START_MS) -> tuple:
+def record(payload: Payload, offset: int, partition=0, arrived_ms=START_MS, plus_us=0) -> tuple:
     if isinstance(payload, dict):
         payload = json.dumps(payload, ensure_ascii=False).encode()
-    return offset, partition, arrived_ms * 1000, None, payload
+    return offset, partition, arrived_ms * 1000 + plus_us, None, payload
 
 
 def arrow_table(rows: Iterable[Sequence], schema: pa.Schema) -> pa.Table:

@@ -46,6 +46,13 @@ def test_new_rows_in_a_stored_partition_are_plain_appends(lake, follower):
     assert later_rows(follower) == [("4", "d")]
 
 
+def test_a_follower_can_start_after_a_version(lake, follower):
+    updated = apply(lake, update(2, "1", "skipped"))
+    apply(lake, insert(3, "4", "d"))
+    replace(follower, after_version=updated.version).catch_up()
+    assert later_rows(follower) == [("4", "d")]
+
+
 def test_deletes_stop_a_follower_unless_it_ignores_them(lake, follower):
     apply(lake, delete(2, "1"))
     with pytest.raises(StreamingQueryException, match="had a delete"):
