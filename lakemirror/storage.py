@@ -43,11 +43,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        return self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole or not at all. Returns False if the name is already taken."""
         draft, target = self._resolve(f".{uuid.uuid4().hex}.tmp"), self._resolve(name)
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _PUBLISH_LOCK:
