@@ -2,16 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakemirror.llm.corpus import Corpus
 from lakemirror.llm.decontamination import benchmark_overlap
+from lakemirror.llm.html_extraction import extract_main_text, fit_extractor
+from lakemirror.llm.language_id import fit_language_model, identify_languages
 from lakemirror.llm.line_templates import drop_template_lines
+from lakemirror.llm.lm_scoring import fit_recurrent_lm, score_documents
 from lakemirror.llm.minmax_hashing import MinMaxHasher
 from lakemirror.llm.near_duplicates import near_duplicate_groups
+from lakemirror.llm.packing import cut_pieces, pack_pieces
+from lakemirror.llm.quality import fit_line_labeller, judge_quality
+from lakemirror.llm.secret_scan import PATTERN_KINDS, scan_secrets
 from lakemirror.llm.substrings import remove_repeats
 
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 0
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's counts and verdict, under a line labeller trained from the labels."""
+    corpus = Corpus(spark, data_dir)
+    documents = corpus.documents()
+    labeller = fit_line_labeller(documents, corpus.labels())
+    return judge_quality(documents, labeller).drop("line_is_content")
+
 
 def line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines whose template recurs in five or more different texts."""
@@ -32,13 +52,75 @@ def decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's language, learned from all but a held-out fifth of the documents."""
+    documents, held_out = Corpus(spark, data_dir).documents(), _is_held_out(5)
+    model = fit_language_model(documents.where(~held_out))
+    return identify_languages(documents, model).select("doc_id", held_out, "lang_pred", "score")
+
+
+def lm_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log-probability, learned from all but a held-out tenth of the documents."""
+    documents, held_out = Corpus(spark, data_dir).documents(), _is_held_out(10)
+    model = fit_recurrent_lm(documents.where(~held_out))
+    train_tokens = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(documents, model).select(
+        "doc_id", held_out, "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = Corpus(spark, data_dir).pages()
+    texts = extract_main_text(pages, fit_extractor(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the pattern matches, and a list of all findings."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(entries, ",")
+
+    return scan_secrets(Corpus(spark, data_dir).documents()).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in repeats of 35 words, and a digest of the others."""
     cleaned = remove_repeats(Corpus(spark, data_dir).documents(), window=35)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    digest = F.sha2("text", 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of it."""
+    pieces = checksummed_pieces(Corpus(spark, data_dir).documents())
+    return pack_pieces(pieces.drop("ids"), SEQUENCE_TOKENS)
 
 
 def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near copies: four-word shingles, similarity 0.8 or more."""
     documents = Corpus(spark, data_dir).documents()
     return near_duplicate_groups(documents, MinMaxHasher(shingle_words=4), min_percent=80)
+
+
+def checksummed_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The documents' pieces under the production tokenizer, by default from ``TOKENIZER_DIR``."""
+    file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    return cut_pieces(documents, file, SEQUENCE_TOKENS, END_OF_DOCUMENT).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids"
+    )
+
+
+def _is_held_out(folds: int) -> Column:
+    """Null for a row without an id, which is then neither learned from nor counted as held out."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds == 0).alias("held_out")
