@@ -32,9 +32,9 @@ _ENDED_BY = {
 
 # Words in class names, ids and roles that mark page furniture, and those that mark the article.
 _FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising adverts alert alertdialog banner breadcrumb"
+    "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb"
     " breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie"
-    " cookies copyright dialog disclaimer discussion disqus foot footer gdpr header legal login"
+    " cookies copyright dialog disclaimer discussion foot footer gdpr header legal login"
     " masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo"
     " recommended related replies reply respond search share sharing side sidebar signup social"
     " sponsor sponsored subscribe tags toolbar topbar trending widget".split()
@@ -55,6 +55,7 @@ class Element:
     depth: int
     named_furniture: bool = False
     named_article: bool = False
+    has_attributes: bool = False
 
 
 @dataclass(slots=True)
@@ -116,7 +117,8 @@ class _BlockParser(HTMLParser):
         element = around.element
         if is_block:
             is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-            element = Element(tag, element, element.depth + 1, is_furniture, is_article)
+            depth = element.depth + 1
+            element = Element(tag, element, depth, is_furniture, is_article, bool(attrs))
             self.elements.append(element)
         is_link = around.is_link or (tag == "a" and "href" in attributes)
         self._open.append(_Open(tag, element, around.is_unseen or is_unseen, is_link))

@@ -33,7 +33,7 @@ class Extractor:
     """The classifier's weights, and the cost of separating two blocks of one element."""
 
     weights: np.ndarray = field(default_factory=lambda: np.array(list(PRIOR_WEIGHTS.values())))
-    smoothness: float = 1.0
+    smoothness: float = 2.0
 
     def main_text(self, html: str) -> str:
         layout = Layout(html)
@@ -62,7 +62,8 @@ def fit_extractor(
     schema = "blocks array<struct<is_content: boolean, features: array<double>>>"
     blocks = per_text(sample, _marked_blocks, schema, "html")["blocks"]
     examples = sample.select("draw", F.posexplode(blocks).alias("no", "block"))
-    examples = examples.orderBy(F.xxhash64("draw", "no")).limit(max_blocks).select("block.*").toArrow()
+    examples = examples.orderBy(F.xxhash64("draw", "no")).limit(max_blocks)
+    examples = examples.select("block.*").toArrow()
     prior = Extractor()
     if not examples.num_rows:
         return prior
@@ -82,8 +83,8 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
     """Per page, ``page_id``, ``url`` and the ``text`` of its content blocks, from the whole html.
 
     Character references are decoded, white space becomes one space, and blocks are joined by one
-    space in page order. A page that is null, empty or all furniture gives an empty text, and a block
-    that costs the same either way is dropped. Repeated rows and null ids get a result row each.
+    space in page order. A page that is null, empty or all furniture gives an empty text, and a
+    block that costs the same either way is dropped. Repeated rows and null ids get a row each.
     """
     extracted = per_text(
         pages,

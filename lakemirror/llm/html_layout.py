@@ -14,7 +14,7 @@ from lakemirror.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
 PRIOR_WEIGHTS = {
     "constant": -3.0,
     "length": 2.0,
-    "link_share": -8.0,
+    "link_share": -10.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.3,
     "is_heading": 0.5,
@@ -29,16 +29,14 @@ FURNITURE, BESIDE_ARTICLE, UNKNOWN, IN_REGION, IN_ARTICLE = range(5)
 
 # Elements that only shape text, which therefore counts for the element around them.
 _TEXT_LEVEL = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
+_PAGE = ("", "html", "body")
 _SENTENCE_ENDS = tuple(".?!\"”»。")
 
 
 class Layout:
     def __init__(self, html: str):
         self._elements, self.blocks = parse_blocks(html)
-        self._holder = {}
-        for element in self._elements:
-            shapes_text = element.tag in _TEXT_LEVEL
-            self._holder[element] = self._holder[element.parent] if shapes_text else element
+        self._holder = self._find_holders()
         self._titled = self._above(b.element for b in self.blocks if b.element.tag == "h1")
         self._furniture = self._find_furniture()
         self._prose = self._prose_within(b for b in self.blocks if b.element not in self._furniture)
@@ -84,7 +82,7 @@ class Layout:
         return (
             1,
             min(math.log(len(text)) / math.log(400), 1),
-            0 if is_title else block.link_share**2,
+            0 if is_title else block.link_share**3,
             text.endswith(_SENTENCE_ENDS),
             tag == "p",
             tag in HEADINGS,
@@ -94,19 +92,30 @@ class Layout:
             len(text) < 300 and ("©" in text or "·" in text),
         )
 
+    def _find_holders(self) -> dict[Element, Element]:
+        """For each element, the one its text counts for. A bare innermost div is a paragraph."""
+        parents, holders = {element.parent for element in self._elements}, {}
+        for element in self._elements:
+            is_bare = element.tag == "div" and not element.has_attributes
+            is_paragraph = is_bare and element not in parents and element.parent.tag not in _PAGE
+            shapes_text = is_paragraph or element.tag in _TEXT_LEVEL
+            holders[element] = holders[element.parent] if shapes_text else element
+        return holders
+
     def _find_furniture(self) -> set[Element]:
         """All that is named as furniture, except wrappers of the whole page with such a name."""
         prose = self._prose_within(self.blocks)
         central = self._titled | self._above(e for e in self._elements if e.tag == "main")
         in_article = self._below(e for e in self._elements if e.tag == "article")
-        return self._below(
-            element
-            for element in self._elements
+
+        def is_furniture(element: Element) -> bool:
             # An article within an article is a comment on it.
-            if element.named_furniture or (element.tag == "article" and element.parent in in_article)
-            if not (element in central and 2 * prose[element] > prose[self._elements[0]])
-            or element.tag == "header"
-        )
+            is_comment = element.tag == "article" and element.parent in in_article
+            holds_most = 2 * prose[element] > prose[self._elements[0]]
+            is_wrapper = element in central and holds_most and element.tag != "header"
+            return (element.named_furniture or is_comment) and not is_wrapper
+
+        return self._below(filter(is_furniture, self._elements))
 
     def _find_article(self) -> Element | None:
         """The element that markup names as the article, if it holds a fair share of the prose."""
@@ -118,7 +127,7 @@ class Layout:
         return max(candidates, key=lambda e: (self._prose[e], e.depth), default=None)
 
     def _find_densest(self) -> list[Element]:
-        """The element with the most prose of its own, and those of its siblings that come close."""
+        """The element with the most prose of its own, and its siblings that come close."""
         own = Counter()
         for block in self.blocks:
             is_inside = not self._article or block.element in self._in_article
@@ -126,7 +135,8 @@ class Layout:
                 own[self._holder[block.element]] += _prose_of(block)
 
         def weight(element: Element) -> float:
-            return own[element] * (1 + 2 * (element in self._titled) + (element.parent in self._titled))
+            nearness_to_title = 2 * (element in self._titled) + (element.parent in self._titled)
+            return own[element] * (1 + nearness_to_title)
 
         best = max(own, key=weight, default=None)
         siblings = (e for e in own if e.parent is best.parent and e.tag == best.tag)
@@ -177,6 +187,8 @@ def _distance(first: Element, second: Element, far: int = 8) -> int:
     """The steps through the tree from one element to the other, but at most ``far``."""
     steps = 0
     while first is not second and steps < far:
-        first, second = (first.parent, second) if first.depth >= second.depth else (first, second.parent)
+        if first.depth < second.depth:
+            first, second = second, first
+        first = first.parent
         steps += 1
     return steps

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterator, Mapping
@@ -25,23 +26,30 @@ SLICE_BYTES = 2 << 20
 ROW_BYTES = 128
 
 _LIBRARY = Path(__file__).parent.parent
+_ARCHIVE = "lakemirror-tasks.zip"
 _contexts_with_library = weakref.WeakSet()
+_shipping = threading.Lock()
 
 
 def ship_library(spark: SparkSession) -> None:
     """Let Python workers import the library, also on executors where it is not installed."""
     context = spark.sparkContext
-    if context in _contexts_with_library or not _LIBRARY.is_dir():
-        return
+    with _shipping:
+        if context in _contexts_with_library or not _LIBRARY.is_dir():
+            return
+        folder = temporary_folder(spark, "code")
+        folder.remove_when_application_ends()
+        folder.publish(_ARCHIVE, _library_archive())
+        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        _contexts_with_library.add(context)
+
+
+def _library_archive() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in _LIBRARY.rglob("*.py"):
             archive.writestr(source.relative_to(_LIBRARY.parent).as_posix(), source.read_bytes())
-    folder = temporary_folder(spark, "code")
-    folder.remove_when_application_ends()
-    folder.publish("lakemirror-tasks.zip", content.getvalue())
-    context.addPyFile(f"{folder.path}/lakemirror-tasks.zip")
-    _contexts_with_library.add(context)
+    return content.getvalue()
 
 
 def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:

@@ -41,10 +41,12 @@ class ChunkEncoder:
         content, text_bounds = utf8_bytes(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         is_cut[:-2] = self._is_space[content[:-1]] & self._starts_word[content[1:]]
+        is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
+        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        chunks = chunks.dictionary_encode()
 
         encoded = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
