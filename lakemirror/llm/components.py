@@ -36,7 +36,8 @@ def _are_stars(edges: DataFrame) -> bool:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie the greater neighbours of each vertex to the least vertex around it."""
-    around = with_group_values(_both_ways(edges), ["centre"], "other", F.min("other").alias("least"))
+    least = F.min("other").alias("least")
+    around = with_group_values(_both_ways(edges), ["centre"], "other", least)
     greater = around.where("other > centre")
     return greater.selectExpr("other AS vertex", "least(least, centre) AS component")
 

@@ -44,7 +44,8 @@ class ChainCrf:
         scores = (features @ self.weights).T[:, :, None] * [0, 1]
         forward, backward = scores.copy(), np.zeros_like(scores)
         for place in range(1, len(scores)):
-            forward[place] += np.logaddexp.reduce(forward[place - 1, ..., None] + self.transitions, 1)
+            behind = forward[place - 1, ..., None]
+            forward[place] += np.logaddexp.reduce(behind + self.transitions, 1)
             ahead = (scores[-place] + backward[-place])[:, None, :]
             backward[-place - 1] = np.logaddexp.reduce(self.transitions + ahead, 2)
         log_total = np.logaddexp.reduce(forward[-1], 1)
@@ -67,6 +68,7 @@ class ChainCrf:
         def objective(values: np.ndarray) -> tuple[float, np.ndarray]:
             loss, gradient = model(values).loss(features, labels)
             pull = stiffness * (values - prior)
-            return (loss + pull @ (values - prior) / 2) / labels.size, (gradient + pull) / labels.size
+            loss += pull @ (values - prior) / 2
+            return loss / labels.size, (gradient + pull) / labels.size
 
         return model(minimize(objective, prior)) if labels.size else self

@@ -20,6 +20,9 @@ from lakemirror.frames import union_all
 from lakemirror.llm.joins import join_lookup, row_key, sieve, without_rows
 from lakemirror.scratch import materialize
 
+# Texts are searched in overlapping stretches, so that no fingerprint carries a whole long text.
+_STRETCH_WORDS = 256
+
 _SEPARATORS = "".join(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
@@ -125,26 +128,41 @@ def _anchors(windows: DataFrame, schemes: dict[int, int], gram: int) -> DataFram
     return union_all(firsts).groupBy("fingerprint").agg(reaches.alias("reaches"))
 
 
+def _stretches(documents: DataFrame, window: int) -> DataFrame:
+    """The ``words`` of each document from some ``origin`` on. Every window lies within a row."""
+    texts = documents.select(row_key().alias("row"), _words().alias("words"))
+    stretches = F.transform(
+        F.sequence(F.lit(0), F.size("words"), F.lit(_STRETCH_WORDS)),
+        lambda origin: F.struct(
+            origin.alias("origin"),
+            F.slice("words", origin + 1, _STRETCH_WORDS + window - 1).alias("words"),
+        ),
+    )
+    return texts.select("row", F.inline(stretches))
+
+
 def _extended_hits(
     documents: DataFrame, anchors: DataFrame, schemes: dict[int, int], window: int
 ) -> DataFrame:
     """Per document, the passages around its hits that may be windows, with where they start."""
-    texts = documents.select(row_key().alias("row"), _words().alias("words"))
-    fingerprints = union_all([winnow(texts, k, width) for k, width in schemes.items()])
     greatest_lead = max(schemes.values()) - 1
     context_start = F.greatest(F.col("place") - greatest_lead, F.lit(0))
-    likely = sieve(fingerprints, anchors, "fingerprint").select(
-        "row",
-        "fingerprint",
-        "place",
-        context_start.alias("context_start"),
-        F.slice("words", context_start + 1, window + greatest_lead).alias("context"),
-    )
-    hits = join_lookup(likely, anchors, ["fingerprint"], "row").select("*", F.inline("reaches"))
+    likely = [
+        sieve(winnow(_stretches(documents, window), k, width), anchors, "fingerprint").select(
+            "row",
+            "fingerprint",
+            (F.col("origin") + F.col("place")).alias("place"),
+            (F.col("origin") + context_start).alias("context_start"),
+            F.slice("words", context_start + 1, window + greatest_lead).alias("context"),
+        )
+        for k, width in schemes.items()
+    ]
+    hits = join_lookup(union_all(likely), anchors, ["fingerprint"], "row")
     start = F.col("place") - F.col("lead")
     passage = F.slice("context", start - F.col("context_start") + 1, F.col("length"))
     return (
-        hits.where(start >= 0)
+        hits.select("*", F.inline("reaches"))
+        .where(start >= F.col("context_start"))
         .groupBy("row", F.concat_ws(" ", passage).alias("passage"), "length")
         .agg(F.collect_set(start).alias("starts"))
     )

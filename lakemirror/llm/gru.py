@@ -23,6 +23,10 @@ END = 0
 # Scoring keeps the states of about this many tokens at a time.
 _SCORING_TOKENS = 1 << 15
 
+# Adam's moments are kept clear of subnormal numbers, which are slow to compute with. The damping
+# lets a token that was seen only once or twice move less than a frequent one.
+_TINY, _DAMPING = 1e-12, 0.3
+
 
 @dataclass(frozen=True)
 class Gru:
@@ -54,7 +58,8 @@ class Gru:
         values = self.weights if values is None else values
         shapes = _shapes(self.class_bounds[-1], len(self.class_bounds) - 1, self.hidden)
         parts = np.split(values, np.cumsum([rows * columns for rows, columns in shapes.values()]))
-        return SimpleNamespace(**{name: part.reshape(shapes[name]) for name, part in zip(shapes, parts)})
+        matrices = map(np.reshape, parts, shapes.values())
+        return SimpleNamespace(**dict(zip(shapes, matrices)))
 
     def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of each text's probability. Texts end with ``END``.
@@ -134,8 +139,8 @@ class Gru:
             inputs, targets = np.resize(np.roll(tokens, 1), shape).T, np.resize(tokens, shape).T
             state = np.zeros((self.hidden, lanes), np.float32)
             for start in range(0, len(inputs), steps):
-                window = slice(start, start + steps)
-                _, gradient, state = model.backpropagate(inputs[window].copy(), targets[window], state)
+                window = inputs[start : start + steps].copy(), targets[start : start + steps]
+                _, gradient, state = model.backpropagate(*window, state)
                 updates += 1
                 mean += max(0.1, 1 / updates) * (gradient + _TINY - mean)
                 square += max(0.01, 1 / updates) * (gradient * gradient + _TINY - square)
@@ -180,11 +185,6 @@ class Gru:
         return scores[unsorted], d_features[unsorted, :-1] if slopes else None
 
 
-# Adam's moments are kept clear of subnormal numbers, which are slow to compute with. The damping
-# lets a token that was seen only once or twice move less than a frequent one.
-_TINY, _DAMPING = 1e-12, 0.3
-
-
 def _shapes(tokens: int, classes: int, hidden: int) -> dict[str, tuple[int, int]]:
     """The layers in the order of the weight vector. A column beyond ``hidden`` is the bias."""
     return {

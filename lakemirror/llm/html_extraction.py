@@ -96,13 +96,9 @@ def extract_main_text(pages: DataFrame, extractor: Extractor) -> DataFrame:
 
 
 def _marked_blocks(htmls: pa.Array) -> dict:
-    return {
-        "blocks": [
-            [
-                (evidence == IN_ARTICLE, features)
-                for evidence, features in zip(layout.evidence().tolist(), layout.features().tolist())
-                if evidence in (FURNITURE, IN_ARTICLE)
-            ]
-            for layout in map(Layout, htmls.to_pylist())
-        ]
-    }
+    def examples(layout: Layout) -> list[tuple[bool, list[float]]]:
+        blocks = zip(layout.evidence().tolist(), layout.features().tolist())
+        certain = FURNITURE, IN_ARTICLE
+        return [(evidence == IN_ARTICLE, row) for evidence, row in blocks if evidence in certain]
+
+    return {"blocks": [examples(Layout(html)) for html in htmls.to_pylist()]}

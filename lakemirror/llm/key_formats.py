@@ -11,9 +11,17 @@ import binascii
 import json
 import re
 
-# A letter for each DER tag that keys use: integer, bit string, octet string, object identifier,
-# sequence, and the first two context-specific tags.
-_DER_LETTERS = {0x02: "I", 0x03: "B", 0x04: "O", 0x06: "D", 0x30: "S", 0x81: "1", 0xA0: "0", 0xA1: "1"}
+# A letter for each DER tag that keys use.
+_DER_LETTERS = {
+    0x02: "I",  # integer
+    0x03: "B",  # bit string
+    0x04: "O",  # octet string
+    0x06: "D",  # object identifier
+    0x30: "S",  # sequence
+    0x81: "1",  # the optional members 0 and 1
+    0xA0: "0",
+    0xA1: "1",
+}
 _CONSTRUCTED = 0x20
 _DEEPEST_NESTING = 16
 # The start of the object identifiers under 1.2.840.113549.1, which holds the PKCS schemes.

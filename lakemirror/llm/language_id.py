@@ -73,7 +73,7 @@ class LanguageModel:
         return {"lang_pred": languages, "score": scores}
 
     def _vote(self, rows: SparseRows, rivals: Sequence[Languages]) -> tuple[np.ndarray, np.ndarray]:
-        """The rival with most wins, and the confidence of its closest contest, which breaks ties."""
+        """The rival with most wins, and its confidence in its closest contest, the tiebreak."""
         shape = len(rivals), len(rows.bounds) - 1
         wins, closest = np.zeros(shape), np.full(shape, np.inf)
         for first, second in combinations(range(len(rivals)), 2):
@@ -114,14 +114,12 @@ def fit_language_model(
     examples = sample.select("draw", "entries", grams.alias("grams"))
     examples = examples.select("draw", "grams.*", F.inline("entries"))
     trained = examples.groupBy("contest").applyInArrow(_train, "contest int, weights binary")
-    machines = {
-        contests[contest]: np.frombuffer(weights, np.float32) for contest, weights in trained.collect()
-    }
+    machines = {contests[no]: np.frombuffer(raw, np.float32) for no, raw in trained.collect()}
     return LanguageModel(grouped, machines)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per document, ``lang_pred`` and a ``score`` from 0 to 1, from the whole text and nothing else.
+    """Per document, ``lang_pred`` and a ``score`` from 0 to 1, from the whole text alone.
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under a model
     that knows no language. Exact ties go to the first language in sorted order. Repeated rows and
@@ -169,7 +167,7 @@ def _folded_letters() -> np.ndarray:
 
 
 def _sample_cuts(labelled: DataFrame, size: int) -> dict[str, int]:
-    """Per language, the greatest of its ``size`` least draws, found without gathering a language."""
+    """Per language, the greatest of its ``size`` least draws. No language is gathered."""
     draws = labelled.select("lang", "draw").distinct()
     parts = int(labelled.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     for scope in (["lang", F.pmod("draw", F.lit(parts))], ["lang"]):

@@ -106,7 +106,7 @@ def _tokens(line: str) -> Column:
 
 
 def _masked(tokens: Column) -> Column:
-    return F.transform(tokens, lambda token: F.when(token.rlike("[0-9]"), VARIABLE).otherwise(token))
+    return F.transform(tokens, lambda word: F.when(word.rlike("[0-9]"), VARIABLE).otherwise(word))
 
 
 def _digest(text: str) -> Column:

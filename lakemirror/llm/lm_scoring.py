@@ -131,16 +131,17 @@ def fit_recurrent_lm(documents: DataFrame, training: Training = Training()) -> R
     common = common.orderBy(F.desc("n"), "word").limit(training.common_words).toArrow()
 
     n_texts, n_tokens, n_distinct = (total or 0 for total in totals)
-    shortlist = common["n"].to_numpy()[: training.shortlist]
+    words, word_counts = common["word"].combine_chunks(), common["n"].to_numpy()
+    shortlist = word_counts[: training.shortlist]
     token_counts = np.append([n_texts, n_tokens - n_texts - shortlist.sum()], shortlist)
     network = Gru.initial(token_counts + SMOOTHING, training.hidden, training.classes)
-    learner = Scorer(network, common["word"].combine_chunks().take(np.arange(len(shortlist))), shortlist)
+    learner = Scorer(network, words.take(np.arange(len(shortlist))), shortlist)
     visits = math.ceil(training.least_tokens / max(n_tokens, 1)) or 1
     for period in range(training.periods):
         part = texts.where(F.pmod(F.hash("text").cast("long") + period, training.periods) < visits)
         rate = training.rate * (1 - period / training.periods)
         learner = _after_period(learner, part, rate, training.steps)
-    scorer = Scorer(learner.network, common["word"].combine_chunks(), common["n"].to_numpy())
+    scorer = Scorer(learner.network, words, word_counts)
     return RecurrentLm(scorer, counts, n_texts, n_tokens, n_distinct)
 
 
@@ -156,7 +157,9 @@ def score_documents(documents: DataFrame, model: RecurrentLm) -> DataFrame:
         "n_words long, n_other long, network_score double, log_counts double,"
         " other_log_counts double, rare_words array<string>"
     )
-    known = per_text(documents, lambda texts: scorer.value.score(texts), schema, "text", _SLICE_BYTES)
+    known = per_text(
+        documents, lambda texts: scorer.value.score(texts), schema, slice_bytes=_SLICE_BYTES
+    )
     scored = documents.select("doc_id", known.alias("known")).select("doc_id", "known.*")
     scored = scored.withColumn("n_rare", F.size("rare_words"))
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
@@ -172,7 +175,8 @@ def score_documents(documents: DataFrame, model: RecurrentLm) -> DataFrame:
     n_tokens = F.col("n_words") + 1
     all_log_counts = F.col("log_counts") + rare_log_counts + math.log10(model.n_texts + SMOOTHING)
     mass = model.n_tokens + SMOOTHING * (model.n_distinct + 1)
-    shares = F.col("other_log_counts") + rare_log_counts - F.col("n_other") * math.log10(model.other_mass)
+    other_log_counts = F.col("other_log_counts") + rare_log_counts
+    shares = other_log_counts - F.col("n_other") * math.log10(model.other_mass)
     score = F.col("network_score") + shares
     return rows.select(
         "doc_id",
@@ -194,7 +198,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for texts in _slices(batches):
         words = Words.of(pc.ascii_lower(texts))
         spellings = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
-        held.append(pa.table({"word": spellings, "n": np.append(np.bincount(words.codes), len(texts))}))
+        counts = np.append(np.bincount(words.codes), len(texts))
+        held.append(pa.table({"word": spellings, "n": counts}))
         if sum(map(len, held)) > _COUNTS_HELD_BY_A_TASK:
             yield from _summed(held)
             held = []
@@ -215,8 +220,9 @@ def _after_period(learner: Scorer, texts: DataFrame, rate: float, steps: int) ->
         streams = map(shared.value.tokens, _slices(batches))
         network, seen = shared.value.network.trained(streams, rate, steps)
         if seen:
-            parts = [part.tobytes() for part in np.array_split(network.weights, _AVERAGING_PARTS)]
-            yield pa.record_batch({"part": range(len(parts)), "seen": [seen] * len(parts), "weights": parts})
+            parts = enumerate(np.array_split(network.weights, _AVERAGING_PARTS))
+            rows = [{"part": no, "seen": seen, "weights": part.tobytes()} for no, part in parts]
+            yield pa.RecordBatch.from_pylist(rows)
 
     trained = texts.mapInArrow(train, "part long, seen long, weights binary")
     parts = trained.groupBy("part").applyInArrow(_average, "part long, weights binary").collect()

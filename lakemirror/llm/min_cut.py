@@ -44,7 +44,7 @@ def source_side(surplus: Sequence[int], edges: Iterable[tuple[int, int, int]]) -
 def _search(
     start: int, surplus: list[int], residual: list[Counter], closed: list[bool]
 ) -> tuple[dict[int, int], int | None]:
-    """The nodes reached breadth first, and the first of them that can still pass flow to the sink."""
+    """The nodes reached breadth first, and the first that can still pass flow to the sink."""
     came_from, queue = {start: start}, deque([start])
     while queue:
         node = queue.popleft()

@@ -69,7 +69,7 @@ def _grouped(documents: DataFrame, hasher: MinMaxHasher, min_percent: int) -> Da
         "vertex",
         F.min("first_id").alias("component_id"),
     )
-    names = named.select("digest", "component_id").join(vertices.select("digest", "salts"), "digest")
+    names = vertices.select("digest", "salts").join(named["digest", "component_id"], "digest")
     rows = join_salted(signed.drop("buckets"), names, ["digest"], "row", "left")
     component_id = F.coalesce("component_id", "row.doc_id")
     return rows.select(
@@ -185,7 +185,8 @@ def _tile_links(unsettled: DataFrame, sets: DataFrame, min_percent: int) -> Data
 
     def side(rows: DataFrame, is_probe: bool, probe: Column, target: Column) -> DataFrame:
         places = probe.alias("probe_block"), target.alias("target_block")
-        return rows.select("pool", "vertex", "component", F.lit(is_probe).alias("is_probe"), *places)
+        role = F.lit(is_probe).alias("is_probe")
+        return rows.select("pool", "vertex", "component", role, *places)
 
     outsiders = blocked.where("component != pool")
     probes = side(outsiders, True, own("probe_blocks"), every("target_blocks"))

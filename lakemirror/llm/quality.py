@@ -46,8 +46,10 @@ def fit_line_labeller(
     result is ``UNTRAINED_LABELLER``.
     """
     is_good = F.col("quality").cast("int") > 0
-    verdicts = labels.groupBy("doc_id").agg(F.min(is_good).alias("good"), F.max(is_good).alias("any"))
-    chosen = verdicts.where("good = any").orderBy(F.xxhash64("doc_id")).limit(max_documents)
+    verdicts = labels.groupBy("doc_id").agg(
+        F.min(is_good).alias("good"), (F.min(is_good) == F.max(is_good)).alias("agreed")
+    )
+    chosen = verdicts.where("agreed").orderBy(F.xxhash64("doc_id")).limit(max_documents)
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     runs = per_text(texts, _feature_runs, "runs array<array<double>>")["runs"]
     sample = (

@@ -42,11 +42,17 @@ WITH source AS (
           UNION ALL SELECT true, item_id, text FROM benchmark)
 ), width AS (
     SELECT DISTINCT least(len(words), 10) AS width FROM source WHERE is_item AND len(words) > 0
+), word AS (
+    SELECT r, is_item, id, len(words) AS n, generate_subscripts(words, 1) AS place,
+           unnest(words) AS word
+    FROM source
+), ahead AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY r ORDER BY place ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS words
+    FROM word
 ), passage AS (
-    SELECT r, is_item, id, width, unnest(range(1, len(words) - width + 2)) AS place,
-           unnest([array_to_string(words[i:i + width - 1], ' ')
-                   FOR i IN range(1, len(words) - width + 2)]) AS passage
-    FROM source, width WHERE NOT is_item OR width = least(len(words), 10)
+    SELECT r, is_item, id, width, place, array_to_string(words[:width], ' ') AS passage
+    FROM ahead, width WHERE len(words) >= width AND (NOT is_item OR width = least(n, 10))
 ), hit AS (
     SELECT doc.r, item.id::VARCHAR AS item_id, unnest(range(doc.place, doc.place + doc.width)) AS at
     FROM passage AS doc JOIN passage AS item USING (passage)
@@ -96,12 +102,12 @@ WITH doc AS (
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), word AS (
-    SELECT r, generate_subscripts(words, 1) AS place, unnest(words) AS word,
-           unnest([md5(array_to_string(words[i:i + 34], ' '))
-                   FOR i IN range(1, len(words) - 33)]) AS passage
-    FROM doc
+    SELECT r, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM doc
+), ahead AS (
+    SELECT *, if(count(*) OVER w = 35, string_agg(word, ' ') OVER w, NULL) AS passage
+    FROM word WINDOW w AS (PARTITION BY r ORDER BY place ROWS BETWEEN CURRENT ROW AND 34 FOLLOWING)
 ), start AS (
-    SELECT r, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM word
+    SELECT r, place, word, count(passage) OVER (PARTITION BY passage) > 1 AS repeats FROM ahead
 ), judged AS (
     SELECT r, place, word,
            bool_or(repeats) OVER (PARTITION BY r ORDER BY place ROWS 34 PRECEDING) AS removed
@@ -119,10 +125,13 @@ WITH RECURSIVE doc AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
         '[^\x20\x09-\x0D]+') AS words
     FROM documents
+), word AS (
+    SELECT r, len(words) AS n, generate_subscripts(words, 1) AS place, unnest(words) AS word
+    FROM doc
 ), shingle AS (
-    SELECT DISTINCT r, unnest([array_to_string(words[i:i + 3], ' ')
-                               FOR i IN range(1, greatest(len(words) - 2, 2))]) AS shingle
-    FROM doc WHERE len(words) > 0
+    SELECT DISTINCT r, string_agg(word, ' ') OVER w AS shingle
+    FROM word WINDOW w AS (PARTITION BY r ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    QUALIFY count(*) OVER w = least(n, 4)
 ), sized AS (
     SELECT r, count(*) AS n FROM shingle GROUP BY r
 ), shared AS (
