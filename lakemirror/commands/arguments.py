@@ -50,8 +50,8 @@ class Arguments:
                 return value
         raise BadArguments(f"{names[0]} is required")
 
-    def flag(self, name: str) -> bool:
-        value = self.text(name, "false").lower()
+    def flag(self, name: str, default: bool = False) -> bool:
+        value = self.text(name, str(default)).lower()
         if value not in ("true", "false"):
             raise BadArguments(f"{name} must be true or false")
         return value == "true"

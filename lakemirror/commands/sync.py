@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from dataclasses import replace
 
-from lakemirror.commands.arguments import Arguments
+from pyspark.sql import DataFrame, SparkSession
+
+from lakemirror.commands.arguments import Arguments, BadArguments
 from lakemirror.frames import counting
+from lakemirror.lake.apply import create_mirrors
 from lakemirror.settings import (
     DEFAULT_KEY_RANGE_SIZE,
     DEFAULT_TRIGGER_SECONDS,
@@ -13,10 +16,12 @@ from lakemirror.settings import (
     TableSettings,
 )
 from lakemirror.sources.archive import ArchiveTopic, write_archive
+from lakemirror.sources.catalog import CATALOG_SCHEMA, Connection, read_catalog, source_keys
 from lakemirror.sources.topic import EARLIEST, LATEST, FileTopic, KafkaTopic, Position, Topic
 from lakemirror.streaming.sync import Sync
 
 TABLE_SETTINGS = "tablePrimerKeys"
+MYSQL_PORT = 3306
 
 
 def sync(spark: SparkSession, argument: str | None) -> dict:
@@ -54,22 +59,52 @@ def sync_arguments(argument: str | None) -> Arguments:
 
 
 def build_sync(spark: SparkSession, given: Arguments) -> Sync:
-    return Sync(_topic(given), given.lake(spark), sync_options(given), given.text("checkPointPath"))
-
-
-def sync_options(given: Arguments) -> SyncOptions:
+    """The sync that the argument describes. With a catalog, its tables are created at once."""
+    topic, lake, catalog = _topic(given), given.lake(spark), source_catalog(spark, given)
+    options = sync_options(given, catalog)
+    if catalog is not None:
+        lake.write(lambda snapshot: create_mirrors(snapshot, catalog, options))
+    return Sync(topic, lake, options, given.text("checkPointPath"))
+
+
+def sync_options(given: Arguments, catalog: DataFrame | None = None) -> SyncOptions:
+    tables = TableSettings.parse(given.text_map(TABLE_SETTINGS))
+    if catalog is not None:
+        tables = replace(tables, source_keys=source_keys(catalog))
     range_size = given.count("keyRangeSize", DEFAULT_KEY_RANGE_SIZE)
-    return SyncOptions(
-        tables=TableSettings.parse(given.text_map(TABLE_SETTINGS)),
-        only_tables=given.tables("onlyTables"),
-        soft_deletes=given.flag("softDeletes"),
-        key_range_size=range_size if given.flag("keyRanges") else None,
-        merge_database_shards=given.flag("mergeDatabaseShards"),
-        keep_change_log=given.flag("keepChangeLog"),
-        apply_key_changes=given.flag("applyKeyChanges"),
-        apply_truncates=given.flag("applyTruncates"),
-        tidy_every_batches=given.count("tidyEveryBatches"),
+    try:
+        return SyncOptions(
+            tables=tables,
+            only_tables=given.tables("onlyTables"),
+            soft_deletes=given.flag("softDeletes"),
+            partial_images=given.flag("partialImages"),
+            key_range_size=range_size if given.flag("keyRanges", default=True) else None,
+            merge_database_shards=given.flag("mergeDatabaseShards"),
+            keep_change_log=given.flag("keepChangeLog"),
+            apply_key_changes=given.flag("applyKeyChanges"),
+            apply_truncates=given.flag("applyTruncates"),
+            tidy_every_batches=given.count("tidyEveryBatches"),
+        )
+    except ValueError as error:
+        raise BadArguments(str(error)) from error
+
+
+def source_catalog(spark: SparkSession, given: Arguments) -> DataFrame | None:
+    """The source's catalog, from a stored copy or from its server, if the argument names either."""
+    if (path := given.text("catalogPath")) is not None:
+        return spark.read.schema(CATALOG_SCHEMA).parquet(path)
+    if not (members := given.text_map("catalogServer")):
+        return None
+    server, named = Arguments(members), ("host", "port", "user", "password", "driver")
+    connection = Connection(
+        server.required("host"),
+        server.count("port", MYSQL_PORT),
+        server.required("user"),
+        server.required("password"),
+        server.text("driver"),
+        {name: value for name, value in members.items() if name not in named},
     )
+    return read_catalog(spark, connection)
 
 
 def _range(given: Arguments) -> tuple[Position, Position]:

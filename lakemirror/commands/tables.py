@@ -7,26 +7,30 @@ from collections.abc import Callable
 from pyspark.sql import SparkSession
 
 from lakemirror.commands.arguments import Arguments, BadArguments
-from lakemirror.commands.sync import sync_arguments, sync_options
-from lakemirror.lake.entries import KEY_RANGE, TABLE_SHARD
+from lakemirror.commands.sync import source_catalog, sync_arguments, sync_options
+from lakemirror.lake.entries import DAY, KEY_RANGE, TABLE_SHARD
 from lakemirror.lake.manifest import Edit
 from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.repairs import replay_keyless_images
 from lakemirror.lake.rewrites import cluster_by_key, fold_helper
-from lakemirror.settings import DEFAULT_KEY_COLUMN
+from lakemirror.settings import DEFAULT_KEY_COLUMN, split_names
 
 
 def load(spark: SparkSession, argument: str | None) -> dict:
     """Start a table from an earlier copy in any format that Spark reads."""
     given = Arguments.parse(argument)
-    lake, key_column = given.lake(spark), given.text("keyColumn", DEFAULT_KEY_COLUMN)
-    is_sharded = given.flag("ifPartition")
-    range_size = given.count("keyRangeSize") if is_sharded else None
+    lake, several = given.lake(spark), given.text("keyColumns")
+    key_column = split_names(several) if several else given.text("keyColumn", DEFAULT_KEY_COLUMN)
+    is_sharded, date_column = given.flag("ifPartition"), given.text("dateColumn")
+    range_size = given.count("keyRangeSize") if is_sharded and not date_column else None
+    by_shard = [KEY_RANGE if range_size else TABLE_SHARD] if is_sharded else []
     mirror = Mirror.open(
         lake.snapshot(),
         *given.table(),
-        partition_by=[KEY_RANGE if range_size else TABLE_SHARD] if is_sharded else [],
+        partition_by=[DAY] if date_column else by_shard,
         key_range_size=range_size,
+        date_column=date_column,
+        partial_images=given.flag("partialImages"),
         soft_deletes=given.flag("softDeletes"),
     )
     if mirror.table.files():
@@ -68,7 +72,7 @@ def cluster(spark: SparkSession, argument: str | None) -> dict:
 def replay(spark: SparkSession, argument: str | None) -> dict:
     """Recover quarantined rows by the key columns that their messages name."""
     given = sync_arguments(argument)
-    options = sync_options(given)
+    options = sync_options(given, source_catalog(spark, given))
     replayed = given.lake(spark).write(lambda now: replay_keyless_images(now, options))
     return {"version": replayed.version}
 

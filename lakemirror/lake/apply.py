@@ -7,15 +7,21 @@ own partition, and these jobs run side by side.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from lakemirror.frames import run_concurrently
-from lakemirror.functions.routing import database_shard, logical_database
+from lakemirror.functions.routing import (
+    database_shard,
+    logical_database,
+    logical_table,
+    table_shard,
+)
 from lakemirror.lake.entries import (
+    DAY,
     DB_SHARD,
     IMAGE,
     KEY_RANGE,
@@ -25,13 +31,15 @@ from lakemirror.lake.entries import (
     TABLE_SHARD,
     keep_latest,
     keep_latest_values,
+    with_partial_image_state,
     with_soft_delete_state,
 )
-from lakemirror.lake.manifest import Edit, Partition, bytes_of
-from lakemirror.lake.mirror import Mirror
-from lakemirror.lake.rewrites import Incoming, delete_insert
+from lakemirror.lake.manifest import Edit, bytes_of
+from lakemirror.lake.mirror import Mirror, no_entries
+from lakemirror.lake.naming import table_name
+from lakemirror.lake.rewrites import Incoming, add_to_helper, delete_insert
 from lakemirror.lake.store import Snapshot
-from lakemirror.lake.table import Table
+from lakemirror.lake.table import Reach, Table
 from lakemirror.operators.changes import event_order, is_delete
 from lakemirror.operators.envelopes import LOGICAL_TABLE
 from lakemirror.operators.schemas import declared_types
@@ -58,8 +66,11 @@ def merge_changes(
     key inserts it. ``declarations`` are data messages with dictionaries, from which the mirrors
     learn their column types.
     """
-    collapse = keep_latest_values if options.soft_deletes else keep_latest
-    entries = collapse(_as_entries(changes, options), _ENTRY_KEY)
+    entries = _as_entries(changes, options)
+    # Partial images are collapsed column by column, which has to wait until the columns are known.
+    if not options.partial_images:
+        collapse = keep_latest_values if options.soft_deletes else keep_latest
+        entries = collapse(entries, _ENTRY_KEY)
     return _deliver(snapshot, entries, options, declarations=declarations)
 
 
@@ -73,8 +84,10 @@ def append_changes(
 def store_in_helpers(
     snapshot: Snapshot, changes: DataFrame, options: SyncOptions = DEFAULT_OPTIONS
 ) -> list[Edit]:
-    """Add every change to its mirror's helper table, to be merged by readers or by a fold."""
-    return _deliver(snapshot, _as_entries(changes, options), options, _store_in_helper)
+    """Add changes to their mirrors' helpers without collapsing them, for readers or a fold."""
+    if options.soft_deletes or options.partial_images:
+        raise ValueError("changes that build on earlier ones must be collapsed; use merge_changes")
+    return _deliver(snapshot, _as_entries(changes, options), options, add_to_helper)
 
 
 def target_database(options: SyncOptions) -> Column:
@@ -82,14 +95,65 @@ def target_database(options: SyncOptions) -> Column:
     return logical_database("db") if options.merge_database_shards else F.col("db")
 
 
-def _append(mirror: Mirror, incoming: Incoming) -> Edit:
-    return mirror.append(incoming.entries, incoming.arranged)
+def open_mirror(
+    snapshot: Snapshot,
+    db: str,
+    tb: str,
+    options: SyncOptions,
+    has_key_ranges: bool = False,
+    spans_databases: bool = False,
+) -> Mirror:
+    """The mirror of ``db.tb``, laid out as the options say if it is new."""
+    date_column = options.tables.date_columns.get(f"{db}.{tb}")
+    range_size = options.key_range_size if has_key_ranges and not date_column else None
+    partition = DAY if date_column else KEY_RANGE if range_size else TABLE_SHARD
+    mirror = Mirror.open(
+        snapshot,
+        db,
+        tb,
+        [DB_SHARD, partition] if spans_databases else [partition],
+        soft_deletes=options.soft_deletes,
+        partial_images=options.partial_images,
+        key_range_size=range_size,
+        date_column=date_column or None,
+    )
+    if mirror.spec.soft_deletes != options.soft_deletes:
+        raise ValueError(f"{mirror.table.name} was created with another setting for deletes")
+    if mirror.spec.partial_images != options.partial_images:
+        raise ValueError(f"{mirror.table.name} was created with another setting for images")
+    if spans_databases and DB_SHARD not in mirror.key:
+        raise ValueError(f"{mirror.table.name} was not created to hold several database shards")
+    return mirror
 
 
-def _store_in_helper(mirror: Mirror, incoming: Incoming) -> Edit:
-    return mirror.table.write(
-        incoming.entries, incoming.operation, helper=True, arranged=incoming.arranged
+def create_mirrors(snapshot: Snapshot, catalog: DataFrame, options: SyncOptions) -> list[Edit]:
+    """An empty mirror for each logical table with a key in the catalog, unless it has one."""
+    columns = catalog.withColumns({"db": F.col("db_name"), "tb": logical_table("source_table")})
+    tables = columns.groupBy(target_database(options).alias("target"), "tb").agg(
+        F.expr("array_distinct(sort_array(collect_set((col_no, col_name))).col_name) AS names"),
+        F.bool_or("is_key").alias("has_key"),
+        F.bool_or(table_shard("source_table").isNotNull()).alias("is_sharded"),
+        F.bool_or(options.tables.has_key_ranges()).alias("has_key_ranges"),
+        F.bool_or(target_database(options) != F.col("db")).alias("spans_databases"),
     )
+    nothing = _as_entries(no_entries(snapshot), options)
+
+    def create(table: Row) -> Edit:
+        layout = table.has_key_ranges, table.spans_databases
+        mirror = open_mirror(snapshot, table.target, table.tb, options, *layout)
+        mirror = mirror.with_columns(filter(None, table.names), table.is_sharded)
+        return mirror.table.widened(mirror.spread_images(nothing).schema).unchanged()
+
+    return [
+        create(table)
+        for table in tables.where("has_key").dropna(subset=["target", "tb"]).collect()
+        if table_name(table.target, table.tb) not in snapshot.states
+        if options.only_tables is None or (table.target, table.tb) in options.only_tables
+    ]
+
+
+def _append(mirror: Mirror, incoming: Incoming) -> Edit:
+    return mirror.append(incoming.entries, incoming.size)
 
 
 def _as_entries(changes: DataFrame, options: SyncOptions) -> DataFrame:
@@ -107,6 +171,8 @@ def _as_entries(changes: DataFrame, options: SyncOptions) -> DataFrame:
         options.tables.merges_on_read().alias("merges_on_read"),
         options.tables.has_key_ranges().alias("has_key_ranges"),
     )
+    if options.partial_images:
+        return with_partial_image_state(entries)
     return with_soft_delete_state(entries) if options.soft_deletes else entries
 
 
@@ -134,72 +200,52 @@ def _deliver(
         staged, types = run_concurrently(spark, [stage, read_types])
 
         def deliver_to_mirror(summary: Row) -> Edit:
-            name = (summary.db, summary.tb)
-            is_sharded = any(shard.dt is not None for shard in summary.shards)
-            mirror = _open_mirror(snapshot, summary, options).with_types(types.get(name, ()))
-            mirror = mirror.with_columns(summary.names, is_sharded)
-            files = staged.files({name})
-            incoming = Incoming(
-                mirror.spread_images(staged.read(files)),
-                bytes_of(files),
-                frozenset(summary.ops),
-                _partitions_of_shards(mirror, summary.shards),
+            name, shards = (summary.db, summary.tb), summary.shards
+            spans_databases = any(shard[DB_SHARD] is not None for shard in shards)
+            mirror = (
+                open_mirror(snapshot, *name, options, summary.has_key_ranges, spans_databases)
+                .with_types(types.get(name, ()))
+                .with_columns(summary.names, any(shard.dt is not None for shard in shards))
             )
-            by_strategy = _store_in_helper if summary.merges_on_read else delete_insert
-            return (write or by_strategy)(mirror, incoming)
+            files = staged.files({name})
+            own = mirror.spread_images(staged.read(files))
+            reach = _reach(mirror, own, shards)
+            own = mirror.combine(own) if options.partial_images and not write else own
+            # A row that moves to another day cannot be hidden by a helper in its new partition.
+            merges = summary.merges_on_read and not mirror.spec.date_column
+            by_strategy = add_to_helper if merges else delete_insert
+            return (write or by_strategy)(mirror, Incoming(own, bytes_of(files), reach))
 
         jobs = [partial(deliver_to_mirror, summary) for summary in _summaries(staged.read())]
         return run_concurrently(spark, jobs)
 
 
 def _summaries(entries: DataFrame) -> list[Row]:
-    """One row per mirror, the largest first: the shards and columns that its entries touch."""
-    shapes = entries.groupBy(
-        *LOGICAL_TABLE,
-        F.struct(DB_SHARD, TABLE_SHARD).alias("shard"),
-        "merges_on_read",
-        "has_key_ranges",
-        OP,
-        F.map_keys(IMAGE).alias("names"),
-    ).count()
-    summaries = (
-        shapes.selectExpr("*", "posexplode_outer(names) AS (place, name)")
-        .groupBy(*LOGICAL_TABLE)
-        .agg(
-            F.expr("collect_set(shard) AS shards"),
-            F.expr("array_compact(sort_array(collect_set(struct(place, name))).name) AS names"),
-            F.expr("bool_or(merges_on_read) AS merges_on_read"),
-            F.expr("bool_or(has_key_ranges) AS has_key_ranges"),
-            F.expr(f"collect_set({OP}) AS ops"),
-            F.expr("sum(count) AS cells"),
-        )
+    """One row per mirror, the largest first: its entries' columns and each shard's key span."""
+    settings = "merges_on_read", "has_key_ranges"
+    shapes = entries.groupBy(*_ENTRY_KEY[:-1], *settings).agg(
+        F.min(PK).alias("low"),
+        F.max(PK).alias("high"),
+        F.count("*").alias("rows"),
+        F.collect_set(F.map_keys(IMAGE)).alias("name_lists"),
     )
-    return sorted(summaries.collect(), key=lambda row: -row.cells)
+    placed = "transform(name_lists, one -> transform(one, (n, i) -> (i AS place, n AS name)))"
+    names = f"array_distinct(sort_array(flatten(collect_set(flatten({placed})))).name)"
+    summaries = shapes.groupBy(*LOGICAL_TABLE).agg(
+        F.collect_list(F.struct(DB_SHARD, TABLE_SHARD, "low", "high")).alias("shards"),
+        F.expr(names).alias("names"),
+        F.sum("rows").alias("rows"),
+        *(F.bool_or(name).alias(name) for name in settings),
+    )
+    return sorted(summaries.collect(), key=lambda row: -row.rows * len(row.names))
 
 
-def _partitions_of_shards(mirror: Mirror, shards: Sequence[Row]) -> set[Partition] | None:
-    """Staged files are arranged by shard, which suits every mirror that has no key ranges."""
-    partition_by = mirror.table.layout.partition_by
+def _reach(mirror: Mirror, entries: DataFrame, shards: list[Row]) -> Reach:
+    """Where the stored entries of the same keys can lie. Only key ranges need another look."""
+    table = mirror.table
+    partition_by, spans = table.layout.partition_by, [(shard.low, shard.high) for shard in shards]
+    if DAY in partition_by or not table.files():
+        return Reach(PK, spans, partitions=None)
     if KEY_RANGE in partition_by:
-        return None
-    return {tuple(shard[name] for name in partition_by) for shard in shards}
-
-
-def _open_mirror(snapshot: Snapshot, summary: Row, options: SyncOptions) -> Mirror:
-    range_size = options.key_range_size if summary.has_key_ranges else None
-    partition_by = [TABLE_SHARD if range_size is None else KEY_RANGE]
-    if any(shard[DB_SHARD] is not None for shard in summary.shards):
-        partition_by.insert(0, DB_SHARD)
-    mirror = Mirror.open(
-        snapshot,
-        summary.db,
-        summary.tb,
-        partition_by,
-        soft_deletes=options.soft_deletes,
-        key_range_size=range_size,
-    )
-    if mirror.spec.soft_deletes != options.soft_deletes:
-        raise ValueError(f"{mirror.table.name} was created with another setting for deletes")
-    if DB_SHARD in partition_by and DB_SHARD not in mirror.key:
-        raise ValueError(f"{mirror.table.name} was not created to hold several database shards")
-    return mirror
+        return table.reach_of(entries, PK)
+    return Reach(PK, spans, {tuple(shard[name] for name in partition_by) for shard in shards})

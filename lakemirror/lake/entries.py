@@ -8,17 +8,18 @@ op; unless they say when they were read, they count as older than every change.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import last_per, quoted
-from lakemirror.operators.envelopes import DELETE
+from lakemirror.operators.envelopes import DELETE, UPDATE
 
 PK, OP, ORDER, IMAGE = "_pk", "_op", "_order", "_image"
 FIRST_TS, IMAGE_RANK = "_first_ts", "_image_rank"
-DB_SHARD, TABLE_SHARD, KEY_RANGE = "db_shard", "dt", "range_dt"
+SET_AT, RESET_AT = "_set_at", "_reset_at"
+DB_SHARD, TABLE_SHARD, KEY_RANGE, DAY = "db_shard", "dt", "range_dt", "part_day"
 
 # A source column whose name is taken, or starts like a system column, is stored with this prefix.
 SOURCE_PREFIX = "src_"
@@ -52,10 +53,44 @@ def with_soft_delete_state(entries: DataFrame) -> DataFrame:
     return entries.selectExpr("*", f"{ORDER}.ts AS {FIRST_TS}", rank)
 
 
+def keep_latest_cells(
+    entries: DataFrame, key: Sequence[str], columns: Mapping[str, str]
+) -> DataFrame:
+    """Combine a key's entries column by column, for updates that name only some columns.
+
+    Each of the source ``columns`` keeps the value that was set last, unless an insert or a delete
+    has reset the row since.
+    """
+    set_at, reset_at = F.col(SET_AT), F.col(RESET_AT)
+    cells = [
+        F.max(F.struct(set_at[name].alias("at"), F.col(quoted(stored)).alias("text"))).alias(stored)
+        for name, stored in columns.items()
+    ]
+    rest = entries.drop(*key, *columns.values(), SET_AT, RESET_AT).columns
+    latest = entries.groupBy(*reversed(key)).agg(
+        F.max_by(F.struct(*rest), ORDER).alias("_last"), F.max(reset_at).alias(RESET_AT), *cells
+    )
+    values, stamps = [], []
+    for name, stored in columns.items():
+        cell = F.col(quoted(stored))
+        values.append(F.when(reset_at.isNull() | (cell.at >= reset_at), cell.text).alias(stored))
+        stamps += [F.lit(name), cell.at]
+    return latest.select(*key, "_last.*", reset_at, F.create_map(stamps).alias(SET_AT), *values)
+
+
+def with_partial_image_state(entries: DataFrame) -> DataFrame:
+    """Add what ``keep_latest_cells`` needs to entries that have an ``IMAGE``."""
+    return entries.selectExpr(
+        "*",
+        f"transform_values({IMAGE}, (name, text) -> {ORDER}) AS {SET_AT}",
+        f"IF({OP} = '{UPDATE}', NULL, {ORDER}) AS {RESET_AT}",
+    )
+
+
 def stored_names(names: Iterable[str]) -> dict[str, str]:
     """The name under which each source column is stored. Spark ignores case: ``A`` takes ``a``."""
     columns: dict[str, str] = {}
-    taken = {DB_SHARD, TABLE_SHARD, KEY_RANGE, ""}
+    taken = {DB_SHARD, TABLE_SHARD, KEY_RANGE, DAY, ""}
     for name in dict.fromkeys(names):
         stored = name
         while stored.lower() in taken or stored.startswith("_"):

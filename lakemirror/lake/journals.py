@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lakemirror.frames import cached
 from lakemirror.functions.times import arrival_ms, utc_date
@@ -31,15 +30,12 @@ def with_arrival(rows: DataFrame) -> DataFrame:
 
 
 def stored_alongside(table: Table, rows: DataFrame, clock: str) -> DataFrame:
-    """The stored rows in the partitions, and the stretch of the integer ``clock``, of ``rows``."""
+    """The stored rows in the partitions of ``rows``, and in their stretches of ``clock`` there."""
     table = table.widened(rows.schema)
     if not table.files():
         return table.read()
-    partition = [F.col(name).cast("string") for name in table.layout.partition_by]
-    spans = rows.groupBy(*partition).agg(F.min(clock), F.max(clock)).collect()
-    ends = [end for span in spans for end in span[-2:]]
-    stored = table.read(table.files({tuple(span[:-2]) for span in spans}))
-    return stored.where(F.col(clock).between(min(ends, default=0), max(ends, default=0)))
+    reach = table.reach_of(rows, clock)
+    return table.read(table.files(reach.partitions)).where(reach.covers())
 
 
 def append_once(

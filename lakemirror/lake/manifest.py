@@ -13,7 +13,7 @@ from typing import Any
 
 from pyspark.sql.types import StructType
 
-from lakemirror.lake.naming import folder_value
+from lakemirror.lake.naming import LongText, folder_value
 
 # What an edit means to someone who follows the table.
 APPEND = "append"
@@ -21,7 +21,7 @@ CHANGE = "change"
 DELETE_ONLY = "delete"
 REORGANIZE = "reorganize"
 
-Partition = tuple[str | None, ...]
+Partition = tuple[str | LongText | None, ...]
 
 
 class WriteConflict(RuntimeError):
@@ -86,12 +86,16 @@ class Edit:
         layout = current.layout if self.layout == self.basis.layout else self.layout
         if current.layout not in (self.basis.layout, layout):
             raise WriteConflict(f"the columns of {self.table} changed meanwhile")
+        moved = partitions_of(set(current.files) ^ set(self.basis.files))
+        if moved and layout.partition_by != current.layout.partition_by:
+            raise WriteConflict(f"rows of {self.table} changed while it was partitioned anew")
         if self.operation == REORGANIZE:
             overtaken = partitions_of(set(self.removed) - set(current.files))
             added = tuple(f for f in self.added if f.partition not in overtaken)
             removed = tuple(f for f in self.removed if f.partition not in overtaken)
             return replace(self, layout=layout, added=added, removed=removed)
-        moved = partitions_of(set(current.files) ^ set(self.basis.files))
+        if self.layout.partition_by != layout.partition_by:
+            raise WriteConflict(f"{self.table} was partitioned anew meanwhile")
         if self.read_rows and moved & partitions_of(self.added + self.removed):
             raise WriteConflict(f"rows of {self.table} changed meanwhile")
         return replace(self, layout=layout)

@@ -1,12 +1,13 @@
 """A mirror: the lake copy of one logical source table.
 
 Its entries lie in a *base*, which readers take as it is, and in a *helper* of changes that are
-merged with the base when the table is read. Delete-then-insert keeps the helper empty.
+merged with the base when the table is read. Delete-then-insert keeps the helper empty. Writers put
+into the helper only what supersedes the base, so a key in the helper simply hides its base rows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property, partial
 
@@ -15,8 +16,10 @@ from pyspark.sql import functions as F
 
 from lakemirror.frames import join_null_safe, local_frame, quoted, run_concurrently, union_all
 from lakemirror.functions.casts import parse_text, typed_view
+from lakemirror.functions.keys import Key, key_of
 from lakemirror.functions.routing import key_range
 from lakemirror.lake.entries import (
+    DAY,
     DB_SHARD,
     FIRST_TS,
     IMAGE,
@@ -26,26 +29,33 @@ from lakemirror.lake.entries import (
     OP,
     ORDER,
     PK,
+    RESET_AT,
+    SET_AT,
     TABLE_SHARD,
     keep_latest,
+    keep_latest_cells,
     keep_latest_values,
     stored_names,
+    with_partial_image_state,
     with_soft_delete_state,
 )
-from lakemirror.lake.manifest import DataFile, Edit
-from lakemirror.lake.naming import table_name
+from lakemirror.lake.manifest import DataFile, Edit, Partition, partitions_of
+from lakemirror.lake.naming import LongText, table_name
 from lakemirror.lake.store import Lake, Snapshot
 from lakemirror.lake.table import FILE, Table
 from lakemirror.operators.changes import EVENT_ORDER
 from lakemirror.operators.envelopes import DELETE
 
 _LAST_PLACE = f"{2**63 - 1}L AS msg_offset, {2**63 - 1}L AS msg_partition, {2**31 - 1} AS pos"
+_STATE_COLUMNS = (FIRST_TS, IMAGE_RANK, SET_AT, RESET_AT)
 _ENTRY_SCHEMA = (
-    "db string, tb string, db_shard string, dt string, range_dt string, first_ts bigint, pk string,"
-    " op string, ts bigint, msg_offset bigint, msg_partition bigint, pos int,"
-    " image map<string,string>"
+    "db string, tb string, db_shard string, dt string, range_dt string, part_day string,"
+    " first_ts bigint, pk string, op string, ts bigint, msg_offset bigint, msg_partition bigint,"
+    " pos int, image map<string,string>"
 )
 
+Shards = Collection[str | None]
+
 
 class NoSuchTable(LookupError):
     """The lake holds no mirror of the named table."""
@@ -56,20 +66,22 @@ class Spec:
     """What the lake notes about a mirror.
 
     Attributes:
+        partial_images: an update sets only the columns that it names.
+        date_column: the source column whose day partitions the mirror.
         columns: the stored name of each source column.
-        types: each source column's ``type`` and the event time ``since`` which it has had it.
+        types: each source column's ``type`` and the event order in which it was last ``declared``.
         sharded: some row has had a shard value.
-        may_repeat_keys: rows were loaded or appended unseen, and their repeats must be kept.
     """
 
     db: str
     tb: str
-    soft_deletes: bool
-    key_range_size: int | None
+    soft_deletes: bool = False
+    partial_images: bool = False
+    key_range_size: int | None = None
+    date_column: str | None = None
     columns: Mapping[str, str] = field(default_factory=dict)
     types: Mapping[str, Mapping] = field(default_factory=dict)
     sharded: bool = False
-    may_repeat_keys: bool = False
 
 
 @dataclass(frozen=True)
@@ -85,17 +97,15 @@ class Mirror:
         db: str,
         tb: str,
         partition_by: Sequence[str] = (TABLE_SHARD,),
-        *,
-        soft_deletes: bool = False,
-        key_range_size: int | None = None,
+        **spec,
     ) -> Mirror:
-        """The mirror of ``db.tb``. The other arguments shape a new one; an existing one is kept."""
+        """The mirror of ``db.tb``. Only a new one takes ``partition_by`` and fields of ``Spec``."""
         table = snapshot.table(table_name(db, tb), partition_by)
         if table.name in snapshot.states:
             if not cls.describes(table):
                 raise ValueError(f"{table.name} is not a copy of a source table")
             return cls(table)
-        return cls(table.with_properties(**asdict(Spec(db, tb, soft_deletes, key_range_size))))
+        return cls(table.with_properties(**asdict(Spec(db, tb, **spec))))
 
     @classmethod
     def existing(cls, snapshot: Snapshot, db: str, tb: str) -> Mirror:
@@ -124,12 +134,13 @@ class Mirror:
 
     @property
     def shard_columns(self) -> list[str]:
-        """The shard values that readers see; a table that has had no shard yet shows no ``dt``."""
-        return self.key[:-1] if self.spec.sharded else self.key[:-2]
+        """The shard values and day that readers see. There is no ``dt`` before the first shard."""
+        shards = self.key[:-1] if self.spec.sharded else self.key[:-2]
+        return [*shards, DAY] if self.spec.date_column else shards
 
     @property
     def file_order(self) -> list[str]:
-        """The key, led by the partition columns, which follow from it."""
+        """The key, led by the partition columns."""
         return list(dict.fromkeys([*self.table.layout.partition_by, *self.key]))
 
     def with_columns(self, names: Iterable[str], sharded: bool = False) -> Mirror:
@@ -138,18 +149,17 @@ class Mirror:
         sharded = sharded or self.spec.sharded
         return Mirror(self.table.with_properties(columns=columns, sharded=sharded))
 
-    def with_types(self, declared: Iterable[tuple[str, str, int]]) -> Mirror:
-        """Note ``(column, type, ts)`` for typed reads. Only a later declaration retypes."""
+    def with_types(self, declared: Iterable[tuple[str, str, Sequence[int]]]) -> Mirror:
+        """Note ``(column, type, event order)`` for typed reads. The last declaration decides."""
         types = dict(self.spec.types)
-        for name, type_name, ts in declared:
-            known = types.get(name)
-            if known is None or (known["type"] != type_name and known["since"] <= ts):
-                types[name] = {"type": type_name, "since": ts}
+        for name, type_name, order in declared:
+            if name not in types or types[name]["declared"] < list(order):
+                types[name] = {"type": type_name, "declared": list(order)}
         return Mirror(self.table.with_properties(types=types)).with_columns(types)
 
-    def read(self, *extra: Column, typed: bool = False) -> DataFrame:
+    def read(self, *extra: Column, typed: bool = False, shards: Shards | None = None) -> DataFrame:
         """The live rows: the source columns, as text or ``typed``, and then the shard values."""
-        rows = self.as_rows(self.current(), *extra)
+        rows = self.as_rows(self.current(shards=shards), *extra)
         if not typed:
             return rows
         types = {self.spec.columns[name]: noted["type"] for name, noted in self.spec.types.items()}
@@ -171,8 +181,8 @@ class Mirror:
         """The live rows and tombstones in the shape of changes, which is alike for all mirrors."""
         return self.as_changes(self.current(located), *([FILE] if located else []))
 
-    def live_entries(self) -> DataFrame:
-        return self.as_changes(self.current().where(f"NOT {IS_TOMBSTONE}"))
+    def live_entries(self, shards: Shards | None = None) -> DataFrame:
+        return self.as_changes(self.current(shards=shards).where(f"NOT {IS_TOMBSTONE}"))
 
     def as_rows(self, stored: DataFrame, *extra: Column) -> DataFrame:
         """Some of the stored entries, shaped like ``read``."""
@@ -188,6 +198,7 @@ class Mirror:
                 (DB_SHARD, "string"),
                 (TABLE_SHARD, "string"),
                 (KEY_RANGE, "string"),
+                (DAY, "string"),
                 (FIRST_TS, "bigint"),
             )
         ]
@@ -203,80 +214,126 @@ class Mirror:
             *extra,
         )
 
-    def current(self, located: bool = False) -> DataFrame:
-        """The stored entries, with those of the helper table merged in."""
-        base, helper = split_helper(self.table.files())
-        if not helper:
-            return self.table.read(base, located)
-        if not base:
-            return self.combine(self.table.read(helper, located))
-        return self.merge(self.table.read(base, located), self.table.read(helper, located))
+    def current(self, located: bool = False, shards: Shards | None = None) -> DataFrame:
+        """The stored entries of some or all shards, with those of the helper table merged in.
+
+        Partitions without a helper are read as they are.
+        """
+        base, helper = split_helper(self.table.files(self._partitions_of(shards)))
+        helped = partitions_of(helper)
+        entries = self.table.read([file for file in base if file.partition not in helped], located)
+        if helper:
+            beside = self.table.read([file for file in base if file.partition in helped], located)
+            entries = entries.unionByName(self.merge(beside, self.table.read(helper, located)))
+        if shards is None:
+            return entries
+        shard, named = F.col(TABLE_SHARD), [value for value in shards if value is not None]
+        return entries.where(shard.isin(named) | (shard.isNull() & F.lit(None in shards)))
 
-    def merge(self, base: DataFrame, newer: DataFrame) -> DataFrame:
-        """``base``, with the entries of each key in ``newer`` replaced by the combination of both.
+    def merge(self, base: DataFrame, helper: DataFrame) -> DataFrame:
+        """``base``, with the entries of each key in ``helper`` replaced by their combination.
 
-        Entries of other keys stay as they are, repeats included. They are not even shuffled if the
-        keys of ``newer`` are few enough for Spark to broadcast.
+        Entries of other keys stay as they are, repeats included. They are read once, and not even
+        shuffled if the helper's keys are few enough for Spark to broadcast.
         """
-        keys = newer.select(*self.key).distinct()
-        touched = join_null_safe(base, keys, self.key, "left_semi")
-        untouched = join_null_safe(base, keys, self.key, "left_anti")
-        return untouched.unionByName(self.combine(touched.unionByName(newer)))
+        untouched = join_null_safe(base, helper.select(*self.key).distinct(), self.key, "left_anti")
+        return untouched.unionByName(self.combine(helper))
 
     def combine(self, entries: DataFrame) -> DataFrame:
         """One entry per key."""
-        rule = keep_latest_values if self.spec.soft_deletes else keep_latest
-        return rule(entries, self.file_order)
+        if self.spec.partial_images:
+            rule = partial(keep_latest_cells, columns=self.spec.columns)
+        else:
+            rule = keep_latest_values if self.spec.soft_deletes else keep_latest
+        return self.partitioned(rule(entries.drop(KEY_RANGE, DAY), self.key))
 
-    def load(self, rows: DataFrame, key_column: str, read_at: str | None = None) -> Edit:
+    def load(self, rows: DataFrame, key_column: Key, read_at: str | None = None) -> Edit:
         """Add the rows of an earlier copy or a dump, as text, repeats and null keys included.
 
-        Columns that the mirror is partitioned by hold shard values. The timestamp column
+        In a partitioned mirror, ``dt`` holds the rows' shard values. The timestamp column
         ``read_at`` says when a row was read from the source; only later changes replace it.
         """
         shards = self.key[:-1] if self.table.layout.partition_by else []
+        shards = [name for name in shards if name in rows.columns or not self.spec.date_column]
         names = [name for name in rows.columns if name not in (*shards, read_at)]
         mirror = self.with_columns(names, sharded=bool(shards))
         read_ms = f"unix_millis(timestamp({quoted(read_at)}))" if read_at else "bigint(NULL)"
         stamp = f"struct({read_ms} AS ts, {_LAST_PLACE})"
-        entries = rows.selectExpr(
+        values = [
             *(f"string({quoted(name)}) AS {quoted(mirror.spec.columns[name])}" for name in names),
             *(f"string({name if shards else 'NULL'}) AS {name}" for name in self.key[:-1]),
-            f"string({quoted(key_column)}) AS {PK}",
             f"string(NULL) AS {OP}",
             f"IF({read_ms} IS NULL, NULL, {stamp}) AS {ORDER}",
-        )
+        ]
+        key = key_of(key_column, lambda name: F.col(quoted(name)).cast("string"))
+        entries = rows.select(*map(F.expr, values), key.alias(PK))
         if self.spec.soft_deletes:
             entries = with_soft_delete_state(entries)
-        return mirror.append(self._with_key_range(entries))
-
-    def append(self, entries: DataFrame, arranged: bool = False) -> Edit:
-        """Add ``entries`` to the base without looking at it, so keys may repeat from now on."""
-        return self.table.with_properties(may_repeat_keys=True).write(entries, arranged=arranged)
+        if self.spec.partial_images:
+            named = F.expr(f"map({', '.join(f'{_text(name)}, 0' for name in names)})")
+            entries = with_partial_image_state(entries.withColumn(IMAGE, named)).drop(IMAGE)
+        return mirror.append(mirror.partitioned(entries))
+
+    def append(self, entries: DataFrame, size: int | None = None) -> Edit:
+        """Add ``entries`` to the base, in key order, without looking for keys that it has."""
+        if split_helper(self.table.files())[1]:
+            raise ValueError(f"{self.table.name} has a helper, which would hide appended rows")
+        # The hash lets the rows of one key, or of none, fill several files.
+        order = [*self.file_order, F.xxhash64(*map(quoted, entries.drop(SET_AT).columns))]
+        arranged = self.table.in_key_ranges(entries, order, size)
+        return self.table.write(arranged, arranged=True, sort_by=self.key)
 
     def spread_images(self, entries: DataFrame) -> DataFrame:
         """Entries that have an ``IMAGE``, in the shape in which this mirror stores them."""
-        state = [FIRST_TS, IMAGE_RANK] if self.spec.soft_deletes else []
+        state = [name for name in entries.columns if name in _STATE_COLUMNS]
         values = [f"{IMAGE}[{name}] AS {column}" for name, column in self._names_in_sql()]
-        return self._with_key_range(entries.selectExpr(*values, *self.key, OP, ORDER, *state))
+        return self.partitioned(entries.selectExpr(*values, *self.key, OP, ORDER, *state))
+
+    def partitioned(self, entries: DataFrame) -> DataFrame:
+        """Add the partition column that follows from an entry's key or date, if there is one."""
+        if size := self.spec.key_range_size:
+            number = parse_text(F.col(PK), "bigint")
+            return entries.withColumn(KEY_RANGE, key_range(F.col(TABLE_SHARD), number, size))
+        if self.spec.date_column is None:
+            return entries
+        stored = self.spec.columns.get(self.spec.date_column)
+        day = F.expr(f"left({quoted(stored) if stored in entries.columns else 'NULL'}, 10)")
+        return entries.withColumn(DAY, F.when(parse_text(day, "date").isNotNull(), day))
+
+    def _partitions_of(self, shards: Shards | None) -> set[Partition] | None:
+        """The stored partitions that can hold rows of the shards; None stands for all."""
+        partition_by = self.table.layout.partition_by
+        if shards is None or not {TABLE_SHARD, KEY_RANGE} & set(partition_by):
+            return None
+
+        def can_hold(value: str | LongText | None) -> bool:
+            if isinstance(value, LongText):
+                return True
+            if KEY_RANGE in partition_by:
+                return value is None or any(value.startswith(f"{shard}-") for shard in shards)
+            return value in shards
+
+        return {values for values in partitions_of(self.table.files()) if can_hold(values[-1])}
 
     def _names_in_sql(self) -> list[tuple[str, str]]:
         """Each source column's name as a literal, and its stored column as an identifier."""
         return [(_text(name), quoted(stored)) for name, stored in self.spec.columns.items()]
 
-    def _with_key_range(self, entries: DataFrame) -> DataFrame:
-        size = self.spec.key_range_size
-        if size is None:
-            return entries
-        number = parse_text(F.col(PK), "bigint")
-        return entries.withColumn(KEY_RANGE, key_range(F.col(TABLE_SHARD), number, size))
-
 
 def read_table(
-    spark: SparkSession, lake_path: str, db: str, tb: str, typed: bool = False
+    spark: SparkSession,
+    lake_path: str,
+    db: str,
+    tb: str,
+    typed: bool = False,
+    shards: Shards | None = None,
 ) -> DataFrame:
-    """The live rows of a logical table, as they are now; later commits don't change the frame."""
-    return Mirror.existing(Lake(spark, lake_path).snapshot(), db, tb).read(typed=typed)
+    """The live rows of a logical table, as they are now; later commits don't change the frame.
+
+    With ``shards``, a list of ``dt`` values, only the files that can hold them are listed and read.
+    """
+    mirror = Mirror.existing(Lake(spark, lake_path).snapshot(), db, tb)
+    return mirror.read(typed=typed, shards=shards)
 
 
 def split_helper(files: Sequence[DataFile]) -> tuple[list[DataFile], list[DataFile]]:

@@ -2,36 +2,62 @@
 
 These names come from messages, so they can hold anything. Plain ones are used as they are. All
 others, such as ``..``, ``a/b``, empty or non-ASCII text, are written as ``~`` and their bytes in
-hex: they cannot leave the lake, hide from Spark or come back changed.
+hex: they cannot leave the lake, hide from Spark or come back changed. Text too long for a folder
+name is written as ``~~`` and its digest, and whoever stores it keeps the text itself as data.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+from dataclasses import dataclass
 
 _PLAIN = "[A-Za-z0-9][A-Za-z0-9_.-]*"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# In hex and behind a column's name, this still fits the usual limit of 255 bytes.
+_LONGEST_BYTES = 100
 
 
-def folder_name(text: str) -> str:
+@dataclass(frozen=True)
+class LongText:
+    """Stands for a text of which a folder name tells only the digest."""
+
+    folder_name: str
+
+
+def folder_name(text: str | LongText | None) -> str:
+    if text is None:
+        return _NULL_PARTITION
+    if isinstance(text, LongText):
+        return text.folder_name
+    if len(text.encode()) > _LONGEST_BYTES:
+        return "~~" + hashlib.sha256(text.encode()).hexdigest()
     return text if re.fullmatch(_PLAIN, text) else "~" + text.encode().hex().upper()
 
 
-def folder_value(name: str) -> str | None:
+def folder_value(name: str) -> str | LongText | None:
     if name == _NULL_PARTITION:
         return None
+    if name.startswith("~~"):
+        return LongText(name)
     return bytes.fromhex(name[1:]).decode() if name.startswith("~") else name
 
 
 def folder_name_sql(column: str) -> str:
     text = f"string({column})"
-    return rf"IF({text} RLIKE r'^{_PLAIN}\z', {text}, '~' || hex({text}))"
+    short = rf"IF({text} RLIKE r'^{_PLAIN}\z', {text}, '~' || hex({text}))"
+    return f"coalesce('~~' || sha2({long_text_sql(column)}, 256), {short})"
+
+
+def long_text_sql(column: str) -> str:
+    """The column's text if its folder name cannot tell it, and otherwise null."""
+    return f"IF(octet_length(string({column})) > {_LONGEST_BYTES}, string({column}), NULL)"
 
 
 def folder_value_sql(column: str) -> str:
     return f"IF(startswith({column}, '~'), string(unhex(substr({column}, 2))), {column})"
 
 
-def table_name(db: str, tb: str) -> str:
+def table_name(db: str | LongText, tb: str | LongText) -> str:
     """Where a logical table lies, relative to the lake."""
     return f"{folder_name(db)}/{folder_name(tb)}"

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import quoted, run_concurrently
+from lakemirror.functions.keys import packed_key
 from lakemirror.lake.apply import DEFAULT_OPTIONS, merge_changes
 from lakemirror.lake.journals import KEYLESS_IMAGES
 from lakemirror.lake.manifest import Edit
@@ -58,22 +59,21 @@ def repair_duplicates(
 
 
 def replay_keyless_images(snapshot: Snapshot, options: SyncOptions = DEFAULT_OPTIONS) -> list[Edit]:
-    """Move quarantined images to their mirrors if they have the key that their message names.
+    """Move quarantined images to their mirrors if they now have a key.
 
-    Such a key can have several columns, so it is stored as a JSON array; see ``key_values``.
+    That is the key in the settings, or else the one that their message names. Either way a row gets
+    the ``pk`` that a sync keyed by those columns gives it, so later changes reach it.
     """
     quarantine = snapshot.table(KEYLESS_IMAGES)
     if not quarantine.files():
         return []
-    images = quarantine.read().selectExpr("*", "transform(key_names, n -> image[n]) AS key_values")
-    has_key = F.expr("(size(key_values) > 0 AND forall(key_values, v -> v IS NOT NULL)) IS TRUE")
-    recovered = images.where(has_key).withColumn("pk", F.to_json("key_values"))
-    return [
-        *merge_changes(snapshot, recovered.select(*CHANGE_COLUMNS), options),
-        quarantine.overwrite(images.where(~has_key).drop("key_values")),
-    ]
 
+    def value_of(name: Column) -> Column:
+        return F.col("image")[name]
 
-def key_values() -> Column:
-    """The parts of a replayed row's ``pk``."""
-    return F.from_json("pk", "array<string>").alias("key_values")
+    pk = F.coalesce(options.tables.key_of(value_of), packed_key(F.transform("key_names", value_of)))
+    images = quarantine.read().withColumn("pk", pk)
+    return [
+        *merge_changes(snapshot, images.where("pk IS NOT NULL").select(*CHANGE_COLUMNS), options),
+        quarantine.overwrite(images.where("pk IS NULL").drop("pk")),
+    ]

@@ -1,78 +1,217 @@
-"""The jobs that rewrite files of a mirror's base."""
+"""The jobs that write a mirror's files: its two update strategies, and its upkeep."""
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import counting, run_concurrently
-from lakemirror.lake.entries import IS_TOMBSTONE, ORDER
+from lakemirror.frames import counting, join_null_safe, run_concurrently, union_all
+from lakemirror.lake.entries import (
+    DB_SHARD,
+    FIRST_TS,
+    IMAGE_RANK,
+    IS_TOMBSTONE,
+    KEY_RANGE,
+    OP,
+    ORDER,
+)
 from lakemirror.lake.manifest import (
     APPEND,
     CHANGE,
     DELETE_ONLY,
     REORGANIZE,
+    DataFile,
     Edit,
-    Partition,
     bytes_of,
     partitions_of,
 )
 from lakemirror.lake.mirror import Mirror, split_helper
-from lakemirror.lake.table import FILE, ROW_IN_FILE
-from lakemirror.operators.envelopes import DELETE, INSERT
+from lakemirror.lake.table import FILE, ROW_IN_FILE, Reach
+from lakemirror.scratch import staged
+
+_NEW, _BASE, _HELPER = range(3)
 
 
 @dataclass(frozen=True)
 class Incoming:
-    """New entries for one mirror, and what is known of them without reading them.
-
-    Attributes:
-        size: about how many bytes they take.
-        ops: the ops among them.
-        partitions: the mirror's partitions that they fall in, if they are already arranged by
-            those; otherwise None.
-    """
+    """New entries for one mirror, about how many bytes they take, and where their keys can lie."""
 
     entries: DataFrame
     size: int
-    ops: frozenset[str]
-    partitions: Collection[Partition] | None
+    reach: Reach
 
-    @property
-    def arranged(self) -> bool:
-        return self.partitions is not None
 
-    @property
-    def operation(self) -> str:
-        """What they mean to a follower, if they may replace stored rows."""
-        return DELETE_ONLY if self.ops == {DELETE} else CHANGE
+@dataclass(frozen=True)
+class _Effect:
+    """What new entries do to the stored ones.
+
+    Attributes:
+        keys: those whose entry changes, each with one ``FILE`` of the base that has it, if any.
+        files: the files that have such a key.
+        blended: the files with an entry that still counts towards such a key's new entry.
+        has_homeless: some of those keys are in no file of the base.
+        shows_rows, hides_rows: some of those keys have a live row afterwards, or had one before.
+    """
+
+    keys: DataFrame
+    files: Sequence[DataFile]
+    blended: Sequence[DataFile]
+    has_homeless: bool
+    shows_rows: bool
+    hides_rows: bool
 
 
 def delete_insert(mirror: Mirror, incoming: Incoming) -> Edit:
-    """Rewrite the files that hold an incoming key, so that readers have nothing to merge.
+    """Rewrite the files in which an entry changes, so that readers have nothing to merge.
 
-    There must be one incoming entry per key. Inserts stay a plain append unless one of their keys
-    is stored. Helper files that a former strategy left behind are merged in on the way.
+    There must be one incoming entry per key. Late and repeated ones cause no write, and new keys
+    are a plain append. A helper that a former strategy left behind is merged in on the way.
     """
-    table, entries = mirror.table.widened(incoming.entries.schema), incoming.entries
-    partitions = incoming.partitions if incoming.arranged else table.partitions_in(entries)
-    base, helper = split_helper(table.files(partitions))
+    mirror = Mirror(mirror.table.widened(incoming.entries.schema))
+    table, entries, reach = mirror.table, incoming.entries, incoming.reach
+    base, helper = split_helper(table.files(reach.partitions))
     if helper:
-        entries = mirror.combine(table.read(helper).unionByName(entries))
-    search = table.files_holding if incoming.ops == {INSERT} else table.files_to_rewrite
-    base = search(entries.select(*mirror.key), base) if base else []
-    replaced = base + helper
+        with _effect_of(mirror, entries, base + helper, reach) as effect:
+            fresh = _changed_entries(mirror, entries, effect).drop(FILE)
+            entries = mirror.combine(table.read(helper).unionByName(fresh))
+            return _into_base(mirror, entries, incoming.size, base, helper, reach=None)
+    return _into_base(mirror, entries, incoming.size, base, helper, reach)
+
+
+def add_to_helper(mirror: Mirror, incoming: Incoming) -> Edit:
+    """Append the entries of the keys that change to the helper. No stored file is replaced."""
+    mirror = Mirror(mirror.table.widened(incoming.entries.schema))
+    table, files = mirror.table, mirror.table.files(incoming.reach.partitions)
+
+    def write(entries: DataFrame, operation: str) -> Edit:
+        entries = table.in_key_ranges(entries, mirror.file_order, incoming.size)
+        return table.write(entries, operation, [], helper=True, arranged=True, sort_by=mirror.key)
+
+    if not files:
+        return write(incoming.entries, APPEND)
+    with _effect_of(mirror, incoming.entries, files, incoming.reach) as effect:
+        if not (effect.files or effect.has_homeless):
+            return table.unchanged()
+        operation = _operation(effect.hides_rows, effect.shows_rows)
+        return write(_changed_entries(mirror, incoming.entries, effect).drop(FILE), operation)
+
 
-    if not replaced:
-        return table.write(entries, APPEND, replaced, arranged=incoming.arranged)
-    if mirror.spec.may_repeat_keys:
-        return table.write(mirror.merge(table.read(base), entries), incoming.operation, replaced)
-    both = table.read(base).unionByName(entries)
-    both = table.in_key_ranges(both, mirror.file_order, incoming.size + bytes_of(replaced))
-    return table.write(mirror.combine(both), incoming.operation, replaced, arranged=True)
+def merge_helper(mirror: Mirror) -> Edit:
+    """Move the whole helper into the base, rewriting only the files that have one of its keys."""
+    table, helper = mirror.table, split_helper(mirror.table.files())[1]
+    base = split_helper(table.files(partitions_of(helper)))[0]
+    entries = mirror.combine(table.read(helper))
+    return replace(_into_base(mirror, entries, 0, base, helper, reach=None), operation=REORGANIZE)
+
+
+def _operation(replaces_rows: bool, shows_rows: bool) -> str:
+    """What an edit means to a follower, who would receive the live rows of its new files."""
+    if not replaces_rows:
+        return APPEND
+    return CHANGE if shows_rows else DELETE_ONLY
+
+
+def _into_base(
+    mirror: Mirror,
+    entries: DataFrame,
+    size: int,
+    base: Sequence[DataFile],
+    helper: Sequence[DataFile],
+    reach: Reach | None,
+) -> Edit:
+    """Put one entry per key into ``base``, and remove ``helper``, whose entries are among them."""
+    table, size = mirror.table, size + bytes_of(helper)
+    if not base:
+        entries = table.in_key_ranges(entries, mirror.file_order, size)
+        operation = _operation(bool(helper), shows_rows=True)
+        return table.write(entries, operation, helper, arranged=True, sort_by=mirror.key)
+
+    with _effect_of(mirror, entries, base, reach) as effect:
+        changed, parts = _changed_entries(mirror, entries, effect), []
+        may_move = bool(effect.files and mirror.spec.date_column)
+        if may_move:
+            changed = changed.withColumn(FILE, F.lit(None).cast("string"))
+        if effect.files:
+            stored = table.read(effect.files, located=True).drop(ROW_IN_FILE)
+            staying = join_null_safe(stored, effect.keys.drop(FILE), mirror.key, "left_anti")
+            parts.append(table.in_their_files(staying.unionByName(changed), effect.files))
+        if effect.has_homeless or may_move:
+            homeless = changed.where(F.isnull(FILE)).drop(FILE)
+            parts.append(table.in_key_ranges(homeless, mirror.file_order, size))
+        replaced = [*effect.files, *helper]
+        if not parts:
+            return replace(table.unchanged(), removed=tuple(helper))
+        operation = _operation(bool(replaced), effect.shows_rows)
+        return table.write(union_all(parts), operation, replaced, arranged=True, sort_by=mirror.key)
+
+
+def _changed_entries(mirror: Mirror, entries: DataFrame, effect: _Effect) -> DataFrame:
+    """The entries that supersede all that is stored for their keys, with the ``FILE`` of those."""
+    if effect.blended:
+        stored = mirror.table.read(effect.blended)
+        stored = join_null_safe(stored, effect.keys.drop(FILE), mirror.key, "left_semi")
+        entries = mirror.combine(stored.unionByName(entries))
+    return join_null_safe(entries, effect.keys, mirror.key, "inner")
+
+
+@contextmanager
+def _effect_of(
+    mirror: Mirror, entries: DataFrame, files: Sequence[DataFile], reach: Reach | None
+) -> Iterator[_Effect]:
+    with staged(_changing_keys(mirror, entries, files, reach)) as keys:
+        facts = ["blends", "was_live", "is_live", f"{FILE} IS NULL AS is_homeless"]
+        found = keys.selectExpr("explode_outer(paths) AS path", *facts).distinct().collect()
+        holding, blended = {row.path for row in found}, {row.path for row in found if row.blends}
+        yield _Effect(
+            keys.select(*mirror.key, FILE),
+            files=[file for file in files if file.path in holding],
+            blended=[file for file in files if file.path in blended],
+            has_homeless=any(row.is_homeless for row in found),
+            shows_rows=any(row.is_live for row in found),
+            hides_rows=any(row.was_live for row in found),
+        )
+
+
+def _changing_keys(
+    mirror: Mirror, entries: DataFrame, files: Sequence[DataFile], reach: Reach | None
+) -> DataFrame:
+    """Compare new and stored entries by key and event order. No source column is read."""
+    key, spec = mirror.key, mirror.spec
+    state = [*key, OP, ORDER, *([FIRST_TS, IMAGE_RANK] if spec.soft_deletes else [])]
+    stored = union_all(
+        [
+            mirror.table.read(some, located=True).selectExpr(*state, FILE, f"{side} AS side")
+            for side, some in zip((_BASE, _HELPER), split_helper(files))
+            if some
+        ]
+    )
+    stored = stored.where(reach.covers()) if reach else stored
+    stored = join_null_safe(stored, entries.select(*key), key, "left_semi")
+    both = stored.union(entries.selectExpr(*state, "string(NULL)", f"{_NEW}"))
+
+    def adds(aggregate: str, column: str) -> str:
+        """Whether the new entries change an aggregate of the stored ones."""
+        return f"NOT {aggregate}({column}) <=> {aggregate}(IF(side = {_NEW}, NULL, {column}))"
+
+    is_later, is_stored = adds("max", ORDER), f"max(side) > {_NEW}"
+    changes = [is_later, f"max(side) = {_BASE} AND count_if(side = {_BASE}) > 1"]
+    changes += [adds("min", FIRST_TS), adds("max", IMAGE_RANK)] if spec.soft_deletes else []
+    changes += ["true"] if spec.partial_images else []
+    needs_stored = "true" if spec.soft_deletes or spec.partial_images else f"NOT ({is_later})"
+    liveness = f"struct({ORDER}, NOT {IS_TOMBSTONE} AS is_live)"
+    figures = (
+        f"{' OR '.join(changes)} AS changes",
+        f"{is_stored} AND {needs_stored} AS blends",
+        f"max(IF(side = {_NEW}, NULL, {liveness})).is_live AS was_live",
+        f"max({liveness}).is_live AS is_live",
+        f"min(IF(side = {_BASE}, {FILE}, NULL)) AS {FILE}",
+        f"collect_set({FILE}) AS paths",
+    )
+    return both.groupBy(*reversed(key)).agg(*map(F.expr, figures)).where("changes")
 
 
 def fold_helper(mirror: Mirror, before_ts: int, keep_deletes_from_ts: int) -> Edit:
@@ -93,15 +232,16 @@ def fold_helper(mirror: Mirror, before_ts: int, keep_deletes_from_ts: int) -> Ed
     changes = table.read(helper)
     due = changes.where(is_due)
     stale = {
-        *table.files_to_rewrite(due.select(*mirror.key).distinct(), beside_helper),
+        *table.files_holding(due.select(*mirror.key).distinct(), beside_helper),
         *table.files_with(base, lambda entries: entries.where(is_expired)),
     }
     base = [file for file in base if file in stale]
 
     folded = mirror.merge(table.read(base), due).where(~is_expired)
+    folded = table.in_key_ranges(folded, mirror.file_order, bytes_of(base + helper))
     pending, rows_pending = counting(changes.where(~is_due))
     writes = [
-        lambda: table.write(folded, REORGANIZE, base + helper),
+        lambda: table.write(folded, REORGANIZE, base + helper, arranged=True, sort_by=mirror.key),
         lambda: table.write(pending, helper=True, arranged=True),
     ]
     new_base, new_helper = run_concurrently(table.spark, writes)
@@ -112,10 +252,23 @@ def fold_helper(mirror: Mirror, before_ts: int, keep_deletes_from_ts: int) -> Ed
 def cluster_by_key(mirror: Mirror) -> Edit:
     """Rewrite the base into files that each hold one range of keys.
 
-    A load, a backfill or a compaction spreads keys over all files of a partition, so that even a
-    few updates rewrite most of it. Repeats of one key may fill several files.
+    A compaction spreads keys over all files of a partition, so that even a few neighbouring
+    updates rewrite most of it. Repeats of one key may fill several files.
     """
     table, order = mirror.table, [*mirror.file_order, ROW_IN_FILE, FILE]
     base = split_helper(table.files())[0]
     rows = table.in_key_ranges(table.read(base, located=True), order, bytes_of(base))
-    return table.write(rows.drop(ROW_IN_FILE, FILE), REORGANIZE, base, arranged=True)
+    rows = rows.drop(ROW_IN_FILE, FILE)
+    return table.write(rows, REORGANIZE, base, arranged=True, sort_by=mirror.key)
+
+
+def move_to_key_ranges(mirror: Mirror, range_size: int) -> Edit:
+    """Partition a stored mirror by key range. Tombstones move too, and the helper is merged in."""
+    files, layout = mirror.table.files(), mirror.table.layout
+    partition_by = (DB_SHARD, KEY_RANGE) if DB_SHARD in mirror.key else (KEY_RANGE,)
+    table = mirror.table.with_layout(replace(layout, partition_by=partition_by))
+    moved = Mirror(table.with_properties(key_range_size=range_size))
+    entries = moved.partitioned(mirror.current(located=True))
+    entries = table.in_key_ranges(entries, [*moved.file_order, ROW_IN_FILE, FILE], bytes_of(files))
+    entries = entries.drop(ROW_IN_FILE, FILE)
+    return moved.table.write(entries, REORGANIZE, files, arranged=True, sort_by=moved.key)

@@ -6,34 +6,45 @@ import math
 import uuid
 from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import or_
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from lakemirror.frames import join_null_safe, local_frame, quoted
+from lakemirror.frames import cached, join_null_safe, local_frame, quoted
 from lakemirror.lake.manifest import (
     APPEND,
     CHANGE,
+    REORGANIZE,
     DataFile,
     Edit,
     Layout,
     Partition,
     TableState,
-    bytes_of,
 )
-from lakemirror.lake.naming import folder_name_sql, folder_value_sql
+from lakemirror.lake.naming import (
+    LongText,
+    folder_name,
+    folder_name_sql,
+    folder_value,
+    folder_value_sql,
+    long_text_sql,
+)
 from lakemirror.storage import Folder, write_parquet
 
 # Each write gets a folder of its own, named like a partition so that Spark reads many at once.
 WRITE_FOLDER = "_write"
 FILE, ROW_IN_FILE = "_file", "_row_in_file"
 
-# Up to this size, rewriting the touched partitions is cheaper than searching them for the files
-# that hold a changed key, and it leaves fewer small files.
-REWRITE_WHOLE_BYTES = "spark.lakemirror.rewriteWholeBytes"
-DEFAULT_REWRITE_WHOLE_BYTES = 32 << 20
+# A partition value that is too long for a folder name is also stored under this prefix.
+_LONG_VALUE = "_long_"
+_TASK = "_task"
+
+# A search pushes at most this many ranges of values down to Parquet.
+MOST_SPANS = 32
 
 # A rewrite aims at files of this size, but uses all cores once each has a fair share to do.
 TARGET_FILE_BYTES = 128 << 20
@@ -43,6 +54,24 @@ LEAST_TASK_BYTES = 2 << 20
 Combine = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 
+@dataclass(frozen=True)
+class Reach:
+    """Where the stored matches of some rows can lie: per partition, between two values."""
+
+    column: str
+    spans: Sequence[tuple[Any, Any]]
+    partitions: Collection[Partition] | None
+
+    def covers(self) -> Column:
+        """A filter by which Parquet skips the row groups and pages outside all spans."""
+        spans = sorted({span for span in self.spans if span[0] is not None})
+        step = math.ceil(len(spans) / MOST_SPANS) or 1
+        groups = (spans[start : start + step] for start in range(0, len(spans), step))
+        value = F.col(quoted(self.column))
+        ranges = (value.between(group[0][0], max(high for _, high in group)) for group in groups)
+        return reduce(or_, ranges, value.isNull() if (None, None) in self.spans else F.lit(False))
+
+
 @dataclass(frozen=True)
 class Table:
     """A table at one version. Its writing methods store new files and return an edit to commit."""
@@ -58,7 +87,10 @@ class Table:
         return f"{self.root}/{self.name}"
 
     def files(self, partitions: Collection[Partition] | None = None) -> list[DataFile]:
-        return [f for f in self.basis.files if partitions is None or f.partition in partitions]
+        if partitions is None:
+            return list(self.basis.files)
+        wanted = {tuple(folder_value(folder_name(value)) for value in one) for one in partitions}
+        return [file for file in self.basis.files if file.partition in wanted]
 
     def after(self, edit: Edit) -> Table:
         """The table as it will be once ``edit`` is committed."""
@@ -90,9 +122,14 @@ class Table:
             place = [StructField(FILE, StringType()), StructField(ROW_IN_FILE, LongType())]
             return local_frame(self.spark, [], StructType([*schema, *(place if located else [])]))
         folders = [StructField(name, StringType()) for name in (WRITE_FOLDER, *partition_by)]
-        on_disk = StructType([*(f for f in schema if f.name not in partition_by), *folders])
+        data = [field for field in schema if field.name not in partition_by]
+        values = {name: folder_value_sql(name) for name in partition_by}
+        for place, name in enumerate(partition_by):
+            if any(isinstance(file.partition[place], LongText) for file in files):
+                data.append(StructField(_LONG_VALUE + name, StringType()))
+                values[name] = f"coalesce({_LONG_VALUE}{name}, {values[name]})"
         columns = [
-            f"CAST({folder_value_sql(f.name)} AS {f.dataType.simpleString()}) AS {f.name}"
+            f"CAST({values[f.name]} AS {f.dataType.simpleString()}) AS {f.name}"
             if f.name in partition_by
             else quoted(f.name)
             for f in schema
@@ -101,7 +138,7 @@ class Table:
             path = f"substring_index(_metadata.file_path, '/', {-2 - len(partition_by)})"
             columns += [f"{path} AS {FILE}", f"_metadata.row_index AS {ROW_IN_FILE}"]
         return (
-            self.spark.read.schema(on_disk)
+            self.spark.read.schema(StructType(data + folders))
             .option("basePath", self.path)
             .parquet(*(f"{self.path}/{path}" for path in _fewest_paths(files)))
             .selectExpr(*columns)
@@ -115,69 +152,121 @@ class Table:
         *,
         helper: bool = False,
         arranged: bool = False,
+        sort_by: Sequence[str] = (),
     ) -> Edit:
         """Store ``rows`` in new files, in addition to the stored ones or ``replacing`` some.
 
         Rows are first gathered by partition, and adaptive execution splits large partitions, so
         files are neither tiny nor huge. ``arranged`` rows are written as they are distributed.
+        Within a file, rows follow ``sort_by``.
         """
         layout = self.widened(rows.schema).layout
         partition_by = layout.partition_by
         folder = f"{WRITE_FOLDER}={uuid.uuid4().hex}"
-        rows = rows.withColumns({name: F.expr(folder_name_sql(name)) for name in partition_by})
+        rows = rows.withColumns(
+            {_LONG_VALUE + name: F.expr(long_text_sql(name)) for name in partition_by}
+            | {name: F.expr(folder_name_sql(name)) for name in partition_by}
+        )
         if not arranged:
             rows = rows.hint("rebalance", *partition_by)
+        if sort_by:
+            rows = rows.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by]))
         write_parquet(rows, f"{self.path}/{folder}", partition_by)
         sizes = Folder(self.spark, self.path).file_sizes(folder, len(partition_by))
         added = tuple(DataFile(path, sizes[path], len(sizes), helper) for path in sorted(sizes))
         removed, read_rows = tuple(replacing or ()), replacing is not None
         return Edit(self.name, operation, layout, added, removed, self.basis, read_rows)
 
+    def unchanged(self) -> Edit:
+        """An edit that stores the table's layout and no rows."""
+        return Edit(self.name, REORGANIZE, self.layout, basis=self.basis)
+
     def overwrite(self, rows: DataFrame) -> Edit:
         return self.write(rows, CHANGE, self.files())
 
     def upsert(self, rows: DataFrame, key: Sequence[str], combine: Combine) -> Edit:
         """Merge ``rows`` into the files that hold their keys, in a table with one row per key."""
-        files = self.files_to_rewrite(rows.select(*key))
-        stored = self.widened(rows.schema).read(files)
-        return self.write(combine(stored.unionByName(rows), key), CHANGE, files)
+        return self.update_keys(
+            rows, key, lambda new, stored: combine(stored.unionByName(new), key), rows.schema
+        )
 
-    def in_key_ranges(self, rows: DataFrame, key: Sequence[str], size: int) -> DataFrame:
-        """Arrange about ``size`` bytes of ``rows`` so that each file gets one range of keys.
+    def replace_keys(self, rows: DataFrame, key: Sequence[str]) -> Edit:
+        """Put ``rows`` in the place of the stored rows that have their keys."""
+        return self.update_keys(rows, key, lambda new, stored: new, rows.schema)
 
-        An aggregation by ``key`` then needs no shuffle of its own, and later changes to recent keys
-        find them in few files. Too little data for two tasks is not shuffled at all.
+    def update_keys(
+        self,
+        rows: DataFrame,
+        key: Sequence[str],
+        update: Callable[[DataFrame, DataFrame], DataFrame],
+        schema: StructType,
+    ) -> Edit:
+        """Replace the stored rows with the keys of ``rows`` by ``update(rows, those rows)``.
+
+        That gives rows of ``schema``, at most one per key. ``key`` runs from coarse to fine.
+        """
+        table = self.widened(schema)
+        order = list(dict.fromkeys([*table.layout.partition_by, *key]))
+        with cached(rows):
+            keys = rows.select(*key)
+            files = table.files_holding(keys)
+            if not files:
+                new = table.in_key_ranges(update(rows, table.read([])), order)
+                return table.write(new, APPEND, files, arranged=True, sort_by=key)
+            stored = table.read(files, located=True).drop(ROW_IN_FILE)
+            touched = join_null_safe(stored, keys, key, "left_semi")
+            updated = update(rows, touched.drop(FILE))
+            with cached(join_null_safe(updated, touched.select(*key, FILE), key, "left")) as placed:
+                staying = join_null_safe(stored, keys, key, "left_anti")
+                refilled = table.in_their_files(staying.unionByName(placed), files)
+                new = table.in_key_ranges(placed.where(F.isnull(FILE)).drop(FILE), order)
+                both = refilled.unionByName(new)
+                return table.write(both, CHANGE, files, arranged=True, sort_by=key)
+
+    def in_key_ranges(
+        self, rows: DataFrame, key: Sequence[str | Column], size: int | None = None
+    ) -> DataFrame:
+        """Arrange ``rows``, of about ``size`` bytes, so that each file gets one range of keys.
+
+        Later changes to neighbouring keys then find them in few files. Without a size, adaptive
+        execution chooses the number of ranges.
         """
+        if size is None:
+            return rows.repartitionByRange(*key)
         cores = self.spark.sparkContext.defaultParallelism
-        tasks = max(math.ceil(size / TARGET_FILE_BYTES), min(cores, size // LEAST_TASK_BYTES))
-        return rows.repartitionByRange(tasks, *key) if tasks > 1 else rows.coalesce(1)
-
-    def replace_keys(self, keys: DataFrame, rows: DataFrame) -> Edit:
-        """Remove the stored rows that match a row of ``keys``, and add ``rows``."""
-        files = self.files_to_rewrite(keys)
-        stored = self.widened(rows.schema).read(files)
-        kept = join_null_safe(stored, keys, keys.columns, "left_anti")
-        return self.write(kept.unionByName(rows), CHANGE, files)
-
-    def partitions_in(self, rows: DataFrame) -> set[Partition] | None:
-        """The partitions that ``rows`` fall in; None, meaning all, if their columns don't tell."""
+        tasks = max(math.ceil(size / TARGET_FILE_BYTES), min(cores, size // LEAST_TASK_BYTES), 1)
+        return rows.repartitionByRange(tasks, *key)
+
+    def in_their_files(self, rows: DataFrame, files: Sequence[DataFile]) -> DataFrame:
+        """Arrange the rows whose ``FILE`` is one of ``files`` so that each file has one successor.
+
+        A file thus keeps its range of keys, however often it is rewritten.
+        """
+        paths = (file.path for file in files)
+        tasks = local_frame(self.spark, enumerate(paths), f"{_TASK} int, {FILE} string")
+        dealt = rows.join(tasks, FILE).repartitionById(len(files), F.col(_TASK))
+        return dealt.drop(FILE, _TASK)
+
+    def reach_of(self, rows: DataFrame, column: str) -> Reach:
+        """The partitions of ``rows``, if their columns tell, and their spans of ``column``."""
         partition_by = self.layout.partition_by
-        if not (self.basis.files and partition_by and set(partition_by) <= set(rows.columns)):
-            return None
-        values = rows.selectExpr(*(f"string({name})" for name in partition_by))
-        return {tuple(row) for row in values.distinct().collect()}
+        are_known = set(partition_by) <= set(rows.columns)
+        groups = [F.col(name).cast("string") for name in partition_by if are_known]
+        spans = rows.groupBy(*groups, F.isnull(column)).agg(F.min(column), F.max(column)).collect()
+        partitions = {span[: len(groups)] for span in spans} if are_known else None
+        return Reach(column, [span[-2:] for span in spans], partitions)
 
-    def files_to_rewrite(
+    def files_holding(
         self, keys: DataFrame, among: Sequence[DataFile] | None = None
     ) -> list[DataFile]:
-        """The files of the partitions of ``keys``; if those are large, only the ones with a key."""
-        files = self.files(self.partitions_in(keys)) if among is None else list(among)
-        whole = int(self.spark.conf.get(REWRITE_WHOLE_BYTES, str(DEFAULT_REWRITE_WHOLE_BYTES)))
-        return files if bytes_of(files) <= whole else self.files_holding(keys, files)
-
-    def files_holding(self, keys: DataFrame, files: Sequence[DataFile]) -> list[DataFile]:
-        """Those of ``files`` that have a row for one of ``keys``. Only key columns are read."""
-        return self.files_with(files, lambda rows: join_null_safe(rows, keys, keys.columns, "semi"))
+        """The files that have a row for one of ``keys``. Only key columns within reach are read."""
+        if not (self.files() if among is None else among):
+            return []
+        reach = self.reach_of(keys, keys.columns[-1])
+        return self.files_with(
+            self.files(reach.partitions) if among is None else among,
+            lambda rows: join_null_safe(rows.where(reach.covers()), keys, keys.columns, "semi"),
+        )
 
     def files_with(
         self, files: Sequence[DataFile], keep: Callable[[DataFrame], DataFrame]

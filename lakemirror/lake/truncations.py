@@ -6,13 +6,15 @@ written before it can arrive after it.
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
 from lakemirror.lake.apply import target_database
-from lakemirror.lake.manifest import Edit, partitions_of
-from lakemirror.lake.mirror import Mirror
+from lakemirror.lake.manifest import Edit
+from lakemirror.lake.mirror import Mirror, Shards
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.store import Snapshot
 from lakemirror.operators.changes import SHARD, is_delete
@@ -32,14 +34,18 @@ def honour_truncations(
     table = snapshot.table(TRUNCATIONS, ["mirror_db", "tb"])
     noted = table.write(truncations.withColumn("mirror_db", target_database(options)))
     last = table.after(noted).read().groupBy(*SHARD).agg(F.max("truncation").alias("truncation"))
+    emptied = table.after(noted).read(noted.added).select("mirror_db", "tb", "dt").distinct()
+    shards = defaultdict(list)
+    for db, tb, shard in emptied.collect() if noted.added else []:
+        shards[db, tb].append(shard)
     stored_deletes = [
-        _deletes_of_stored_rows(Mirror.open(snapshot, *name), last)
-        for name in partitions_of(noted.added)
+        _deletes_of_stored_rows(Mirror.open(snapshot, *name), shards[name], last)
+        for name in shards
         if table_name(*name) in snapshot.states
     ]
     return union_all([with_truncated_rows_deleted(changes, last), *stored_deletes]), noted
 
 
-def _deletes_of_stored_rows(mirror: Mirror, truncations: DataFrame) -> DataFrame:
-    rows = mirror.live_entries().withColumn("db", F.concat_ws("_", "db", "db_shard"))
+def _deletes_of_stored_rows(mirror: Mirror, shards: Shards, truncations: DataFrame) -> DataFrame:
+    rows = mirror.live_entries(shards).withColumn("db", F.concat_ws("_", "db", "db_shard"))
     return with_truncated_rows_deleted(rows, truncations).where(is_delete())

@@ -135,16 +135,17 @@ def key_mismatches(data_messages: DataFrame, tables: TableSettings) -> DataFrame
     """
     verdict = """
         CASE WHEN size(source_key) = 0 THEN 'none_declared'
+             WHEN array_join(source_key, ',') = key_column THEN 'agrees'
              WHEN size(source_key) > 1 THEN 'several_columns'
-             WHEN source_key = array(key_column) THEN 'agrees'
              ELSE 'differs' END"""
-    messages = data_messages.withColumn("key_column", tables.key_column()).selectExpr(
+    keys = {"key_column": tables.key_column(), "keyed": F.filter("images", tables.has_key)}
+    messages = data_messages.withColumns(keys).selectExpr(
         *MESSAGE_PLACE,
         *LOGICAL_TABLE,
         "key_column",
         "coalesce(key_names, array()) AS source_key",
         "size(images) AS images",
-        "size(filter(images, image -> image[key_column] IS NULL)) AS keyless_images",
+        "size(images) - size(keyed) AS keyless_images",
     )
     return (
         distinct_messages(messages)

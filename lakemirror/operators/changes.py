@@ -47,9 +47,8 @@ def row_images(envelopes: DataFrame) -> DataFrame:
 
 
 def keyed_images(envelopes: DataFrame, tables: TableSettings) -> DataFrame:
-    """Row images with their table's ``key_column`` and its value ``pk``, null if they lack it."""
-    images = row_images(envelopes.withColumn("key_column", tables.key_column()))
-    return images.withColumn("pk", F.expr("image[key_column]"))
+    """Row images with their key as ``pk``, which is null if they lack it."""
+    return row_images(envelopes).withColumn("pk", tables.key_of(lambda name: F.col("image")[name]))
 
 
 def changes_in(envelopes: DataFrame, tables: TableSettings, *extra: Column | str) -> DataFrame:
@@ -59,16 +58,19 @@ def changes_in(envelopes: DataFrame, tables: TableSettings, *extra: Column | str
 
 def keyless_images(envelopes: DataFrame, tables: TableSettings) -> DataFrame:
     """The images that cannot be applied because their key is missing or null."""
+    names_key = "size(wanted) > 0 AND size(array_except(wanted, map_keys(image))) = 0"
     return distinct_changes(
         keyed_images(envelopes, tables)
         .where("pk IS NULL")
+        .withColumn("wanted", tables.key_names())
         .selectExpr(
             *SHARD,
             "op",
             *EVENT_ORDER,
             "msg_time",
-            "key_column",
-            "IF(map_contains_key(image, key_column), 'key_null', 'key_missing') AS reason",
+            "source_table",
+            "array_join(wanted, ',') AS key_column",
+            f"IF({names_key}, 'key_null', 'key_missing') AS reason",
             "key_names",
             "image",
         )
@@ -101,21 +103,15 @@ def changes_with_old(envelopes: DataFrame, tables: TableSettings) -> DataFrame:
     # Zipping before the explode keeps a long array from being copied to each of its images.
     pairs = F.expr("slice(arrays_zip(images, coalesce(old_images, array())), 1, size(images))")
     pair_type = "array<struct<image: map<string,string>, old: map<string,string>>>"
+    image, old_image = F.col("pair.image"), F.expr(f"IF(op = '{UPDATE}', pair.old, NULL)")
+    pk = tables.key_of(lambda name: image[name])
+    old_pk = tables.key_of(lambda name: F.coalesce(old_image[name], image[name]))
     return (
         envelopes.where("is_data")
-        .withColumn("key_column", tables.key_column())
         .select("*", F.posexplode(pairs.cast(pair_type)).alias("pos", "pair"))
-        .selectExpr(
-            *SHARD,
-            "pair.image[key_column] AS pk",
-            "op",
-            *EVENT_ORDER,
-            "pair.image AS image",
-            f"IF(op = '{UPDATE}', pair.old, NULL) AS old_image",
-            "key_column",
-        )
+        .withColumns({"pk": pk, "old_pk": old_pk, "image": image, "old_image": old_image})
         .where("pk IS NOT NULL")
-        .selectExpr(*CHANGE_COLUMNS, "old_image", "nullif(old_image[key_column], pk) AS old_pk")
+        .selectExpr(*CHANGE_COLUMNS, "old_image", "nullif(old_pk, pk) AS old_pk")
     )
 
 

@@ -8,6 +8,7 @@ have dropped the columns they don't need; steps that keep a last value are immun
 from __future__ import annotations
 
 import re
+import secrets
 from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
@@ -29,7 +30,8 @@ REQUIRED_MEMBERS = ("database", "table", "ts", "data", "sqlType", "mysqlType")
 
 # from_json stops after the first JSON value and ignores whatever follows. Each payload is therefore
 # parsed inside a wrapper: only after exactly one whole object is the end marker the second item.
-_END_MARKER = "end of payload"
+# The marker is drawn anew for each application, so no payload can bring it along.
+_END_MARKER = secrets.token_hex(16)
 _WRAPPED_PAYLOAD = f"""'{{"items":[' || string(payload) || ',{{"type":"{_END_MARKER}"}}]}}'"""
 _STRICT_JSON = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"

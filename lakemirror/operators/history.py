@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.frames import last_per
@@ -17,7 +17,7 @@ from lakemirror.operators.changes import (
     live_rows,
 )
 from lakemirror.operators.envelopes import DELETE, INSERT, MESSAGE_PLACE, UPDATE
-from lakemirror.operators.timeline import Timeline, following, sum_before, with_previous
+from lakemirror.operators.timeline import Timeline, following, previous, sum_before, with_previous
 
 UPDATES_A_LIVE_ROW = f"op = '{UPDATE}' AND previous.op != '{DELETE}'"
 
@@ -32,6 +32,28 @@ def rows_as_of(changes: DataFrame, instant_ms: int) -> DataFrame:
     return live_rows(changes.where(F.col("ts") < instant_ms))
 
 
+def join_as_of(events: DataFrame, refers_to: str, changes: DataFrame, *values: Column) -> DataFrame:
+    """Add ``state``: the ``values`` of the last change, up to its own ``ts``, of an event's row.
+
+    ``events`` are distinct changes of one table, and their column ``refers_to`` holds a ``pk`` of
+    ``changes``. Both are sorted into one timeline per key, so a hot key forms no pairs.
+    """
+    event = F.struct(*events.columns).alias("event")
+    asking = events.select(F.col(refers_to).alias("pk"), *EVENT_ORDER, event)
+    telling = distinct_changes(changes.select("pk", *EVENT_ORDER, F.struct(*values).alias("told")))
+    both = asking.unionByName(telling, allowMissingColumns=True)
+    order = ["ts", "asks", *EVENT_ORDER[1:]]
+    timeline = Timeline.of(both.withColumn("asks", F.isnotnull("event")), ["pk"], order)
+    return timeline.scan(state=previous(F.col("told"))).where("asks").select("event.*", "state")
+
+
+def first_inserts(changes: DataFrame) -> DataFrame:
+    """The first INSERT of every identity that has one."""
+    inserts = changes.where(F.col("op") == INSERT)
+    first = F.min_by(F.struct(*inserts.drop(*IDENTITY).columns), event_order())
+    return inserts.groupBy(*IDENTITY).agg(first.alias("first")).select(*IDENTITY, "first.*")
+
+
 def row_versions(changes: DataFrame) -> DataFrame:
     """Every version of every row, numbered per identity, with the span in which it was valid.
 

@@ -45,7 +45,7 @@ def struct_of(columns: Iterable[tuple[str, str]]) -> StructType:
 def column_types(envelopes: DataFrame) -> DataFrame:
     """Every column that a logical table ever had, as declared by the last message naming it.
 
-    ``col_no`` is the column's position in that message and ``ts`` the message's event time.
+    ``col_no`` is the column's position in that message and ``last_seen`` its event order.
     """
     declarations = (
         envelopes.groupBy(*LOGICAL_TABLE, "mysql_types", "jdbc_types")
@@ -59,7 +59,7 @@ def column_types(envelopes: DataFrame) -> DataFrame:
         *LOGICAL_TABLE,
         "col_name",
         "col_no",
-        "last_seen.ts",
+        "last_seen",
         text,
         code,
         spark_type(text, code).alias("spark_type"),
@@ -69,12 +69,12 @@ def column_types(envelopes: DataFrame) -> DataFrame:
 
 def declared_types(
     envelopes: DataFrame, type_column: str = "value_type"
-) -> dict[tuple[str, str], list[tuple[str, str, int]]]:
-    """``(name, type, ts)`` of each logical table's columns, in the source's order."""
-    columns = column_types(envelopes).select("col_no", "db", "tb", "col_name", type_column, "ts")
-    tables: dict[tuple[str, str], list[tuple[str, str, int]]] = {}
-    for _, db, tb, name, type_name, ts in sorted(columns.collect()):
-        tables.setdefault((db, tb), []).append((name, type_name, ts))
+) -> dict[tuple[str, str], list[tuple[str, str, tuple[int, ...]]]]:
+    """``(name, type, event order)`` of each logical table's columns, in the source's order."""
+    wanted = "col_no", "db", "tb", "col_name", type_column, "last_seen"
+    tables = {}
+    for _, db, tb, name, kind, order in sorted(column_types(envelopes).select(*wanted).collect()):
+        tables.setdefault((db, tb), []).append((name, kind, tuple(order)))
     return tables
 
 

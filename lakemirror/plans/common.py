@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import text_columns
@@ -10,6 +12,7 @@ from lakemirror.lake.mirror import Mirror
 from lakemirror.lake.store import Lake
 from lakemirror.operators.changes import read_changes, read_table_changes
 from lakemirror.scratch import new_path
+from lakemirror.settings import TableSettings
 from lakemirror.sources.capture import MEMBER_COLUMNS, ORDER_COLUMNS, Capture
 from lakemirror.streaming.orders import ORDERS
 
@@ -26,6 +29,12 @@ def new_lake(spark: SparkSession) -> Lake:
     return Lake(spark, new_path(spark, "lake"))
 
 
+def with_stored_keys(tables: TableSettings) -> TableSettings:
+    """The settings, with the keys that the stored copies of orders and members were made with."""
+    stored = {".".join(ORDERS): ORDER_KEY, ".".join(MEMBERS): MEMBER_KEY}
+    return replace(tables, key_columns={**tables.key_columns, **stored})
+
+
 def all_changes(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     """The changes of all tables in a capture, keyed by its settings."""
     capture = Capture(spark, data_dir)

@@ -29,9 +29,10 @@ from lakemirror.operators.envelopes import (
     mentioning,
     parse_envelopes,
 )
-from lakemirror.plans.common import all_changes, new_lake
+from lakemirror.plans.common import all_changes, new_lake, stock_changes
 from lakemirror.settings import SyncOptions
 from lakemirror.sources.capture import Capture
+from lakemirror.streaming.orders import ORDER_LINES
 
 ROW_HISTORY = "_history/row_versions"
 POSTS = ("cms", "post")
@@ -107,3 +108,23 @@ def truncate_apply(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(~is_delete()).alias("rows_left"),
         )
     )
+
+
+def order_line_stock_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sold order line with its stock row, as that row stood at the moment of the sale."""
+    capture, image = Capture(spark, data_dir), F.col("image")
+    lines = read_table_changes(capture.messages(), *ORDER_LINES, image.sku_code.alias("sku_code"))
+    sales = history.first_inserts(lines.drop("image"))
+    stock = [F.when(~is_delete(), image[name]).alias(name) for name in ("on_hand", "unit_cost")]
+    kind = F.when(is_delete(), "deleted").otherwise("live").alias("kind")
+    sales = history.join_as_of(sales, "sku_code", stock_changes(capture), kind, F.col("ts"), *stock)
+    return sales.selectExpr(
+        "dt",
+        "pk",
+        "ts",
+        "sku_code",
+        "coalesce(state.kind, 'unseen') AS stock_state",
+        "state.ts AS stock_ts",
+        "state.on_hand",
+        "state.unit_cost",
+    )

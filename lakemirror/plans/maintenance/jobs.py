@@ -10,12 +10,15 @@ from pyspark.sql import functions as F
 from lakemirror.commands.compact import run_request
 from lakemirror.frames import conform, local_frame, run_concurrently, text_columns, union_all
 from lakemirror.functions.images import row_text
+from lakemirror.functions.keys import key_values
+from lakemirror.functions.routing import is_table
 from lakemirror.functions.times import epoch_ms
 from lakemirror.lake import repairs, reports
 from lakemirror.lake.apply import merge_changes, store_in_helpers
 from lakemirror.lake.entries import was_loaded
+from lakemirror.lake.erasure import erase_values
 from lakemirror.lake.journals import quarantine_keyless
-from lakemirror.lake.mirror import Mirror, all_live_rows, no_entries, split_helper
+from lakemirror.lake.mirror import Mirror, all_entries, all_live_rows, no_entries, split_helper
 from lakemirror.lake.naming import table_name
 from lakemirror.lake.rewrites import fold_helper
 from lakemirror.operators.changes import (
@@ -29,6 +32,8 @@ from lakemirror.operators.changes import (
 from lakemirror.operators.envelopes import parse_envelopes
 from lakemirror.operators.sizing import row_counts
 from lakemirror.plans.common import (
+    MEMBER_KEY,
+    MEMBERS,
     ORDER_KEY,
     ORDERS,
     STOCK,
@@ -38,9 +43,12 @@ from lakemirror.plans.common import (
     new_lake,
     order_changes,
     stock_changes,
+    with_stored_keys,
 )
-from lakemirror.settings import SyncOptions
+from lakemirror.settings import SyncOptions, TableSettings
 from lakemirror.sources.capture import ORDER_COLUMNS, Capture
+from lakemirror.streaming.orders import ORDER_LINES
+from lakemirror.streaming.sync import Sync
 
 KEYLESS_ORDERS = "_repairs/keyless_orders"
 
@@ -66,7 +74,7 @@ def compact_requests_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The files in use and those left over, per partition, after the orders have caught up."""
+    """Live rows, tombstones, files in use and files left over, once the orders have caught up."""
     capture, lake = Capture(spark, data_dir), new_lake(spark)
     loaded = lake.commit([load_orders(lake, capture)])
     lake.commit(merge_changes(loaded, order_changes(capture)))
@@ -113,9 +121,42 @@ def quarantine_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the keyless images, then recover those that have the key their message names."""
     capture, lake = Capture(spark, data_dir), new_lake(spark)
     envelopes = parse_envelopes(capture.messages(), images=True)
-    lake.commit([quarantine_keyless(lake.snapshot(), envelopes, capture.table_settings())])
-    recovered = all_live_rows(lake.write(repairs.replay_keyless_images))
-    return recovered.select(*SHARD, repairs.key_values(), "ts", row_text())
+    options = SyncOptions(capture.table_settings())
+    lake.commit([quarantine_keyless(lake.snapshot(), envelopes, options.tables)])
+    recovered = all_live_rows(lake.write(lambda now: repairs.replay_keyless_images(now, options)))
+    return recovered.select(*SHARD, key_values(), "ts", row_text())
+
+
+def lake_partition_read(
+    spark: SparkSession,
+    data_dir: str,
+    order_shards: str = "20240229,20240326,20240329",
+    line_shards: str = "01,2",
+) -> DataFrame:
+    """Read a few shards of a table with a helper and of one with key ranges, opening no others."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    lake.commit([load_orders(lake, capture)])
+    wanted = {ORDERS: order_shards.split(","), ORDER_LINES: line_shards.split(",")}
+    tables = TableSettings(
+        merge_tables=frozenset([".".join(ORDERS)]),
+        key_range_tables=frozenset([".".join(ORDER_LINES)]),
+    )
+    synced = Sync(capture.topic, lake, SyncOptions(tables, frozenset(wanted))).backfill()
+    reads = [m.live_entries(wanted[m.spec.db, m.spec.tb]) for m in Mirror.all_in(synced)]
+    return union_all(reads).select(*IDENTITY, row_text())
+
+
+def member_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the members who were deleted at the source from all tables and from the quarantine."""
+    capture, lake = Capture(spark, data_dir), new_lake(spark)
+    lake.commit([load_orders(lake, capture)])
+    options = SyncOptions(with_stored_keys(capture.table_settings()))
+    synced = Sync(capture.topic, lake, options).backfill()
+    closed = all_entries(synced).where(is_table(*MEMBERS) & F.isnull("dt") & is_delete())
+    erased = lake.write(lambda now: erase_values(now, MEMBER_KEY, closed.select("pk")))
+    left = reports.rows_by_store(erased).withColumnRenamed("count", "rows_left")
+    counts = reports.rows_by_store(synced).join(left, ["store", "db", "tb"], "left").fillna(0)
+    return counts.selectExpr("store", "db", "tb", "count - rows_left AS rows_erased", "rows_left")
 
 
 def snapshot_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from lakemirror.frames import conform
 from lakemirror.functions.casts import typed_view
 from lakemirror.lake.publish import publish_typed
 from lakemirror.operators import schemas
@@ -95,4 +96,8 @@ def typed_lake_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = new_lake(spark)
     edit = publish_typed(lake.snapshot(), Capture(spark, data_dir).messages(), *PROBES)
     published = lake.commit([edit]).table(edit.table).read()
-    return conform(published.drop("pk").withColumnRenamed("_pk", "pk"), PROBE_READER_SCHEMA)
+    published = published.drop("pk").withColumnRenamed("_pk", "pk")
+    expected = StructType.fromDDL(PROBE_READER_SCHEMA)
+    missing = [field for field in expected if field.name not in published.columns]
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in missing}
+    return published.withColumns(nulls).select(*expected.names)

@@ -1,22 +1,8 @@
-WITH stored AS (
-    SELECT 'mall' AS db, 'trade_order' AS tb, dt, id AS pk,
-        concat_ws('|', 'amount=' || amount, 'created_at=' || created_at, 'id=' || id,
-            'is_gift=' || is_gift, 'item_count=' || item_count, 'member_no=' || member_no,
-            'paid_at=' || paid_at, 'remark=' || remark, 'status=' || status,
-            'updated_at=' || updated_at) AS row_text
-    FROM lake_trade_order
-    UNION ALL
-    SELECT 'crm', 'member', NULL, member_no,
-        concat_ws('|', 'birthday=' || birthday, 'city=' || city, 'email=' || email, 'fax=' || fax,
-            'member_no=' || member_no, 'nickname=' || nickname, 'points=' || points,
-            'prefs=' || prefs, 'updated_at=' || updated_at)
-    FROM lake_member
-),
-deciding AS (
+WITH deciding AS (
     SELECT * FROM (SELECT * FROM order_change UNION ALL SELECT * FROM member_change)
     QUALIFY row_number() OVER (PARTITION BY db, dt, pk ORDER BY event_order DESC) = 1
 )
-SELECT s.* FROM stored s
+SELECT db, tb, dt, pk, row_text FROM stored_row s
 ANTI JOIN deciding d ON s.db = d.db AND s.dt IS NOT DISTINCT FROM d.dt AND s.pk = d.pk
 UNION ALL
 SELECT db, tb, dt, pk, row_text FROM deciding WHERE op <> 'DELETE'

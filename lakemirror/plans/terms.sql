@@ -116,6 +116,27 @@ member_change_row AS (
         image['tier'] AS tier, dt, op, event_order
     FROM member_change
 ),
+stored_row AS (
+    SELECT 'mall' AS db, 'trade_order' AS tb, dt, id AS pk, member_no, updated_at,
+        concat_ws('|', 'amount=' || amount, 'created_at=' || created_at, 'id=' || id,
+            'is_gift=' || is_gift, 'item_count=' || item_count, 'member_no=' || member_no,
+            'paid_at=' || paid_at, 'remark=' || remark, 'status=' || status,
+            'updated_at=' || updated_at) AS row_text
+    FROM lake_trade_order
+    UNION ALL
+    SELECT 'crm', 'member', NULL, member_no, member_no, updated_at,
+        concat_ws('|', 'birthday=' || birthday, 'city=' || city, 'email=' || email, 'fax=' || fax,
+            'member_no=' || member_no, 'nickname=' || nickname, 'points=' || points,
+            'prefs=' || prefs, 'updated_at=' || updated_at)
+    FROM lake_member
+),
+row_beside_stored_orders AS (
+    SELECT s.* FROM stored_row s
+    ANTI JOIN order_change c ON s.dt IS NOT DISTINCT FROM c.dt AND s.pk = c.pk
+    WHERE s.db = 'mall'
+    UNION ALL
+    SELECT db, tb, dt, pk, image['member_no'], image['updated_at'], row_text FROM live_row
+),
 type_mapping AS (
     SELECT mysql_type, jdbc_type,
         CASE WHEN lower(mysql_type) = 'json' THEN 'string'

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,15 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     table can be read column by column and has a measured size, so Spark broadcasts it only if it
     really is small.
     """
-    spark = rows.sparkSession
-    folder = temporary_folder(spark, "step")
+    folder = temporary_folder(rows.sparkSession, "step")
     folder.remove_when_application_ends()
-    path = f"{folder.path}/rows"
-    write_parquet(rows, path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored_in(folder, rows)
+
+
+@contextmanager
+def staged(rows: DataFrame) -> Iterator[DataFrame]:
+    """Materialize ``rows`` for the length of a block."""
+    with temporary_folder(rows.sparkSession, "step") as folder:
+        yield _stored_in(folder, rows)
 
 
 def materialize_counting(rows: DataFrame, count: str = "count(1)") -> tuple[DataFrame, int]:
     """Materialize ``rows`` and evaluate the aggregate ``count`` in the same pass."""
     rows, result = counting(rows, count)
     return materialize(rows), result()
+
+
+def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+    path = f"{folder.path}/rows"
+    write_parquet(rows, path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

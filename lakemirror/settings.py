@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from lakemirror.functions.keys import packed_key
 from lakemirror.functions.routing import qualified_name
 
 DEFAULT_KEY_COLUMN = "id"
@@ -16,9 +17,11 @@ DEFAULT_KEY_RANGE_SIZE = 2_000_000
 
 # Per-table settings are named "<db>.<tb>" plus one of these endings.
 KEY_SETTING = ".primerKey.name"
+KEY_LIST_SETTING = ".primerKey.columns"
 STRATEGY_SETTING = ".update.strategy"
 KEY_RANGE_SETTING = ".if_rowPartition"
-SETTING_ENDINGS = (KEY_SETTING, STRATEGY_SETTING, KEY_RANGE_SETTING)
+DATE_SETTING = ".datePartition.column"
+SETTING_ENDINGS = (KEY_SETTING, KEY_LIST_SETTING, STRATEGY_SETTING, KEY_RANGE_SETTING, DATE_SETTING)
 
 DELETE_INSERT = "delete_insert"
 MERGE = "merge"
@@ -29,11 +32,20 @@ class TableSettings:
     """The exceptions from the defaults, by ``db.tb`` of the logical table.
 
     By default a table is keyed by ``id``, is updated by delete-then-insert and has no key ranges.
+
+    Attributes:
+        key_lists: keys of several columns. They go before ``key_columns``.
+        date_columns: the column by whose day a table is partitioned, instead of by shard.
+        source_keys: the key columns by ``(db, physical table)``, as a catalog gives them. If set,
+            no other key counts, and a table that is left out has none.
     """
 
     key_columns: Mapping[str, str] = field(default_factory=dict)
     merge_tables: frozenset[str] = frozenset()
     key_range_tables: frozenset[str] = frozenset()
+    key_lists: Mapping[str, tuple[str, ...]] = field(default_factory=dict)
+    date_columns: Mapping[str, str] = field(default_factory=dict)
+    source_keys: Mapping[tuple[str, str], tuple[str, ...]] | None = None
 
     @classmethod
     def parse(cls, entries: Mapping[str, str | None]) -> TableSettings:
@@ -51,15 +63,31 @@ class TableSettings:
             by_table(KEY_SETTING),
             frozenset(name for name, value in strategies.items() if value.lower() != DELETE_INSERT),
             frozenset(name for name, value in ranges.items() if value.lower() == "true"),
+            {name: split_names(value) for name, value in by_table(KEY_LIST_SETTING).items()},
+            by_table(DATE_SETTING),
         )
 
+    def key_names(self) -> Column:
+        """The names of the key columns, for rows with ``db``, ``tb`` and ``source_table``."""
+        if self.source_keys is not None:
+            named = {"\0".join(table): names for table, names in self.source_keys.items()}
+            physical = F.concat_ws("\0", "db", "source_table")
+            return _looked_up(physical, named, F.array().cast("array<string>"))
+        return _looked_up(qualified_name(), self.key_lists, F.array(self._only_key_column()))
+
     def key_column(self) -> Column:
-        """The name of the key column, for rows with ``db`` and ``tb``."""
-        tables_by_column: dict[str, list[str]] = {}
-        for table, column in self.key_columns.items():
-            tables_by_column.setdefault(column, []).append(table)
-        named = [F.when(_among(tables), column) for column, tables in tables_by_column.items()]
-        return F.coalesce(*named, F.lit(DEFAULT_KEY_COLUMN))
+        """The name of the key column, or the names of several joined by commas."""
+        return F.array_join(self.key_names(), ",")
+
+    def key_of(self, value_of: Callable[[Column], Column]) -> Column:
+        """A row's ``pk``, from a way to get its value for a column's name; null if it lacks one."""
+        packed = packed_key(F.transform(self.key_names(), value_of))
+        if self.source_keys is not None:
+            return packed
+        return F.when(_among(self.key_lists), packed).otherwise(value_of(self._only_key_column()))
+
+    def has_key(self, image: Column) -> Column:
+        return self.key_of(lambda name: image[name]).isNotNull()
 
     def merges_on_read(self) -> Column:
         return _among(self.merge_tables)
@@ -70,11 +98,30 @@ class TableSettings:
     def has_key_ranges(self) -> Column:
         return _among(self.key_range_tables)
 
+    def _only_key_column(self) -> Column:
+        return _looked_up(qualified_name(), self.key_columns, F.lit(DEFAULT_KEY_COLUMN))
+
 
-def _among(tables) -> Column:
+def split_names(text: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in text.split(","))
+
+
+def _among(tables: Iterable[str]) -> Column:
     return qualified_name().isin(sorted(tables)) if tables else F.lit(False)
 
 
+def _looked_up(table: Column, values: Mapping[str, str | tuple], default: Column) -> Column:
+    """The value for each table, with one branch for all tables that share a value."""
+    tables_by_value: dict[str | tuple, list[str]] = {}
+    for name, value in values.items():
+        tables_by_value.setdefault(value, []).append(name)
+    branches = [
+        F.when(table.isin(names), F.lit(value if isinstance(value, str) else list(value)))
+        for value, names in tables_by_value.items()
+    ]
+    return F.coalesce(*branches, default)
+
+
 @dataclass(frozen=True)
 class SyncOptions:
     """How changes become lake tables.
@@ -83,8 +130,9 @@ class SyncOptions:
         tables: key column, update strategy and key-range switch per table.
         only_tables: ``(db, tb)`` of the logical tables to copy; all of them if None.
         soft_deletes: flag deleted rows and keep their last values.
-        key_range_size: keys per partition for tables whose key-range switch is on. None keeps
-            key ranges off for all tables.
+        partial_images: an update sets only the columns that its image names.
+        key_range_size: keys per partition for tables whose key-range switch is on. None overrules
+            those switches.
         merge_database_shards: gather ``db_0``, ``db_1``, ... in one table under ``db``.
         keep_change_log: also store every change, not only each row's last.
         apply_key_changes: let an update that changes a key also delete the former key.
@@ -95,9 +143,14 @@ class SyncOptions:
     tables: TableSettings = field(default_factory=TableSettings)
     only_tables: frozenset[tuple[str, str]] | None = None
     soft_deletes: bool = False
-    key_range_size: int | None = None
+    key_range_size: int | None = DEFAULT_KEY_RANGE_SIZE
     merge_database_shards: bool = False
     keep_change_log: bool = False
     apply_key_changes: bool = False
     apply_truncates: bool = False
     tidy_every_batches: int | None = None
+    partial_images: bool = False
+
+    def __post_init__(self) -> None:
+        if self.partial_images and (self.soft_deletes or self.apply_key_changes):
+            raise ValueError("soft deletes and key changes need whole images")

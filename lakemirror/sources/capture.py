@@ -51,6 +51,10 @@ class Capture:
     def topic(self) -> FileTopic:
         return FileTopic(self._path("binlog_messages"))
 
+    @property
+    def catalog_path(self) -> str:
+        return self._path("source_columns")
+
     def messages(self) -> DataFrame:
         """The whole topic, spread over the cores for parsing."""
         return spread(self.topic.read(self.spark))

@@ -5,6 +5,7 @@ The MySQL connector must be on Spark's class path.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,14 +46,20 @@ OTHER_CODE = 1111
 
 @dataclass(frozen=True)
 class Connection:
+    """``driver`` names the JDBC class if the URL does not find it; ``options`` go to the reader."""
+
     host: str
     port: int
     user: str
     password: str = field(repr=False)
+    driver: str | None = None
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def read_options(self, table: str) -> dict[str, str]:
         url = f"jdbc:mysql://{self.host}:{self.port}"
-        return {"url": url, "user": self.user, "password": self.password, "dbtable": table}
+        login = {"url": url, "user": self.user, "password": self.password}
+        named_class = {"driver": self.driver} if self.driver else {}
+        return {**login, **named_class, **self.options, "dbtable": table}
 
 
 def jdbc_table_schema(
@@ -84,6 +91,14 @@ def from_information_schema(columns: DataFrame) -> DataFrame:
     )
 
 
+def source_keys(catalog: DataFrame) -> dict[tuple[str, str], tuple[str, ...]]:
+    """The key columns of each physical table that has any, by position and then by name."""
+    columns = catalog.where("is_key").dropna(subset=["db_name", "source_table", "col_name"])
+    names = F.expr("array_distinct(sort_array(collect_set((col_no, col_name))).col_name)")
+    tables = columns.groupBy("db_name", "source_table").agg(names)
+    return {(db, table): tuple(key) for db, table, key in tables.collect()}
+
+
 def catalog_types(catalog: DataFrame) -> DataFrame:
     """The Spark type of every column in a catalog."""
     derived = spark_type(F.col("mysql_type"), F.col("jdbc_type")).alias("spark_type")

@@ -50,13 +50,13 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, start: Position, checkpoint: str) -> DataFrame:
         limit = BATCH_MESSAGES_PER_CORE * spark.sparkContext.defaultParallelism
-        options = {"maxOffsetsPerTrigger": limit, **self.source_options(start)}
+        options = {"maxOffsetsPerTrigger": limit, **_splits(spark), **self.source_options(start)}
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
     def read(
         self, spark: SparkSession, start: Position = EARLIEST, end: Position = LATEST
     ) -> DataFrame:
-        options = self.source_options(start, end)
+        options = {**_splits(spark), **self.source_options(start, end)}
         return from_kafka_records(spark.read.format("kafka").options(**options).load())
 
     def source_options(self, start: Position, end: Position | None = None) -> dict[str, str]:
@@ -72,6 +72,12 @@ class KafkaTopic:
         return options
 
 
+def _splits(spark: SparkSession) -> dict[str, int]:
+    """Options by which a hot Kafka partition, or a long range of one, is read by many tasks."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {"minPartitions": tasks, "maxRecordsPerPartition": BATCH_MESSAGES_PER_CORE}
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     return records.selectExpr(
         "`offset` AS msg_offset",

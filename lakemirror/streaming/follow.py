@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections import defaultdict
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakemirror.frames import union_all
 from lakemirror.lake.entries import ORDER
 from lakemirror.lake.manifest import APPEND, CHANGE, DELETE_ONLY, REORGANIZE, Edit
 from lakemirror.lake.mirror import Mirror
@@ -70,7 +72,12 @@ class Follower:
         if not edits:
             return []
         table = self.source.table(self.table)
-        rows = table.read([file for edit in edits for file in edit.added])
+        # Files lie in the partitions of their own time, which the table may have left since.
+        files = defaultdict(list)
+        for edit in edits:
+            files[edit.layout.partition_by] += edit.added
+        layouts = (replace(table.layout, partition_by=partition_by) for partition_by in files)
+        rows = union_all([table.with_layout(old).read(files[old.partition_by]) for old in layouts])
         if Mirror.describes(table):
             rows = Mirror(table).as_rows(rows, F.col(ORDER))
         rows = rows.selectExpr("*", f"{batch_id}L AS {DELIVERY}")

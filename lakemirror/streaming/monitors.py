@@ -41,7 +41,7 @@ class IntakeMetrics(StreamView):
         window_ms = span_start(arrival_ms(), self.window_seconds * SECOND_MS)
         facts = (
             parse_envelopes(spread(batch), images=True)
-            .withColumn("key_column", self.tables.key_column())
+            .withColumn("keyed", F.filter("images", self.tables.has_key))
             .withColumns({"window_ms": window_ms, ARRIVAL_DATE: utc_date(window_ms)})
             .selectExpr(
                 ARRIVAL_DATE,
@@ -49,7 +49,7 @@ class IntakeMetrics(StreamView):
                 *MESSAGE_PLACE,
                 *LOGICAL_TABLE,
                 "is_data",
-                "IF(is_data, size(filter(images, i -> i[key_column] IS NOT NULL)), 0) AS changes",
+                "IF(is_data, size(keyed), 0) AS changes",
             )
         )
         ledger = snapshot.table(self.LEDGER, [ARRIVAL_DATE])
@@ -75,7 +75,7 @@ class IntakeMetrics(StreamView):
                 ),
             )
         )
-        return [noted, snapshot.table(self.TABLE, [ARRIVAL_DATE]).replace_keys(windows, figures)]
+        return [noted, snapshot.table(self.TABLE, [ARRIVAL_DATE]).replace_keys(figures, window)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         figures = snapshot.table(self.TABLE).read()
@@ -151,9 +151,7 @@ class SilenceMonitor(StreamView):
         )
 
     def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
-        with cached(batch):
-            windows = batch.select(*LOGICAL_TABLE, "window_ms")
-            return [snapshot.table(self.TABLE).replace_keys(windows, batch)]
+        return [snapshot.table(self.TABLE).replace_keys(batch, [*LOGICAL_TABLE, "window_ms"])]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One row per spell; ``silent_until`` is null while it lasts."""

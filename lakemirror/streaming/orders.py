@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, last_per
+from lakemirror.frames import last_per
 from lakemirror.functions.casts import parse_money
 from lakemirror.functions.routing import database_shard, is_table, logical_database
-from lakemirror.lake.manifest import CHANGE, Edit
+from lakemirror.lake.manifest import Edit
 from lakemirror.lake.store import Snapshot
 from lakemirror.lake.table import Table
 from lakemirror.operators.changes import (
@@ -49,8 +49,8 @@ def _remember(state: Table, changes: DataFrame) -> tuple[Edit, DataFrame]:
 
     Rows that were only copied from a replaced file to a new one come with both signs.
     """
-    with cached(latest_changes(changes.drop("image"))) as latest:
-        edit = state.upsert(latest, IDENTITY, lambda rows, key: last_per(rows, key, event_order()))
+    latest = latest_changes(changes.drop("image"))
+    edit = state.upsert(latest, IDENTITY, lambda rows, key: last_per(rows, key, event_order()))
     state = state.after(edit)
     gained = state.read(edit.added).withColumn("sign", F.lit(1))
     lost = state.read(edit.removed).withColumn("sign", F.lit(-1))
@@ -109,9 +109,8 @@ class WideOrders(StreamView):
     def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
         remembered, moves = _remember(snapshot.table(self.STATE, SHARD), self._changes(batch))
         differences = self._differences(moves)
-        wide = snapshot.table(self.TABLE).widened(differences.drop("former_orders").schema)
-        files = wide.files_to_rewrite(differences.select("order_id"))
-        return [remembered, wide.write(self._plus(wide.read(files), differences), CHANGE, files)]
+        wide, schema = snapshot.table(self.TABLE), differences.drop("former_orders").schema
+        return [remembered, wide.update_keys(differences, ["order_id"], self._plus, schema)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         wide = snapshot.table(self.TABLE).read().selectExpr("*", "inline(orders)")
@@ -153,7 +152,7 @@ class WideOrders(StreamView):
             .where(f"{self._has_counts()} OR amount != 0 OR orders != former_orders")
         )
 
-    def _plus(self, stored: DataFrame, differences: DataFrame) -> DataFrame:
+    def _plus(self, differences: DataFrame, stored: DataFrame) -> DataFrame:
         total = "coalesce(s.{0} + d.{0}, s.{0}, d.{0}) AS {0}"
         kept = "array_except(coalesce(s.orders, array()), coalesce(former_orders, array()))"
         return (

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -14,6 +16,7 @@ from lakemirror.frames import cached, run_concurrently
 from lakemirror.functions.routing import is_table
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.compaction import tidy_lake
+from lakemirror.lake.entries import DB_SHARD
 from lakemirror.lake.journals import (
     CHANGE_LOG,
     log_changes,
@@ -21,23 +24,35 @@ from lakemirror.lake.journals import (
     quarantine_messages,
 )
 from lakemirror.lake.manifest import Edit
+from lakemirror.lake.mirror import Mirror, split_helper
+from lakemirror.lake.rewrites import merge_helper, move_to_key_ranges
 from lakemirror.lake.store import Lake, Snapshot
 from lakemirror.lake.truncations import honour_truncations
 from lakemirror.operators.changes import changes_in, changes_with_old
 from lakemirror.operators.envelopes import is_rejected, parse_envelopes, spread
 from lakemirror.operators.implied import last_truncations, with_former_keys_deleted
+from lakemirror.scratch import staged
 from lakemirror.settings import DEFAULT_TRIGGER_SECONDS, SyncOptions, TableSettings
 from lakemirror.sources.topic import EARLIEST, LATEST, Position, Topic, arrived_between
 from lakemirror.streaming.progress import with_progress_log
 from lakemirror.streaming.sink import CHECKPOINTS, StreamView, write_stream
 
 # What a batch need not keep of its envelopes. Raw bytes are kept only for the quarantine.
-_UNUSED = ("msg_key", "source_table", "commit_ts", "is_ddl", "statement", "key_column")
+_UNUSED = ("msg_key", "commit_ts", "is_ddl", "statement")
 
 
-def apply_messages(snapshot: Snapshot, messages: DataFrame, options: SyncOptions) -> list[Edit]:
-    """Everything that a batch of raw messages does to a lake. Each payload is parsed once."""
-    with cached(_wanted_envelopes(messages, options)) as envelopes:
+def apply_messages(
+    snapshot: Snapshot,
+    messages: DataFrame,
+    options: SyncOptions,
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
+) -> list[Edit]:
+    """Everything that a batch of raw messages does to a lake.
+
+    Each payload is parsed once. ``hold`` keeps the result meanwhile: the cache suits a micro-batch,
+    whose size is bounded.
+    """
+    with hold(_wanted_envelopes(messages, options)) as envelopes:
         # This first look also fills the cache, before several jobs read it at once.
         found = envelopes.agg(F.bool_or(is_rejected()), F.bool_or("lacks_key"))
         has_rejects, has_keyless = found.collect()[0]
@@ -59,9 +74,9 @@ def _wanted_envelopes(messages: DataFrame, options: SyncOptions) -> DataFrame:
     if options.only_tables is not None:
         is_wanted = reduce(or_, [is_table(*name) for name in options.only_tables], is_rejected())
         envelopes = envelopes.where(is_wanted)
-    lacks_key = F.expr("is_data AND exists(images, image -> image[key_column] IS NULL)")
+    lacks_key = F.expr("is_data AND keyed_images < size(images)")
     return (
-        envelopes.withColumn("key_column", options.tables.key_column())
+        envelopes.withColumn("keyed_images", F.size(F.filter("images", options.tables.has_key)))
         .withColumns({"lacks_key": lacks_key, "payload": F.when(is_rejected(), F.col("payload"))})
         .drop(*_UNUSED, *([] if options.apply_key_changes else ["old_images"]))
     )
@@ -76,7 +91,30 @@ def _update_mirrors(snapshot: Snapshot, envelopes: DataFrame, options: SyncOptio
     if options.apply_truncates:
         changes, noted = honour_truncations(snapshot, changes, last_truncations(envelopes), options)
         edits.append(noted)
-    return edits + merge_changes(snapshot, changes, options, envelopes.where("is_data"))
+    # A message without a change may reach no mirror in its batch, so its types never count.
+    declarations = envelopes.where("is_data AND keyed_images > 0")
+    return edits + merge_changes(snapshot, changes, options, declarations)
+
+
+def follow_settings(snapshot: Snapshot, options: SyncOptions) -> list[Edit]:
+    """Bring stored mirrors in line with changed settings. Readers see the same rows throughout.
+
+    A mirror whose key-range switch is now on is partitioned anew, and one that is now updated by
+    delete-then-insert has its helper merged in.
+    """
+    tables, jobs = options.tables, []
+    for mirror in Mirror.all_in(snapshot):
+        spec, name = mirror.spec, f"{mirror.spec.db}.{mirror.spec.tb}"
+        is_synced = options.only_tables is None or (spec.db, spec.tb) in options.only_tables
+        # Settings name the database shards themselves, not the mirror that gathers them.
+        if not is_synced or DB_SHARD in mirror.key:
+            continue
+        wants_ranges = options.key_range_size and name in tables.key_range_tables
+        if wants_ranges and not (spec.key_range_size or spec.date_column):
+            jobs.append(partial(move_to_key_ranges, mirror, options.key_range_size))
+        elif name not in tables.merge_tables and split_helper(mirror.table.files())[1]:
+            jobs.append(partial(merge_helper, mirror))
+    return run_concurrently(snapshot.spark, jobs)
 
 
 @dataclass(frozen=True)
@@ -104,10 +142,15 @@ class Sync:
 
         if log_progress:
             job = with_progress_log(job, trigger_seconds or DEFAULT_TRIGGER_SECONDS)
+        self.follow_settings()
         checkpoint = self.checkpoint or f"{self.lake.root}/{CHECKPOINTS}/sync"
         messages = self.topic.stream(self.lake.spark, position, checkpoint)
         return write_stream(messages, self.lake, job, checkpoint, trigger_seconds)
 
+    def follow_settings(self) -> Snapshot:
+        """Rearrange the stored tables whose settings have changed; every start does this first."""
+        return self.lake.write(lambda snapshot: follow_settings(snapshot, self.options))
+
     def catch_up(self, position: Position = LATEST, log_progress: bool = False) -> Snapshot:
         """Stream until all messages that have arrived are applied, and stop."""
         self.start(position, None, log_progress).awaitTermination()
@@ -122,11 +165,12 @@ class Sync:
     ) -> Snapshot:
         """Apply a bounded range of the topic in one batch run, leaving the checkpoint alone.
 
-        The range may overlap what the lake holds or be older: event order decides.
+        The range may overlap what the lake holds or be older: event order decides. It can be of any
+        size, so the parsed messages wait in the shared folder and not on the executors.
         """
         messages = self.topic.read(self.lake.spark, start, end)
         messages = arrived_between(messages, arrived_from_ms, arrived_until_ms)
-        return self.lake.write(lambda snapshot: apply_messages(snapshot, messages, self.options))
+        return self.lake.write(lambda now: apply_messages(now, messages, self.options, staged))
 
 
 @dataclass(frozen=True)

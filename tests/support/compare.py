@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from datetime import datetime
 from pathlib import Path
@@ -13,6 +14,13 @@ from pyspark.sql import DataFrame
 from lakemirror.plans.statements import with_terms
 from tests.support.captures import SCHEMAS
 
+# The columns and types that each job promises to its readers.
+RESULT_COLUMNS = json.loads(Path(__file__).with_name("result_columns.json").read_text())
+
+
+def columns_of(frame: DataFrame) -> str:
+    return ", ".join(map(" ".join, frame.dtypes))
+
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""

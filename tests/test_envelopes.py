@@ -113,3 +113,10 @@ def test_search_before_parsing_keeps_escaped_spellings(spark):
     messages = message_frame(spark, insert(1, "1"), escaped, insert(1, "1", table="other"))
     assert rows_of(mentioning(messages, ["item"]), "msg_offset") == [(0,), (1,)]
     assert mentioning(messages, ["it'em"]).count() == 3
+
+
+def test_a_payload_cannot_close_the_wrapper_that_it_is_parsed_in(spark):
+    # A made-up attack: a good envelope, then a guess at the end marker, then garbage.
+    payload = json.dumps(insert(1, "1")).encode() + b',{"type":"end of payload"}]} garbage'
+    envelopes = parse_envelopes(message_frame(spark, payload))
+    assert rows_of(rejected_messages(envelopes), "reason") == [("not_object",)]

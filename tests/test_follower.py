@@ -5,14 +5,15 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lakemirror import Follower, Lake, SyncOptions, TableSettings
+from lakemirror import EARLIEST, Follower, Lake, Mirror, Sync, SyncOptions, TableSettings
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.compaction import compact_lake
 from lakemirror.lake.entries import ORDER
+from lakemirror.lake.rewrites import move_to_key_ranges
 from lakemirror.plans.streams.jobs import lake_follow_rewrites
 from lakemirror.streaming.follow import DELIVERY
 from tests.support.compare import ask, assert_matches, rows_of
-from tests.support.messages import change_frame, delete, insert, update
+from tests.support.messages import change_frame, delete, insert, record, update
 
 
 def apply(lake, *payloads):
@@ -70,15 +71,43 @@ def test_updates_bring_the_live_rows_of_the_rewritten_files(lake, follower):
 
 
 def test_event_order_tells_downstream_which_version_is_current(lake, follower):
-    apply(lake, update(3, "1", "newest"))
+    apply(lake, update(3, "1", "newer"))
     merging = SyncOptions(TableSettings(merge_tables=frozenset({"shop.item"})))
-    late = change_frame(lake.spark, update(2, "1", "late"))
-    lake.commit(merge_changes(lake.snapshot(), late, merging))
+    for change in (update(4, "1", "newest"), update(2, "1", "late")):
+        lake.commit(merge_changes(lake.snapshot(), change_frame(lake.spark, change), merging))
     replace(follower, ignore_changes=True).catch_up()
     versions = follower.received().where("id = '1'")
     assert rows_of(versions, "count(1)", f"max_by(v, {ORDER})") == [(3, "newest")]
 
 
+def test_an_update_brings_only_the_rows_of_its_own_file(lake, follower):
+    for key in "45":
+        appended = apply(lake, update(2, key, "unknown before"))
+    apply(lake, update(3, "4", "new"))
+    replace(follower, ignore_changes=True, after_version=appended.version).catch_up()
+    assert later_rows(follower) == [("4", "new")]
+
+
+@pytest.mark.parametrize("merging", [frozenset(), frozenset({"shop.item"})])
+def test_a_plain_follower_gets_each_synced_insert_once(spark, lake, inbox, tmp_path, merging):
+    first, second = record(insert(1, "1", "a"), 0), record(insert(2, "2", "b"), 1)
+    for delivery in ([first], [first, second], [second]):
+        inbox.deliver(delivery)
+    Sync(inbox.topic, lake, SyncOptions(TableSettings(merge_tables=merging))).catch_up(EARLIEST)
+    downstream = Lake(spark, str(tmp_path / "downstream"))
+    follower = Follower(lake, "shop/item", downstream, "copy", str(tmp_path / "checkpoint"))
+    follower.catch_up()
+    assert rows_of(follower.received(), "id", "v") == [("1", "a"), ("2", "b")]
+
+
+def test_a_follower_reads_across_a_move_to_key_ranges(lake, follower):
+    moving = Mirror.open(apply(lake, insert(2, "4", "d", table="item_3")), "shop", "item")
+    lake.commit([move_to_key_ranges(moving, 2)])
+    apply(lake, insert(3, "5", "e", table="item_3"))
+    follower.catch_up()
+    assert later_rows(follower) == [("4", "d"), ("5", "e")]
+
+
 def test_the_last_delivery_of_each_order_is_its_final_row(spark, odd):
     received = lake_follow_rewrites(spark, odd)
     stored = received.where("delivery = 0").drop("delivery", "channel")

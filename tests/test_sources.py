@@ -6,6 +6,8 @@ from unittest.mock import Mock
 import pytest
 
 from lakemirror import EARLIEST, LATEST, ArchiveTopic, FileTopic, KafkaTopic
+from lakemirror.commands.arguments import Arguments
+from lakemirror.commands.sync import source_catalog
 from lakemirror.frames import local_frame
 from lakemirror.functions.times import DAY_MS
 from lakemirror.sources.archive import write_archive
@@ -108,3 +110,21 @@ def test_a_jdbc_lookup_quotes_names_and_hides_the_password():
         dbtable="`shop`.`a``b`",
     )
     assert "password" not in repr(SERVER)
+
+
+def test_a_hot_kafka_partition_is_read_by_many_tasks():
+    session, topic = Mock(), KafkaTopic("broker.example:9092", "changes")
+    session.sparkContext.defaultParallelism = 100
+    topic.read(session)
+    topic.stream(session, LATEST, "unused")
+    for reader in (session.read, session.readStream):
+        assert reader.format("kafka").options.call_args.kwargs["minPartitions"] == 200
+
+
+def test_a_command_can_name_the_jdbc_class_and_further_options():
+    session = Mock()
+    server = {"host": "db.example", "user": "u", "password": "p", "driver": "a.B", "useSSL": True}
+    source_catalog(session, Arguments({"catalogServer": server}))
+    given = session.read.format("jdbc").options.call_args.kwargs
+    assert given.items() >= {("driver", "a.B"), ("useSSL", "true"), ("user", "u")}
+    assert given["url"] == "jdbc:mysql://db.example:3306"
