@@ -85,12 +85,19 @@ def sieve(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return _sieved(rows, wanted, key).where("passes").drop("passes")
 
 
-def without_rows(documents: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose key is not a ``row`` of ``rejected``. Most others are not shuffled."""
-    rejected = materialize(rejected.select("row"))
-    marked = _sieved(keyed(documents), rejected, "row")
-    cleared = marked.where("passes").join(rejected, "row", "left_anti")
-    return marked.where("NOT passes").unionByName(cleared).select("document.*")
+def without_rows(documents: DataFrame, listed: DataFrame, but_one: str = "false") -> DataFrame:
+    """The documents whose key is not a ``row`` of ``listed``. Few of them are shuffled.
+
+    Of the documents with a listed key that meets the condition ``but_one``, one stays.
+    """
+    listed = materialize(listed.selectExpr("row", f"{but_one} AS one_stays"))
+    marked = _sieved(keyed(documents), listed, "row")
+    cleared = marked.where("passes").join(listed, "row", "left_anti")
+    kept = marked.where("NOT passes").unionByName(cleared).select("document.*")
+    if (spared := listed.where("one_stays")).isEmpty():
+        return kept
+    single = sieve(keyed(documents), spared, "row").dropDuplicates(["row"]).join(spared, "row")
+    return kept.union(single.select("document.*"))
 
 
 def _salt(spread_by: str) -> Column:

@@ -46,17 +46,27 @@ def near_duplicate_groups(
     each, and a row without an id can join two others but names no component, so it is kept only
     where its component has no id at all.
     """
-    return _grouped(documents, hasher, min_percent).drop("row")
+    return _grouped(documents, hasher, min_percent).selectExpr(
+        "row.doc_id",
+        "n_shingles",
+        "leader.doc_id AS component_id",
+        "leader.doc_id <=> row.doc_id AS kept",
+    )
 
 
 def drop_near_duplicates(
     documents: DataFrame, hasher: MinMaxHasher = MinMaxHasher(), min_percent: int = 80
 ) -> DataFrame:
-    """The documents that ``near_duplicate_groups`` keeps, with all their columns."""
-    return without_rows(documents, _grouped(documents, hasher, min_percent).where("NOT kept"))
+    """One row of each component, with all its columns: that with the least id.
+
+    Only one stays even where that id, or the whole row, is repeated.
+    """
+    rows = _grouped(documents, hasher, min_percent).groupBy("row", "leader").count()
+    return without_rows(documents, rows.where("row != leader OR count > 1"), "row = leader")
 
 
 def _grouped(documents: DataFrame, hasher: MinMaxHasher, min_percent: int) -> DataFrame:
+    """Each ``row`` key with its ``n_shingles`` and the key of its component's ``leader``."""
     signature = per_text(documents, hasher.signatures, SIGNATURE_SCHEMA)
     signed = documents.select(row_key().alias("row"), signature.alias("signature"))
     signed = materialize(signed.select("row", "signature.*"))
@@ -64,31 +74,26 @@ def _grouped(documents: DataFrame, hasher: MinMaxHasher, min_percent: int) -> Da
 
     components = _components(documents, vertices, hasher, min_percent)
     named = with_group_values(
-        _with_component(vertices.select("vertex", "digest", "first_id"), components),
+        _with_component(vertices.select("vertex", "digest", "first_row"), components),
         ["component"],
         "vertex",
-        F.min("first_id").alias("component_id"),
+        _first("first_row").alias("leader"),
     )
-    names = vertices.select("digest", "salts").join(named["digest", "component_id"], "digest")
+    names = vertices.select("digest", "salts").join(named.select("digest", "leader"), "digest")
     rows = join_salted(signed.drop("buckets"), names, ["digest"], "row", "left")
-    component_id = F.coalesce("component_id", "row.doc_id")
-    return rows.select(
-        "row",
-        "row.doc_id",
-        "n_shingles",
-        component_id.alias("component_id"),
-        component_id.eqNullSafe(F.col("row.doc_id")).alias("kept"),
-    )
+    return rows.select("row", "n_shingles", F.coalesce("leader", "row").alias("leader"))
+
+
+def _first(key: str) -> Column:
+    """The least of a group's row keys, where those without an id come last."""
+    return F.min(F.struct(F.isnull(f"{key}.doc_id"), key))[key]
 
 
 def _vertices(signed: DataFrame) -> DataFrame:
     """One numbered row per distinct set. The numbers are fixed once the table is written."""
     sets = signed.where("n_shingles > 0").groupBy("digest", "n_shingles")
     distinct = sets.agg(
-        F.min("row").alias("first_row"),
-        F.min("row.doc_id").alias("first_id"),
-        F.first("buckets").alias("buckets"),
-        salts_in_use("row"),
+        _first("row").alias("first_row"), F.first("buckets").alias("buckets"), salts_in_use("row")
     )
     return materialize(distinct.withColumn("vertex", F.monotonically_increasing_id()))
 

@@ -10,8 +10,12 @@ import pytest
 from lakemirror.frames import local_frame
 from lakemirror.llm.components import connected_components
 from lakemirror.llm.minmax_hashing import MinMaxHasher
-from lakemirror.llm.near_duplicates import TILE_SHINGLES, near_duplicate_groups
-from tests.llm.support import by_id, documents, words
+from lakemirror.llm.near_duplicates import (
+    TILE_SHINGLES,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
+from tests.llm.support import by_id, documents
 from tests.support.compare import rows_of
 
 SINGLE_WORDS = MinMaxHasher(shingle_words=1)
@@ -49,7 +53,9 @@ def test_pairs_at_the_threshold_share_a_band():
 def test_components_of_a_long_chain_and_a_large_star(spark):
     chain = random.Random(0).sample(range(60), 60)
     links = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(60, 500)), (7, 7)]
-    expected = [(vertex, name) for vertex, name in enumerate(least_reachable(501, links)) if vertex != name]
+    expected = [
+        (vertex, name) for vertex, name in enumerate(least_reachable(501, links)) if vertex != name
+    ]
     assert rows_of(connected_components(local_frame(spark, links, "a long, b long"))) == expected
 
 
@@ -60,15 +66,27 @@ def test_the_threshold_is_exact_and_links_chain(spark):
     assert by_id(groups, "component_id") == [0, 0, 0, 3, 4]
 
 
+def test_one_row_of_a_group_stays_even_if_rows_and_ids_repeat(spark):
+    rows = [(2, "a b"), (2, "a b"), (2, "A B"), (None, "a b"), (3, "a b"), (3, "c"), (4, None)]
+    kept = drop_near_duplicates(local_frame(spark, rows, "doc_id long, text string"))
+    assert rows_of(kept, "doc_id", "lower(text)") == [(2, "a b"), (3, "c"), (4, None)]
+
+
 @pytest.mark.parametrize("tile", [500_000, 600])
 def test_crowded_buckets_lose_no_link(spark, configure, tile):
     """Most texts quote one passage, so that a bucket's pivot is rarely linked with its members."""
     configure(TILE_SHINGLES, tile)
     draw, passage = random.Random(0), [f"p{at}" for at in range(30)]
     sets = [{*passage, *draw.sample(range(26), 9)} for _ in range(70)]
-    sets = [{*passage, *(f"{no // 3}-{word}" for word in found - {*passage})} for no, found in enumerate(sets)]
+    sets = [
+        {*passage, *(f"{no // 3}-{word}" for word in found - {*passage})}
+        for no, found in enumerate(sets)
+    ]
     sets += [{*passage, *(f"own{no}-{at}" for at in range(9))} for no in range(40)]
-    sets += [{*(f"q{at}" for at in range(40)), *(f"{no}+{at}" for at in range(no % 12))} for no in range(60)]
+    sets += [
+        {*(f"q{at}" for at in range(40)), *(f"{no}+{at}" for at in range(no % 12))}
+        for no in range(60)
+    ]
     links = [
         (a, b)
         for a, b in combinations(range(len(sets)), 2)

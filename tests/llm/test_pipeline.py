@@ -11,7 +11,9 @@ from tests.llm.support import prose, words, write_corpus
 def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, tmp_path):
     item = " ".join(words(99, 15))
     texts = {no: f"{prose(no)}\nPosted by user{no} on day {no}" for no in range(8)}
-    texts |= {10: "%%% ".join(words(10, 80)), 11: "!! ".join(words(11, 80)).upper(), 12: "Too short."}
+    texts |= {
+        10: "%%% ".join(words(10, 80)), 11: "!! ".join(words(11, 80)).upper(), 12: "Too short."
+    }
     texts |= {20: prose(20, 300), 21: prose(20, 300), 22: prose(20, 300) + " More."}
     texts |= {30: f"{prose(30)} {item}."}
     texts |= {no: prose(40) + " Again." * (no - 40) for no in range(40, 47)}
