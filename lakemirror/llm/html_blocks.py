@@ -30,7 +30,7 @@ _ENDED_BY = {
     "tr": {"tr"},
 }
 
-# Words in class names, ids and roles that mark page furniture, and those that mark the article.
+# Words in class names, ids and roles that mark page furniture, the article, and its region.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement advertising adverts alert alertdialog banner breadcrumb"
     " breadcrumbs byline comment commentlist comments complementary consent contentinfo cookie"
@@ -39,7 +39,8 @@ _FURNITURE_WORDS = frozenset(
     " recommended related replies reply respond search share sharing side sidebar signup social"
     " sponsor sponsored subscribe tags toolbar topbar trending widget".split()
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_REGION_WORDS = frozenset("content main".split())
 # Class names that tell a state or a topic, as in "has-sidebar" or "tag-social", and not a role.
 _DESCRIPTIVE_NAME = re.compile(r"\b(?:category|has|no|tag|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -55,6 +56,7 @@ class Element:
     depth: int
     named_furniture: bool = False
     named_article: bool = False
+    named_region: bool = False
     has_attributes: bool = False
 
 
@@ -116,9 +118,15 @@ class _BlockParser(HTMLParser):
         is_unseen = tag in _UNSEEN or _is_hidden(attributes) or (is_furniture and not is_block)
         element = around.element
         if is_block:
-            is_article = tag in ("article", "main") or not words.isdisjoint(_ARTICLE_WORDS)
-            depth = element.depth + 1
-            element = Element(tag, element, depth, is_furniture, is_article, bool(attrs))
+            element = Element(
+                tag,
+                element,
+                element.depth + 1,
+                named_furniture=is_furniture,
+                named_article=tag == "article" or not words.isdisjoint(_ARTICLE_WORDS),
+                named_region=tag == "main" or not words.isdisjoint(_REGION_WORDS),
+                has_attributes=bool(attrs),
+            )
             self.elements.append(element)
         is_link = around.is_link or (tag == "a" and "href" in attributes)
         self._open.append(_Open(tag, element, around.is_unseen or is_unseen, is_link))

@@ -12,20 +12,20 @@ from lakemirror.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
 
 # The features of a block, each with the weight for content that it has before any training.
 PRIOR_WEIGHTS = {
-    "constant": -3.0,
+    "constant": -3.5,
     "length": 2.0,
     "link_share": -10.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.3,
     "is_heading": 0.5,
     "is_title": 3.5,
-    "in_densest_element": 3.0,
+    "nearness_to_densest_element": 3.5,
     "before_title": -1.5,
     "has_footer_marks": -2.0,
 }
 
 # What the markup says of a block, from surely furniture to surely the article.
-FURNITURE, BESIDE_ARTICLE, UNKNOWN, IN_REGION, IN_ARTICLE = range(5)
+FURNITURE, BESIDE_ARTICLE, UNKNOWN, IN_NAMED_ARTICLE, IN_ARTICLE = range(5)
 
 # Elements that only shape text, which therefore counts for the element around them.
 _TEXT_LEVEL = HEADINGS | set("blockquote dd dl dt figcaption figure li ol p pre ul".split())
@@ -42,7 +42,7 @@ class Layout:
         self._prose = self._prose_within(b for b in self.blocks if b.element not in self._furniture)
         self._article = self._find_article()
         self._in_article = self._below([self._article])
-        self._in_densest = self._below(self._find_densest())
+        self._divs_deep = self._divs_below(self._find_densest())
         self._title = self._find_title()
 
     def evidence(self) -> np.ndarray:
@@ -72,9 +72,11 @@ class Layout:
         element = self.blocks[no].element
         if element in self._furniture and no != self._title:
             return FURNITURE
-        if element in self._in_article:
-            return IN_ARTICLE if self._article.tag == "article" else IN_REGION
-        return BESIDE_ARTICLE if self._article and no != self._title else UNKNOWN
+        if element not in self._in_article:
+            return BESIDE_ARTICLE if self._article and no != self._title else UNKNOWN
+        if self._article.tag == "article":
+            return IN_ARTICLE
+        return IN_NAMED_ARTICLE if self._article.named_article else UNKNOWN
 
     def _features(self, no: int, block: Block) -> tuple[float, ...]:
         """The values in the order of ``PRIOR_WEIGHTS``."""
@@ -87,7 +89,7 @@ class Layout:
             tag == "p",
             tag in HEADINGS,
             is_title,
-            block.element in self._in_densest,
+            (1 + self._divs_deep.get(self._holder[block.element], math.inf)) ** -2,
             no < self._title,
             len(text) < 300 and ("©" in text or "·" in text),
         )
@@ -118,12 +120,16 @@ class Layout:
         return self._below(filter(is_furniture, self._elements))
 
     def _find_article(self) -> Element | None:
-        """The element that markup names as the article, if it holds a fair share of the prose."""
+        """The element that markup most clearly names as the article, or as its region."""
         total = self._prose[self._elements[0]]
-        named = [e for e in self._elements if e.named_article and self._prose[e]]
-        titled = [e for e in named if e.tag == "article" and e in self._titled]
-        large = [e for e in named if 2 * self._prose[e] >= total]
-        candidates = titled or [e for e in large if e.tag == "article"] or large
+        tagged = [e for e in self._elements if e.tag == "article" and self._prose[e]]
+        large = [e for e in self._elements if 2 * self._prose[e] >= total > 0]
+        candidates = (
+            [e for e in tagged if e in self._titled or len(tagged) == 1]
+            or [e for e in large if e.tag == "article"]
+            or [e for e in large if e.named_article]
+            or [e for e in large if e.named_region]
+        )
         return max(candidates, key=lambda e: (self._prose[e], e.depth), default=None)
 
     def _find_densest(self) -> list[Element]:
@@ -144,7 +150,7 @@ class Layout:
 
     def _find_title(self) -> int:
         """The number of the block that heads the article, or -1."""
-        first = next((no for no, b in enumerate(self.blocks) if b.element in self._in_densest), 0)
+        first = next((no for no, b in enumerate(self.blocks) if b.element in self._divs_deep), 0)
         headings = [
             no
             for no, block in enumerate(self.blocks)
@@ -153,6 +159,14 @@ class Layout:
         ]
         return min(headings, key=lambda no: abs(no - first), default=-1)
 
+    def _divs_below(self, roots: Iterable[Element]) -> dict[Element, int]:
+        """The roots and their descendants, each with the number of divs on the way down to it."""
+        depths = dict.fromkeys(roots, 0)
+        for element in self._elements:
+            if element.parent in depths:
+                depths[element] = depths[element.parent] + (element.tag == "div")
+        return depths
+
     def _prose_within(self, blocks: Iterable[Block]) -> Counter:
         prose = Counter()
         for block in blocks:

@@ -24,6 +24,7 @@ PARTS = {
     "talk": prose(4, 40, 40),
     "note": "We use cookies to improve this site.",
 }
+SCRAPS = "< > </ <p> </p> <li> <td> <a <a> <![ <!-- &# &#x9; <h1> <nav> x ' = <script>".split()
 LAYOUTS = {
     "semantic": "<header><h1>Site</h1><p>{note}</p></header><nav>{links}</nav><main><article>"
     "<header>{h1}<p>By someone</p></header>{start}<aside><p>{talk}</p></aside>{end}<footer>{note}"
@@ -33,12 +34,16 @@ LAYOUTS = {
     '{links}</div><div class="post-content">{h1}{start}<div class="ad-slot">{talk}</div>{end}</div>'
     '<div id="comments"><p>{talk}</p><p>{talk}</p><p>{talk}</p><p>{talk}</p><p>{talk}</p></div>',
     "nameless": "<div><p>{note}</p></div><div>{links}</div><div><div>{h1}{body}{links}</div>"
-    "<div><h3>Replies</h3><div><b>Ann</b><p>{talk}</p></div><div><b>Bob</b><p>{talk}</p></div></div>"
-    "</div><div>&copy; Someone. {note}</div>",
+    "<div><h3>Replies</h3><div><b>Ann</b><p>{talk}</p></div><div><b>Bob</b><p>{talk}</p></div>"
+    "</div></div><div>&copy; Someone. {note}</div>",
     "divisions": "<div>{links}</div><div>{h1}{divs}</div><div><div>{note}</div>{links}</div>",
     "table": "<table><tr><td>{links}<td>{h1}{breaks}<td>{note}{links}<tr><td>&copy; Us</table>",
-    "wrapped": '<form><div class="sidebar-layout"><nav>{links}</nav><div>{h1}<div>{body}</div></div>'
-    '<div class="sidebar">{talk}</div></div></form>',
+    "wrapped": '<form><div class="sidebar-layout"><nav>{links}</nav><div>{h1}<div>{body}</div>'
+    '</div><div class="sidebar">{talk}</div></div></form>',
+    "shared_parent": "<main><div>{h1}{body}<div><div><p>{talk}</p></div><div><p>{talk}</p></div>"
+    "</div></div></main>",
+    "parts": '<div class="story">{h1}<div class="a">{start}</div><div class="b">{end}</div></div>'
+    "<div><p>{talk}</p></div>",
     "sections": '<div id="main">{h1}<section>{start}</section><section>{end}</section>'
     '<div class="share">{note}</div><div>{links}</div></div><div>{note}</div>',
 }
@@ -53,11 +58,14 @@ def extractor(request, spark, sample):
 def test_the_cut_is_the_cheapest_labelling(seed):
     draw = random.Random(seed)
     surplus = [draw.randint(-6, 6) for _ in range(8)]
-    edges = [(a, b, draw.randint(0, 4)) for a, b in draw.choices(list(combinations(range(8), 2)), k=12)]
+    edges = [
+        (a, b, draw.randint(0, 4)) for a, b in draw.choices(list(combinations(range(8), 2)), k=12)
+    ]
 
     def cost(labels):
         terminals = sum(max(-value if label else value, 0) for value, label in zip(surplus, labels))
-        return terminals + sum(capacity for a, b, capacity in edges if labels[a] != labels[b]), sum(labels)
+        between = sum(capacity for a, b, capacity in edges if labels[a] != labels[b])
+        return terminals + between, sum(labels)
 
     assert tuple(source_side(surplus, edges)) == min(product([False, True], repeat=8), key=cost)
 
@@ -68,16 +76,18 @@ def test_only_the_article_is_extracted(extractor, layout):
 
 
 def test_smoothness_keeps_a_doubtful_block_between_content():
-    page = '<div><p>{talk}</p><p>See <a href="/x">the report</a></p><p>{talk}</p></div>'.format(**PARTS)
+    page = '<div><p>{talk}</p><p>See <a href="/x">the report</a></p><p>{talk}</p></div>'
+    page = page.format(**PARTS)
     assert "the report" in Extractor().main_text(page)
     assert "the report" not in Extractor(smoothness=0).main_text(page)
 
 
 def test_markup_goes_and_references_and_white_space_are_resolved():
     page = (
-        "<html><head><title>No</title><style>p{}</style><script>a='</p><p>no'</script></head><article>"
-        '<P title="a>b">Fish &amp;amp;\n\t<b>ch</b>ips&nbsp;&#x1F600; &lt;b&gt;<br>1 < 2<!-- <p>no -->'
-        '<span hidden>no</span><script>no()</script>!<p style="display: none">no<p>End</ARTICLE>'
+        "<html><head><title>No</title><style>p{}</style><script>a='</p><p>no'</script></head>"
+        '<article><P title="a>b">Fish &amp;amp;\n\t<b>ch</b>ips&nbsp;&#x1F600; &lt;b&gt;<br>1 < 2'
+        "<!-- <p>no --><span hidden>no</span><script>no()</script>!"
+        '<p style="display: none">no<p>End</ARTICLE>'
     )
     assert Extractor().main_text(page) == "Fish &amp; chips \U0001f600 <b> 1 < 2! End"
 
@@ -90,7 +100,7 @@ def test_deep_and_long_pages_are_read_whole():
     assert Extractor().main_text("<article>" + "<div>x" * 20_000) == " ".join("x" * 20_000)
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <td> <a <a> <![ <!-- &# &#x9; <h1> <nav> x ' = <script>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_any_broken_markup_gives_a_text(pieces):
     text = Extractor().main_text("".join(pieces))
     assert text == " ".join(text.split())
