@@ -6,6 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+# A file of this size is usually one row group, which only one task can read.
+_SMALL_FILE_BYTES = 128 << 20
+
 
 @dataclass(frozen=True)
 class Corpus:
@@ -32,8 +35,10 @@ class Corpus:
         return self.spark.read.parquet(f"{self.data_dir.rstrip('/')}/{table}.parquet")
 
     def _spread(self, rows: DataFrame, key: str) -> DataFrame:
-        """Give every core a share of a table that is one file of a few splits."""
-        cores = self.spark.sparkContext.defaultParallelism
-        if rows.rdd.getNumPartitions() >= cores or len(rows.inputFiles()) > 1:
+        """Give every core a share of a table that is a single small file."""
+        if len(rows.inputFiles()) > 1:
+            return rows
+        file = rows.select("_metadata.file_size").first()
+        if file is None or file.file_size > _SMALL_FILE_BYTES:
             return rows
-        return rows.repartition(cores, key)
+        return rows.repartition(self.spark.sparkContext.defaultParallelism, key)

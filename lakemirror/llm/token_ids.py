@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import string
 from functools import lru_cache
 from itertools import pairwise
@@ -88,4 +89,6 @@ class ChunkEncoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> ChunkEncoder:
     """One encoder per Python worker, so that what it remembers serves later tasks too."""
+    # Spark already runs a task on every core.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return ChunkEncoder(definition)

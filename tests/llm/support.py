@@ -89,8 +89,18 @@ def write_odd_corpus(folder: Path) -> str:
     return write_corpus(
         folder,
         documents=rows,
-        labels=[(16, 1, 0), (16, 1, 0), (17, 1, None), (17, 0, 0), (24, 0, 0), (None, 1, 1), (3, None, 0)],
-        benchmark=[(10, item), (9, item), (9, item), (2, "short item"), (3, None), (4, "?"), (None, "one")],
+        labels=[
+            (16, 1, 0),
+            (16, 1, 0),
+            (17, 1, None),
+            (17, 0, 0),
+            (24, 0, 0),
+            (None, 1, 1),
+            (3, None, 0),
+        ],
+        benchmark=[
+            (10, item), (9, item), (9, item), (2, "short item"), (3, None), (4, "?"), (None, "one")
+        ],
         pages=[(0, "u", None), (1, None, ""), (None, "u", "<p>Hi <![x &#xD800; <"), page, page],
     )
 

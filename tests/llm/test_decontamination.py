@@ -21,7 +21,9 @@ def test_winnowing_keeps_the_leftmost_least_hash_of_every_window(spark):
     text = local_frame(spark, [(random.Random(0).choices("abc", k=300),)], "words array<string>")
     grams = "transform(sequence(0, 298), at -> xxhash64(words[at], words[at + 1]))"
     (hashes,) = text.select(F.expr(grams)).first()
-    chosen = {min((value, at) for at, value in list(enumerate(hashes))[s : s + 6]) for s in range(294)}
+    chosen = {
+        min((value, at) for at, value in list(enumerate(hashes))[s : s + 6]) for s in range(294)
+    }
     assert rows_of(winnow(text, 2, 6), "fingerprint", "place") == sorted(chosen)
 
 
@@ -36,7 +38,8 @@ def test_ten_shared_words_are_found_anywhere_and_nine_are_not(spark):
 
 
 @pytest.mark.parametrize(
-    ("lengths", "broadcast_bytes"), [((10, 14, 25), 0), ((7, 9, 12), 1 << 20), ((1, 3, 4, 5, 8, 11), 0)]
+    ("lengths", "broadcast_bytes"),
+    [((10, 14, 25), 0), ((7, 9, 12), 1 << 20), ((1, 3, 4, 5, 8, 11), 0)],
 )
 def test_overlaps_equal_a_search_of_every_place(spark, configure, lengths, broadcast_bytes):
     configure(BROADCAST_BYTES, broadcast_bytes)

@@ -49,7 +49,9 @@ def test_close_languages_are_told_apart_on_unseen_texts(spark, model):
 
 
 def test_the_whole_text_counts_and_texts_without_letters_are_undetermined(spark, model):
-    texts = [None, "", "12 + 3 \U0001f600 ½", text_in("es", 0, 2000) + " " + text_in("nb", 0, 30_000)]
+    texts = [
+        None, "", "12 + 3 \U0001f600 ½", text_in("es", 0, 2000) + " " + text_in("nb", 0, 30_000)
+    ]
     guesses = identify_languages(documents(spark, texts), model)
     assert rows_of(guesses, "doc_id", "lang_pred", "score > 0.5") == [
         *((no, "und", False) for no in range(3)),
@@ -64,7 +66,8 @@ def test_models_of_no_language_and_of_one(spark, rows, expected):
 
 
 def test_features_have_length_one_whatever_the_neighbouring_texts():
-    alone, among = gram_features(pa.array(["Añb, c"])), gram_features(pa.array(["xy", "Añb, c", "z"]))
+    alone = gram_features(pa.array(["Añb, c"]))
+    among = gram_features(pa.array(["xy", "Añb, c", "z"]))
     own = slice(*among.bounds[1:3])
     assert (among.columns[own] == alone.columns).all() and (among.values[own] == alone.values).all()
     assert np.linalg.norm(alone.values) == pytest.approx(1)

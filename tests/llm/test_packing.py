@@ -31,7 +31,9 @@ def tokenizer_file(name=TOKENIZER_FILE):
 def encoders(request):
     definition = tokenizer_file(request.param).read_text(encoding="utf-8")
     tokenizer = Tokenizer.from_str(definition)
-    return ChunkEncoder(definition), lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+    return ChunkEncoder(definition), lambda text: tokenizer.encode(
+        text, add_special_tokens=False
+    ).ids
 
 
 @settings(max_examples=400, deadline=None)
@@ -46,7 +48,9 @@ def test_chunks_give_the_ids_of_whole_texts(encoders, texts):
 def test_all_filling_combinations_are_listed_once(depth):
     histogram = np.arange(17) % 3
     lengths = [*np.flatnonzero(histogram)[::-1], 0]
-    expected = [found for found in combinations_with_replacement(lengths, depth) if sum(found) == 16]
+    expected = [
+        found for found in combinations_with_replacement(lengths, depth) if sum(found) == 16
+    ]
     assert sorted(map(tuple, filling_combinations(histogram, depth))) == sorted(expected)
 
 
@@ -88,13 +92,17 @@ def test_documents_come_back_from_their_sequences(spark):
     ids = [[] for _ in texts]
     for piece in packed.orderBy("start").collect():
         ids[piece.doc_id] += sequences[piece.sequence_id][piece.offset :][: piece.length]
-    decoded = Tokenizer.from_file(str(tokenizer_file())).decode_batch(ids, skip_special_tokens=False)
+    decoded = Tokenizer.from_file(str(tokenizer_file())).decode_batch(
+        ids, skip_special_tokens=False
+    )
     assert decoded == [text + "<|endoftext|>" for text in texts]
     assert set(map(len, sequences.values())) == {64}
 
 
 def test_equal_pieces_with_clashing_columns_each_get_a_place(spark):
-    pieces = local_frame(spark, [(4, "x", "y", "z")] * 1000, "length long, rank string, piece string, offset string")
+    pieces = local_frame(
+        spark, [(4, "x", "y", "z")] * 1000, "length long, rank string, piece string, offset string"
+    )
     places = rows_of(pack_pieces(pieces, 8), "sequence_id", "offset", "rank")
     assert places == [(sequence, offset, "x") for sequence in range(500) for offset in (0, 4)]
 

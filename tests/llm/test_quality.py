@@ -41,14 +41,18 @@ def test_the_loss_and_its_gradient_equal_enumeration():
     def enumerated(values):
         model = ChainCrf(values[:2], values[2:].reshape(2, 2))
         return sum(
-            np.logaddexp.reduce([path_score(model, items, path) for path in product([0, 1], repeat=5)])
+            np.logaddexp.reduce(
+                [path_score(model, items, path) for path in product([0, 1], repeat=5)]
+            )
             - path_score(model, items, seen)
             for items, seen in zip(features, labels)
         )
 
     values = random.normal(size=6)
     loss, gradient = ChainCrf(values[:2], values[2:].reshape(2, 2)).loss(features, labels)
-    slopes = [(enumerated(values + step) - enumerated(values - step)) / 2e-6 for step in np.eye(6) * 1e-6]
+    slopes = [
+        (enumerated(values + step) - enumerated(values - step)) / 2e-6 for step in np.eye(6) * 1e-6
+    ]
     assert loss == pytest.approx(enumerated(values))
     assert gradient == pytest.approx(slopes, abs=1e-5)
 

@@ -112,19 +112,25 @@ def test_extracted_texts_are_the_articles(result, sample):
 
 
 def test_null_pages_are_empty_and_long_ones_whole(result):
-    sizes = {row["page_id"]: len(row["text"].split()) for row in result("html_extraction", "odd").to_pylist()}
+    sizes = {
+        row["page_id"]: len(row["text"].split())
+        for row in result("html_extraction", "odd").to_pylist()
+    }
     assert (sizes[0], sizes[1], sizes[3]) == (0, 0, 30_000)
 
 
 @FILLED
 def test_pattern_matches_equal_a_plain_search(result, corpora, data):
+    names = "(?ai:password|passwd|secret|token|api_?key)"
     patterns = [
-        ("assign", r"""(?ai:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("assign", names + r"""["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
         ("access", "(AKIA[A-Z0-9]+)", 20),
         ("hex", "([0-9a-f]+)", 24),
     ]
     expected = Counter()
-    for row in ask(corpora[data], "SELECT doc_id, coalesce(text, '') AS text FROM documents").to_pylist():
+    for row in ask(
+        corpora[data], "SELECT doc_id, coalesce(text, '') AS text FROM documents"
+    ).to_pylist():
         found = sorted(
             (match.start(1), rank, match.end(1), kind)
             for rank, (kind, pattern, least) in enumerate(patterns)
@@ -140,10 +146,14 @@ def test_pattern_matches_equal_a_plain_search(result, corpora, data):
 
 @FILLED
 def test_pieces_hold_every_id_once_in_gapless_sequences(result, corpora, data):
-    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    tokenizer = Tokenizer.from_file(
+        os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE)
+    )
     expected = Counter()
     for row in ask(corpora[data], "SELECT doc_id, text FROM documents").to_pylist():
-        ids = np.array([*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4")
+        ids = np.array(
+            [*tokenizer.encode(row["text"] or "", add_special_tokens=False).ids, 0], "<u4"
+        )
         for start in range(0, len(ids), 1024):
             piece = ids[start : start + 1024]
             expected[row["doc_id"], start, len(piece), zlib.crc32(piece), len(ids)] += 1

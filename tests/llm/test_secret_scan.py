@@ -31,7 +31,8 @@ def b64(content):
 
 
 def armour(label, content, headers=""):
-    return f"-----BEGIN {label}-----\n{headers}{textwrap.fill(b64(content), 64)}\n-----END {label}-----"
+    body = textwrap.fill(b64(content), 64)
+    return f"-----BEGIN {label}-----\n{headers}{body}\n-----END {label}-----"
 
 
 def web_token(header, *parts):
@@ -42,12 +43,13 @@ def web_token(header, *parts):
 RSA_ALGORITHM = der(0x30, der(6, bytes.fromhex("2a864886f70d010101")), der(5))
 RSA = der(0x30, der(2, b"\0"), *(der(2, noise(64)) for _ in range(8)))
 PUBLIC = der(0x30, RSA_ALGORITHM, der(3, noise(140)))
+OPENSSH_HEAD = b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1"
 KEYS = {
     "rsa": RSA,
     "pkcs8": der(0x30, der(2, b"\0"), RSA_ALGORITHM, der(4, RSA)),
     "encrypted": der(0x30, RSA_ALGORITHM, der(4, noise(96))),
     "curve": der(0x30, der(2, b"\1"), der(4, noise(32)), der(0xA0, der(6, noise(8)))),
-    "openssh": b"openssh-key-v1\0" + fields(b"none", b"none", b"") + b"\0\0\0\1" + fields(noise(51), noise(136)),
+    "openssh": OPENSSH_HEAD + fields(noise(51), noise(136)),
     "pgp": b"\x95\x01\x00\x04" + noise(255) + b"\xcd\x04name",
 }
 ENCODINGS = {
@@ -98,17 +100,25 @@ def test_tokens_need_a_header_that_fits_their_signature():
 
 
 def test_patterns_report_values_in_code_points_and_drop_short_matches():
-    text = f"\U0001f600 API_KEY': '{'ab' * 12}' passwd=short AKIA{'A' * 16} AKIA{'A' * 15} {'c' * 23}"
+    text = f"\U0001f600 API_KEY': '{'ab' * 12}' passwd=short AKIA{'A' * 16}"
+    text += f" AKIA{'A' * 15} {'c' * 23}"
     assert find_secrets(text) == [("assign", 13, 37), ("hex", 13, 37), ("access", 52, 72)]
 
 
 def test_the_scan_skips_no_text_that_holds_a_secret(spark):
     texts = [encode(key) for encode in ENCODINGS.values() for key in KEYS.values()]
-    texts += [SIGNED, SEALED, "Secret: abcdef", "nothing", "-----BEGIN A-----" * 20_000, "e." * 99_999]
+    texts += [
+        SIGNED, SEALED, "Secret: abcdef", "nothing", "-----BEGIN A-----" * 20_000, "e." * 99_999
+    ]
     found = by_id(scan_secrets(documents(spark, texts)), "spans")
     assert found == [[span._asdict() for span in find_secrets(text)] for text in texts]
 
 
-@given(st.sampled_from(list(KEYS.values())), st.integers(0, 50), st.binary(max_size=4), st.integers(0, 600))
+@given(
+    st.sampled_from(list(KEYS.values())),
+    st.integers(0, 50),
+    st.binary(max_size=4),
+    st.integers(0, 600),
+)
 def test_damaged_keys_never_raise(key, at, damage, size):
     assert is_private_key((key[:at] + damage + key[at + len(damage) :])[:size]) in (True, False)

@@ -13,13 +13,20 @@ from tests.support.compare import plan_of, rows_of
 @pytest.mark.parametrize(("window", "alphabet"), [(1, 3000), (2, 60), (7, 3), (12, 2)])
 def test_kept_words_equal_a_count_of_every_window(spark, window, alphabet):
     draw = random.Random(window)
-    texts = [tuple(str(draw.randrange(alphabet)) for _ in range(draw.randint(0, 60))) for _ in range(60)]
-    counts = Counter(text[at : at + window] for text in texts for at in range(len(text) - window + 1))
+    texts = [
+        tuple(str(draw.randrange(alphabet)) for _ in range(draw.randint(0, 60))) for _ in range(60)
+    ]
+    counts = Counter(
+        text[at : at + window] for text in texts for at in range(len(text) - window + 1)
+    )
     expected = [
         " ".join(
             word
             for place, word in enumerate(text)
-            if all(counts[text[at : at + window]] < 2 for at in range(max(place - window + 1, 0), place + 1))
+            if all(
+                counts[text[at : at + window]] < 2
+                for at in range(max(place - window + 1, 0), place + 1)
+            )
         )
         for text in texts
     ]
