@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
-``sf_dir`` is the corpus folder. All but the last return the columns that they were given.
+``sf_dir`` is the corpus folder. All but the last return the columns that they were given,
+further ones included. Rows are judged by their texts, so ids may be null or repeated, a null text
+counts as empty, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -42,7 +44,10 @@ def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose five-word shingles are at least 0.8 alike."""
+    """Keep one document of each group whose five-word shingles are at least 0.8 alike.
+
+    That is the one with the least id, and one row of it if it is repeated.
+    """
     return drop_near_duplicates(docs)
 
 
