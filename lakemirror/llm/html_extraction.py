@@ -23,7 +23,7 @@ from lakemirror.llm.optimize import logistic, minimize
 from lakemirror.llm.tasks import per_text
 
 # The log-odds of content that each level of markup evidence adds, from furniture to article.
-_EVIDENCE_ODDS = np.array([-30.0, -4.0, 0.0, 2.5, 6.0])
+_EVIDENCE_ODDS = np.array([-30.0, -4.0, 0.0, 3.0, 6.0])
 # Capacities are whole numbers of this fraction of a unit of log-odds.
 _RESOLUTION = 32
 
@@ -49,7 +49,7 @@ class Extractor:
 
 
 def fit_extractor(
-    pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 20_000, stiffness: float = 0.3
+    pages: DataFrame, max_pages: int = 1_000, max_blocks: int = 20_000, stiffness: float = 0.2
 ) -> Extractor:
     """Train the classifier on the blocks whose markup leaves no doubt, for pages that have none.
 

@@ -12,14 +12,14 @@ from lakemirror.llm.html_blocks import HEADINGS, Block, Element, parse_blocks
 
 # The features of a block, each with the weight for content that it has before any training.
 PRIOR_WEIGHTS = {
-    "constant": -3.5,
+    "constant": -4.0,
     "length": 2.0,
     "link_share": -10.0,
     "ends_sentence": 0.5,
     "is_paragraph": 0.3,
     "is_heading": 0.5,
-    "is_title": 3.5,
-    "nearness_to_densest_element": 3.5,
+    "is_title": 4.0,
+    "nearness_to_densest_element": 4.0,
     "before_title": -1.5,
     "has_footer_marks": -2.0,
 }
