@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import counting, local_frame, run_concurrently
+from lakemirror.frames import counting, local_frame, run_concurrently, union_all
 from lakemirror.lake.entries import ORDER, PK
 from lakemirror.lake.manifest import REORGANIZE, DataFile, Edit, Partition, bytes_of, partitions_of
 from lakemirror.lake.mirror import Mirror, split_helper
@@ -84,7 +84,8 @@ def tidy_lake(snapshot: Snapshot, target: FileTarget = HANDY_FILES) -> list[Edit
     """Routine upkeep: gather each partition's small files and merge its helper in.
 
     A large file stays as it is unless the helper changes one of its rows, so the work follows the
-    traffic since the last run rather than the size of the lake.
+    traffic since the last run rather than the size of the lake. A mirror's new files each get one
+    range of keys.
     """
 
     def tidy_table(table: Table) -> Compaction:
@@ -96,7 +97,8 @@ def tidy_lake(snapshot: Snapshot, target: FileTarget = HANDY_FILES) -> list[Edit
             loose.update(table.files_holding(keys, large))
         groups = _by_partition([file for file in table.files() if file in loose]).values()
         worthwhile = [files for files in groups if len(files) > 1 or files[0].helper]
-        return _rewrite(table, [file for files in worthwhile for file in files], target)
+        files = [file for files in worthwhile for file in files]
+        return _rewrite(table, files, target, by_key=Mirror.describes(table))
 
     return _for_each_table(snapshot, tidy_table)
 
@@ -106,17 +108,29 @@ def _for_each_table(snapshot: Snapshot, job: Callable[[Table], Compaction]) -> l
     return [edit for done in run_concurrently(snapshot.spark, jobs) for edit in done.edits]
 
 
-def _rewrite(table: Table, files: Sequence[DataFile], target: FileTarget) -> Compaction:
+def _rewrite(
+    table: Table, files: Sequence[DataFile], target: FileTarget, by_key: bool = False
+) -> Compaction:
     if not files:
         return Compaction([], 0)
     groups = [(group, target.files_for(bytes_of(group))) for group in _by_partition(files).values()]
-    if all(count == 1 for _, count in groups):
-        rows = _merged(table, files, table.read)
-        rows = rows.repartition(len(groups), F.struct(F.lit(0), *table.layout.partition_by))
-    else:
-        rows = _dealt_out(table, groups)
-    rows, rows_written = counting(rows)
-    return Compaction([table.write(rows, REORGANIZE, files, arranged=True)], rows_written())
+    parts = []
+    if small := [group for group, count in groups if count == 1]:
+        rows = _merged(table, [file for group in small for file in group], table.read)
+        parts.append(rows.repartition(len(small), F.struct(F.lit(0), *table.layout.partition_by)))
+    if large := [(group, count) for group, count in groups if count > 1]:
+        parts.append(_cut_by_key(table, large) if by_key else _dealt_out(table, large))
+    rows, rows_written = counting(union_all(parts))
+    key = Mirror(table).key if Mirror.describes(table) else ()
+    edit = table.write(rows, REORGANIZE, files, arranged=True, sort_by=key)
+    return Compaction([edit], rows_written())
+
+
+def _cut_by_key(table: Table, groups: Sequence[tuple[Sequence[DataFile], int]]) -> DataFrame:
+    files = [file for group, _ in groups for file in group]
+    rows = _merged(table, files, partial(table.read, located=True))
+    order = [*Mirror(table).file_order, ROW_IN_FILE, FILE]
+    return rows.repartitionByRange(sum(n for _, n in groups), *order).drop(ROW_IN_FILE, FILE)
 
 
 def _dealt_out(table: Table, groups: Sequence[tuple[Sequence[DataFile], int]]) -> DataFrame:

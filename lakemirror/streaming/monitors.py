@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Window
@@ -131,27 +132,27 @@ class ResendFilter(StreamView):
 class SilenceMonitor(StreamView):
     """Spells longer than ``silence_minutes`` in which a table sent nothing.
 
-    No such spell fits inside a window of that length. The stream's whole state is therefore the
-    first and last arrival per table and window, however busy the table is.
+    No such spell fits inside a window of that length. It is therefore enough to store the first
+    and last arrival per table and window, however busy the table is. The stream keeps no state.
     """
 
     silence_minutes: int = 30
 
     TABLE = "_monitors/table_activity"
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
+    def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
+        def widest(spans: DataFrame, key: Sequence[str]) -> DataFrame:
+            ends = F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us")
+            return spans.groupBy(*key).agg(*ends)
+
         # Messages without data belong to no table, but they show how far the topic has got.
-        table = [F.expr(f"IF(is_data, {name}, NULL) AS {name}") for name in LOGICAL_TABLE]
-        window = span_start(arrival_ms(), self.silence_minutes * MINUTE_MS).alias("window_ms")
-        arrived = F.unix_micros("msg_time")
-        return (
-            parse_envelopes(messages)
-            .groupBy(*table, window)
-            .agg(F.min(arrived).alias("first_us"), F.max(arrived).alias("last_us"))
+        arrivals = parse_envelopes(spread(batch)).select(
+            *(F.expr(f"IF(is_data, {name}, NULL) AS {name}") for name in LOGICAL_TABLE),
+            span_start(arrival_ms(), self.silence_minutes * MINUTE_MS).alias("window_ms"),
+            *(F.unix_micros("msg_time").alias(end) for end in ("first_us", "last_us")),
         )
-
-    def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
-        return [snapshot.table(self.TABLE).replace_keys(batch, [*LOGICAL_TABLE, "window_ms"])]
+        key = [*LOGICAL_TABLE, "window_ms"]
+        return [snapshot.table(self.TABLE).upsert(widest(arrivals, key), key, widest)]
 
     def read(self, snapshot: Snapshot) -> DataFrame:
         """One row per spell; ``silent_until`` is null while it lasts."""

@@ -64,13 +64,9 @@ class StreamView(ABC):
     # The table that ``read`` reads.
     TABLE: ClassVar[str]
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        """The streaming steps that come before ``update``."""
-        return messages
-
     @abstractmethod
     def update(self, snapshot: Snapshot, batch: DataFrame) -> Sequence[Edit]:
-        """The edits for one micro-batch of the prepared stream."""
+        """The edits for one micro-batch of messages."""
 
     @abstractmethod
     def read(self, snapshot: Snapshot) -> DataFrame:
@@ -85,7 +81,7 @@ class StreamView(ABC):
     ) -> StreamingQuery:
         """Start the stream, or resume it from its checkpoint in the lake."""
         checkpoint = f"{lake.root}/{CHECKPOINTS}/{type(self).__name__}"
-        stream = self.prepare(topic.stream(lake.spark, position, checkpoint))
+        stream = topic.stream(lake.spark, position, checkpoint)
 
         def job(snapshot: Snapshot, batch: DataFrame, batch_id: int) -> Sequence[Edit]:
             return self.update(snapshot, batch)
@@ -98,6 +94,6 @@ class StreamView(ABC):
         snapshot = lake.snapshot()
         if self.TABLE not in snapshot.states:
             # No message has come yet. An empty batch gives the tables their columns.
-            nothing = self.prepare(local_frame(lake.spark, [], MESSAGE_SCHEMA))
+            nothing = local_frame(lake.spark, [], MESSAGE_SCHEMA)
             snapshot = lake.commit(self.update(snapshot, nothing))
         return self.read(snapshot)
