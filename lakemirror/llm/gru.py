@@ -4,7 +4,7 @@ A token's probability is that of its class times its own within the class, so a
 about twice the square root of the vocabulary. Token 0 ends a text. As an input it starts the next
 one and clears the state.
 
-Activations are laid out as (units, tokens), which keeps each gate contiguous.
+The recurrence runs on (units, lanes), which keeps each gate contiguous.
 """
 
 from __future__ import annotations
@@ -22,6 +22,10 @@ END = 0
 
 # Scoring keeps the states of about this many tokens at a time.
 _SCORING_TOKENS = 1 << 15
+_BLOCK_ROWS, _BLOCK_WEIGHTS = 512, 1 << 14
+# The exponential of this, summed over a whole class, still fits a 32-bit float.
+_SAFE_LOGIT = 70
+_HALF = np.array(0.5, np.float32)
 
 # Adam's moments are kept clear of subnormal numbers, which are slow to compute with. The damping
 # lets a token that was seen only once or twice move less than a frequent one.
@@ -53,10 +57,14 @@ class Gru:
         layers.class_output[:, -1] = np.log(row_sums(counts, bounds))
         return model
 
+    @property
+    def size(self) -> int:
+        return int(self.class_bounds[-1])
+
     def layers(self, values: np.ndarray | None = None) -> SimpleNamespace:
         """The weights, or a vector like them, as named matrices that share its memory."""
         values = self.weights if values is None else values
-        shapes = _shapes(self.class_bounds[-1], len(self.class_bounds) - 1, self.hidden)
+        shapes = _shapes(self.size, len(self.class_bounds) - 1, self.hidden)
         parts = np.split(values, np.cumsum([rows * columns for rows, columns in shapes.values()]))
         matrices = map(np.reshape, parts, shapes.values())
         return SimpleNamespace(**dict(zip(shapes, matrices)))
@@ -74,17 +82,18 @@ class Gru:
         inputs, targets = np.empty_like(tokens), np.empty_like(tokens)
         inputs[places], targets[places] = np.roll(tokens, 1), tokens
 
-        scores = np.empty(len(tokens))
-        state = np.zeros((self.hidden, len(lengths)), np.float32)
+        scores, embedding = np.empty(len(tokens)), _with_ones(layers.embedding)
+        state = np.zeros((self.hidden, len(lengths)), embedding.dtype)
         cuts = np.searchsorted(step_bounds, [*range(0, len(tokens), _SCORING_TOKENS), len(tokens)])
         for first, last in pairwise(np.unique(cuts)):
             window = slice(step_bounds[first], step_bounds[last])
-            fed = layers.feed @ _with_ones(layers.embedding[inputs[window]]).T
-            states = np.empty((self.hidden, fed.shape[1]), np.float32)
+            # Each token's row holds its input first, and then the state that follows from it.
+            rows = embedding.take(inputs[window], axis=0)
             for start, end in pairwise((step_bounds[first : last + 1] - window.start).tolist()):
-                state = _advance(layers.recurrent, fed[:, start:end], state[:, : end - start])[0]
-                states[:, start:end] = state
-            scores[window] = self._predict(layers, states, targets[window])[0]
+                before = np.ascontiguousarray(state[:, : end - start])
+                state = _advance(layers, rows[start:end], before)[0]
+                rows[start:end, :-1] = state.T
+            scores[window] = self._predict(layers, rows, targets[window])[0]
         return row_sums(scores[places], bounds)
 
     def backpropagate(
@@ -93,32 +102,38 @@ class Gru:
         """For a window of (steps, lanes) tokens: the loss, its gradient and the state after it."""
         gradient = np.zeros_like(self.weights)
         layers, slopes, hidden = self.layers(), self.layers(gradient), self.hidden
-        embedded = _with_ones(layers.embedding[inputs])
+        embedded = _with_ones(layers.embedding).take(inputs, axis=0)
         carries_on = (inputs != END).astype(gradient.dtype)
-        trail, states = [], []
-        for vectors, carry in zip(embedded, carries_on):
+        trail, states = [], np.ones_like(embedded)
+        for step, carry in enumerate(carries_on):
             before = state * carry
-            state, *inner = _advance(layers.recurrent, layers.feed @ vectors.T, before)
+            state, *inner = _advance(layers, embedded[step], before)
             trail.append((before, *inner))
-            states.append(state)
-        scores, d_states = self._predict(layers, np.hstack(states), targets.ravel(), slopes)
+            states[step, :, :-1] = state.T
+        flat_states = states.reshape(inputs.size, -1)
+        scores, d_states = self._predict(layers, flat_states, targets.ravel(), slopes)
 
-        d_states = d_states.reshape(*inputs.shape, hidden)
+        d_states = d_states.reshape(states.shape)
         d_embedded, d_state = np.empty((hidden, *inputs.shape)), np.zeros_like(state)
+        d_sums = np.empty((3 * hidden, inputs.shape[1]), gradient.dtype)
+        d_update, d_reset, d_proposal = np.split(d_sums, 3)
         for step in reversed(range(len(inputs))):
-            before, gates, echo, proposal = trail[step]
+            before, gates, echo, proposal, held = trail[step]
             update, reset = gates[:hidden], gates[hidden:]
-            d_state += d_states[step].T
-            d_proposal = d_state * (1 - update) * (1 - proposal * proposal)
-            d_sums = np.vstack([d_state * (before - proposal), d_proposal * echo, d_proposal])
-            d_sums[: 2 * hidden] *= gates * (1 - gates)
+            d_state += d_states[step, :, :-1].T
+            passed_back = d_state * update
+            d_state -= passed_back
+            np.multiply(d_state, held, out=d_update)
+            np.multiply(d_state, 1 - proposal * proposal, out=d_proposal)
+            d_echo = d_proposal * reset
+            np.multiply(d_proposal - d_echo, echo, out=d_reset)
             slopes.feed += d_sums @ embedded[step]
             d_embedded[:, step] = layers.feed[:, :-1].T @ d_sums
-            d_sums[2 * hidden :] *= reset
+            d_proposal[:] = d_echo
             slopes.recurrent += d_sums @ before.T
-            d_state = (d_state * update + layers.recurrent.T @ d_sums) * carries_on[step]
-        for column, values in zip(slopes.embedding.T, d_embedded):
-            column[:] = np.bincount(inputs.ravel(), values.ravel(), len(column))
+            d_state = (passed_back + layers.recurrent.T @ d_sums) * carries_on[step]
+        sums = [np.bincount(inputs.ravel(), unit.ravel(), self.size) for unit in d_embedded]
+        slopes.embedding[:] = np.transpose(sums)
         return -scores.sum(), gradient, state
 
     def trained(
@@ -142,9 +157,7 @@ class Gru:
                 window = inputs[start : start + steps].copy(), targets[start : start + steps]
                 _, gradient, state = model.backpropagate(*window, state)
                 updates += 1
-                mean += max(0.1, 1 / updates) * (gradient + _TINY - mean)
-                square += max(0.01, 1 / updates) * (gradient * gradient + _TINY - square)
-                model.weights[:] -= rate * mean / (np.sqrt(square) + _DAMPING)
+                _adam_step(model.weights, gradient, mean, square, updates, rate)
         return model, seen
 
     def _predict(
@@ -157,32 +170,40 @@ class Gru:
         """The targets' log-probabilities. With ``slopes`` to fill, also the states' gradient."""
         classes = owners(self.class_bounds).astype(np.uint16)[targets]
         order = np.argsort(classes, kind="stable")
-        features, targets = _with_ones(states.T)[order], targets[order]
-        scores, d_features = np.zeros(len(targets)), np.zeros_like(features)
-        class_rows = bounds_of(np.bincount(classes, minlength=len(self.class_bounds) - 1))
+        states, targets = states.take(order, axis=0), targets[order]
+        classes = classes[order].astype(np.int64)
+        scores, d_states = np.zeros(len(targets), states.dtype), slopes and np.zeros_like(states)
 
-        choices = [("class_output", slice(None), slice(None), classes[order])]
+        # Classes are chosen for a block of rows at a time, so that the logits stay in the cache.
+        blocks = (slice(start, start + _BLOCK_ROWS) for start in range(0, len(order), _BLOCK_ROWS))
+        choices = [("class_output", slice(None), rows, classes[rows]) for rows in blocks]
+        class_rows = np.searchsorted(classes, np.arange(len(self.class_bounds)))
         for (low, high), (start, end) in zip(pairwise(self.class_bounds), pairwise(class_rows)):
             if high - low > 1 and end > start:
                 rows = slice(start, end)
                 choices.append(("token_output", slice(low, high), rows, targets[rows] - low))
+
+        # States lie between -1 and 1, so the weights alone tell whether an exponent can overflow.
+        outputs = layers.class_output, layers.token_output
+        may_overflow = max(np.abs(matrix).sum(axis=1).max() for matrix in outputs) > _SAFE_LOGIT
         for layer, options, rows, chosen in choices:
             matrix = getattr(layers, layer)[options]
-            logits = matrix @ features[rows].T
-            logits -= logits.max(axis=0)
-            picked = chosen, np.arange(len(chosen))
-            scores[rows] += logits[picked]
-            totals = np.exp(logits, out=logits).sum(axis=0)
-            scores[rows] -= np.log(totals)
+            odds = matrix @ states[rows].T
+            if may_overflow:
+                odds = np.maximum(odds - odds.max(axis=0), -_SAFE_LOGIT)
+            totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
+            picked = chosen * len(chosen) + np.arange(len(chosen))
+            probabilities = odds.take(picked) / totals
+            scores[rows] += np.log(probabilities)
             if slopes:
-                logits /= totals
-                logits[picked] -= 1
-                getattr(slopes, layer)[options] = logits @ features[rows]
-                d_features[rows] += logits.T @ matrix
+                odds *= 1 / totals
+                odds.put(picked, probabilities - 1)
+                getattr(slopes, layer)[options] += odds @ states[rows]
+                d_states[rows] += odds.T @ matrix
 
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
-        return scores[unsorted], d_features[unsorted, :-1] if slopes else None
+        return scores[unsorted], slopes and d_states.take(unsorted, axis=0)
 
 
 def _shapes(tokens: int, classes: int, hidden: int) -> dict[str, tuple[int, int]]:
@@ -197,15 +218,42 @@ def _shapes(tokens: int, classes: int, hidden: int) -> dict[str, tuple[int, int]
 
 
 def _with_ones(vectors: np.ndarray) -> np.ndarray:
-    extended = np.ones((*vectors.shape[:-1], vectors.shape[-1] + 1), vectors.dtype)
-    extended[..., :-1] = vectors
-    return extended
-
-
-def _advance(recurrent: np.ndarray, fed: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, ...]:
-    """One step: the next state, the update and reset gates, the state's echo and the proposal."""
-    split = 2 * len(state)
-    echoes = recurrent @ state
-    gates = 0.5 + 0.5 * np.tanh(0.5 * (fed[:split] + echoes[:split]))
-    proposal = np.tanh(fed[split:] + gates[len(state) :] * echoes[split:])
-    return proposal + gates[: len(state)] * (state - proposal), gates, echoes[split:], proposal
+    return np.column_stack([vectors, np.ones(len(vectors), vectors.dtype)])
+
+
+def _advance(layers: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) -> tuple:
+    """One step of the recurrence.
+
+    Returns the next state and its ingredients: the update and reset gates, the echo of the state
+    that passes the reset gate, the proposed state, and what the update gate holds back of the old.
+    """
+    hidden = len(state)
+    sums, echoes = layers.feed @ inputs.T, layers.recurrent @ state
+    gates, proposal, echo = sums[:-hidden], sums[-hidden:], echoes[-hidden:]
+    gates += echoes[:-hidden]
+    gates *= _HALF
+    np.tanh(gates, out=gates)
+    gates *= _HALF
+    gates += _HALF
+    echo *= gates[hidden:]
+    proposal += echo
+    held = state - np.tanh(proposal, out=proposal)
+    held *= gates[:hidden]
+    return proposal + held, gates, echo, proposal, held
+
+
+def _adam_step(
+    weights: np.ndarray,
+    gradient: np.ndarray,
+    mean: np.ndarray,
+    square: np.ndarray,
+    updates: int,
+    rate: float,
+) -> None:
+    """Update the two moments and the weights in place, in parts that fit in the cache."""
+    for start in range(0, len(weights), _BLOCK_WEIGHTS):
+        part = slice(start, start + _BLOCK_WEIGHTS)
+        slopes = gradient[part] + _TINY
+        mean[part] += max(0.1, 1 / updates) * (slopes - mean[part])
+        square[part] += max(0.01, 1 / updates) * (slopes * slopes - square[part])
+        weights[part] -= rate * mean[part] / (np.sqrt(square[part]) + _DAMPING)

@@ -20,6 +20,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_hexdigest
 
 from lakemirror.llm.arrays import bounds_of, row_sums, to_lists
 from lakemirror.llm.gru import END, Gru
@@ -32,9 +33,8 @@ SMOOTHING = 0.1
 OTHER_WORD, FIRST_WORD = END + 1, END + 2
 
 _SLICE_BYTES = 4 << 20
-_LONGEST_COMMON_WORD = 64
+_LONGEST_SPELLING = 64
 _COUNTS_HELD_BY_A_TASK = 500_000
-_AVERAGING_PARTS = 32
 
 
 @dataclass(frozen=True)
@@ -66,15 +66,15 @@ class Scorer:
 
     @property
     def shortlist(self) -> int:
-        return int(self.network.class_bounds[-1]) - FIRST_WORD
+        return self.network.size - FIRST_WORD
 
     def tokens(self, texts: pa.Array) -> np.ndarray:
-        words = Words.of(pc.ascii_lower(texts))
+        words = _words_of(texts)
         return self._tokens(words, self._ranks(words))
 
     def score(self, texts: pa.Array) -> dict:
         """All that a task can tell of each text, and the words whose counts it lacks."""
-        words = Words.of(pc.ascii_lower(texts))
+        words = _words_of(texts)
         ranks = self._ranks(words)
         token_bounds = bounds_of(words.counts + 1)
         likelihoods = self.network.log_likelihoods(self._tokens(words, ranks), token_bounds)
@@ -123,12 +123,12 @@ def fit_recurrent_lm(documents: DataFrame, training: Training = Training()) -> R
     The weights depend a little on how the input is split into tasks. The counts do not.
     """
     ship_library(documents.sparkSession)
-    texts = documents.select(valid_text().alias("text"))
-    partial_counts = texts.mapInArrow(_count_words, "word string, n long")
+    text = valid_text().alias("text")
+    partial_counts = documents.select(text).mapInArrow(_count_words, "word string, n long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     totals = counts.selectExpr("sum(if(word = '', n, 0))", "sum(n)", "count(*)").first()
-    common = counts.where(F.octet_length("word").between(1, _LONGEST_COMMON_WORD))
-    common = common.orderBy(F.desc("n"), "word").limit(training.common_words).toArrow()
+    common = counts.where("word != ''").orderBy(F.desc("n"), "word")
+    common = common.limit(training.common_words).toArrow()
 
     n_texts, n_tokens, n_distinct = (total or 0 for total in totals)
     words, word_counts = common["word"].combine_chunks(), common["n"].to_numpy()
@@ -138,7 +138,8 @@ def fit_recurrent_lm(documents: DataFrame, training: Training = Training()) -> R
     learner = Scorer(network, words.take(np.arange(len(shortlist))), shortlist)
     visits = math.ceil(training.least_tokens / max(n_tokens, 1)) or 1
     for period in range(training.periods):
-        part = texts.where(F.pmod(F.hash("text").cast("long") + period, training.periods) < visits)
+        turn = (F.pmod(F.xxhash64("text"), training.periods) + period) % training.periods
+        part = documents.where(turn < visits).select(text)
         rate = training.rate * (1 - period / training.periods)
         learner = _after_period(learner, part, rate, training.steps)
     scorer = Scorer(learner.network, words, word_counts)
@@ -157,9 +158,9 @@ def score_documents(documents: DataFrame, model: RecurrentLm) -> DataFrame:
         "n_words long, n_other long, network_score double, log_counts double,"
         " other_log_counts double, rare_words array<string>"
     )
-    known = per_text(
-        documents, lambda texts: scorer.value.score(texts), schema, slice_bytes=_SLICE_BYTES
-    )
+    # A slice takes as many steps as its longest text, so the long ones had better go together.
+    slicing = {"slice_bytes": _SLICE_BYTES, "by_length": True}
+    known = per_text(documents, lambda texts: scorer.value.score(texts), schema, **slicing)
     scored = documents.select("doc_id", known.alias("known")).select("doc_id", "known.*")
     scored = scored.withColumn("n_rare", F.size("rare_words"))
     scored = materialize(scored.withColumn("row_no", F.monotonically_increasing_id()))
@@ -188,6 +189,16 @@ def score_documents(documents: DataFrame, model: RecurrentLm) -> DataFrame:
     )
 
 
+def _words_of(texts: pa.Array) -> Words:
+    """The lower-cased words. A very long one is spelled by its digest, which bounds all tables."""
+    words = Words.of(pc.ascii_lower(texts))
+    is_long = pc.greater(pc.binary_length(words.vocabulary), _LONGEST_SPELLING)
+    if not (long := words.vocabulary.filter(is_long).to_pylist()):
+        return words
+    digests = pa.array([f" {xxh3_128_hexdigest(w.encode())}" for w in long], words.vocabulary.type)
+    return replace(words, vocabulary=pc.replace_with_mask(words.vocabulary, is_long, digests))
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return (texts for batch in batches for texts in text_slices(batch["text"], _SLICE_BYTES))
 
@@ -196,7 +207,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A task's word counts, summed as far as a bounded table allows. The end mark counts as ''."""
     held = []
     for texts in _slices(batches):
-        words = Words.of(pc.ascii_lower(texts))
+        words = _words_of(texts)
         spellings = pa.concat_arrays([words.vocabulary, pa.array([""], words.vocabulary.type)])
         counts = np.append(np.bincount(words.codes), len(texts))
         held.append(pa.table({"word": spellings, "n": counts}))
@@ -215,12 +226,13 @@ def _summed(counts: list[pa.Table]) -> list[pa.RecordBatch]:
 def _after_period(learner: Scorer, texts: DataFrame, rate: float, steps: int) -> Scorer:
     """Train in every task, and average the weights in parts, by the tokens behind them."""
     shared = texts.sparkSession.sparkContext.broadcast(learner)
+    part_count = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         streams = map(shared.value.tokens, _slices(batches))
         network, seen = shared.value.network.trained(streams, rate, steps)
         if seen:
-            parts = enumerate(np.array_split(network.weights, _AVERAGING_PARTS))
+            parts = enumerate(np.array_split(network.weights, part_count))
             rows = [{"part": no, "seen": seen, "weights": part.tobytes()} for no, part in parts]
             yield pa.RecordBatch.from_pylist(rows)
 

@@ -67,8 +67,12 @@ def per_text(
     schema: str,
     column: str = "text",
     slice_bytes: int = SLICE_BYTES,
+    by_length: bool = False,
 ) -> Column:
-    """A struct of ``schema`` for each text; ``function`` gives its fields for a slice of texts."""
+    """A struct of ``schema`` for each text; ``function`` gives its fields for a slice of texts.
+
+    With ``by_length``, texts of similar length share a slice.
+    """
     ship_library(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = to_arrow_schema(struct)
@@ -78,7 +82,11 @@ def per_text(
         batches = [pa.RecordBatch.from_pydict(result, fields) for result in results]
         return pa.concat_arrays([batch.to_struct_array() for batch in batches])
 
-    return F.arrow_udf(over_slices, struct)(valid_text(column))
+    def in_length_order(texts: pa.Array) -> pa.Array:
+        order = pc.sort_indices(pc.binary_length(texts))
+        return over_slices(texts.take(order)).take(pc.sort_indices(order))
+
+    return F.arrow_udf(in_length_order if by_length else over_slices, struct)(valid_text(column))
 
 
 def valid_text(column: str = "text") -> Column:

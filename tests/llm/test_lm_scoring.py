@@ -44,7 +44,14 @@ def test_likelihoods_equal_the_plain_formulas_in_windows_of_any_size(network, mo
     texts = [[*draw.choices(range(1, 12), k=size), END] for size in (5, 0, 40, 5, 1)]
     bounds = np.cumsum([0, *map(len, texts)])
     expected = [plain_log_likelihood(network, text) for text in texts]
-    assert network.log_likelihoods(np.concatenate(texts), bounds) == pytest.approx(expected, rel=1e-4)
+    assert network.log_likelihoods(
+        np.concatenate(texts), bounds
+    ) == pytest.approx(expected, rel=1e-4)
+
+
+def test_huge_weights_do_not_overflow(network):
+    extreme = replace(network, weights=(network.weights * 500).astype(np.float32))
+    assert -np.inf < extreme.log_likelihoods(np.array([5, 11, END]), np.array([0, 3]))[0] < 0
 
 
 def test_the_gradient_equals_finite_differences(network):
@@ -53,7 +60,9 @@ def test_the_gradient_equals_finite_differences(network):
     inputs[3, 1], state = END, random.normal(size=(4, 3))
 
     def loss(step):
-        return replace(network, weights=network.weights + step).backpropagate(inputs, targets, state)[0]
+        return replace(
+            network, weights=network.weights + step
+        ).backpropagate(inputs, targets, state)[0]
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(network.weights)) * 1e-6]
     assert network.backpropagate(inputs, targets, state)[1] == pytest.approx(slopes, abs=1e-5)
@@ -66,7 +75,9 @@ def test_training_windows_carry_the_state_and_an_end_mark_clears_it(network):
     for window in (slice(0, 4), slice(4, 9)):
         loss, _, state = network.backpropagate(inputs[window], targets[window], state)
         total -= loss
-    assert total == pytest.approx(sum(plain_log_likelihood(network, text) for text in (first, second)))
+    assert total == pytest.approx(
+        sum(plain_log_likelihood(network, text) for text in (first, second))
+    )
 
 
 def test_the_model_learns_an_order_that_needs_memory(spark):
@@ -93,7 +104,9 @@ def test_scores_do_not_depend_on_which_counts_are_broadcast(spark):
 
 
 def test_a_model_without_training_texts_still_gives_probabilities(spark):
-    scores = score_documents(documents(spark, ["a b", None]), fit_recurrent_lm(documents(spark, [])))
+    scores = score_documents(
+        documents(spark, ["a b", None]), fit_recurrent_lm(documents(spark, []))
+    )
     assert rows_of(scores, "n_tokens", "n_known", "round(base_score, 9)", "score < 0") == [
         (1, 0, 0, True),
         (3, 0, 0, True),
