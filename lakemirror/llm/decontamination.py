@@ -131,14 +131,9 @@ def _anchors(windows: DataFrame, schemes: dict[int, int], gram: int) -> DataFram
 def _stretches(documents: DataFrame, window: int) -> DataFrame:
     """The ``words`` of each document from some ``origin`` on. Every window lies within a row."""
     texts = documents.select(row_key().alias("row"), _words().alias("words"))
-    stretches = F.transform(
-        F.sequence(F.lit(0), F.size("words"), F.lit(_STRETCH_WORDS)),
-        lambda origin: F.struct(
-            origin.alias("origin"),
-            F.slice("words", origin + 1, _STRETCH_WORDS + window - 1).alias("words"),
-        ),
-    )
-    return texts.select("row", F.inline(stretches))
+    origins = F.explode(F.sequence(F.lit(0), F.size("words"), F.lit(_STRETCH_WORDS)))
+    stretch = F.slice("words", F.col("origin") + 1, _STRETCH_WORDS + window - 1)
+    return texts.withColumn("origin", origins).withColumn("words", stretch)
 
 
 def _extended_hits(
@@ -157,7 +152,8 @@ def _extended_hits(
         )
         for k, width in schemes.items()
     ]
-    hits = join_lookup(union_all(likely), anchors, ["fingerprint"], "row")
+    # Fused with the steps below, the loop over all words would be too long for the JIT compiler.
+    hits = join_lookup(materialize(union_all(likely)), anchors, ["fingerprint"], "row")
     start = F.col("place") - F.col("lead")
     passage = F.slice("context", start - F.col("context_start") + 1, F.col("length"))
     return (
