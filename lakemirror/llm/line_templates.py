@@ -50,11 +50,10 @@ def recurring_lines(documents: DataFrame, tree: TemplateTree = TemplateTree()) -
     different texts that have it (``n_texts``) and the least key among them (``first_row``).
     """
     lines = materialize(_lines_of_busy_leaves(documents, tree))
-    shapes = materialize(
-        lines.groupBy("shape", "leaf", "masked").agg(
-            F.count_distinct("row.text_hash").alias("n_texts"), salts_in_use("row")
-        )
+    shapes = lines.groupBy("shape", "leaf", "masked").agg(
+        F.count_distinct("row.text_hash").alias("n_texts"), salts_in_use("row")
     )
+    shapes = materialize(shapes.withColumn("size", F.size(F.split("masked", " "))))
     templates = _templates(shapes, tree).join(shapes.select("shape", "salts"), "shape")
     parsed = join_salted(lines.select("row", "line_no", "shape"), templates, ["shape"], "row")
     return with_group_values(
@@ -133,24 +132,36 @@ def _lines_of_busy_leaves(documents: DataFrame, tree: TemplateTree) -> DataFrame
 
 def _templates(shapes: DataFrame, tree: TemplateTree) -> DataFrame:
     """The template of each distinct masked line that has enough well supported tokens."""
-    cells = shapes.select(
-        "shape", "leaf", "n_texts", F.posexplode(F.split("masked", " ")).alias("place", "token")
-    )
-    cells = cells.withColumn("cell", F.xxhash64("leaf", "place", "token")).drop("leaf")
-    weighed = with_group_values(cells, ["cell"], "shape", F.sum("n_texts").alias("support"))
-    lines = weighed.groupBy("shape").agg(
-        F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("cells")
-    )
 
-    size = F.size("cells")
-    share = F.lit(tree.similarity).cast("decimal(7,6)")
-    fixed = F.least(size, F.greatest(F.ceil(size * share), F.lit(tree.leading_tokens + 1)))
-    core_support = F.element_at(F.sort_array("cells.support", asc=False), fixed.cast("int"))
+    def cells(lines: DataFrame) -> DataFrame:
+        tokens = lines.select("*", F.posexplode(F.split("masked", " ")).alias("place", "token"))
+        return tokens.withColumn("cell", F.xxhash64("leaf", "place", "token"))
+
+    def fixed(size: Column) -> Column:
+        by_share = F.ceil(size * F.lit(tree.similarity).cast("decimal(7,6)")).cast("int")
+        return F.least(size, F.greatest(by_share, F.lit(tree.leading_tokens + 1)))
+
+    supports = cells(shapes).groupBy("cell").agg(F.sum("n_texts").alias("support"))
+    frequent = materialize(supports.where(F.col("support") >= tree.min_documents))
+
+    # Most lines of a busy leaf are prose that merely starts alike. They go before any join.
+    tallies = sieve(cells(shapes).select("shape", "size", "cell"), frequent, "cell")
+    promising = tallies.groupBy("shape", "size").count()
+    promising = promising.where(F.col("count") >= fixed(F.col("size")))
+    wanted = cells(materialize(shapes.join(promising, "shape", "left_semi")))
+
+    weights = wanted.groupBy("cell").agg(salts_in_use("shape")).join(frequent, "cell")
+    lines = (
+        join_salted(wanted, weights, ["cell"], "shape", "left")
+        .groupBy("shape")
+        .agg(F.sort_array(F.collect_list(F.struct("place", "token", "support"))).alias("cells"))
+    )
+    core_support = F.element_at(F.sort_array("cells.support", asc=False), fixed(F.size("cells")))
     generalised = F.zip_with(
         "cells",
-        F.array_repeat(core_support, size),
+        F.array_repeat(core_support, F.size("cells")),
         lambda cell, core: F.when(2 * cell.support > core, cell.token).otherwise(VARIABLE),
     )
-    return lines.where(core_support >= tree.min_documents).select(
+    return lines.where(core_support.isNotNull()).select(
         "shape", F.array_join(generalised, " ").alias("template")
     )

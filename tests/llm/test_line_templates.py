@@ -26,7 +26,8 @@ def plain_cleaning(texts, tree):
         supports = [support[cell] for cell in cells(shape)]
         fixed = max(math.ceil(len(shape) * Fraction(str(tree.similarity))), tree.leading_tokens + 1)
         core = sorted(supports, reverse=True)[:fixed][-1]
-        fields = tuple(token if 2 * n > core else "<*>" for token, n in zip(shape, supports))
+        least = max(core // 2 + 1, tree.min_documents)
+        fields = tuple(token if n >= least else "<*>" for token, n in zip(shape, supports))
         return fields if core >= tree.min_documents else None
 
     shapes = {(text, masked(line)) for text in texts for line in text.split("\n") if line.split()}
@@ -35,21 +36,23 @@ def plain_cleaning(texts, tree):
     for text, shape in shapes:
         holders[template(shape)].add(text)
     recurring = {key for key, found in holders.items() if key and len(found) >= tree.min_documents}
-    return [
-        "\n".join(line for line in text.split("\n") if not (line.split() and template(masked(line)) in recurring))
-        for text in texts
-    ]
+
+    def stays(line):
+        return not line.split() or template(masked(line)) not in recurring
+
+    return ["\n".join(filter(stays, text.split("\n"))) for text in texts]
 
 
 def test_words_and_numbers_become_variable_fields(spark):
+    notice = "Posted by the editors of this site every week"
     texts = [
-        f"Posted by {name} on {no} May in the forum\n{prose(no)}\n\nPosted by the editors of this site every week"
+        f"Posted by {name} on {no} May in the forum\n{prose(no)}\n\n{notice}"
         for no, name in enumerate(words(0, 6))
     ]
     docs = documents(spark, texts)
     assert set(rows_of(recurring_lines(docs), "template", "n_texts")) == {
         ("Posted by <*> on <*> May in the forum", 6),
-        ("Posted by the editors of this site every week", 6),
+        (notice, 6),
     }
     cleaned = drop_template_lines(docs)
     assert by_id(cleaned, "text") == [prose(no) + "\n" for no in range(6)]
@@ -72,7 +75,9 @@ def test_random_lines_are_cleaned_as_in_plain_python(spark, tree):
     draw = random.Random(1)
 
     def line():
-        tokens = draw.choices(["a", "b", "7", "x9", *"cdefgh"], [12, 3, 1, 1, *[1] * 6], k=draw.randint(0, 7))
+        tokens = draw.choices(
+            ["a", "b", "7", "x9", *"cdefgh"], [12, 3, 1, 1, *[1] * 6], k=draw.randint(0, 7)
+        )
         return draw.choice([" ", "\t", "  "]).join(tokens) + draw.choice(["", "\r"])
 
     texts = ["\n".join(line() for _ in range(8)) for _ in range(150)]
