@@ -14,6 +14,9 @@ import numpy as np
 # How many pieces of each length one sequence holds.
 Pattern = dict[int, int]
 
+_SHORTLIST, _STEPS_PER_SWEEP, _MOST_SWEEPS = 8192, 16, 5000
+_CHANGES_PER_BATCH = 128
+
 
 def plan_sequences(histogram: np.ndarray, depth: int = 3) -> list[tuple[Pattern, int]]:
     """Patterns and how often to repeat each, which together use up the histogram exactly."""
@@ -48,65 +51,81 @@ def solve_repeats(combinations: np.ndarray, histogram: np.ndarray) -> np.ndarray
     active-set method of Lawson and Hanson, which uses at most one combination per length, so
     little is lost in rounding.
     """
-    weights = np.linspace(0, 1, len(histogram))
-    slots = np.ascontiguousarray(combinations.T)
-    wanted = (weights * histogram)[slots].sum(axis=0)
-    active, inverse = np.empty(0, np.int64), _InverseGram(len(histogram))
-    repeats = np.empty(0)
-    for _ in range(10 * len(histogram) if len(combinations) else 0):
-        used = np.bincount(slots[:, active].ravel(), np.tile(repeats, len(slots)), len(histogram))
-        gains = sum(map((weights * (histogram - used)).take, slots))
-        best = gains.argmax()
-        column = weights * np.bincount(combinations[best], minlength=len(histogram))
-        overlaps, norm = column[slots[:, active]].sum(axis=0), column[combinations[best]].sum()
-        if gains[best] < 1e-9 * wanted.max() or not inverse.append(overlaps, norm):
+    fit, slots = _ActiveSet(combinations, histogram), np.ascontiguousarray(combinations.T)
+    least_gain = 1e-9 * histogram.max()
+    for _ in range(_MOST_SWEEPS if len(combinations) else 0):
+        # Pricing all combinations is dear, so the best of them serve for several steps.
+        gains = fit.shortfalls()[slots].sum(axis=0)
+        shortlist = np.argpartition(-gains, min(_SHORTLIST, len(gains)) - 1)[:_SHORTLIST]
+        candidates = slots[:, shortlist]
+        for step in range(_STEPS_PER_SWEEP):
+            gains = fit.shortfalls()[candidates].sum(axis=0)
+            if gains.max() < least_gain or not fit.admit(shortlist[gains.argmax()], gains.max()):
+                break
+        if step == 0:
             break
-        active, repeats = np.append(active, best), np.append(repeats, 0)
-        while (solution := inverse.matrix @ wanted[active]).min() < 0:
-            # Move towards the solution until a repeat reaches zero, and release that one.
-            negative = np.flatnonzero(solution < 0)
-            reach = repeats[negative] / (repeats[negative] - solution[negative])
-            released = negative[reach.argmin()]
-            repeats = np.maximum(repeats + reach.min() * (solution - repeats), 0)
-            inverse.replace_by_last(released)
-            active[released], repeats[released] = active[-1], repeats[-1]
-            active, repeats = active[:-1], repeats[:-1]
-        repeats = solution
-    return np.bincount(active, repeats, len(combinations))
-
-
-class _InverseGram:
-    """The inverse of the active columns' Gram matrix, kept up to date by rank-one changes."""
-
-    def __init__(self, capacity: int):
-        self._room, self._size = np.zeros((capacity, capacity)), 0
-
-    @property
-    def matrix(self) -> np.ndarray:
-        return self._room[: self._size, : self._size]
-
-    def append(self, overlaps: np.ndarray, norm: float) -> bool:
-        """Add a column, unless it is a combination of the others."""
-        touching = np.flatnonzero(overlaps)
-        projection = overlaps[touching] @ self.matrix[touching]
-        novelty = norm - overlaps @ projection
+    return np.bincount(fit.active, fit.repeats, len(combinations))
+
+
+class _ActiveSet:
+    """The combinations in use, their best repeats, and the inverse of their Gram matrix.
+
+    The inverse changes by rank one in each step. Those changes are added to it in batches.
+    """
+
+    def __init__(self, combinations: np.ndarray, histogram: np.ndarray):
+        size = len(histogram)
+        self._combinations, self._histogram = combinations, histogram
+        self._weights = np.linspace(0, 1, size)
+        self.active, self.repeats = np.zeros(size, np.int64), np.zeros(size)
+        self._in_use = np.zeros(size, bool)
+        self._inverse = np.zeros((size, size))
+        self._changes, self._factors = np.zeros((_CHANGES_PER_BATCH, size)), []
+
+    def shortfalls(self) -> np.ndarray:
+        """Per length, the weighted number of pieces that the repeats leave over."""
+        lengths = self._combinations[self.active]
+        repeats = np.repeat(self.repeats, lengths.shape[1])
+        used = np.bincount(lengths.ravel(), repeats, len(self._histogram))
+        return self._weights * (self._histogram - used)
+
+    def admit(self, combination: int, gain: float) -> bool:
+        """Solve again with one more combination, unless the others already add up to it."""
+        lengths = self._combinations[combination]
+        column = self._weights * np.bincount(lengths, minlength=len(self._histogram))
+        overlaps = column[self._combinations[self.active].T].sum(axis=0) * self._in_use
+        direction = -self._inverse_times(overlaps)
+        novelty = column[lengths].sum() + overlaps @ direction
         if novelty < 1e-9:
             return False
-        self._size += 1
-        self.matrix[-1] = self.matrix[:, -1] = 0
-        self._add_outer(np.append(projection, -1), 1 / novelty)
-        return True
+        place = self._in_use.argmin()
+        self.active[place], self._in_use[place], direction[place] = combination, True, 1
+        self._change_inverse(direction, 1 / novelty)
 
-    def replace_by_last(self, index: int) -> None:
-        self._add_outer(self.matrix[index].copy(), -1 / self.matrix[index, index])
-        self.matrix[index] = self.matrix[-1]
-        self.matrix[:, index] = self.matrix[:, -1]
-        self._size -= 1
+        solution = self.repeats + direction * gain / novelty
+        while len(negative := np.flatnonzero(solution < 0)):
+            # Move towards the solution until a repeat reaches zero, and release that one.
+            reach = self.repeats[negative] / (self.repeats[negative] - solution[negative])
+            self.repeats = np.maximum(self.repeats + reach.min() * (solution - self.repeats), 0)
+            place = negative[reach.argmin()]
+            row = self._inverse_times(np.arange(len(solution)) == place)
+            self._change_inverse(row, -1 / row[place])
+            self._in_use[place] = False
+            solution = (solution - row * solution[place] / row[place]) * self._in_use
+        self.repeats = solution
+        return True
 
-    def _add_outer(self, vector: np.ndarray, factor: float) -> None:
-        rows = np.flatnonzero(vector)
-        rows = slice(None) if 3 * len(rows) > len(vector) else rows
-        self.matrix[rows] += np.outer(factor * vector[rows], vector)
+    def _inverse_times(self, sparse: np.ndarray) -> np.ndarray:
+        places, changes = np.flatnonzero(sparse), self._changes[: len(self._factors)]
+        pending = (changes[:, places] @ sparse[places] * self._factors) @ changes
+        return (sparse[places] @ self._inverse[places] + pending) * self._in_use
+
+    def _change_inverse(self, vector: np.ndarray, factor: float) -> None:
+        self._changes[len(self._factors)] = vector
+        self._factors.append(factor)
+        if len(self._factors) == _CHANGES_PER_BATCH:
+            self._inverse += (self._changes.T * self._factors) @ self._changes
+            self._factors = []
 
 
 def _take(left: np.ndarray, pattern: Pattern, wanted: int) -> int:

@@ -23,6 +23,7 @@ from lakemirror.llm.tasks import per_text
 from lakemirror.llm.token_ids import ID_TYPE, ChunkEncoder, encoder_for
 from lakemirror.scratch import materialize
 
+_SLICE_BYTES = 4 << 20
 _PIECES = "doc_tokens long, pieces array<struct<start: long, length: long, ids: binary>>"
 _SLOTS = (
     "length long, first_rank long, end_rank long, per_sequence long, first_sequence long,"
@@ -39,10 +40,12 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, window: int, end_id: i
     """
     context = documents.sparkSession.sparkContext
     definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
-    cut = per_text(
-        documents, lambda texts: _cut(encoder_for(definition.value), texts, window, end_id), _PIECES
-    )
-    encoded = documents.select("doc_id", cut.alias("cut"))
+
+    def cut(texts: pa.Array) -> dict:
+        return _cut(encoder_for(definition.value), texts, window, end_id)
+
+    pieces = per_text(documents, cut, _PIECES, slice_bytes=_SLICE_BYTES)
+    encoded = documents.select("doc_id", pieces.alias("cut"))
     return encoded.select("doc_id", F.inline_outer("cut.pieces"), "cut.doc_tokens")
 
 

@@ -17,16 +17,19 @@ from lakemirror.llm.arrays import bounds_of, utf8_bytes
 ID_TYPE = np.dtype("<u4")
 
 # An encoder remembers at most this many chunks, of at most this many bytes each.
-_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 400_000, 32
+_REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 800_000, 32
 # The UTF-8 lead bytes of all white space beyond ASCII.
 _WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
+# What a byte can be at a cut.
+_SPACE, _WORD_START, _LETTER, _PUNCTUATION = 1, 2, 4, 8
 
 
 class ChunkEncoder:
     """Gives the same ids as encoding each whole text without added special tokens.
 
-    A byte-level tokenizer always starts a new token at the last white space before a word. Texts
-    are cut there, and the ids of the chunks are remembered. Other tokenizers get whole texts.
+    A byte-level tokenizer always starts a new token at the last white space before a word, and at
+    punctuation that follows a letter. Texts are cut there, and the ids of the chunks are
+    remembered. Other tokenizers get whole texts.
     """
 
     def __init__(self, definition: str):
@@ -34,14 +37,14 @@ class ChunkEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._remembered: dict[bytes, bytes] = {}
-        self._is_space = np.isin(np.arange(256), list(string.whitespace.encode()))
-        self._starts_word = self._safe_word_starts()
+        self._roles = self._byte_roles()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         content, text_bounds = utf8_bytes(texts)
-        is_cut = np.zeros(len(content) + 1, bool)
-        is_cut[:-2] = self._is_space[content[:-1]] & self._starts_word[content[1:]]
+        roles, is_cut = self._roles.take(content), np.zeros(len(content) + 1, bool)
+        is_cut[:-2] = (roles[:-1] & _SPACE > 0) & (roles[1:] & _WORD_START > 0)
+        is_cut[1:-1] |= (roles[:-1] & _LETTER > 0) & (roles[1:] & _PUNCTUATION > 0)
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
@@ -71,8 +74,8 @@ class ChunkEncoder:
                     self._remembered[chunks[place]] = encoded[place]
         return encoded
 
-    def _safe_word_starts(self) -> np.ndarray:
-        """For each byte, whether a text may be cut at a white space right before it."""
+    def _byte_roles(self) -> np.ndarray:
+        """The roles of each byte, such that no cut touches one of the tokenizer's added tokens."""
         splitter = self._tokenizer.pre_tokenizer
         added = self._tokenizer.get_added_tokens_decoder().values()
         splits_at_spaces = (
@@ -82,8 +85,15 @@ class ChunkEncoder:
             and self._tokenizer.normalizer is None
             and not any(token.rstrip or token.content.split() != [token.content] for token in added)
         )
-        unsafe = [*range(33), *_WIDE_SPACE_LEADS, *(token.content.encode()[0] for token in added)]
-        return splits_at_spaces & ~np.isin(np.arange(256), unsafe)
+        in_added = set("".join(token.content for token in added).encode())
+        start_added = {token.content.encode()[0] for token in added}
+        roles = np.zeros(256, np.uint8)
+        if splits_at_spaces:
+            roles[list(string.whitespace.encode())] |= _SPACE
+            roles[list(set(range(33, 256)) - set(_WIDE_SPACE_LEADS) - start_added)] |= _WORD_START
+            roles[list(string.ascii_letters.encode())] |= _LETTER
+            roles[list(set(string.punctuation.encode()) - in_added)] |= _PUNCTUATION
+        return roles
 
 
 @lru_cache(maxsize=1)

@@ -20,7 +20,7 @@ from lakemirror.llm.token_ids import ChunkEncoder
 from tests.llm.support import documents, prose
 from tests.support.compare import rows_of
 
-FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aé7.<😀", "  ", "\n\n", "'s", "The", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r\x0b\x1c\x85\xa0 　aé7.,'|<😀", "  ", "\n\n", "'s", "The", "<|endoftext|>"]
 
 
 def tokenizer_file(name=TOKENIZER_FILE):
