@@ -17,14 +17,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame, quoted
-from lakemirror.llm.arrays import bounds_of, owners, to_lists
+from lakemirror.llm.arrays import bounds_of, owners
 from lakemirror.llm.pack_plan import Pattern, plan_sequences
-from lakemirror.llm.tasks import per_text
+from lakemirror.llm.tasks import ship_library, text_slices, valid_text
 from lakemirror.llm.token_ids import ID_TYPE, ChunkEncoder, encoder_for
 from lakemirror.scratch import materialize
 
-_SLICE_BYTES = 4 << 20
-_PIECES = "doc_tokens long, pieces array<struct<start: long, length: long, ids: binary>>"
+_PIECE = "start long, length long, ids binary, doc_tokens long"
 _SLOTS = (
     "length long, first_rank long, end_rank long, per_sequence long, first_sequence long,"
     " first_offset long"
@@ -38,15 +37,19 @@ def cut_pieces(documents: DataFrame, tokenizer_file: str, window: int, end_id: i
     little-endian unsigned 32-bit numbers, and ``doc_tokens``. A null or empty text is ``end_id``
     alone. Repeated rows and null ids are encoded like any other.
     """
-    context = documents.sparkSession.sparkContext
-    definition = context.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    spark = documents.sparkSession
+    ship_library(spark)
+    definition = spark.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
 
-    def cut(texts: pa.Array) -> dict:
-        return _cut(encoder_for(definition.value), texts, window, end_id)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            doc_ids = batch["doc_id"]
+            for texts in text_slices(batch["text"]):
+                yield _cut(encoder_for(definition.value), doc_ids, texts, window, end_id)
+                doc_ids = doc_ids[len(texts) :]
 
-    pieces = per_text(documents, cut, _PIECES, slice_bytes=_SLICE_BYTES)
-    encoded = documents.select("doc_id", pieces.alias("cut"))
-    return encoded.select("doc_id", F.inline_outer("cut.pieces"), "cut.doc_tokens")
+    texts = documents.select("doc_id", valid_text().alias("text"))
+    return texts.mapInArrow(cut, f"doc_id {texts.schema[0].dataType.simpleString()}, {_PIECE}")
 
 
 def pack_pieces(pieces: DataFrame, window: int, depth: int = 3) -> DataFrame:
@@ -91,17 +94,26 @@ def assemble_sequences(packed: DataFrame, window: int, pad_id: int) -> DataFrame
     )
 
 
-def _cut(encoder: ChunkEncoder, texts: pa.Array, window: int, end_id: int) -> dict:
+def _cut(
+    encoder: ChunkEncoder, doc_ids: pa.Array, texts: pa.Array, window: int, end_id: int
+) -> pa.RecordBatch:
     ids, bounds = encoder.encode(texts)
-    ids, sizes = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE), np.diff(bounds) + 1
+    ids = np.insert(ids, bounds[1:], end_id).astype(ID_TYPE)
+    sizes = np.diff(bounds).astype(np.int64) + 1
     piece_bounds = bounds_of(-(-sizes // window))
     text_of = owners(piece_bounds)
     starts = (np.arange(len(text_of)) - piece_bounds[text_of]) * window
     lengths = np.minimum(sizes[text_of] - starts, window)
     contents = [ids[end - size : end].tobytes() for end, size in zip(lengths.cumsum(), lengths)]
-    columns = [starts, lengths, pa.array(contents, pa.binary())]
-    pieces = pa.StructArray.from_arrays(columns, ["start", "length", "ids"])
-    return {"doc_tokens": sizes, "pieces": to_lists(pieces, piece_bounds)}
+    return pa.record_batch(
+        {
+            "doc_id": doc_ids.take(text_of),
+            "start": starts,
+            "length": lengths,
+            "ids": pa.array(contents, pa.binary()),
+            "doc_tokens": sizes[text_of],
+        }
+    )
 
 
 def _slots(plan: list[tuple[Pattern, int]]) -> Iterator[tuple[int, ...]]:

@@ -59,6 +59,8 @@ def text_slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.
     cuts = np.flatnonzero(np.diff(ends // slice_bytes)) + 1
     for start, end in pairwise([0, *cuts, len(texts)]):
         yield texts[start:end]
+    # The worker outlives the task, and would otherwise sit on the most memory it ever needed.
+    pa.default_memory_pool().release_unused()
 
 
 def per_text(

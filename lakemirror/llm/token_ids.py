@@ -4,17 +4,20 @@ from __future__ import annotations
 
 import os
 import string
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from lakemirror.llm.arrays import bounds_of, utf8_bytes
+from lakemirror.llm.arrays import utf8_bytes
 
 ID_TYPE = np.dtype("<u4")
+_ID_LISTS = pa.list_(pa.uint32())
+_CHUNKS_PER_CALL = 1024
 
 # An encoder remembers at most this many chunks, of at most this many bytes each.
 _REMEMBERED_CHUNKS, _LONGEST_REMEMBERED = 800_000, 32
@@ -36,43 +39,44 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._known_chunks = pa.array([], pa.large_string())
+        self._known_ids = pa.array([], _ID_LISTS)
         self._roles = self._byte_roles()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their bounds."""
         content, text_bounds = utf8_bytes(texts)
-        roles, is_cut = self._roles.take(content), np.zeros(len(content) + 1, bool)
+        roles, is_cut = self._roles[content], np.zeros(len(content) + 1, bool)
         is_cut[:-2] = (roles[:-1] & _SPACE > 0) & (roles[1:] & _WORD_START > 0)
         is_cut[1:-1] |= (roles[:-1] & _LETTER > 0) & (roles[1:] & _PUNCTUATION > 0)
         is_cut[text_bounds - 1] = False
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(content)]
-        chunks = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        chunks = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, buffers)
         chunks = chunks.dictionary_encode()
-
-        encoded = self._ids_of(chunks.dictionary.to_numpy(zero_copy_only=False).tolist())
-        sizes = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-        distinct = pa.LargeListArray.from_arrays(
-            bounds_of(sizes), np.frombuffer(b"".join(encoded), ID_TYPE)
-        )
-        ids = distinct.take(chunks.indices)
+        ids = self._ids_of(chunks.dictionary).take(chunks.indices)
         return ids.flatten().to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, text_bounds)]
 
-    def _ids_of(self, chunks: list[bytes]) -> list[bytes]:
-        encoded = list(map(self._remembered.get, chunks))
-        missing = [place for place, ids in enumerate(encoded) if ids is None]
-        for start, end in pairwise([*range(0, len(missing), 4096), len(missing)]):
-            places = missing[start:end]
-            texts = [chunks[place].decode() for place in places]
-            encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            has_room = len(self._remembered) < _REMEMBERED_CHUNKS
-            for place, encoding in zip(places, encodings):
-                encoded[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-                if has_room and len(chunks[place]) <= _LONGEST_REMEMBERED:
-                    self._remembered[chunks[place]] = encoded[place]
-        return encoded
+    def _ids_of(self, chunks: pa.Array) -> pa.Array:
+        """The list of ids of each of the distinct ``chunks``."""
+        places = pc.index_in(self._known_chunks, chunks)
+        known_places = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(chunks)), known_places)
+        new_chunks = chunks.take(missing)
+        new_ids = pa.array(self._encode_each(new_chunks), _ID_LISTS)
+        ids = pa.concat_arrays([self._known_ids.filter(places.is_valid()), new_ids])
+        if len(self._known_chunks) < _REMEMBERED_CHUNKS:
+            short = pc.less_equal(pc.binary_length(new_chunks), _LONGEST_REMEMBERED)
+            self._known_chunks = pa.concat_arrays([self._known_chunks, new_chunks.filter(short)])
+            self._known_ids = pa.concat_arrays([self._known_ids, new_ids.filter(short)])
+        return ids.take(np.argsort(np.append(known_places, missing)))
+
+    def _encode_each(self, chunks: pa.Array) -> Iterator[list[int]]:
+        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
+            texts = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
+            for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                yield encoding.ids
 
     def _byte_roles(self) -> np.ndarray:
         """The roles of each byte, such that no cut touches one of the tokenizer's added tokens."""
