@@ -11,7 +11,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import conform, local_frame
+from lakemirror.frames import cached, conform, local_frame
 from lakemirror.functions.times import SECOND_MS
 from lakemirror.lake.manifest import Edit, bytes_of
 from lakemirror.lake.store import Snapshot
@@ -36,12 +36,14 @@ def with_progress_log(job: BatchJob, trigger_seconds: float) -> BatchJob:
 
     def logged(snapshot: Snapshot, messages: DataFrame, batch_id: int) -> list[Edit]:
         started_at, started = datetime.now(timezone.utc), time.monotonic()
-        edits = job(snapshot, messages, batch_id)
-        partitions = sorted(
-            messages.groupBy("msg_partition")
-            .agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1)))
-            .collect()
-        )
+        # The batch is fetched from the topic once, for both the figures and the job.
+        with cached(messages):
+            partitions = sorted(
+                messages.groupBy("msg_partition")
+                .agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1)))
+                .collect()
+            )
+            edits = job(snapshot, messages, batch_id)
         duration_ms = math.ceil((time.monotonic() - started) * SECOND_MS)
         rows_read = sum(rows for *_, rows in partitions)
         files = [file for edit in edits for file in edit.added]
