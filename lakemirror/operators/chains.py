@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import union_all
+from lakemirror.salting import join_salted, salts_in_use
 from lakemirror.scratch import materialize_counting
 
 
@@ -17,10 +18,8 @@ def follow_chains(links: DataFrame) -> DataFrame:
     Chains that break off or run in a circle have no outcome and are left out.
 
     Every pass replaces each open link by its successor's link, which doubles the distance covered,
-    and rewrites only the open rows. Many nodes can share one successor; nothing relies on how the
-    join's output is partitioned, which leaves adaptive execution free to split such a group.
+    and rewrites only the open rows.
     """
-    carried = [name for name in links.columns if name not in ("next", "outcome", "steps")]
     is_settled = F.col("outcome").isNotNull()
     settled: list[DataFrame] = []
     while True:
@@ -30,12 +29,22 @@ def follow_chains(links: DataFrame) -> DataFrame:
         # An open chain that has an end also has a node near enough to have just reached it.
         if not newly_settled:
             return union_all(settled).drop("next")
-        successors = union_all([*settled[:-1], links]).select(
-            F.col("node").alias("next"), F.struct("next", "outcome", "steps").alias("successor")
-        )
-        links = unsettled.join(successors, "next").select(
-            *carried,
-            "successor.next",
-            "successor.outcome",
-            (F.col("steps") + F.col("successor.steps")).alias("steps"),
-        )
+        links = skip_ahead(unsettled, union_all([*settled[:-1], links]))
+
+
+def skip_ahead(open_links: DataFrame, links: DataFrame) -> DataFrame:
+    """Extend each of ``open_links`` by the row of ``links`` that it points to.
+
+    Chains run together, so any number of links can point to one node. They are dealt over salts.
+    """
+    carried = [name for name in open_links.columns if name not in ("next", "outcome", "steps")]
+    successors = links.select(
+        F.col("node").alias("next"), F.struct("next", "outcome", "steps").alias("successor")
+    )
+    awaited = open_links.groupBy("next").agg(salts_in_use("node")).join(successors, "next")
+    return join_salted(open_links, awaited, ["next"], "node").select(
+        *carried,
+        "successor.next",
+        "successor.outcome",
+        (F.col("steps") + F.col("successor.steps")).alias("steps"),
+    )

@@ -17,7 +17,14 @@ from lakemirror.operators.changes import (
     live_rows,
 )
 from lakemirror.operators.envelopes import DELETE, INSERT, MESSAGE_PLACE, UPDATE
-from lakemirror.operators.timeline import Timeline, following, previous, sum_before, with_previous
+from lakemirror.operators.timeline import (
+    Timeline,
+    following,
+    previous,
+    scan_turns,
+    sum_before,
+    with_previous,
+)
 
 UPDATES_A_LIVE_ROW = f"op = '{UPDATE}' AND previous.op != '{DELETE}'"
 
@@ -57,25 +64,28 @@ def first_inserts(changes: DataFrame) -> DataFrame:
 def row_versions(changes: DataFrame) -> DataFrame:
     """Every version of every row, numbered per identity, with the span in which it was valid.
 
-    A change that leaves all values as they were opens no version. A delete only closes one.
+    A change that leaves all values as they were opens no version, and a delete only closes one.
+    Repeats of a change therefore have no effect, and need not be removed first.
     """
     changes_nothing = (F.col("previous.op") != DELETE) & (
         row_values("previous.image") == row_values("image")
     )
-    turns = with_previous_change(changes, "op", "image").where(
-        is_delete() | F.isnull("previous") | ~changes_nothing
+    turns = scan_turns(
+        changes,
+        IDENTITY,
+        EVENT_ORDER,
+        columns=["op", "image"],
+        sample_by=MESSAGE_PLACE,
+        is_turn=is_delete() | F.isnull("previous") | ~changes_nothing,
+        earlier_versions=sum_before(~is_delete()),
+        valid_to=following(F.col("ts")),
     )
-    return (
-        Timeline.of(turns.drop("previous"), IDENTITY, EVENT_ORDER)
-        .scan(earlier_versions=sum_before(~is_delete()), valid_to=following(F.col("ts")))
-        .where(~is_delete())
-        .selectExpr(
-            *IDENTITY,
-            "coalesce(earlier_versions, 0) + 1 AS version_no",
-            "ts AS valid_from",
-            "valid_to",
-            "image",
-        )
+    return turns.where(~is_delete()).selectExpr(
+        *IDENTITY,
+        "coalesce(earlier_versions, 0) + 1 AS version_no",
+        "ts AS valid_from",
+        "valid_to",
+        "image",
     )
 
 

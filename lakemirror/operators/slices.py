@@ -57,7 +57,7 @@ class Cuts:
             .where(F.col("_rank") % (slice_rows // step) == 0)
             .limit(MAX_CUTS)
             .groupBy(*key)
-            .agg(F.sort_array(F.collect_list("_cut")).alias("_cuts"))
+            .agg(F.sort_array(F.collect_set("_cut")).alias("_cuts"))
             .toArrow()
         )
         return cls(points, key, order) if points.num_rows else None

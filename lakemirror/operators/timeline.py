@@ -8,8 +8,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lakemirror.frames import join_null_safe
 from lakemirror.operators.slices import ENDS_SLICE, SLICE, Cuts
-from lakemirror.scratch import materialize_counting
+from lakemirror.scratch import materialize, materialize_counting
 
 _EDGE = "_edge"
 
@@ -21,36 +22,94 @@ def with_previous(
     columns: Sequence[str],
     sample_by: Sequence[str],
 ) -> DataFrame:
-    """Add ``previous``: ``columns`` of the row before, in an ``order`` that is unique per key.
+    """Add ``previous``: ``columns`` of the row before, in an ``order`` where only copies tie.
 
     The last row of a slice is also lent to the next one, so a single pass is enough. Those rows
     are picked now, by ``Cuts.from_sample``, and must still be in the input when the result is read.
     """
-    previous, groups = F.lag(F.struct(*columns)), list(reversed(key))
     cuts = Cuts.from_sample(rows, key, order, sample_by)
+    return _paired_in_slices(rows, key, order, columns, cuts).drop(SLICE)
+
+
+def scan_turns(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    sample_by: Sequence[str],
+    is_turn: Column,
+    **scans: Scan,
+) -> DataFrame:
+    """The rows of ``with_previous`` that meet ``is_turn``, with ``scans`` over just those rows.
+
+    The rows are shuffled once: they are compared, filtered and scanned within their slices. What
+    the other slices of a group add is one row per slice, and so at most two per cut.
+    """
+    cuts = Cuts.from_sample(rows, key, order, sample_by)
+    turns = _paired_in_slices(rows, key, order, columns, cuts).where(is_turn).drop("previous")
+    turns = turns.withColumns({name: scan.value for name, scan in scans.items()})
+    within = _slice_window(key, cuts).orderBy(*order)
     if cuts is None:
-        whole_group = Window.partitionBy(*groups).orderBy(*order)
-        return rows.withColumn("previous", previous.over(whole_group))
-    within = Window.partitionBy(*groups, F.col(SLICE) + F.col(_EDGE)).orderBy(*order)
+        return turns.withColumns({name: scan.over(name, within) for name, scan in scans.items()})
+
+    near = {f"_near_{name}": scan.over(name, within) for name, scan in scans.items()}
+    turns = materialize(turns.withColumns(near))
+    far = _across_slices(turns.where(F.isnotnull(SLICE)), key, order, scans)
+    both = join_null_safe(turns.drop(*scans), F.broadcast(far), [*key, SLICE], "left")
+    merged = {name: scan.merged(f"_near_{name}", name) for name, scan in scans.items()}
+    return both.withColumns(merged).drop(SLICE, *near)
+
+
+def _slice_window(key: Sequence[str], cuts: Cuts | None) -> WindowSpec:
+    return Window.partitionBy(*reversed(key), *([] if cuts is None else [SLICE]))
+
+
+def _paired_in_slices(
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    columns: Sequence[str],
+    cuts: Cuts | None,
+) -> DataFrame:
+    previous = F.lag(F.struct(*columns)).over(_slice_window(key, cuts).orderBy(*order))
+    if cuts is None:
+        return rows.withColumn("previous", previous)
     return (
         cuts.slice(rows)
         .withColumn(_EDGE, F.expr(f"explode(IF({ENDS_SLICE}, array(0, 1), array(0)))"))
-        .withColumn("previous", previous.over(within))
+        .withColumn(SLICE, F.col(SLICE) + F.col(_EDGE))
+        .withColumn("previous", previous)
         .where(F.col(_EDGE) == 0)
-        .drop(SLICE, ENDS_SLICE, _EDGE)
+        .drop(ENDS_SLICE, _EDGE)
     )
 
 
+def _across_slices(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], scans: dict[str, Scan]
+) -> DataFrame:
+    """One row per slice, holding the scans over the other slices of its group."""
+    place = f"struct({', '.join(order)})"
+    summaries = [
+        F.expr(scan.summary.format(value=name, order=place)).alias(name)
+        for name, scan in scans.items()
+    ]
+    across = Window.partitionBy(*key).orderBy(SLICE)
+    slices = rows.groupBy(SLICE, *key).agg(*summaries)
+    return slices.withColumns({name: scan.over(name, across) for name, scan in scans.items()})
+
+
 @dataclass(frozen=True)
 class Scan:
     """A window function over one side of a row, given as SQL with ``{value}`` and ``{order}``.
 
     ``summary`` aggregates a slice to the one value that can stand in for all of its rows.
+    ``merge`` combines the results within a slice, ``{near}``, and beyond it, ``{far}``.
     """
 
     value: Column
     function: str
     summary: str
+    merge: str = "coalesce({near}, {far})"
     framed: bool = False
 
     def over(self, column: str, window: WindowSpec) -> Column:
@@ -58,6 +117,9 @@ class Scan:
             window = window.rowsBetween(Window.unboundedPreceding, -1)
         return F.expr(self.function.format(value=column)).over(window)
 
+    def merged(self, near: str, far: str) -> Column:
+        return F.expr(self.merge.format(near=near, far=far))
+
 
 def previous(value: Column) -> Scan:
     """The last non-null ``value`` among earlier rows."""
@@ -73,12 +135,13 @@ def following(value: Column) -> Scan:
 
 def greatest_before(value: Column) -> Scan:
     """The greatest ``value`` among earlier rows; null if there is none."""
-    return Scan(value, "max({value})", "max({value})", framed=True)
+    return Scan(value, "max({value})", "max({value})", "greatest({near}, {far})", framed=True)
 
 
 def sum_before(value: Column) -> Scan:
     """The sum of the integer ``value`` over earlier rows; null if there is none."""
-    return Scan(value.cast("bigint"), "sum({value})", "sum({value})", framed=True)
+    merge = "coalesce({near} + {far}, {near}, {far})"
+    return Scan(value.cast("bigint"), "sum({value})", "sum({value})", merge, framed=True)
 
 
 @dataclass(frozen=True)
@@ -102,26 +165,12 @@ class Timeline:
     def scan(self, **scans: Scan) -> DataFrame:
         """The rows with one more column per scan, computed over the row's whole group."""
         inputs = {_EDGE: F.lit(0), **{name: scan.value for name, scan in scans.items()}}
-        rows, groups = self.rows.withColumns(inputs), list(reversed(self.key))
+        rows = self.rows.withColumns(inputs)
         if self.cuts is not None:
-            edges = self._edge_rows(self.cuts.slice(rows, keep_uncut=False), scans)
+            sliced = self.cuts.slice(rows, keep_uncut=False)
+            far = _across_slices(sliced, self.key, self.order, scans)
+            edges = far.withColumn(_EDGE, F.expr("explode(array(-1, 1))"))
             rows = self.cuts.slice(rows).unionByName(edges, allowMissingColumns=True)
-            groups.append(SLICE)
-        within = Window.partitionBy(groups).orderBy(_EDGE, *self.order)
+        within = _slice_window(self.key, self.cuts).orderBy(_EDGE, *self.order)
         rows = rows.withColumns({name: scan.over(name, within) for name, scan in scans.items()})
         return rows.where(F.col(_EDGE) == 0).drop(SLICE, ENDS_SLICE, _EDGE)
-
-    def _edge_rows(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-        """A row before and a row after each slice, holding the scans over the other slices."""
-        order = f"struct({', '.join(self.order)})"
-        summaries = [
-            F.expr(scan.summary.format(value=name, order=order)).alias(name)
-            for name, scan in scans.items()
-        ]
-        across = Window.partitionBy(*self.key).orderBy(SLICE)
-        return (
-            rows.groupBy(SLICE, *self.key)
-            .agg(*summaries)
-            .withColumns({name: scan.over(name, across) for name, scan in scans.items()})
-            .withColumn(_EDGE, F.expr("explode(array(-1, 1))"))
-        )

@@ -7,14 +7,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lakemirror.frames import local_frame
-from lakemirror.operators.chains import follow_chains
-from lakemirror.operators.history import with_previous_change
+from lakemirror.operators.chains import follow_chains, skip_ahead
+from lakemirror.operators.history import row_versions, with_previous_change
 from lakemirror.operators.slices import MIN_SLICE_ROWS, SLICE, Cuts
 from lakemirror.operators.timeline import (
     Timeline,
     following,
     greatest_before,
     previous,
+    scan_turns,
     sum_before,
     with_previous,
 )
@@ -61,6 +62,44 @@ def test_previous_rows_equal_a_plain_lag(skewed):
     assert rows_of(paired) == rows_of(skewed.select("*", lag))
 
 
+def test_scans_of_turns_equal_plain_windows(skewed):
+    value = F.col("value")
+    is_turn = ~F.col("previous.value").eqNullSafe(value)
+    scans = {"a": previous, "b": following, "c": greatest_before, "d": sum_before}
+    scans = {name: scan(value) for name, scan in scans.items()}
+    scanned = scan_turns(skewed, ["key"], ["ts", "id"], ["value"], ["id"], is_turn, **scans)
+    window = Window.partitionBy("key").orderBy("ts", "id")
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    turns = skewed.withColumn("previous", F.lag(F.struct(value)).over(window)).where(is_turn)
+    plain = turns.select(
+        *skewed.columns,
+        F.last(value, ignorenulls=True).over(before),
+        F.first(value, ignorenulls=True).over(window.rowsBetween(1, Window.unboundedFollowing)),
+        F.max(value).over(before),
+        F.sum(value).over(before),
+    )
+    assert SLICE in plan_of(scanned)
+    assert rows_of(scanned, *skewed.columns, *scans) == rows_of(plain)
+
+
+def test_a_row_with_more_copies_than_a_slice_holds_still_precedes_the_next(spark, configure):
+    configure(MIN_SLICE_ROWS, 10)
+    rows = spark.range(600).selectExpr("'hot' AS key", "id DIV 60 AS ts")
+    paired = with_previous(rows, ["key"], ["ts"], ["ts"], sample_by=["ts"])
+    steps = rows_of(paired.where("NOT previous.ts <=> ts"), "ts", "previous.ts")
+    assert steps == [(0, None), *((ts, ts - 1) for ts in range(1, 10))]
+
+
+def test_row_versions_take_one_shuffle_and_do_not_depend_on_slices(spark, odd, configure):
+    changes = all_changes(spark, odd)
+    whole = row_versions(changes)
+    assert plan_of(whole).count("Exchange") == plan_of(changes).count("Exchange") + 1
+    configure(MIN_SLICE_ROWS, 2)
+    sliced = row_versions(changes.union(changes))
+    assert SLICE in plan_of(sliced)
+    assert rows_of(sliced) == rows_of(whole)
+
+
 def test_hot_keys_are_cut_even_within_one_instant(skewed):
     cuts = Cuts.from_sample(skewed, ["key"], ["ts", "id"], sample_by=["id"])
     sizes = cuts.slice(skewed).groupBy("key", SLICE).count()
@@ -102,3 +141,17 @@ def test_chains_equal_a_step_by_step_walk(spark):
     followed = follow_chains(local_frame(spark, links, schema))
     expected = sorted((node, *walk(node)) for node, *_ in links if walk(node))
     assert rows_of(followed, "node", "outcome", "steps") == expected
+
+
+def test_the_links_to_one_parent_are_dealt_over_many_tasks(spark, configure):
+    configure("spark.sql.adaptive.enabled", False)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    links = spark.range(8001).selectExpr(
+        "id AS node",
+        "IF(id = 0, NULL, 0L) AS next",
+        "IF(id = 0, 'root', NULL) AS outcome",
+        "1L AS steps",
+    )
+    extended = skip_ahead(links.where("outcome IS NULL"), links)
+    assert rows_of(extended.groupBy("outcome", "steps").count()) == [("root", 2, 8000)]
+    assert max(rows_of(extended.groupBy(F.spark_partition_id()).count(), "count")) < (2500,)
