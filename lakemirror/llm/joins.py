@@ -8,11 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakemirror.frames import quoted
+from lakemirror.salting import join_salted, salt_of, salts_in_use
 from lakemirror.scratch import materialize, materialize_counting
 
-# A key's rows are dealt over this many salts: one for each bit of a long.
-SALTS = 64
-
 # A sieve is a bitmap of at most this many longs, however many keys it holds.
 SIEVE_WORDS = 1 << 21
 
@@ -33,26 +31,6 @@ def keyed(documents: DataFrame) -> DataFrame:
     return documents.select(row_key().alias("row"), whole.alias("document"))
 
 
-def salts_in_use(spread_by: str) -> Column:
-    """The aggregate that ``join_salted`` needs: a bit for each salt that a group's rows have."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _salt(spread_by))
-    return F.bit_or(bit).alias("salts")
-
-
-def join_salted(
-    rows: DataFrame, groups: DataFrame, key: Sequence[str], spread_by: str, how: str = "inner"
-) -> DataFrame:
-    """Join rows with the one row of their group, dealing a large group over many tasks.
-
-    ``groups`` has the column of ``salts_in_use(spread_by)``, so a group's row is copied only to
-    the salts at which some row awaits it.
-    """
-    all_salts = F.sequence(F.lit(0), F.lit(SALTS - 1))
-    in_use = F.filter(all_salts, lambda salt: F.bit_get("salts", salt) == 1)
-    copies = groups.withColumn("salt", F.explode(in_use)).drop("salts")
-    return rows.withColumn("salt", _salt(spread_by)).join(copies, [*key, "salt"], how).drop("salt")
-
-
 def with_group_values(
     rows: DataFrame, key: Sequence[str], spread_by: str, *values: Column, having: str = "true"
 ) -> DataFrame:
@@ -72,7 +50,7 @@ def join_lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], spread_by
     if size <= limit:
         return rows.join(F.broadcast(table), list(key))
     copies = table.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    salted = rows.withColumn("salt", _salt(spread_by) % LOOKUP_SALTS)
+    salted = rows.withColumn("salt", salt_of(spread_by) % LOOKUP_SALTS)
     return salted.join(copies, [*key, "salt"]).drop("salt")
 
 
@@ -100,10 +78,6 @@ def without_rows(documents: DataFrame, listed: DataFrame, but_one: str = "false"
     return kept.union(single.select("document.*"))
 
 
-def _salt(spread_by: str) -> Column:
-    return F.xxhash64(spread_by).bitwiseAND(SALTS - 1).cast("int")
-
-
 def _sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     word = F.expr(f"shiftright(xxhash64({key}), 6) & {SIEVE_WORDS - 1}")
     bit = F.expr(f"shiftleft(1L, int(xxhash64({key}) & 63))")

@@ -16,14 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.llm.joins import (
-    join_salted,
-    keyed,
-    row_key,
-    salts_in_use,
-    sieve,
-    with_group_values,
-)
+from lakemirror.llm.joins import keyed, row_key, sieve, with_group_values
+from lakemirror.salting import join_salted, salts_in_use
 from lakemirror.scratch import materialize
 
 VARIABLE = "<*>"

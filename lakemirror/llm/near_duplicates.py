@@ -18,16 +18,10 @@ from pyspark.sql import functions as F
 
 from lakemirror.llm.arrays import bounds_of, from_lists, numbered, row_sums
 from lakemirror.llm.components import connected_components
-from lakemirror.llm.joins import (
-    join_salted,
-    row_key,
-    salts_in_use,
-    sieve,
-    with_group_values,
-    without_rows,
-)
+from lakemirror.llm.joins import row_key, sieve, with_group_values, without_rows
 from lakemirror.llm.minmax_hashing import SHINGLES_SCHEMA, SIGNATURE_SCHEMA, MinMaxHasher
 from lakemirror.llm.tasks import per_text
+from lakemirror.salting import join_salted, salts_in_use
 from lakemirror.scratch import materialize, materialize_counting
 
 # Each side of a tile holds about this many shingles.
