@@ -18,7 +18,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_hexdigest
 
@@ -35,6 +35,7 @@ OTHER_WORD, FIRST_WORD = END + 1, END + 2
 _SLICE_BYTES = 4 << 20
 _LONGEST_SPELLING = 64
 _COUNTS_HELD_BY_A_TASK = 500_000
+_BINS_PER_DOUBLING = 16
 
 
 @dataclass(frozen=True)
@@ -126,11 +127,13 @@ def fit_recurrent_lm(documents: DataFrame, training: Training = Training()) -> R
     text = valid_text().alias("text")
     partial_counts = documents.select(text).mapInArrow(_count_words, "word string, n long")
     counts = materialize(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    totals = counts.selectExpr("sum(if(word = '', n, 0))", "sum(n)", "count(*)").first()
-    common = counts.where("word != ''").orderBy(F.desc("n"), "word")
+    bins = count_histogram(counts)
+    common = contenders(counts, bins, training.common_words).orderBy(F.desc("n"), "word")
     common = common.limit(training.common_words).toArrow()
 
-    n_texts, n_tokens, n_distinct = (total or 0 for total in totals)
+    n_texts, n_tokens, n_distinct = (
+        sum(row[total] for row in bins) for total in ("n_texts", "n_tokens", "n_distinct")
+    )
     words, word_counts = common["word"].combine_chunks(), common["n"].to_numpy()
     shortlist = word_counts[: training.shortlist]
     token_counts = np.append([n_texts, n_tokens - n_texts - shortlist.sum()], shortlist)
@@ -146,6 +149,27 @@ def fit_recurrent_lm(documents: DataFrame, training: Training = Training()) -> R
     return RecurrentLm(scorer, counts, n_texts, n_tokens, n_distinct)
 
 
+def count_histogram(counts: DataFrame) -> list[Row]:
+    """Totals per logarithmic bin of the counts, highest first: about a thousand rows at most."""
+    bins = counts.groupBy(F.floor(F.log2("n") * _BINS_PER_DOUBLING)).agg(
+        F.min("n").alias("least"),
+        F.expr("sum(if(word = '', n, 0))").alias("n_texts"),
+        F.sum("n").alias("n_tokens"),
+        F.count("*").alias("n_distinct"),
+    )
+    return sorted(bins.collect(), key=lambda row: -row.least)
+
+
+def contenders(counts: DataFrame, bins: list[Row], wanted: int) -> DataFrame:
+    """The words in the bins of the ``wanted`` commonest ones, so that few meet in a top-k."""
+    words, found = counts.where("word != ''"), 0
+    for row in bins:
+        found += row.n_distinct - bool(row.n_texts)
+        if found >= wanted:
+            return words.where(F.col("n") >= row.least)
+    return words
+
+
 def score_documents(documents: DataFrame, model: RecurrentLm) -> DataFrame:
     """Per document, the model's log10 probability of its whole text as ``score``.
 

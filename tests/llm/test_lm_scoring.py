@@ -8,7 +8,13 @@ import pytest
 
 from lakemirror.llm import gru
 from lakemirror.llm.gru import END, Gru
-from lakemirror.llm.lm_scoring import Training, fit_recurrent_lm, score_documents
+from lakemirror.llm.lm_scoring import (
+    Training,
+    contenders,
+    count_histogram,
+    fit_recurrent_lm,
+    score_documents,
+)
 from tests.llm.support import by_id, documents, prose
 from tests.support.compare import rows_of
 
@@ -111,3 +117,13 @@ def test_a_model_without_training_texts_still_gives_probabilities(spark):
         (1, 0, 0, True),
         (3, 0, 0, True),
     ]
+
+
+@pytest.mark.parametrize("wanted", [1, 200, 30_000])
+def test_few_words_besides_the_commonest_contend_for_the_broadcast(spark, wanted):
+    counts = spark.range(1, 20_000).selectExpr(
+        "if(id = 1, '', string(id)) AS word", "20000 DIV id AS n"
+    )
+    left = rows_of(contenders(counts, count_histogram(counts), wanted), "-n", "word")
+    assert left[:wanted] == rows_of(counts.where("word != ''"), "-n", "word")[:wanted]
+    assert len(left) <= 1.1 * wanted
