@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, run_concurrently
+from lakemirror.frames import cached, join_null_safe, run_concurrently
 from lakemirror.functions.times import MINUTE_MS, SECOND_MS, arrival_ms, span_start, utc_date
 from lakemirror.lake.journals import ARRIVAL_DATE, append_once, stored_alongside
 from lakemirror.lake.manifest import Edit
@@ -20,6 +20,7 @@ from lakemirror.operators.envelopes import (
     parse_envelopes,
     spread,
 )
+from lakemirror.scratch import staged
 from lakemirror.settings import DEFAULT_TRIGGER_SECONDS, TableSettings
 from lakemirror.streaming.sink import StreamView
 
@@ -28,60 +29,72 @@ from lakemirror.streaming.sink import StreamView
 class IntakeMetrics(StreamView):
     """Rows, messages, changes and tables per window of arrival time.
 
-    A message can come again in any later batch, so each one is noted in a narrow ledger table
-    rather than in stream state. A batch counts anew only the windows that it touches.
+    A message can come again in any later batch. A ledger table, rather than stream state, therefore
+    notes the counted offsets at one bit each, in blocks of 64. A batch adds the messages that are
+    new to the stored figures of their windows.
     """
 
     tables: TableSettings = field(default_factory=TableSettings)
     window_seconds: int = DEFAULT_TRIGGER_SECONDS
 
-    LEDGER = "_monitors/intake_ledger"
+    LEDGER = "_monitors/intake_offsets"
     TABLE = "_monitors/intake"
+    WINDOW = (ARRIVAL_DATE, "window_ms")
+    BLOCK = (*WINDOW, "msg_partition", "offset_block")
+    TOTALS = ("rows_read", "messages", "data_messages", "changes")
 
     def update(self, snapshot: Snapshot, batch: DataFrame) -> list[Edit]:
+        ledger = snapshot.table(self.LEDGER, [ARRIVAL_DATE])
+        windows = snapshot.table(self.TABLE, [ARRIVAL_DATE])
+        with staged(self._messages(batch)) as messages:
+            blocks = messages.groupBy(*self.BLOCK).agg(F.bit_or("bit").alias("counted"))
+            figures = self._figures(messages, stored_alongside(ledger, blocks, "window_ms"))
+            writes = [
+                lambda: ledger.write(blocks, arranged=True, sort_by=["window_ms"]),
+                lambda: windows.upsert(figures, self.WINDOW, self._added_up),
+            ]
+            return run_concurrently(snapshot.spark, writes)
+
+    def read(self, snapshot: Snapshot) -> DataFrame:
+        start = F.timestamp_millis("window_ms").alias("window_start")
+        touched = F.size("tables").cast("long").alias("tables_touched")
+        return snapshot.table(self.TABLE).read().select(start, *self.TOTALS, touched)
+
+    def _messages(self, batch: DataFrame) -> DataFrame:
+        """Each message of the batch with its ``bit`` in the ledger and its ``count`` of rows."""
         window_ms = span_start(arrival_ms(), self.window_seconds * SECOND_MS)
-        facts = (
+        rows = (
             parse_envelopes(spread(batch), images=True)
             .withColumn("keyed", F.filter("images", self.tables.has_key))
             .withColumns({"window_ms": window_ms, ARRIVAL_DATE: utc_date(window_ms)})
+            .withColumn("offset_block", F.shiftright("msg_offset", 6))
             .selectExpr(
-                ARRIVAL_DATE,
-                "window_ms",
-                *MESSAGE_PLACE,
+                *self.BLOCK,
+                "shiftleft(1L, int(msg_offset & 63)) AS bit",
                 *LOGICAL_TABLE,
                 "is_data",
                 "IF(is_data, size(keyed), 0) AS changes",
             )
         )
-        ledger = snapshot.table(self.LEDGER, [ARRIVAL_DATE])
-        # A batch spans few days, so its rows are written where they are, without a shuffle.
-        noted = ledger.write(facts, arranged=True)
-        new = ledger.after(noted).read(noted.added)
-
-        window = [ARRIVAL_DATE, "window_ms"]
-        windows = new.select(*window).distinct()
-        earlier = stored_alongside(ledger, new, "window_ms").join(windows, window, "left_semi")
-        figures = (
-            new.unionByName(earlier)
-            .groupBy(*facts.columns)
-            .count()
-            .groupBy(*window)
-            .agg(
-                F.sum("count").alias("rows_read"),
-                F.count(F.lit(1)).alias("messages"),
-                F.count_if("is_data").alias("data_messages"),
-                F.sum("changes").alias("changes"),
-                F.expr("bigint(size(collect_set(IF(changes > 0, (db, tb), NULL))))").alias(
-                    "tables_touched"
-                ),
-            )
+        return rows.groupBy(*rows.columns).count()
+
+    def _figures(self, messages: DataFrame, ledger: DataFrame) -> DataFrame:
+        """What a batch adds to each of its windows."""
+        counted = ledger.groupBy(*self.BLOCK).agg(F.bit_or("counted").alias("counted"))
+        marked = join_null_safe(messages, counted, self.BLOCK, "left")
+        is_new = F.expr("(coalesce(counted, 0) & bit) = 0")
+        return marked.groupBy(*self.WINDOW).agg(
+            F.sum("count").alias("rows_read"),
+            F.count_if(is_new).alias("messages"),
+            F.count_if(is_new & F.col("is_data")).alias("data_messages"),
+            F.sum(F.when(is_new, F.col("changes")).otherwise(0)).alias("changes"),
+            F.collect_set(F.when(F.col("changes") > 0, F.struct(*LOGICAL_TABLE))).alias("tables"),
         )
-        return [noted, snapshot.table(self.TABLE, [ARRIVAL_DATE]).replace_keys(figures, window)]
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        figures = snapshot.table(self.TABLE).read()
-        start = F.timestamp_millis("window_ms").alias("window_start")
-        return figures.select(start, "*").drop("window_ms", ARRIVAL_DATE)
+    def _added_up(self, figures: DataFrame, window: Sequence[str]) -> DataFrame:
+        tables = F.array_distinct(F.flatten(F.collect_list("tables"))).alias("tables")
+        totals = (F.sum(name).alias(name) for name in self.TOTALS)
+        return figures.groupBy(*window).agg(*totals, tables)
 
 
 @dataclass(frozen=True)
