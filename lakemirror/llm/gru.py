@@ -22,10 +22,10 @@ END = 0
 
 # Scoring keeps the states of about this many tokens at a time.
 _SCORING_TOKENS = 1 << 15
-_BLOCK_ROWS, _BLOCK_WEIGHTS = 512, 1 << 14
+_BLOCK_ROWS, _BLOCK_WEIGHTS = 2048, 1 << 14
 # The exponential of this, summed over a whole class, still fits a 32-bit float.
 _SAFE_LOGIT = 70
-_HALF = np.array(0.5, np.float32)
+_ONE, _TWO, _MINUS_TWO = (np.array(value, np.float32) for value in (1, 2, -2))
 
 # Adam's moments are kept clear of subnormal numbers, which are slow to compute with. The damping
 # lets a token that was seen only once or twice move less than a frequent one.
@@ -69,6 +69,7 @@ class Gru:
         matrices = map(np.reshape, parts, shapes.values())
         return SimpleNamespace(**dict(zip(shapes, matrices)))
 
+    @np.errstate(over="ignore")
     def log_likelihoods(self, tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural log of each text's probability. Texts end with ``END``.
 
@@ -96,6 +97,7 @@ class Gru:
             scores[window] = self._predict(layers, rows, targets[window])[0]
         return row_sums(scores[places], bounds)
 
+    @np.errstate(over="ignore")
     def backpropagate(
         self, inputs: np.ndarray, targets: np.ndarray, state: np.ndarray
     ) -> tuple[float, np.ndarray, np.ndarray]:
@@ -172,20 +174,21 @@ class Gru:
         order = np.argsort(classes, kind="stable")
         states, targets = states.take(order, axis=0), targets[order]
         classes = classes[order].astype(np.int64)
-        scores, d_states = np.zeros(len(targets), states.dtype), slopes and np.zeros_like(states)
+        chances, d_states = np.ones(len(targets)), slopes and np.zeros_like(states)
 
         # Classes are chosen for a block of rows at a time, so that the logits stay in the cache.
         blocks = (slice(start, start + _BLOCK_ROWS) for start in range(0, len(order), _BLOCK_ROWS))
         choices = [("class_output", slice(None), rows, classes[rows]) for rows in blocks]
-        class_rows = np.searchsorted(classes, np.arange(len(self.class_bounds)))
-        for (low, high), (start, end) in zip(pairwise(self.class_bounds), pairwise(class_rows)):
+        class_tokens = self.class_bounds.tolist()
+        class_rows = np.searchsorted(classes, np.arange(len(class_tokens))).tolist()
+        for (low, high), (start, end) in zip(pairwise(class_tokens), pairwise(class_rows)):
             if high - low > 1 and end > start:
                 rows = slice(start, end)
                 choices.append(("token_output", slice(low, high), rows, targets[rows] - low))
 
         # States lie between -1 and 1, so the weights alone tell whether an exponent can overflow.
-        outputs = layers.class_output, layers.token_output
-        may_overflow = max(np.abs(matrix).sum(axis=1).max() for matrix in outputs) > _SAFE_LOGIT
+        outputs, ones = (layers.class_output, layers.token_output), np.ones_like(layers.feed[0])
+        may_overflow = max((np.abs(matrix) @ ones).max() for matrix in outputs) > _SAFE_LOGIT
         for layer, options, rows, chosen in choices:
             matrix = getattr(layers, layer)[options]
             odds = matrix @ states[rows].T
@@ -194,7 +197,7 @@ class Gru:
             totals = np.ones(len(odds), odds.dtype) @ np.exp(odds, out=odds)
             picked = chosen * len(chosen) + np.arange(len(chosen))
             probabilities = odds.take(picked) / totals
-            scores[rows] += np.log(probabilities)
+            chances[rows] *= probabilities
             if slopes:
                 odds *= 1 / totals
                 odds.put(picked, probabilities - 1)
@@ -203,7 +206,7 @@ class Gru:
 
         unsorted = np.empty_like(order)
         unsorted[order] = np.arange(len(order))
-        return scores[unsorted], slopes and d_states.take(unsorted, axis=0)
+        return np.log(chances)[unsorted], slopes and d_states.take(unsorted, axis=0)
 
 
 def _shapes(tokens: int, classes: int, hidden: int) -> dict[str, tuple[int, int]]:
@@ -226,18 +229,25 @@ def _advance(layers: SimpleNamespace, inputs: np.ndarray, state: np.ndarray) ->
 
     Returns the next state and its ingredients: the update and reset gates, the echo of the state
     that passes the reset gate, the proposed state, and what the update gate holds back of the old.
+
+    The sigmoid and tanh are both computed from exponentials, which numpy evaluates much faster. One
+    that overflows gives the right limit.
     """
     hidden = len(state)
     sums, echoes = layers.feed @ inputs.T, layers.recurrent @ state
     gates, proposal, echo = sums[:-hidden], sums[-hidden:], echoes[-hidden:]
     gates += echoes[:-hidden]
-    gates *= _HALF
-    np.tanh(gates, out=gates)
-    gates *= _HALF
-    gates += _HALF
+    np.exp(np.negative(gates, out=gates), out=gates)
+    gates += _ONE
+    np.divide(_ONE, gates, out=gates)
     echo *= gates[hidden:]
     proposal += echo
-    held = state - np.tanh(proposal, out=proposal)
+    proposal *= _MINUS_TWO
+    np.exp(proposal, out=proposal)
+    proposal += _ONE
+    np.divide(_TWO, proposal, out=proposal)
+    proposal -= _ONE
+    held = state - proposal
     held *= gates[:hidden]
     return proposal + held, gates, echo, proposal, held
 

@@ -50,11 +50,13 @@ def test_likelihoods_equal_the_plain_formulas_in_windows_of_any_size(network, mo
     texts = [[*draw.choices(range(1, 12), k=size), END] for size in (5, 0, 40, 5, 1)]
     bounds = np.cumsum([0, *map(len, texts)])
     expected = [plain_log_likelihood(network, text) for text in texts]
-    assert network.log_likelihoods(
-        np.concatenate(texts), bounds
-    ) == pytest.approx(expected, rel=1e-4)
+    single = replace(network, weights=network.weights.astype(np.float32))
+    for model in (network, single):
+        likelihoods = model.log_likelihoods(np.concatenate(texts), bounds)
+        assert likelihoods == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.filterwarnings("error")
 def test_huge_weights_do_not_overflow(network):
     extreme = replace(network, weights=(network.weights * 500).astype(np.float32))
     assert -np.inf < extreme.log_likelihoods(np.array([5, 11, END]), np.array([0, 3]))[0] < 0
@@ -66,9 +68,8 @@ def test_the_gradient_equals_finite_differences(network):
     inputs[3, 1], state = END, random.normal(size=(4, 3))
 
     def loss(step):
-        return replace(
-            network, weights=network.weights + step
-        ).backpropagate(inputs, targets, state)[0]
+        moved = replace(network, weights=network.weights + step)
+        return moved.backpropagate(inputs, targets, state)[0]
 
     slopes = [(loss(step) - loss(-step)) / 2e-6 for step in np.eye(len(network.weights)) * 1e-6]
     assert network.backpropagate(inputs, targets, state)[1] == pytest.approx(slopes, abs=1e-5)
