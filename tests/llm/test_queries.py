@@ -132,7 +132,7 @@ def test_pattern_matches_equal_a_plain_search(result, corpora, data):
         corpora[data], "SELECT doc_id, coalesce(text, '') AS text FROM documents"
     ).to_pylist():
         found = sorted(
-            (match.start(1), rank, match.end(1), kind)
+            (match.start(), rank, match.end(), kind)
             for rank, (kind, pattern, least) in enumerate(patterns)
             for match in re.finditer(pattern, row["text"])
             if len(match[1]) >= least

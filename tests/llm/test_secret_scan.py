@@ -102,7 +102,13 @@ def test_tokens_need_a_header_that_fits_their_signature():
 def test_patterns_report_values_in_code_points_and_drop_short_matches():
     text = f"\U0001f600 API_KEY': '{'ab' * 12}' passwd=short AKIA{'A' * 16}"
     text += f" AKIA{'A' * 15} {'c' * 23}"
-    assert find_secrets(text) == [("assign", 13, 37), ("hex", 13, 37), ("access", 52, 72)]
+    assert find_secrets(text) == [("assign", 2, 37), ("hex", 13, 37), ("access", 52, 72)]
+
+
+def test_an_assignment_spans_its_name_but_only_its_value_counts_for_length():
+    text = 'my_Token = "abcdef" password = "abcde" secret:token=x'
+    found = [text[span.start : span.end] for span in find_secrets(text)]
+    assert found == ['Token = "abcdef', "secret:token=x"]
 
 
 def test_the_scan_skips_no_text_that_holds_a_secret(spark):
