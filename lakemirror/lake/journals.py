@@ -39,17 +39,30 @@ def stored_alongside(table: Table, rows: DataFrame, clock: str) -> DataFrame:
 
 
 def append_once(
-    table: Table, rows: DataFrame, key: Sequence[str], clock: str, arranged: bool = False
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    clock: str,
+    arranged: bool = False,
+    drawn_from: DataFrame | None = None,
 ) -> Edit:
     """Append those of ``rows`` whose ``key`` is not stored yet; ``rows`` has each key once.
 
     Rows with equal keys must agree in partition and ``clock``, which keeps the search short.
+    Finding that stretch takes a pass of its own, so ``rows`` are cached first, unless they are
+    ``drawn_from`` a table that is staged already.
     """
+
+    def append(rows: DataFrame, stretch: DataFrame) -> Edit:
+        new = rows.join(stored_alongside(table, stretch, clock), list(key), "left_anti")
+        return table.write(new, APPEND, replacing=[], arranged=arranged)
+
     if not table.files():
         return table.write(rows, APPEND, replacing=[], arranged=arranged)
-    with cached(rows):
-        new = rows.join(stored_alongside(table, rows, clock), list(key), "left_anti")
-        return table.write(new, APPEND, replacing=[], arranged=arranged)
+    if drawn_from is not None:
+        return append(rows, drawn_from)
+    with cached(rows) as held:
+        return append(held, held)
 
 
 def log_changes(snapshot: Snapshot, envelopes: DataFrame, tables: TableSettings) -> Edit:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from lakemirror.frames import counting
-from lakemirror.storage import TemporaryFolder, write_parquet
+from lakemirror.storage import SMALL_ROW_GROUPS, TemporaryFolder, write_parquet
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
@@ -50,9 +50,13 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
-    """Materialize ``rows`` for the length of a block."""
+    """Materialize ``rows`` for the length of a block.
+
+    A cached partition is read whole, however large it is. This table is read in splits of bounded
+    size, and only in the columns that a job needs.
+    """
     with temporary_folder(rows.sparkSession, "step") as folder:
-        yield _stored_in(folder, rows)
+        yield _stored_in(folder, rows, **SMALL_ROW_GROUPS)
 
 
 def materialize_counting(rows: DataFrame, count: str = "count(1)") -> tuple[DataFrame, int]:
@@ -61,7 +65,7 @@ def materialize_counting(rows: DataFrame, count: str = "count(1)") -> tuple[Data
     return materialize(rows), result()
 
 
-def _stored_in(folder: TemporaryFolder, rows: DataFrame) -> DataFrame:
+def _stored_in(folder: TemporaryFolder, rows: DataFrame, **options) -> DataFrame:
     path = f"{folder.path}/rows"
-    write_parquet(rows, path)
+    write_parquet(rows, path, **options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, join_null_safe, run_concurrently
+from lakemirror.frames import join_null_safe, run_concurrently
 from lakemirror.functions.times import MINUTE_MS, SECOND_MS, arrival_ms, span_start, utc_date
 from lakemirror.lake.journals import ARRIVAL_DATE, append_once, stored_alongside
 from lakemirror.lake.manifest import Edit
@@ -121,11 +122,12 @@ class ResendFilter(StreamView):
         )
         envelopes = snapshot.table(self.ENVELOPES, ["event_date"])
         sightings = snapshot.table(self.TABLE, ["event_date"])
-        with cached(copies):
+        with staged(copies) as copies:
             unique, seen = copies.dropDuplicates(["digest"]), copies.drop("payload").distinct()
+            append = partial(append_once, clock="ts", arranged=True, drawn_from=copies)
             writes = [
-                lambda: append_once(envelopes, unique, ["digest"], "ts", arranged=True),
-                lambda: append_once(sightings, seen, MESSAGE_PLACE, "ts", arranged=True),
+                lambda: append(envelopes, unique, ["digest"]),
+                lambda: append(sightings, seen, MESSAGE_PLACE),
             ]
             return run_concurrently(snapshot.spark, writes)
 
