@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,8 +14,19 @@ Key = str | Sequence[str]
 
 
 def key_of(key: Key, value_of: Callable[[str], Column]) -> Column:
-    """A row's ``pk``, which is null if one of its key columns is."""
-    return value_of(key) if isinstance(key, str) else packed_key(F.array(*map(value_of, key)))
+    """A row's ``pk``, which is null if one of its key columns is.
+
+    A list gives the text of ``packed_key``, but without lambdas, which Spark cannot compile.
+    """
+    if isinstance(key, str):
+        return value_of(key)
+    if not key:
+        return F.lit(None).cast("string")
+    values = [value_of(name) for name in key]
+    listed = F.to_json(F.array(*values))
+    if len(values) == 1:
+        return F.when(values[0].startswith("["), listed).otherwise(values[0])
+    return F.when(reduce(and_, map(F.isnotnull, values)), listed)
 
 
 def packed_key(values: Column) -> Column:

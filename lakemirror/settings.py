@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakemirror.functions.keys import packed_key
+from lakemirror.functions.keys import key_of
 from lakemirror.functions.routing import qualified_name
 
 DEFAULT_KEY_COLUMN = "id"
@@ -70,10 +70,8 @@ class TableSettings:
     def key_names(self) -> Column:
         """The names of the key columns, for rows with ``db``, ``tb`` and ``source_table``."""
         if self.source_keys is not None:
-            named = {"\0".join(table): names for table, names in self.source_keys.items()}
-            physical = F.concat_ws("\0", "db", "source_table")
-            return _looked_up(physical, named, F.array().cast("array<string>"))
-        return _looked_up(qualified_name(), self.key_lists, F.array(self._only_key_column()))
+            return _looked_up(*self._listed_keys(), F.array().cast("array<string>"))
+        return _looked_up(*self._listed_keys(), F.array(self._only_key_column()))
 
     def key_column(self) -> Column:
         """The name of the key column, or the names of several joined by commas."""
@@ -81,10 +79,13 @@ class TableSettings:
 
     def key_of(self, value_of: Callable[[Column], Column]) -> Column:
         """A row's ``pk``, from a way to get its value for a column's name; null if it lacks one."""
-        packed = packed_key(F.transform(self.key_names(), value_of))
+        table, lists = self._listed_keys()
+        key = F.when(F.lit(False), F.lit(None).cast("string"))
+        for names, tables in _tables_by_value(lists).items():
+            key = key.when(table.isin(tables), key_of(names, lambda name: value_of(F.lit(name))))
         if self.source_keys is not None:
-            return packed
-        return F.when(_among(self.key_lists), packed).otherwise(value_of(self._only_key_column()))
+            return key
+        return key.otherwise(value_of(self._only_key_column()))
 
     def has_key(self, image: Column) -> Column:
         return self.key_of(lambda name: image[name]).isNotNull()
@@ -98,6 +99,13 @@ class TableSettings:
     def has_key_ranges(self) -> Column:
         return _among(self.key_range_tables)
 
+    def _listed_keys(self) -> tuple[Column, Mapping[str, tuple[str, ...]]]:
+        """The name by which a row finds its list of key columns, and the lists by that name."""
+        if self.source_keys is None:
+            return qualified_name(), self.key_lists
+        named = {"\0".join(table): names for table, names in self.source_keys.items()}
+        return F.concat_ws("\0", "db", "source_table"), named
+
     def _only_key_column(self) -> Column:
         return _looked_up(qualified_name(), self.key_columns, F.lit(DEFAULT_KEY_COLUMN))
 
@@ -110,14 +118,18 @@ def _among(tables: Iterable[str]) -> Column:
     return qualified_name().isin(sorted(tables)) if tables else F.lit(False)
 
 
+def _tables_by_value(values: Mapping[str, str | tuple]) -> dict[str | tuple, list[str]]:
+    tables: dict[str | tuple, list[str]] = {}
+    for name, value in values.items():
+        tables.setdefault(value, []).append(name)
+    return tables
+
+
 def _looked_up(table: Column, values: Mapping[str, str | tuple], default: Column) -> Column:
     """The value for each table, with one branch for all tables that share a value."""
-    tables_by_value: dict[str | tuple, list[str]] = {}
-    for name, value in values.items():
-        tables_by_value.setdefault(value, []).append(name)
     branches = [
         F.when(table.isin(names), F.lit(value if isinstance(value, str) else list(value)))
-        for value, names in tables_by_value.items()
+        for value, names in _tables_by_value(values).items()
     ]
     return F.coalesce(*branches, default)
 
