@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from contextlib import AbstractContextManager
 from dataclasses import dataclass, field
 from functools import partial, reduce
 from operator import or_
@@ -12,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lakemirror.frames import cached, run_concurrently
+from lakemirror.frames import run_concurrently
 from lakemirror.functions.routing import is_table
 from lakemirror.lake.apply import merge_changes
 from lakemirror.lake.compaction import tidy_lake
@@ -41,19 +39,13 @@ from lakemirror.streaming.sink import CHECKPOINTS, StreamView, write_stream
 _UNUSED = ("msg_key", "commit_ts", "is_ddl", "statement")
 
 
-def apply_messages(
-    snapshot: Snapshot,
-    messages: DataFrame,
-    options: SyncOptions,
-    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
-) -> list[Edit]:
+def apply_messages(snapshot: Snapshot, messages: DataFrame, options: SyncOptions) -> list[Edit]:
     """Everything that a batch of raw messages does to a lake.
 
-    Each payload is parsed once. ``hold`` keeps the result meanwhile: the cache suits a micro-batch,
-    whose size is bounded.
+    Each payload is parsed once. Parsed messages take many times their stored size, so they wait in
+    the shared folder and not on the executors.
     """
-    with hold(_wanted_envelopes(messages, options)) as envelopes:
-        # This first look also fills the cache, before several jobs read it at once.
+    with staged(_wanted_envelopes(messages, options)) as envelopes:
         found = envelopes.agg(F.bool_or(is_rejected()), F.bool_or("lacks_key"))
         has_rejects, has_keyless = found.collect()[0]
         jobs = [lambda: _update_mirrors(snapshot, envelopes, options)]
@@ -165,12 +157,11 @@ class Sync:
     ) -> Snapshot:
         """Apply a bounded range of the topic in one batch run, leaving the checkpoint alone.
 
-        The range may overlap what the lake holds or be older: event order decides. It can be of any
-        size, so the parsed messages wait in the shared folder and not on the executors.
+        The range may overlap what the lake holds or be older: event order decides.
         """
         messages = self.topic.read(self.lake.spark, start, end)
         messages = arrived_between(messages, arrived_from_ms, arrived_until_ms)
-        return self.lake.write(lambda now: apply_messages(now, messages, self.options, staged))
+        return self.lake.write(lambda now: apply_messages(now, messages, self.options))
 
 
 @dataclass(frozen=True)
