@@ -11,10 +11,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakemirror.frames import cached, conform, local_frame
+from lakemirror.frames import conform, local_frame
 from lakemirror.functions.times import SECOND_MS
 from lakemirror.lake.manifest import Edit, bytes_of
 from lakemirror.lake.store import Snapshot
+from lakemirror.scratch import staged
 from lakemirror.streaming.sink import BatchJob
 
 log = logging.getLogger(__name__)
@@ -37,7 +38,7 @@ def with_progress_log(job: BatchJob, trigger_seconds: float) -> BatchJob:
     def logged(snapshot: Snapshot, messages: DataFrame, batch_id: int) -> list[Edit]:
         started_at, started = datetime.now(timezone.utc), time.monotonic()
         # The batch is fetched from the topic once, for both the figures and the job.
-        with cached(messages):
+        with staged(messages) as messages:
             partitions = sorted(
                 messages.groupBy("msg_partition")
                 .agg(F.min("msg_offset"), F.max("msg_offset"), F.count(F.lit(1)))
