@@ -171,7 +171,7 @@ class Table:
             rows = rows.hint("rebalance", *partition_by)
         if sort_by:
             rows = rows.sortWithinPartitions(*dict.fromkeys([*partition_by, *sort_by]))
-        write_parquet(rows, f"{self.path}/{folder}", partition_by, **SMALL_ROW_GROUPS)
+        write_parquet(rows, f"{self.path}/{folder}", partition_by, SMALL_ROW_GROUPS)
         sizes = Folder(self.spark, self.path).file_sizes(folder, len(partition_by))
         added = tuple(DataFile(path, sizes[path], len(sizes), helper) for path in sorted(sizes))
         removed, read_rows = tuple(replacing or ()), replacing is not None

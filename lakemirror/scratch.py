@@ -67,5 +67,5 @@ def materialize_counting(rows: DataFrame, count: str = "count(1)") -> tuple[Data
 
 def _stored_in(folder: TemporaryFolder, rows: DataFrame, **options) -> DataFrame:
     path = f"{folder.path}/rows"
-    write_parquet(rows, path, **options)
+    write_parquet(rows, path, options=options)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -15,10 +15,12 @@ _PUBLISH_LOCK = threading.Lock()
 SMALL_ROW_GROUPS = {"parquet.block.size": 8 << 20}
 
 
-def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options) -> None:
+def write_parquet(
+    rows: DataFrame, path: str, partition_by: Sequence[str] = (), options: dict | None = None
+) -> None:
     """Write a new folder. It gets no success marker, as nobody looks before the write returns."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    writer.options(**options).partitionBy(*partition_by).parquet(path)
+    writer.options(**(options or {})).partitionBy(*partition_by).parquet(path)
 
 
 class Folder:
