@@ -1,7 +1,7 @@
 """A JSON-lines archive of the topic, to replay from after the broker has dropped the messages.
 
 Payloads are kept in base64 and times in microseconds, so that line breaks and broken bytes come
-back exactly as they were.
+back exactly as they were. Files are written with gzip; plain ones are read as well.
 """
 
 from __future__ import annotations
@@ -15,6 +15,10 @@ ARCHIVE_SCHEMA = (
     "msg_offset bigint, msg_partition bigint, msg_time_us bigint, msg_key string, payload binary"
 )
 
+# A gzip file is read by one task, so a long range goes into many files.
+MESSAGES_PER_FILE = 50_000
+_FILE_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def write_archive(messages: DataFrame, path: str) -> None:
     """Add ``messages`` to the archive, in one subfolder per date of arrival.
@@ -30,7 +34,8 @@ def write_archive(messages: DataFrame, path: str) -> None:
         "payload",
         "arrival_date",
     )
-    lines.write.mode("append").partitionBy("arrival_date").json(path)
+    writer = lines.write.options(maxRecordsPerFile=MESSAGES_PER_FILE, **_FILE_OPTIONS)
+    writer.mode("append").partitionBy("arrival_date").json(path)
 
 
 class ArchiveTopic(FileTopic):
